@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubweave.operators.joins import with_group_stats
+from pubweave.session import shuffle_partitions
 from pubweave.workspace import materialize
 
 
@@ -57,7 +58,7 @@ def match_in_buckets(entries: DataFrame, tile: int = 1_000) -> DataFrame:
         "bucket", F.col("member").alias("right"), _each_of("rows", "i"), _one_of("columns", "j")
     )
     # A stated partition count keeps adaptive execution from merging the small tiles again.
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(entries.sparkSession)
     cell = ["bucket", "i", "j"]
     return left.repartition(tasks, *cell).join(right, cell).select("bucket", "left", "right")
 

@@ -17,6 +17,7 @@ from pubweave.functions.text import character_grams, jaccard, words
 from pubweave.operators.joins import lookup_join, with_group_stats
 from pubweave.operators.minhash import band_shape, band_signatures
 from pubweave.operators.pairs import match_in_buckets
+from pubweave.session import shuffle_partitions
 from pubweave.workspace import materialize
 
 # Longer word sets are signed by single words, as their pairs would be too many.
@@ -76,7 +77,7 @@ def similar_by_trigrams(
     texts = members.select("text_id", "is_left", "text").distinct()
 
     bands = band_signatures("text", *band_shape(members.count(), threshold, recall))
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(members.sparkSession)
     entries = texts.repartition(tasks, "text_id").select(
         F.explode_outer(bands).alias("bucket"),
         F.col("text_id").alias("member"),

@@ -7,6 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# These can't be changed once a session runs. Recording call sites triples the time that building
+# a plan takes, and the iterative jobs generate more classes than the default cache holds.
+STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,12 +26,18 @@ def build_session(
     app_name: str = "pubweave", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. The cluster's own settings win over ``SQL_DEFAULTS``."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for name, value in _unset(spark, SQL_DEFAULTS).items():
         spark.conf.set(name, value)
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session wants after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``defaults`` that the session leaves unset."""

@@ -10,6 +10,9 @@ from pubweave.sources.tables import require_columns
 
 FILE_COLUMNS = ("file_id", "file_name", "exported_at", "file_bytes")
 
+# By default a file stream ignores a late file that is over a week older than the newest one.
+ANY_FILE_AGE = "36500d"
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -27,8 +30,8 @@ def watch_export_folder(
     files = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
-        .options(pathGlobFilter=_name_pattern(extension), maxFilesPerTrigger=files_per_batch)
-        .load(folder)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        .load(folder, pathGlobFilter=_name_pattern(extension))
     )
     return _as_export_files(files.withColumn("file_id", F.xxhash64("path")))
 

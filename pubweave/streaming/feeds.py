@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pubweave.sources.export_files import ANY_FILE_AGE
 from pubweave.sources.layouts import DIMENSIONS, WOS, ExportLayout
 
 
@@ -25,5 +26,5 @@ def watch_feed(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1_000
 ) -> DataFrame:
     """The rows of the Parquet files that land in ``folder``; pass one of this module's schemas."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(schema).parquet(folder)

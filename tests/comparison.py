@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -26,6 +29,22 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=key)
 
 
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of all CSV files in a folder, read by the standard library."""
+    rows = []
+    for file in sorted(folder.glob("*.csv")):
+        with file.open(encoding="utf-8-sig", newline="") as text:
+            rows += csv.DictReader(text, strict=True)
+    return rows
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as text; after the frame has been collected, as it finally ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def query_tables(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with each Parquet table in the folder as a view."""
     with duckdb.connect() as database:
