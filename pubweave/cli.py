@@ -45,7 +45,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--output", required=True, help="folder for the results")
     ruled = argparse.ArgumentParser(add_help=False, parents=[common])
-    ruled.add_argument("--rules", type=_read_rules, default=DEFAULT_RULES, help="JSON file of rules")
+    ruled.add_argument("--rules", type=_read_rules, default=DEFAULT_RULES, help="a JSON file")
 
     merge = commands.add_parser("merge", parents=[ruled], help="merge folders of raw exports")
     merge.add_argument("--wos", help="folder of WoS workbooks")

@@ -7,16 +7,14 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pubweave.functions.text import words
-
 # Latin letters with a stroke, which Unicode doesn't decompose, and their plain forms.
 _STROKED = {"đ": "d", "ħ": "h", "ı": "i", "ł": "l", "ø": "o"}
 
 # Words that say what kind of body an organisation is, in full and as WoS abbreviates them.
 _GENERIC_WORDS = (
-    "and|at|de|for|of|the|acad(emy)?|center|centre|ctr|coll(ege)?|hosp(ital)?|inst(itut.?)?"
+    "and|at|de|for|of|the|acad(emy)?|center|centre|ctr|coll(ege)?|hosp(ital)?|inst(itut[eo]?)?"
     "|lab(oratory)?|med(ical)?|national|natl|res(earch)?|sch(ool)?|station|stn|technol(ogy)?"
-    "|univ(ersi.*)?"
+    "|univ(ersi[a-z]*)?"
 )
 
 
@@ -58,6 +56,5 @@ def without_middle_names(key: Column | str) -> Column:
 
 
 def organisation_key(name: Column | str) -> Column:
-    """The telling words of a name, so that ``Univ Lorbelis`` meets ``University of Lorbelis``."""
-    telling = F.filter(words(fold(name)), lambda word: ~word.rlike(f"^({_GENERIC_WORDS})$"))
-    return F.array_join(F.sort_array(telling), " ")
+    """A name's telling words run together: ``Univ Lorbelis`` meets ``University of Lorbelis``."""
+    return F.regexp_replace(fold(name), rf"(?:[^\p{{L}}0-9]++|^)(?:(?:{_GENERIC_WORDS})\b)?", "")

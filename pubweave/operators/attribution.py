@@ -48,7 +48,7 @@ def split_by_flag(prepared_wos: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def explode_authors(records: DataFrame, packed: str) -> DataFrame:
-    """One row per author of ``packed``, adding ``author_pos``, ``piece``, ``name``, ``location``."""
+    """One row per author in ``packed``: adds ``author_pos``, ``piece``, ``name``, ``location``."""
     return records.select(
         "*", F.posexplode(author_pieces(packed)).alias("author_pos", "piece")
     ).withColumns({"name": piece_name(F.col("piece")), "location": piece_location(F.col("piece"))})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pubweave.operators.joins import lookup_join, with_group_stats
 from pubweave.workspace import materialize
 
-_BATCHES_PER_CONTRACTION = 100
+_BATCHES_PER_CHUNK = 100
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -29,15 +29,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This alternates the large-star and small-star steps of Kiveris et al. (2014). A chain of n
     nodes takes about log n passes, the number of edges never grows, and no step gathers a node's
-    neighbours in one place. Between passes, each task contracts the edges that it happens to hold.
+    neighbours in one place. Between passes, each task turns the edges that it holds into stars.
     """
-    links = _contract(edges)
+    links = _shrink(edges)
     while not _is_star_forest(links):
-        links = _contract(_small_star(_large_star(links)))
+        links = _shrink(_small_star(_large_star(links)))
     return links
 
 
-def with_root(rows: DataFrame, components: DataFrame, scatter_nulls_by: str | None = None) -> DataFrame:
+def with_root(
+    rows: DataFrame, components: DataFrame, scatter_nulls_by: str | None = None
+) -> DataFrame:
     """Add the ``root`` of each row's ``node``; a node without links is its own root."""
     found = lookup_join(rows, components, ["node"], scatter_nulls_by=scatter_nulls_by)
     return found.withColumn("root", F.coalesce("root", "node"))
@@ -64,21 +66,23 @@ def _is_star_forest(links: DataFrame) -> bool:
     return uses.where((F.col("end") == 0) & (F.col("uses") > 1)).isEmpty()
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _shrink(edges: DataFrame) -> DataFrame:
     links = (
-        edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
+        edges.select(F.greatest(*edges.columns), F.least(*edges.columns))
+        .toDF("node", "root")
         .where(F.col("node") != F.col("root"))
         .distinct()
     )
-    return materialize(links.mapInArrow(_contract_batches, links.schema), "links")
+    return materialize(links.mapInArrow(_shrink_batches, links.schema), "links")
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shrink_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a bounded chunk of links at a time by stars that connect the same nodes."""
-    while chunk := list(islice(batches, _BATCHES_PER_CONTRACTION)):
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
         ends = pa.chunked_array([batch.column(end) for end in (0, 1) for batch in chunk])
         vertices = pc.unique(ends).sort()
-        roots = _least_connected(*pc.index_in(ends, vertices).to_numpy().reshape(2, -1), len(vertices))
+        first, second = pc.index_in(ends, vertices).to_numpy().reshape(2, -1)
+        roots = _least_connected(first, second, len(vertices))
         moved = np.flatnonzero(roots != np.arange(len(vertices)))
         yield pa.record_batch({"node": vertices.take(moved), "root": vertices.take(roots[moved])})
 

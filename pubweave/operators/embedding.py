@@ -76,7 +76,8 @@ def _sum_by_word(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterato
         text_vectors = _scatter_sum(word_vectors, words, texts, len(batch)) / (lengths + 1)
         sums += _scatter_sum(text_vectors, texts, words, len(known))
         seen[words] = True
-    yield pa.record_batch({"word": np.flatnonzero(seen).astype(np.int32), "sums": _lists(sums[seen])})
+    numbers = np.flatnonzero(seen).astype(np.int32)
+    yield pa.record_batch({"word": numbers, "sums": _lists(sums[seen])})
 
 
 def _add_vectors(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:

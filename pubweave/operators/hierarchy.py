@@ -25,7 +25,8 @@ def ancestors(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         onward = paths.select(
             F.col("member").alias("via"), "ancestor", (F.col("hops") + reach).alias("hops")
         )
-        longer = lookup_join(frontier.select("member", F.col("ancestor").alias("via")), onward, ["via"])
+        ends = frontier.select("member", F.col("ancestor").alias("via"))
+        longer = lookup_join(ends, onward, ["via"])
         shortest = paths.unionByName(longer.drop("via")).groupBy("member", "ancestor")
         paths, reach = materialize(shortest.agg(F.min("hops").alias("hops")), "paths"), reach * 2
     return paths.select("member", "ancestor")

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import math
 import sys
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The trigram similarity of two unrelated titles that share their stock phrases.
 _BACKGROUND_SIMILARITY = 0.2
 
+_GRAMS_AT_ONCE = 512
+_BITS_PER_SIGNATURE = 256
+_MAX_BITMAP_WORDS = 2**23
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -29,38 +34,63 @@ def band_shape(corpus_size: int, threshold: float, recall: float) -> tuple[int,
     return math.ceil(math.log1p(-recall) / math.log1p(-band_hit)), length
 
 
-def band_signatures(text: Column | str, bands: int, length: int) -> Column:
-    """An array of one signature per band. Texts must have at least three code points."""
+def band_signatures(
+    text: Column | str, bands: int, length: int, bitmap: Broadcast | None = None
+) -> Column:
+    """An array of one signature per band, for texts of at least three code points.
+
+    Given a :func:`signature_bitmap`, signatures that certainly aren't in it are left out.
+    """
 
-    @F.arrow_udf("array<bigint>", F.ArrowUDFType.SCALAR)
-    def trigram_minhash(texts):
-        return _signatures(texts, bands, length)
+    @F.arrow_udf("array<bigint>")
+    def trigram_minhash(texts: pa.Array) -> pa.Array:
+        signatures = _signatures(texts, bands, length)
+        kept = _is_set(bitmap.value, signatures) if bitmap else np.ones(signatures.shape, bool)
+        offsets = np.concatenate([[0], np.cumsum(kept.sum(axis=1))]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, signatures[kept])
 
     return trigram_minhash(text)
 
 
-def _signatures(texts: pa.Array, bands: int, length: int) -> pa.Array:
-    grams, starts = _trigram_hashes(texts)
-    seeds = _scramble(np.arange(1, bands * length + 1, dtype=np.uint64))
-    multipliers = (seeds.astype(np.uint32) | np.uint32(1)).reshape(bands, length)
+def signature_bitmap(signatures: DataFrame) -> Broadcast:
+    """Broadcast a bitmap of a one-column frame of signatures. It never exceeds 64 MB.
+
+    Beyond that size it fills up and lets more through, but it never hides a signature.
+    """
+    size = min(signatures.count() * _BITS_PER_SIGNATURE // 64 + 1, _MAX_BITMAP_WORDS)
+    filled = (
+        signatures.toDF("signature")
+        .groupBy(F.pmod(F.shiftright("signature", 6), size).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(signature & 63)))").alias("bits"))
+        .toArrow()
+    )
+    bitmap = np.zeros(size, np.int64)
+    bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return signatures.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def _is_set(bitmap: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+    return (bitmap[(signatures >> 6) % len(bitmap)] >> (signatures & 63) & 1).astype(bool)
+
+
+def _signatures(texts: pa.Array, bands: int, length: int) -> np.ndarray:
+    """A row per text. Each hash is a multiplication, and a band a weighted sum of their minima."""
+    weights = _scramble(np.arange(1, bands * length + 1, dtype=np.uint64))
+    multipliers = (weights >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     signatures = np.empty((len(texts), bands), np.uint64)
-    for band, band_multipliers in enumerate(multipliers):
-        signature = np.full(len(texts), seeds[band])
-        for multiplier in band_multipliers:
-            signature = _scramble(signature ^ np.minimum.reduceat(grams * multiplier, starts))
-        signatures[:, band] = signature
-    offsets = np.arange(len(texts) + 1, dtype=np.int32) * bands
-    return pa.ListArray.from_arrays(offsets, signatures.view(np.int64).ravel())
+    for row, grams in zip(signatures, _trigram_hashes(texts)):
+        chunks = (grams[at : at + _GRAMS_AT_ONCE] for at in range(0, len(grams), _GRAMS_AT_ONCE))
+        minima = reduce(np.minimum, (np.outer(chunk, multipliers).min(axis=0) for chunk in chunks))
+        row[:] = (minima * weights).reshape(length, bands).sum(axis=0)
+    return _scramble(signatures).view(np.int64)
 
 
-def _trigram_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all texts' trigrams, end to end, and where each text's begin."""
+def _trigram_hashes(texts: pa.Array) -> list[np.ndarray]:
     points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), "<u4").astype(np.uint64)
     packed = points[:-2] << np.uint64(42) | points[1:-1] << np.uint64(21) | points[2:]
+    hashes = _scramble(packed).astype(np.uint32)
     sizes = pc.utf8_length(texts).to_numpy()
-    joints = np.cumsum(sizes)[:-1]
-    within_texts = np.delete(packed, np.concatenate([joints - 2, joints - 1]))
-    return _scramble(within_texts).astype(np.uint32), np.cumsum(sizes - 2) - (sizes - 2)
+    return [hashes[end - size : end - 2] for size, end in zip(sizes, np.cumsum(sizes))]
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:

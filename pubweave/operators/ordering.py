@@ -3,6 +3,8 @@
 A window sends a whole group to one task. These operators range-partition the rows instead, which
 cuts a large group into consecutive *slices*. Each slice is handled on its own, and only one
 summary row per slice passes through a window over the group.
+
+Slice bounds come from a sample, so sliced rows are stored before anything reads them twice.
 """
 
 from __future__ import annotations
@@ -14,8 +16,6 @@ from pyspark.sql import functions as F
 
 from pubweave.workspace import materialize
 
-_SLICE = ["_group", "_slice"]
-
 
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], name: str
@@ -25,15 +25,21 @@ def number_rows(
     Null is a key like any other, and without keys the whole frame is one group. ``order_by``
     must tell any two rows of a group apart.
     """
-    sliced = _sorted_slices(rows, keys, order_by)
+    ordered = rows.repartitionByRange(*keys, *order_by).sortWithinPartitions(*keys, *order_by)
+    stamps = {
+        "_group": F.struct(*keys) if keys else F.lit(0),
+        "_slice": F.spark_partition_id(),
+        "_seq": F.monotonically_increasing_id(),
+    }
+    sliced = materialize(ordered.withColumns(stamps), "slices")
     through_here = Window.partitionBy("_group").orderBy("_slice")
     rows_before = F.sum("_rows").over(through_here) - F.col("_rows")
     shifts = (
-        sliced.groupBy(*_SLICE)
+        sliced.groupBy("_group", "_slice")
         .agg(F.count("*").alias("_rows"), F.min("_seq").alias("_first"))
-        .select(*_SLICE, (rows_before - F.col("_first") + 1).alias("_shift"))
+        .select("_group", "_slice", (rows_before - F.col("_first") + 1).alias("_shift"))
     )
-    return sliced.join(shifts, _SLICE).select(
+    return sliced.join(shifts, ["_group", "_slice"]).select(
         *rows.columns, (F.col("_seq") + F.col("_shift")).alias(name)
     )
 
@@ -41,68 +47,63 @@ def number_rows(
 def collapse_runs(
     rows: DataFrame, key: str, time: str, tie_break: str, values: Sequence[str]
 ) -> DataFrame:
-    """Turn repeated sightings of ``key`` into one row per stretch of unchanged ``values``.
+    """Turn the sightings of each non-null ``key`` into one row per stretch of equal ``values``.
 
     Adds ``version_no`` (from 1), ``sightings``, ``valid_from`` and ``valid_to``, which is the
-    start of the next version and null for the current one. Null equals null.
+    start of the next version and null for the current one. Among the values, null equals null.
     """
-    sightings = rows.select(key, time, tie_break, F.struct(*values).alias("_state"))
-    sliced = _sorted_slices(sightings, [key], [time, tie_break])
-
-    in_slice = Window.partitionBy(*_SLICE).orderBy("_seq")
+    in_slice = Window.partitionBy(key, "_slice").orderBy(time, tie_break)
     changed = F.col("_state") != F.lag("_state").over(in_slice)
     runs = materialize(
-        sliced.withColumns({"_changed": changed, "_next": F.lead(time).over(in_slice)})
+        rows.dropna(subset=[key])
+        .select(key, time, tie_break, F.struct(*values).alias("_state"))
+        .repartitionByRange(key, time, tie_break)
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_changed", changed)
         .withColumn("_run", F.count_if("_changed").over(in_slice))
-        .groupBy(*_SLICE, "_run", "_state")
-        .agg(
-            F.count("*").alias("sightings"),
-            F.min(time).alias("valid_from"),
-            F.max_by("_next", "_seq").alias("_end"),
-        ),
+        .groupBy(key, "_slice", "_run", "_state")
+        .agg(F.count("*").alias("sightings"), F.min(time).alias("valid_from"))
+        .withColumn("valid_to", F.lead("valid_from").over(in_slice.orderBy("_run"))),
         "runs",
     )
-    return (
-        runs.join(_stitch_slices(runs), _SLICE)
-        .withColumn("version_no", (F.col("_first_version") + F.col("_run")).cast("int"))
-        .groupBy("_group", "version_no", "_state")
+    # Only a slice's first and last key can continue in another: two rows per slice at most.
+    placed = runs.join(F.broadcast(_seams(runs, key)), [key, "_slice"], "left").withColumn(
+        "version_no", (F.coalesce("_first_version", F.lit(1)) + F.col("_run")).cast("int")
+    )
+    stitched = (
+        placed.where(F.col("_first_version").isNotNull())
+        .groupBy(key, "version_no", "_state")
         .agg(
             F.sum("sightings").alias("sightings"),
             F.min("valid_from").alias("valid_from"),
-            F.max_by(F.coalesce("_end", "_next_slice_from"), "_slice").alias("valid_to"),
+            F.max_by(F.coalesce("valid_to", "_next_slice_from"), "_slice").alias("valid_to"),
         )
-        .select(f"_group.{key}", "version_no", "_state.*", "sightings", "valid_from", "valid_to")
+    )
+    whole = placed.where(F.col("_first_version").isNull()).select(*stitched.columns)
+    return whole.union(stitched).select(
+        key, "version_no", "_state.*", "sightings", "valid_from", "valid_to"
     )
 
 
-def _stitch_slices(runs: DataFrame) -> DataFrame:
-    """Per slice: the version that its first run belongs to, and when the next slice begins."""
-    slices = runs.groupBy(*_SLICE).agg(
-        F.max("_run").alias("_changes"),
-        F.min_by("_state", "_run").alias("_opening"),
-        F.max_by("_state", "_run").alias("_closing"),
-        F.min("valid_from").alias("_from"),
+def _seams(runs: DataFrame, key: str) -> DataFrame:
+    """For each slice's outer keys: the version of its first run, and when the next slice begins."""
+    outer_keys = runs.groupBy("_slice").agg(F.min(key).alias("_low"), F.max(key).alias("_high"))
+    slices = (
+        runs.join(F.broadcast(outer_keys), "_slice")
+        .where(F.col(key).isin(F.col("_low"), F.col("_high")))
+        .groupBy(key, "_slice")
+        .agg(
+            F.max("_run").alias("_changes"),
+            F.min_by("_state", "_run").alias("_opening"),
+            F.max_by("_state", "_run").alias("_closing"),
+            F.min("valid_from").alias("_from"),
+        )
     )
-    in_group = Window.partitionBy("_group").orderBy("_slice")
+    in_group = Window.partitionBy(key).orderBy("_slice")
     opens_version = ~F.col("_opening").eqNullSafe(F.lag("_closing").over(in_group))
     return slices.withColumn("_started", F.col("_changes") + opens_version.cast("int")).select(
-        *_SLICE,
+        key,
+        "_slice",
         (F.sum("_started").over(in_group) - F.col("_changes")).alias("_first_version"),
         F.lead("_from").over(in_group).alias("_next_slice_from"),
     )
-
-
-def _sorted_slices(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]
-) -> DataFrame:
-    """Add ``_group``, ``_slice`` and ``_seq``, which counts up by one within a slice.
-
-    The slice bounds come from a sample, so the result is stored: every reader, and every retry
-    of a lost task, must see the same slices.
-    """
-    ordered = rows.repartitionByRange(*keys, *order_by).sortWithinPartitions(*keys, *order_by)
-    stamped = ordered.withColumns(
-        {"_slice": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()}
-    )
-    group = F.struct(*keys) if keys else F.lit(0)
-    return materialize(stamped.withColumn("_group", group), "slices")

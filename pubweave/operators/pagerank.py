@@ -15,54 +15,65 @@ _STEPS_PER_CHECK = 6
 _MOMENTUM = 0.2
 
 
-def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def weighted_pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, hub_partners: int = 100_000
+) -> DataFrame:
     """One row per ``node``: its ``partners``, its ``strength`` (total weight) and its ``score``.
 
     ``edges`` has three columns: two different nodes, each pair once, and a positive weight.
-    Every score is within the relative ``tolerance`` of the exact solution.
+    Every score is within the relative ``tolerance`` of the exact solution. A step takes one
+    shuffle, or two if a node has more than ``hub_partners`` partners and must be split.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be in [0, 1) and tolerance positive")
-    pairs = materialize(edges.toDF("a", "b", "weight"), "edges")
     ways = F.array(
         F.struct(F.col("a").alias("node"), F.col("b").alias("target")),
         F.struct(F.col("b").alias("node"), F.col("a").alias("target")),
     )
-    arcs = pairs.select(F.inline(ways), "weight")
-    nodes = materialize(
-        arcs.groupBy("node").agg(F.count("*").alias("partners"), F.sum("weight").alias("strength")),
-        "nodes",
+    both_ways = edges.toDF("a", "b", "weight").select(F.inline(ways), "weight")
+    # A weightless loop hands each node its own earlier values, which saves a join per step.
+    loops = both_ways.groupBy("node").agg(
+        F.col("node").alias("target"),
+        F.lit(0).alias("weight"),
+        F.count("*").alias("partners"),
+        F.sum("weight").alias("strength"),
     )
-    size = nodes.count()
+    arcs = materialize(both_ways.unionByName(loops, allowMissingColumns=True), "arcs")
+    nodes = arcs.where(F.col("weight") == 0).select("node", "partners", "strength")
+    size, most_partners = nodes.agg(F.count("*"), F.max("partners")).first()
     if size == 0:
         return nodes.withColumn("score", F.lit(0.0))
 
-    # A weightless loop hands each node its own earlier values, which saves a join per step.
-    loops = nodes.select("node", F.col("node").alias("target"), F.lit(0).alias("weight"))
-    arcs, teleport = arcs.unionByName(loops), (1 - damping) / size
+    join = _join_splitting_hubs if most_partners > hub_partners else _join_in_place
+    arcs, teleport = arcs.select("node", "target", "weight"), (1 - damping) / size
     uniform = 1 / size / F.col("strength")
     state = nodes.withColumns({"flow": uniform, "last_flow": uniform})
     while True:
         for _ in range(_STEPS_PER_CHECK):
-            state = _step(arcs, state, damping, teleport)
+            state = _step(join(arcs, state.select("node", "flow", "last_flow")), damping, teleport)
         state = materialize(state, "scores")
         if _error_bound(state, damping, teleport) < tolerance / (1 + tolerance):
             return state.select("node", "partners", "strength", "score")
 
 
-def _step(arcs: DataFrame, state: DataFrame, damping: float, teleport: float) -> DataFrame:
+def _join_in_place(arcs: DataFrame, flows: DataFrame) -> DataFrame:
+    """Flows are already partitioned by node from the step before, so nothing moves here."""
+    return arcs.join(flows.hint("merge"), "node")
+
+
+def _join_splitting_hubs(arcs: DataFrame, flows: DataFrame) -> DataFrame:
+    return lookup_join(arcs, flows, ["node"], "inner")
+
+
+def _step(loaded_arcs: DataFrame, damping: float, teleport: float) -> DataFrame:
     """One power step. A node's ``flow`` is the score that it sends per unit of weight."""
     is_loop = F.col("weight") == 0
-    received = (
-        lookup_join(arcs, state.select("node", "flow", "last_flow"), ["node"], "inner")
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            F.count_if(~is_loop).alias("partners"),
-            F.sum("weight").alias("strength"),
-            (teleport + damping * F.sum(F.col("weight") * F.col("flow"))).alias("score"),
-            F.max(F.when(is_loop, F.col("flow"))).alias("last_flow"),
-            F.max(F.when(is_loop, F.col("last_flow"))).alias("older_flow"),
-        )
+    received = loaded_arcs.groupBy(F.col("target").alias("node")).agg(
+        F.count_if(~is_loop).alias("partners"),
+        F.sum("weight").alias("strength"),
+        (teleport + damping * F.sum(F.col("weight") * F.col("flow"))).alias("score"),
+        F.max(F.when(is_loop, F.col("flow"))).alias("last_flow"),
+        F.max(F.when(is_loop, F.col("last_flow"))).alias("older_flow"),
     )
     flow = F.col("score") / F.col("strength")
     return received.withColumn("flow", flow + _MOMENTUM * (flow - F.col("older_flow")))

@@ -26,7 +26,8 @@ def count_co_occurrences(rows: DataFrame, items: Column, tile: int = 128) -> Dat
         rows.select(F.sort_array(F.array_distinct(items)).alias("items"))
         .withColumn("i", F.explode(F.when(last_start > 1, _starts(F.lit(1), last_start, tile))))
         .withColumn("j", F.explode(_starts(F.col("i"), last_start, tile)))
-        .groupBy(F.slice("items", "i", tile).alias("low"), F.slice("items", "j", tile).alias("high"))
+        .withColumns({"low": F.slice("items", "i", tile), "high": F.slice("items", "j", tile)})
+        .groupBy("low", "high")
         .agg(F.count("*").alias("rows"))
     )
     return (
@@ -39,7 +40,7 @@ def count_co_occurrences(rows: DataFrame, items: Column, tile: int = 128) -> Dat
 
 
 def match_in_buckets(entries: DataFrame, tile: int = 1_000) -> DataFrame:
-    """Equi-join a frame's left entries to its right entries, giving ``bucket``, ``left``, ``right``.
+    """Equi-join a frame's left entries to its right ones, giving ``bucket``, ``left``, ``right``.
 
     ``entries`` has the columns ``bucket``, ``member``, ``is_left`` and ``is_right``; one entry
     may be on both sides. Buckets that can't give two different entries are dropped first.
@@ -57,10 +58,11 @@ def match_in_buckets(entries: DataFrame, tile: int = 1_000) -> DataFrame:
     right = live.where("is_right").select(
         "bucket", F.col("member").alias("right"), _each_of("rows", "i"), _one_of("columns", "j")
     )
-    # A stated partition count keeps adaptive execution from merging the small tiles again.
-    tasks = shuffle_partitions(entries.sparkSession)
-    cell = ["bucket", "i", "j"]
-    return left.repartition(tasks, *cell).join(right, cell).select("bucket", "left", "right")
+    # A stated partition count keeps adaptive execution from merging the small tiles again. Size
+    # estimates ignore the copies made above, so neither side may be broadcast.
+    tasks, cell = shuffle_partitions(entries.sparkSession), ["bucket", "i", "j"]
+    tiles = left.repartition(tasks, *cell).join(right.repartition(tasks, *cell).hint("merge"), cell)
+    return tiles.select("bucket", "left", "right")
 
 
 def _starts(first: Column, last: Column, step: int) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pubweave.functions.text import character_grams, jaccard, words
 from pubweave.operators.joins import lookup_join, with_group_stats
-from pubweave.operators.minhash import band_shape, band_signatures
+from pubweave.operators.minhash import band_shape, band_signatures, signature_bitmap
 from pubweave.operators.pairs import match_in_buckets
 from pubweave.session import shuffle_partitions
 from pubweave.workspace import materialize
@@ -54,7 +54,7 @@ def similar_by_words(items: DataFrame, threshold: float, min_words: int = 1) ->
     return (
         _expand_copies(alike.union(equal), members)
         .where((F.col("similarity") < 1) | (left < right))
-        .select(F.least(left, right).alias("left"), F.greatest(left, right).alias("right"), "similarity")
+        .withColumns({"left": F.least(left, right), "right": F.greatest(left, right)})
     )
 
 
@@ -76,17 +76,12 @@ def similar_by_trigrams(
     members = materialize(_with_text_id(items, "is_left", "text"), "texts")
     texts = members.select("text_id", "is_left", "text").distinct()
 
-    bands = band_signatures("text", *band_shape(members.count(), threshold, recall))
-    tasks = shuffle_partitions(members.sparkSession)
-    entries = texts.repartition(tasks, "text_id").select(
-        F.explode_outer(bands).alias("bucket"),
-        F.col("text_id").alias("member"),
-        "is_left",
-        (~F.col("is_left")).alias("is_right"),
-    )
-    asked = materialize(entries.where("is_left"), "query-bands")
-    met = lookup_join(entries.where("is_right"), asked.select("bucket").distinct(), ["bucket"], "left_semi")
-    candidates = match_in_buckets(asked.unionByName(materialize(met, "corpus-bands")))
+    shape = band_shape(members.count(), threshold, recall)
+    asked = _band_entries(texts.where("is_left"), band_signatures("text", *shape))
+    # Few corpus signatures meet a query. A bitmap weeds out the rest before they become rows.
+    wanted = signature_bitmap(asked.select("bucket"))
+    offered = _band_entries(texts.where("NOT is_left"), band_signatures("text", *shape, wanted))
+    candidates = match_in_buckets(asked.union(offered))
     alike = _verify(candidates.drop("bucket"), texts, character_grams, threshold)
     return _expand_copies(alike, members).select(
         F.col("left.query").alias("left"), F.col("right.found").alias("right"), "similarity"
@@ -98,6 +93,18 @@ def _with_text_id(items: DataFrame, *identity: str) -> DataFrame:
     return items.withColumn("text_id", F.unhex(F.md5(F.concat_ws(":", *parts))))
 
 
+def _band_entries(texts: DataFrame, signatures: Column) -> DataFrame:
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "text_id")
+    # An inner explode would make the optimiser call the Python function once more, as a filter.
+    entries = spread.select(
+        F.explode_outer(signatures).alias("bucket"),
+        F.col("text_id").alias("member"),
+        "is_left",
+        (~F.col("is_left")).alias("is_right"),
+    )
+    return materialize(entries.dropna(subset=["bucket"]), "bands")
+
+
 def _ceil_share(size: Column, share: Fraction) -> Column:
     return F.ceil(size * share.numerator / share.denominator).cast("int")
 
@@ -105,7 +112,9 @@ def _ceil_share(size: Column, share: Fraction) -> Column:
 def _rarest_words(texts: DataFrame, share: Fraction) -> DataFrame:
     """Each text's rarest words: as many as a similar text may lack, and two more."""
     split = F.split("text", " ")
-    uses = texts.select("text_id", F.array_size(split).alias("size"), F.explode(split).alias("word"))
+    uses = texts.select(
+        "text_id", F.array_size(split).alias("size"), F.explode(split).alias("word")
+    )
     counted = with_group_stats(uses, ["word"], [F.count("*").alias("uses")], salt_by="text_id")
     rare_first = F.sort_array(F.collect_list(F.struct("uses", "word")))["word"]
     size = F.col("size")

@@ -57,7 +57,7 @@ def within_edit_distance(texts: DataFrame, names: DataFrame, limit: int) -> Data
     "Pass-Join"). Joining on segments therefore finds every pair without comparing all of them.
     """
     placements = [
-        F.struct(F.lit(longer).alias("_longer"), F.lit(part).alias("_part"), F.lit(shift).alias("_shift"))
+        F.expr(f"named_struct('_longer', {longer}, '_part', {part}, '_shift', {shift})")
         for longer in range(-limit, limit + 1)
         for part in range(limit + 1)
         for shift in range(-part, part + 1)
@@ -73,7 +73,8 @@ def within_edit_distance(texts: DataFrame, names: DataFrame, limit: int) -> Data
     )
     return (
         lookup_join(probes, index, ["_segment"], "inner")
-        .select(*texts.columns, *names.columns, F.levenshtein("text", "name", limit).alias("distance"))
+        .select(*texts.columns, *names.columns)
+        .withColumn("distance", F.levenshtein("text", "name", limit))
         .where(F.col("distance") >= 0)
         .distinct()
     )
@@ -104,5 +105,5 @@ def _anchor_index(needles: DataFrame) -> DataFrame:
 def _segment(column: str, name_length: Column, shift: Column, limit: int) -> Column:
     """The hash of segment ``_part`` of a name of the given length, read ``shift`` places on."""
     part = F.col("_part")
-    start, end = (F.floor(name_length * edge / (limit + 1)).cast("int") for edge in (part, part + 1))
+    start, end = (F.floor(name_length * n / (limit + 1)).cast("int") for n in (part, part + 1))
     return F.xxhash64(name_length, part, F.substr(column, start + shift + 1, end - start))

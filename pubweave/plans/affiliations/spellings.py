@@ -32,8 +32,9 @@ def find_spelling_variants(
 ) -> DataFrame:
     """The places that aren't a member's name but, case aside, lie within a few edits of one."""
     exact_names = institutions.select(F.col("institution_name").alias("place"))
+    record_places = F.array_distinct(places("authors_affiliations"))
     others = (
-        dim_records.select(F.explode(F.array_distinct(places("authors_affiliations"))).alias("place"))
+        dim_records.select(F.explode(record_places).alias("place"))
         .groupBy("place")
         .agg(F.count("*").alias("records"))
         .join(exact_names, "place", "left_anti")

@@ -39,10 +39,9 @@ def measure_inference(merge: Merge) -> DataFrame:
     """
     phrase = merge.rules.institution.affiliation
     strictness = {"default": False, "strict": True}
+    claim = {rule: all_authors_at("addresses", phrase, strictness[rule]) for rule in strictness}
     claims = (
-        merge.eligible_dimensions.withColumns(
-            {rule: all_authors_at("addresses", phrase, strict) for rule, strict in strictness.items()}
-        )
+        merge.eligible_dimensions.withColumns(claim)
         .groupBy("doi")
         .agg(*(F.min_by(rule, "record_id").alias(rule) for rule in strictness))
     )

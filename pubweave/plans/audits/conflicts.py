@@ -32,7 +32,7 @@ def pair_sources_by_doi(eligible: DataFrame, *fields: Column | str) -> DataFrame
 
 
 def find_source_conflicts(eligible: DataFrame) -> DataFrame:
-    """The DOIs on whose title, journal or year the sources disagree. Null disagrees with nothing."""
+    """The DOIs on whose title, journal or year the sources disagree. A null never disagrees."""
     compared = {
         "title": F.col("title_cleaned"),
         "journal": journal_key("source_title"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubweave.functions.status import from_dimensions
 from pubweave.operators.joins import lookup_join, with_group_stats
 from pubweave.operators.records import stack
 from pubweave.plans.merge.fates import DROPPING_STEPS, KEPT, trace_fates
@@ -74,8 +73,7 @@ def find_returning_records(merge: Merge) -> DataFrame:
         F.when(F.col("admitted"), "title").otherwise("type").alias("wos_fate"),
     )
     rejected = merge.wos_records.groupBy("doi").agg(F.min(first).alias("first"))
-    kept = merge.combined.where(from_dimensions())
-    return lookup_join(kept, rejected, ["doi"], "inner").select(
+    return lookup_join(merge.added_dimensions, rejected, ["doi"], "inner").select(
         F.col("record_id").alias("dim_record_id"), "doi", "article_title", "suspicious", "first.*"
     )
 

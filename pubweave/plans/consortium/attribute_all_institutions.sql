@@ -1,6 +1,7 @@
 -- uses: listed_records, author_affiliations, affiliation_verdicts
 SELECT DISTINCT database, record_id, institution_id, 'stated' AS basis
-FROM (SELECT database, record_id, upper(email_addresses) AS email, upper(reprint_addresses) AS reprint
+FROM (SELECT database, record_id,
+             upper(email_addresses) AS email, upper(reprint_addresses) AS reprint
       FROM listed_records WHERE database = 'WoS')
 JOIN (SELECT * REPLACE (upper(needle) AS needle) FROM institution_rules WHERE needle <> '')
   ON contains(CASE evidence WHEN 'email' THEN email WHEN 'reprint' THEN reprint END, needle)

@@ -35,7 +35,8 @@ def add_paid_papers(combined: DataFrame, matches: DataFrame) -> DataFrame:
         matches.where((F.col("matched_by") == NO_MATCH) & F.col("paid_doi").isNotNull())
         .groupBy("paid_doi")
         .agg(F.min(first_line).alias("first"), payments)
-        .select(F.lit(PAID).alias("database"), F.col("paid_doi").alias("doi"), "first.*", "payments")
+        .select(F.col("paid_doi").alias("doi"), "first.*", "payments")
+        .withColumn("database", F.lit(PAID))
     )
     return stack(listed, unlisted)
 
@@ -91,9 +92,8 @@ def merge_three_sources(
     output_dir = output_or_scratch(spark, output_dir)
     paid_articles = read_table(spark, data_dir, "paid_articles")
     combined = Merge.from_tables(spark, data_dir, rules).combined
-    papers = materialize(
-        combined.select(*RECORD_KEY, "doi", "article_title", "publisher", "institution_ca"), "papers"
-    )
+    shown = (*RECORD_KEY, "doi", "article_title", "publisher", "institution_ca")
+    papers = materialize(combined.select(*shown), "papers")
     matches = materialize(match_payments(paid_articles, papers), "payments")
     strays = matches.where((F.col("matched_by") == NO_MATCH) & F.col("paid_doi").isNull())
     write_csv(strays.select(*paid_articles.columns), output_dir, "unmatched_payments")

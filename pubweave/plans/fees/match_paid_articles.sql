@@ -11,7 +11,8 @@ WITH payments AS (
     FROM payments JOIN listed_records ON bare_doi = paid_doi
 ), by_title AS (
     SELECT payment_id, 'title', source_rank, database, record_id
-    FROM payments JOIN listed_records ON regexp_replace(title_lower, '[^\pL0-9]', '', 'g') = title_key
+    FROM payments
+    JOIN listed_records ON regexp_replace(title_lower, '[^\pL0-9]', '', 'g') = title_key
     WHERE payment_id NOT IN (SELECT payment_id FROM by_doi)
 )
 SELECT payment_id, paid_doi, coalesce(route, 'none') AS matched_by,

@@ -53,7 +53,9 @@ def score_non_articles(
         .join(title_verdicts(title_reviews), "record_id", "left")
         .withColumn("split", split_of(is_article, F.col("reviewed_at") >= F.lit(held_out_from)))
     )
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_FEATURE_SLOTS, binary=True)
+    hashing = HashingTF(
+        inputCol="clues", outputCol="features", numFeatures=_FEATURE_SLOTS, binary=True
+    )
     scored = learn_scores(examples, hashing, ~is_article)
     return scored.select("record_id", "split", "is_article", "score")
 
@@ -70,7 +72,8 @@ def mine_terms(
         .groupBy("word")
         .agg(F.count("*").alias("reviewed"), F.count_if(~F.col("is_article")).alias("non_articles"))
         .withColumn("non_article_share", F.col("non_articles") / F.col("reviewed"))
-        .where((F.col("non_articles") >= min_non_articles) & (F.col("non_article_share") >= min_share))
+        .where(F.col("non_articles") >= min_non_articles)
+        .where(F.col("non_article_share") >= min_share)
     )
 
 

@@ -44,9 +44,8 @@ def score_pairs(
         keyed = records.select(F.col("record_id").alias(f"{side}_record_id"), fields)
         pairs = lookup_join(pairs, keyed, [f"{side}_record_id"], "inner")
     features = _agreements()
-    compared = pairs.withColumns({side: _comparable(F.col(side)) for side in ("wos", "dim")}).select(
-        *_PAIR, "held_out", *as_features(features)
-    )
+    normalised = pairs.withColumns({side: _comparable(F.col(side)) for side in ("wos", "dim")})
+    compared = normalised.select(*_PAIR, "held_out", *as_features(features))
     examples = lookup_join(pair_reviews, compared, _PAIR, "inner").withColumn(
         "split", split_of(F.col("same_paper"), F.col("held_out"))
     )
@@ -58,7 +57,8 @@ def score_pairs(
 
 def learn_record_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn whether two records are one work, even where DOIs are missing or titles mislead."""
-    return score_pairs(Merge.from_tables(spark, data_dir), read_table(spark, data_dir, "pair_reviews"))
+    pair_reviews = read_table(spark, data_dir, "pair_reviews")
+    return score_pairs(Merge.from_tables(spark, data_dir), pair_reviews)
 
 
 def _comparable(record: Column) -> Column:

@@ -5,8 +5,8 @@ WITH RECURSIVE numbered AS (
     WHERE admitted
 ), keyed AS (
     SELECT place,
-           unnest(['doi ' || bare_doi, if(length(title_cleaned) >= 30, 'title ' || title_cleaned, NULL)])
-               AS link
+           unnest(['doi ' || bare_doi,
+                   if(length(title_cleaned) >= 30, 'title ' || title_cleaned, NULL)]) AS link
     FROM numbered
 ), reached(place, other) AS (
     SELECT place, place FROM numbered

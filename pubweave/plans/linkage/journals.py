@@ -21,7 +21,7 @@ def cluster_journals(wos_records: DataFrame) -> DataFrame:
     """
     sighting = F.struct("publication_year", "record_id", "source_title")
     number_pairs = materialize(
-        wos_records.groupBy(serial_number("issn").alias("issn"), serial_number("eissn").alias("eissn"))
+        wos_records.groupBy(*(serial_number(name).alias(name) for name in ("issn", "eissn")))
         .agg(
             F.count("*").alias("records"),
             F.max(F.when(F.col("source_title").isNotNull(), sighting)).alias("latest"),

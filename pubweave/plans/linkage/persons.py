@@ -62,7 +62,8 @@ def count_corresponding_persons(authors: DataFrame) -> DataFrame:
     """One row per person who has been a corresponding author, under their most used name."""
     corresponding = F.col("is_corresponding")
     per_paper = authors.groupBy("person_id", *RECORD_KEY, "publication_year", "institution_ca").agg(
-        F.min("author_name").alias("author_name"), F.bool_or(corresponding).alias("is_corresponding")
+        F.min("author_name").alias("author_name"),
+        F.bool_or(corresponding).alias("is_corresponding"),
     )
     per_spelling = per_paper.groupBy("person_id", "author_name").agg(
         F.count("*").alias("papers"),
@@ -105,24 +106,34 @@ def _mentions(eligible: DataFrame) -> DataFrame:
     Mentions of one name at one organisation share a node from the start, which keeps the graph
     about as large as the number of persons.
     """
-    name, short = F.col("name"), surname_and_initial("name")
-    own_place = F.concat_ws(":", *RECORD_KEY, "author_pos")
+    name, short = F.col("name"), F.col("short_name")
+    workplaces = F.transform(
+        F.coalesce("organisations", F.array()), lambda organisation: _key("at", name, organisation)
+    )
     agreements = F.concat(
-        F.transform("organisations", lambda organisation: _key("at", name, organisation)),
+        "workplaces",
         F.transform("emails", lambda email: _key("mail", short, email)),
-        F.transform("neighbours", lambda other: _key("with", without_middle_names(name), other)),
-        F.array(_key("on", short, F.col("doi"), F.col("author_pos").cast("string"))),
+        F.transform("neighbours", lambda other: _key("with", F.col("first_names"), other)),
+        F.array(_key("on", short, F.col("author_pos"), F.col("doi"))),
     )
+    node = F.coalesce(F.array_min("workplaces"), F.xxhash64(*RECORD_KEY, "author_pos"))
     return (
         _authors(eligible)
-        .join(_organisations(eligible), [*RECORD_KEY, "name"], "left")
-        .withColumn("organisations", F.coalesce("organisations", F.array()))
+        .withColumn("as_written", F.upper("author_name"))
+        .join(_organisations(eligible), [*RECORD_KEY, "as_written"], "left")
+        .withColumns(
+            {
+                "short_name": surname_and_initial(name),
+                "first_names": without_middle_names(name),
+                "workplaces": workplaces,
+            }
+        )
         .select(
             *RECORD_KEY,
             "author_pos",
             "author_name",
             "is_corresponding",
-            F.concat_ws("|", name, F.coalesce(F.array_min("organisations"), own_place)).alias("node"),
+            node.alias("node"),
             F.array_compact(agreements).alias("agreements"),
         )
     )
@@ -169,12 +180,13 @@ def _organisations(eligible: DataFrame) -> DataFrame:
     seats = F.when(from_wos(), wos_author_seats("addresses")).otherwise(author_seats("addresses"))
     return (
         eligible.select(*RECORD_KEY, F.inline(seats))
-        .select(*RECORD_KEY, person_key("name").alias("name"), F.explode("places").alias("place"))
-        .groupBy(*RECORD_KEY, "name")
+        .withColumn("as_written", F.upper("name"))
+        .withColumn("place", F.explode("places"))
+        .groupBy(*RECORD_KEY, "as_written")
         .agg(F.array_remove(F.collect_set(organisation_key("place")), "").alias("organisations"))
     )
 
 
 def _key(kind: str, *parts: Column) -> Column:
-    """The parts joined into one text; null if any of them is."""
-    return F.concat(F.lit(kind), *(piece for part in parts for piece in (F.lit("|"), part)))
+    """A 64-bit hash of the parts; null if the last one, the evidence, is missing."""
+    return F.when(parts[-1].isNotNull(), F.xxhash64(F.lit(kind), *parts))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pubweave.operators.attribution import split_by_flag
 from pubweave.plans.merge.report import REPORT_SCHEMA, run_report
-from pubweave.plans.merge.stages import Merge, without_known_dois
+from pubweave.plans.merge.stages import Merge
 from pubweave.sources.csv_output import read_csv, write_csv
 from pubweave.sources.tables import write_table
 
@@ -37,10 +37,9 @@ def deliver_combined(combined: DataFrame, output_dir: str) -> DataFrame:
 
 def deliver_all(merge: Merge, output_dir: str) -> DataFrame:
     """Write both WoS lists, the publication list and the run report; return the list."""
-    prepared_wos = deliver_wos_lists(merge.prepared_wos, output_dir)
+    deliver_wos_lists(merge.prepared_wos, output_dir)
     combined = deliver_combined(merge.combined, output_dir)
-    new_dimensions = without_known_dois(merge.prepared_dimensions, prepared_wos)
-    write_csv(run_report(prepared_wos, new_dimensions, combined), output_dir, REPORT)
+    write_csv(run_report(merge), output_dir, REPORT)
     return combined
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubweave.functions.status import RECORD_KEY, from_dimensions, source_rank
+from pubweave.functions.text import clean_title
 from pubweave.operators.joins import lookup_join, with_group_stats
-from pubweave.operators.records import with_cleaned_title
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, MergeRules
 from pubweave.sources.layouts import WOS
@@ -29,26 +29,32 @@ def trace_fates(merge: Merge) -> DataFrame:
     traced = with_group_stats(
         merge.records, ["database", "article_title"], [first_of_title], salt_by="record_id"
     )
-    doi_winners = merge.known_dois.select("doi", F.col("first_record_id").alias("_doi_winner"))
-    traced = lookup_join(traced, doi_winners, ["doi"], scatter_nulls_by="record_id")
-
-    # Cleaning the title again is cheaper than carrying both forms through the shuffles above.
-    traced = with_cleaned_title(traced, merge.rules)
-    holders = merge.combined.select("title_cleaned", F.struct(*RECORD_KEY).alias("_holder"))
-    traced = lookup_join(traced, holders, ["title_cleaned"], scatter_nulls_by="record_id")
-
-    lost_on_title = F.col("_title_winner") != F.col("record_id")
-    lost_on_doi = from_dimensions() & F.col("_doi_winner").isNotNull()
-    lost_on_cleaned = F.col("_holder") != F.struct(*RECORD_KEY)
-    nobody = F.lit(None)
+    lost_on_title = (F.col("_title_winner") != F.col("record_id")).eqNullSafe(True)
+    is_prepared = F.col("admitted") & ~lost_on_title
+    lost_on_doi = F.col("_doi_winner").isNotNull()
+
+    # A record that is already out gets a null key, so a crowd of copies scatters in these joins.
+    traced = lookup_join(
+        traced.withColumn("_doi", F.when(is_prepared & from_dimensions(), F.col("doi"))),
+        merge.known_dois.select("doi", "first_record_id").toDF("_doi", "_doi_winner"),
+        ["_doi"],
+        scatter_nulls_by="record_id",
+    )
+    cleaned = clean_title("article_title", merge.rules.title_noise)
+    traced = lookup_join(
+        traced.withColumn("_title", F.when(is_prepared & ~lost_on_doi, cleaned)),
+        merge.combined.select("title_cleaned", F.struct(*RECORD_KEY)).toDF("_title", "_holder"),
+        ["_title"],
+        scatter_nulls_by="record_id",
+    )
+
+    holder, nobody = F.col("_holder"), F.lit(None)
+    lost_on_cleaned = holder != F.struct(*RECORD_KEY)
     outcome = (
         F.when(~F.col("admitted"), _outcome("type", nobody, nobody))
         .when(lost_on_title, _outcome("title", F.col("database"), F.col("_title_winner")))
         .when(lost_on_doi, _outcome("doi", F.lit(WOS.name), F.col("_doi_winner")))
-        .when(
-            lost_on_cleaned,
-            _outcome("cleaned", F.col("_holder.database"), F.col("_holder.record_id")),
-        )
+        .when(lost_on_cleaned, _outcome("cleaned", holder["database"], holder["record_id"]))
         .otherwise(_outcome(KEPT, nobody, nobody))
     )
     return traced.withColumn("_outcome", outcome).select(*merge.records.columns, "_outcome.*")

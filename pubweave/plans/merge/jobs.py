@@ -50,8 +50,7 @@ def merge_report(
     spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
 ) -> DataFrame:
     """Count what a merge keeps, infers, flags and leaves for manual lookup."""
-    merge = Merge.from_tables(spark, data_dir, rules)
-    return run_report(merge.prepared_wos, merge.new_dimensions, merge.combined)
+    return run_report(Merge.from_tables(spark, data_dir, rules))
 
 
 def merge_one_source(

@@ -8,7 +8,8 @@ WITH firsts AS (
 SELECT database, record_id, bare_doi AS doi, article_title, document_type, title_cleaned,
        CASE WHEN database = 'WoS' THEN institution_ca WHEN all_local_strict THEN true END
            AS institution_ca,
-       greatest(suspicious, regexp_matches(title_cleaned, 'response to|titelbild')::INT) AS suspicious
+       greatest(suspicious, regexp_matches(title_cleaned, 'response to|titelbild')::INT)
+           AS suspicious
 FROM firsts r LEFT JOIN affiliation_verdicts USING (record_id)
 WHERE database = 'WoS'
    OR NOT EXISTS (FROM firsts w WHERE w.database = 'WoS' AND w.bare_doi = r.bare_doi)

@@ -6,51 +6,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from pubweave.functions.status import is_inferred, is_unresolved
-from pubweave.operators.records import stack
-
-_COUNTS = (
-    "wos_matched",
-    "wos_unmatched",
-    "known_dois",
-    "new_records",
-    "combined",
-    "inferred",
-    "suspicious",
-    "unresolved",
+from pubweave.functions.status import (
+    from_dimensions,
+    from_wos,
+    is_inferred,
+    is_unresolved,
+    preference,
 )
+from pubweave.operators.records import stack, with_cleaned_title, with_suspicious_flag
+from pubweave.plans.merge.stages import Merge
+
+# Counts over the prepared WoS records and the new Dimensions records.
+_CONTENDER_COUNTS = {
+    "wos_matched": lambda: from_wos() & F.col("institution_ca"),
+    "wos_unmatched": lambda: from_wos() & ~F.col("institution_ca"),
+    "known_dois": lambda: from_wos() & F.isnotnull("doi"),
+    "new_records": from_dimensions,
+}
+
+# Counts over the publication list.
+_LIST_COUNTS = {
+    "combined": lambda: F.lit(True),
+    "inferred": is_inferred,
+    "suspicious": lambda: F.col("suspicious") == 1,
+    "unresolved": is_unresolved,
+}
+
+_COUNTS = _CONTENDER_COUNTS | _LIST_COUNTS
 REPORT_SCHEMA = StructType([StructField(name, LongType()) for name in _COUNTS])
 
 
-def wos_counts(prepared_wos: DataFrame) -> DataFrame:
-    """One row: ``wos_matched``, ``wos_unmatched`` and ``known_dois`` (repeats count again)."""
-    return prepared_wos.agg(
-        F.count_if("institution_ca").alias("wos_matched"),
-        F.count_if(~F.col("institution_ca")).alias("wos_unmatched"),
-        F.count("doi").alias("known_dois"),
-    )
-
-
-def new_record_count(new_dimensions: DataFrame) -> DataFrame:
-    """One row: ``new_records``, which includes those that the cleaned-title step later drops."""
-    return new_dimensions.agg(F.count("*").alias("new_records"))
+def run_report(merge: Merge) -> DataFrame:
+    """All eight counts as one row, from one pass through the merge. A count of nothing is 0.
 
-
-def combined_counts(combined: DataFrame) -> DataFrame:
-    """One row: ``combined``, and of those the ``inferred``, ``suspicious`` and ``unresolved``."""
-    return combined.agg(
-        F.count("*").alias("combined"),
-        F.count_if(is_inferred()).alias("inferred"),
-        F.count_if(F.col("suspicious") == 1).alias("suspicious"),
-        F.count_if(is_unresolved()).alias("unresolved"),
+    ``wos_matched``, ``wos_unmatched``, ``known_dois`` and ``new_records`` are taken before the
+    cleaned-title step. ``combined``, ``inferred``, ``suspicious`` and ``unresolved`` are taken
+    after it, so the two halves need not add up.
+    """
+    contenders = with_cleaned_title(stack(merge.prepared_wos, merge.new_dimensions), merge.rules)
+    untitled = F.when(F.isnull("title_cleaned"), preference()).alias("untitled")
+    winner = F.min(preference().withField("institution_ca", F.col("institution_ca")))
+    titles = contenders.groupBy("title_cleaned", untitled).agg(
+        winner.alias("winner"),
+        *(F.count_if(counted()).alias(name) for name, counted in _CONTENDER_COUNTS.items()),
+    )
+    return with_suspicious_flag(titles.select("*", "winner.*"), merge.rules).agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _CONTENDER_COUNTS),
+        *(F.count_if(counted()).alias(name) for name, counted in _LIST_COUNTS.items()),
     )
 
 
-def run_report(
-    prepared_wos: DataFrame, new_dimensions: DataFrame, combined: DataFrame
-) -> DataFrame:
-    """All eight counts as one row. A count of nothing is 0."""
-    parts = stack(
-        wos_counts(prepared_wos), new_record_count(new_dimensions), combined_counts(combined)
-    )
-    return parts.agg(*(F.sum(name).alias(name) for name in _COUNTS))
+def count_stage(stage: DataFrame, *names: str) -> DataFrame:
+    """Just the named counts of the report, from the stage of the merge that they describe."""
+    return stage.agg(*(F.count_if(_COUNTS[name]()).alias(name) for name in names))

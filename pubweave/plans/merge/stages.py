@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pubweave.functions.status import source_rank
+from pubweave.functions.status import RECORD_KEY, from_dimensions, source_rank
 from pubweave.operators.attribution import flag_stated_ca, infer_ca
 from pubweave.operators.dedup import keep_first
 from pubweave.operators.joins import lookup_join
@@ -149,7 +149,17 @@ class Merge:
         """The publication list: one record per cleaned title, with ``suspicious``."""
         # The first WoS record of a cleaned title is also the first of its exact title, so the
         # wide WoS rows can skip that shuffle. Only their DOIs go through it.
-        contenders = with_cleaned_title(stack(self.eligible_wos, self.new_dimensions), self.rules)
+        return self._listed(self.eligible_wos)
+
+    @cached_property
+    def added_dimensions(self) -> DataFrame:
+        """The Dimensions rows of ``combined``. Of WoS this reads and moves only titles and DOIs."""
+        wos = self.eligible_wos
+        titles_only = stack(wos.limit(0), wos.select(*RECORD_KEY, "article_title"))
+        return self._listed(titles_only).where(from_dimensions())
+
+    def _listed(self, wos: DataFrame) -> DataFrame:
+        contenders = with_cleaned_title(stack(wos, self.new_dimensions), self.rules)
         return with_suspicious_flag(first_per_cleaned_title(contenders), self.rules)
 
     def _aligned(self, layout: ExportLayout) -> DataFrame:

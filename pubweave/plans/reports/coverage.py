@@ -20,7 +20,7 @@ _SKETCH_PRECISION = 14
 def compare_journal_coverage(merge: Merge) -> DataFrame:
     """Per journal: its records in each source, and the papers that Dimensions ``added``."""
     offered = merge.eligible.select("source_title", "database")
-    added = merge.combined.where(from_dimensions()).select(
+    added = merge.added_dimensions.select(
         "source_title", F.lit(True).alias("added"), "institution_ca"
     )
     wos_rows, dim_rows = F.count_if(from_wos()), F.count_if(from_dimensions())

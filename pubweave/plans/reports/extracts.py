@@ -14,7 +14,7 @@ from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, MergeRules
 from pubweave.sources.csv_output import csv_writer, read_csv
 from pubweave.sources.layouts import COMBINED_SCHEMA
-from pubweave.workspace import child_path, output_or_scratch
+from pubweave.workspace import output_or_scratch
 
 EXTRACTS = "publisher_extracts"
 
@@ -46,12 +46,9 @@ def write_extracts(
     if publisher_keys is not None:
         rows = rows.where(F.col("publisher_key").isin(list(publisher_keys)))
     rows = rows.withColumn("folder", folder_name("publisher_key")).select(*EXTRACT_SCHEMA.names)
-    (
-        csv_writer(rows.hint("rebalance", "folder"))
-        .option("partitionOverwriteMode", "static" if publisher_keys is None else "dynamic")
-        .partitionBy("folder")
-        .save(child_path(output_dir, EXTRACTS))
-    )
+    scope = "static" if publisher_keys is None else "dynamic"
+    writer = csv_writer(rows.hint("rebalance", "folder"), output_dir, EXTRACTS)
+    writer.option("partitionOverwriteMode", scope).partitionBy("folder").save()
 
 
 def read_extracts(spark: SparkSession, output_dir: str) -> DataFrame:

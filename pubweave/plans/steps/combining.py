@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pubweave.functions.status import RECORD_KEY, is_inferred
 from pubweave.operators.records import stack
-from pubweave.plans.merge.report import combined_counts
+from pubweave.plans.merge.report import count_stage
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, MergeRules
 
@@ -60,32 +60,32 @@ def filter_inferred(
     spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
 ) -> DataFrame:
     """List in full the papers whose local corresponding author was inferred."""
-    return Merge.from_tables(spark, data_dir, rules).combined.where(is_inferred())
+    return Merge.from_tables(spark, data_dir, rules).added_dimensions.where(is_inferred())
 
 
 def count_combined(
     spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
 ) -> DataFrame:
     """Count the papers on the publication list."""
-    return combined_counts(Merge.from_tables(spark, data_dir, rules).combined).select("combined")
+    return count_stage(Merge.from_tables(spark, data_dir, rules).combined, "combined")
 
 
 def count_inferred(
     spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
 ) -> DataFrame:
     """Count the listed papers whose local corresponding author was inferred."""
-    return combined_counts(Merge.from_tables(spark, data_dir, rules).combined).select("inferred")
+    return count_stage(Merge.from_tables(spark, data_dir, rules).combined, "inferred")
 
 
 def sum_suspicious(
     spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
 ) -> DataFrame:
     """Count the listed papers that may be no articles."""
-    return combined_counts(Merge.from_tables(spark, data_dir, rules).combined).select("suspicious")
+    return count_stage(Merge.from_tables(spark, data_dir, rules).combined, "suspicious")
 
 
 def count_unresolved(
     spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
 ) -> DataFrame:
     """Count the listed papers whose corresponding author must be looked up by hand."""
-    return combined_counts(Merge.from_tables(spark, data_dir, rules).combined).select("unresolved")
+    return count_stage(Merge.from_tables(spark, data_dir, rules).combined, "unresolved")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pubweave.operators.records import project, rename
-from pubweave.plans.merge.report import new_record_count
+from pubweave.plans.merge.report import count_stage
 from pubweave.plans.merge.stages import Merge
 from pubweave.plans.steps.wos import IDENTIFYING_COLUMNS
 from pubweave.rules import DEFAULT_RULES, MergeRules
@@ -50,4 +50,4 @@ def count_new_records(
     spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
 ) -> DataFrame:
     """Count the Dimensions records that WoS lacks."""
-    return new_record_count(Merge.from_tables(spark, data_dir, rules).new_dimensions)
+    return count_stage(Merge.from_tables(spark, data_dir, rules).new_dimensions, "new_records")

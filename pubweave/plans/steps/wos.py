@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pubweave.functions.text import contains_any
 from pubweave.operators.attribution import split_by_flag
 from pubweave.operators.records import project, type_excluded
-from pubweave.plans.merge.report import wos_counts
+from pubweave.plans.merge.report import count_stage
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, MergeRules
 from pubweave.sources.layouts import WOS
@@ -89,13 +89,13 @@ def count_ca_split(
     spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
 ) -> DataFrame:
     """Count the matched and the unmatched WoS records."""
-    counts = wos_counts(Merge.from_wos_table(spark, data_dir, rules).prepared_wos)
-    return counts.select("wos_matched", "wos_unmatched")
+    prepared = Merge.from_wos_table(spark, data_dir, rules).prepared_wos
+    return count_stage(prepared, "wos_matched", "wos_unmatched")
 
 
 def count_known_dois(
     spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
 ) -> DataFrame:
     """Count the prepared WoS records that have a DOI."""
-    counts = wos_counts(Merge.from_wos_table(spark, data_dir, rules).prepared_wos)
-    return counts.select("known_dois")
+    prepared = Merge.from_wos_table(spark, data_dir, rules).prepared_wos
+    return count_stage(prepared, "known_dois")

@@ -49,7 +49,9 @@ def read_corresponding_authors(pages: DataFrame, institution: Institution) -> Da
     )
 
 
-def resolve_from_pages(combined: DataFrame, pages: DataFrame, institution: Institution) -> DataFrame:
+def resolve_from_pages(
+    combined: DataFrame, pages: DataFrame, institution: Institution
+) -> DataFrame:
     """One row per unresolved paper, with what its landing page says.
 
     ``outcome`` is ``found``, or says why a person must still look: ``no_doi``, ``no_page`` or

@@ -54,8 +54,9 @@ def enter_lookups(table: StoredTable, lookups: DataFrame) -> int:
     )
     open_papers = table.read().where(is_unresolved() | (F.col("basis") == "lookup"))
     is_newer = F.col("verdict").dropFields("is_local") > F.struct("looked_up_at", "lookup_id")
+    keyed = open_papers.withColumn("bare_doi", bare_doi("doi"))
     updates = (
-        lookup_join(open_papers.withColumn("bare_doi", bare_doi("doi")), verdicts, ["bare_doi"], "inner")
+        lookup_join(keyed, verdicts, ["bare_doi"], "inner")
         .where(is_newer)
         .withColumns(
             {

@@ -114,8 +114,9 @@ class PublicationStore:
         moves = materialize(moves.where("load_no IS NULL OR was_listed IS NULL"), "moves")
 
         # The wide rows of earlier loads are fetched only for the few records that come back.
-        newcomers = arrived.join(moves.where(F.col("load_no") == load_no), [*RECORD_KEY], "left_semi")
-        returners = holders.join(moves.where(F.col("load_no") < load_no), [*RECORD_KEY], "left_semi")
+        is_new = F.col("load_no") == load_no
+        newcomers = arrived.join(moves.where(is_new), list(RECORD_KEY), "left_semi")
+        returners = holders.join(moves.where(~is_new), list(RECORD_KEY), "left_semi")
         return newcomers.unionByName(returners), moves.where("was_listed")
 
 

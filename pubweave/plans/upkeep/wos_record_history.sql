@@ -1,8 +1,8 @@
 WITH sightings AS (
     SELECT wos_id, exported_at, record_id, article_title, document_type, publication_year,
            lower(doi) AS doi, (article_title, document_type, publication_year, lower(doi)) AS state,
-           state IS DISTINCT FROM lag(state) OVER (PARTITION BY wos_id ORDER BY exported_at, record_id)
-               AS is_new
+           lag(state) OVER (PARTITION BY wos_id ORDER BY exported_at, record_id)
+               IS DISTINCT FROM state AS is_new
     FROM wos_records
     WHERE wos_id IS NOT NULL
 ), numbered AS (

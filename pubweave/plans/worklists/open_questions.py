@@ -38,7 +38,7 @@ def list_inferred(combined: DataFrame, institution: Institution) -> DataFrame:
 
 
 def queue_unresolved(combined: DataFrame, institution: Institution) -> DataFrame:
-    """The unresolved papers in one queue per publisher, the largest share of local authors first."""
+    """The unresolved papers in one queue per publisher, the most local teams first."""
     local_share = F.coalesce(F.try_divide("local_pieces", "located"), F.lit(0.0))
     papers = with_author_counts(combined.where(is_unresolved()), "addresses", institution).select(
         "record_id",
@@ -92,7 +92,8 @@ def inferred_ca_papers(
     spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
 ) -> DataFrame:
     """List the papers whose local corresponding author was inferred, and on what evidence."""
-    return list_inferred(Merge.from_tables(spark, data_dir, rules).combined, rules.institution)
+    papers = Merge.from_tables(spark, data_dir, rules).added_dimensions
+    return list_inferred(papers, rules.institution)
 
 
 def unresolved_ca_worklist(
@@ -102,7 +103,8 @@ def unresolved_ca_worklist(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write the queue of papers whose corresponding author must be looked up by hand."""
-    queue = queue_unresolved(Merge.from_tables(spark, data_dir, rules).combined, rules.institution)
+    papers = Merge.from_tables(spark, data_dir, rules).added_dimensions
+    queue = queue_unresolved(papers, rules.institution)
     write_csv(queue, output_or_scratch(spark, output_dir), "unresolved_worklist")
     return queue
 
@@ -119,6 +121,6 @@ def resolve_ca_from_named_authors(
     spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
 ) -> DataFrame:
     """Cut the manual lookups by using the corresponding authors that Dimensions does name."""
-    papers = Merge.from_tables(spark, data_dir, rules).combined.where(from_dimensions())
+    papers = Merge.from_tables(spark, data_dir, rules).added_dimensions
     resolved = apply_named_authors(papers, rules.institution)
     return resolved.select("record_id", "doi", "institution_ca", "basis")

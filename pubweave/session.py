@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # These can't be changed once a session runs. Recording call sites triples the time that building
 # a plan takes, and the iterative jobs generate more classes than the default cache holds.
 STARTUP_SETTINGS = {
@@ -34,8 +36,14 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session wants after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks for a shuffle that adaptive execution won't resize.
+
+    This is the session's setting. A local session that has none gets one task per core.
+    """
+    context = spark.sparkContext
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from pubweave.workspace import child_path
+from pubweave.workspace import child_path, claim_output
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -21,9 +21,10 @@ _DIALECT = {
 }
 
 
-def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer for headed UTF-8 CSV whose output replaces that of an earlier run."""
-    return rows.write.format("csv").mode("overwrite").options(**_DIALECT, emptyValue="")
+def csv_writer(rows: DataFrame, folder: str, name: str) -> DataFrameWriter:
+    """A writer of headed UTF-8 CSV to ``folder/name``, replacing what an earlier run put there."""
+    path = claim_output(rows.sparkSession, folder, name)
+    return rows.write.format("csv").mode("overwrite").options(**_DIALECT, emptyValue="", path=path)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str, byte_order_mark: bool = False) -> None:
@@ -35,7 +36,7 @@ def write_csv(rows: DataFrame, folder: str, name: str, byte_order_mark: bool = F
     if byte_order_mark:
         first = rows.columns[0]
         rows = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)
-    csv_writer(rows).save(child_path(folder, name))
+    csv_writer(rows, folder, name).save()
 
 
 def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:

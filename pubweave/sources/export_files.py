@@ -1,4 +1,4 @@
-"""Export files as rows: ``file_id`` (load order), ``file_name``, ``exported_at``, ``file_bytes``."""
+"""Export files as rows: ``file_id`` in load order, with the file's name, time and bytes."""
 
 from __future__ import annotations
 

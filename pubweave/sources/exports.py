@@ -79,7 +79,7 @@ def faults(lines: DataFrame) -> DataFrame:
 
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
-    """One row per file: its ``status``, its ``missing_headers`` and, if sound, its ``data_rows``."""
+    """One row per file: its ``status``, any ``missing_headers`` and, if sound, ``data_rows``."""
     verdict = F.when(F.col("position").isNull(), F.struct("status", "detail"))
     status = F.col("verdict.status")
     return (

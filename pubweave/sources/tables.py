@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pubweave.workspace import child_path
+from pubweave.workspace import child_path, claim_output
 
 
 class MissingColumnsError(ValueError):
@@ -35,8 +35,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store ``rows`` in place of the named table and return a scan of what was stored."""
-    path = table_path(folder, name)
+    """Store ``rows`` as the named table, replacing an earlier run's, and return a scan of it."""
+    path = claim_output(rows.sparkSession, folder, f"{name}.parquet")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

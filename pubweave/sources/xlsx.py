@@ -20,7 +20,7 @@ class MissingSheetError(Exception):
 
 
 def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
-    """Yield each stored row's number and its texts by column index. Raises if the file is broken."""
+    """Yield each stored row's number and its texts by column index. Raises on a broken file."""
     with ZipFile(io.BytesIO(content)) as package:
         workbook = dict(_relationships(package, "").values())["officeDocument"]
         links = _relationships(package, workbook)

@@ -34,8 +34,11 @@ def ingest_workbooks(
         .partitionBy("status")
         .option("path", child_path(folder, _RAW_TABLE))
     )
-    query = start(spark, writer, folder, _RAW_TABLE, every)
-    return LiveTable(lambda: raw_records(spark, folder), (query,))
+    return LiveTable(
+        start(spark, writer, folder, _RAW_TABLE, every),
+        read=lambda: raw_records(spark, folder),
+        quarantined=lambda: rejected_workbooks(spark, folder),
+    )
 
 
 def raw_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,4 +56,4 @@ def maintain_publications(
 
     writer = Merge(wos, dimensions, rules).eligible.writeStream.foreachBatch(apply_batch)
     query = start(spark, writer, folder, "publications", every)
-    return LiveTable(PublicationStore(spark, folder, rules).publications, (query,))
+    return LiveTable(query, PublicationStore(spark, folder, rules).publications)

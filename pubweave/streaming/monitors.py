@@ -51,6 +51,7 @@ def monitor_arrival_lag(
     timestamps per DOI, and pairs the sides however far apart they come.
     """
     whole_seconds = F.expr("(unix_micros(wos_first_at) - unix_micros(dim_first_at)) div 1000000")
+    status = source_coverage(F.isnotnull("wos_first_at"), F.isnotnull("dim_first_at"))
     dois = (
         Merge(wos, dimensions, rules, carry=["exported_at"])
         .records.where(F.col("doi").isNotNull())
@@ -59,7 +60,7 @@ def monitor_arrival_lag(
             F.min(F.when(from_wos(), F.col("exported_at"))).alias("wos_first_at"),
             F.min(F.when(from_dimensions(), F.col("exported_at"))).alias("dim_first_at"),
         )
-        .withColumn("status", source_coverage(F.isnotnull("wos_first_at"), F.isnotnull("dim_first_at")))
+        .withColumn("status", status)
         .withColumn("lag_seconds", whole_seconds)
     )
     return keep_current(dois, ("doi",), folder, "arrival_lag", every)

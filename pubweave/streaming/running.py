@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pubweave.session import default_settings
+from pubweave.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from pubweave.sources.stored_table import StoredTable
 from pubweave.workspace import child_path
 
@@ -22,25 +22,22 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored table and the queries that feed it. ``read`` may be called at any time."""
+    """A running query and the table that it feeds.
 
+    Attributes:
+        read: Gives the table's current rows. It may be called at any time.
+        quarantined: Gives the input rejected so far, if the job rejects any.
+    """
+
+    query: StreamingQuery
     read: Callable[[], DataFrame]
-    queries: tuple[StreamingQuery, ...]
+    quarantined: Callable[[], DataFrame] | None = None
 
     def wait(self) -> DataFrame:
-        """Block until the queries have ended, and return the table."""
-        try:
-            for query in self.queries:
-                query.awaitTermination()
-        finally:
-            self.stop()
+        """Block until the query has ended, and return the table."""
+        self.query.awaitTermination()
         return self.read()
 
-    def stop(self) -> None:
-        """Stop the queries. The table stays readable."""
-        for query in self.queries:
-            query.stop()
-
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, name: str, every: str | None
@@ -48,7 +45,8 @@ def start(
     """Start a checkpointed query that polls ``every`` interval, or ends once it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = child_path(folder, "checkpoints", name)
-    with default_settings(spark, _STATE_SETTINGS):
+    settings = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+    with default_settings(spark, settings):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
@@ -70,4 +68,4 @@ def keep_current(
             changed.write.format("noop").mode("append").save()
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert)
-    return LiveTable(table.read, (start(spark, writer, folder, name, every),))
+    return LiveTable(start(spark, writer, folder, name, every), table.read)

@@ -7,42 +7,37 @@ from pyspark.sql import functions as F
 
 from pubweave.functions.identifiers import bare_doi
 from pubweave.plans.upkeep.lookups import deciding_lookup
-from pubweave.streaming.running import LiveTable, keep_current, start
-from pubweave.workspace import child_path
-
-UNUSABLE_LOOKUPS = "unusable_lookups"
+from pubweave.streaming.running import LiveTable, keep_current
 
 
 def maintain_verdicts(lookups: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep one row per DOI with its latest verdict, marked ``disputed`` if entries disagree.
 
-    An entry counts once however often it is sent. Entries without a usable DOI are appended, as
-    they were delivered, to the Parquet table ``folder/unusable_lookups``.
+    An entry counts once however often it is sent. An entry without a usable DOI is kept whole in
+    a quarantine partition of the same table, so that both are committed together.
     """
-    verdicts = (
-        lookups.withColumn("bare_doi", bare_doi("doi"))
-        .where(F.col("bare_doi").isNotNull())
-        .dropDuplicates(["lookup_id"])
-        .groupBy("bare_doi")
+    usable = F.col("bare_doi").isNotNull()
+    slot = F.coalesce("bare_doi", F.concat(F.lit("entry:"), "lookup_id"))
+    part = F.when(usable, "verdicts").otherwise("quarantine")
+    groups = (
+        lookups.dropDuplicates(["lookup_id"])
+        .withColumn("bare_doi", bare_doi("doi"))
+        .groupBy(slot.alias("slot"), part.alias("part"))
         .agg(
             F.count("*").alias("lookups"),
             deciding_lookup().alias("latest"),
             (F.min("is_local") != F.max("is_local")).eqNullSafe(True).alias("disputed"),
+            F.max(F.when(~usable, F.struct(*lookups.columns))).alias("entry"),
         )
-        .select(
-            "bare_doi",
-            "lookups",
-            "latest.is_local",
-            "latest.lookup_id",
-            "latest.looked_up_at",
-            "disputed",
-        )
-    )
-    current = keep_current(verdicts, ("bare_doi",), folder, "verdicts", every)
-    quarantine = (
-        lookups.where(bare_doi("doi").isNull())
-        .writeStream.format("parquet")
-        .option("path", child_path(folder, UNUSABLE_LOOKUPS))
     )
-    rejecting = start(lookups.sparkSession, quarantine, folder, UNUSABLE_LOOKUPS, every)
-    return LiveTable(current.read, (*current.queries, rejecting))
+    stored = keep_current(groups, ("slot",), folder, "lookup_verdicts", every, ("part",))
+
+    def verdicts() -> DataFrame:
+        deciding = (f"latest.{name}" for name in ("is_local", "lookup_id", "looked_up_at"))
+        rows = stored.read().where(F.col("part") == "verdicts")
+        return rows.select(F.col("slot").alias("bare_doi"), "lookups", *deciding, "disputed")
+
+    def quarantined() -> DataFrame:
+        return stored.read().where(F.col("part") == "quarantine").select("entry.*")
+
+    return LiveTable(stored.query, verdicts, quarantined)

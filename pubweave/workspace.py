@@ -1,4 +1,4 @@
-"""Scratch space on shared storage, for intermediate tables that must outlive an executor."""
+"""Where jobs write: the caller's output folder, and scratch space that outlives an executor."""
 
 from __future__ import annotations
 
@@ -25,6 +25,21 @@ def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def claim_output(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of the output ``name`` in ``folder``, once it is sure to be this library's own.
+
+    A hidden marker beside an output records that a job created it. A rerun may replace a marked
+    output. Anything else of that name is someone's data, and the job stops rather than touch it.
+    """
+    target = child_path(folder, name)
+    file_system, marker = _hadoop_path(spark, child_path(folder, f".{name}.pubweave"))
+    if not file_system.exists(marker):
+        if file_system.exists(_hadoop_path(spark, target)[1]):
+            raise FileExistsError(f"{target} exists and is not an earlier pubweave output")
+        file_system.createNewFile(marker)
+    return target
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, inside this application's own scratch folder."""
     application = spark.sparkContext.applicationId

@@ -23,7 +23,7 @@ _TITLES = [
     *("ΟΔΟΣ ΚΑΙ ΛΟΓΟΣ", "οδος και λογος", "İstanbul 𝒜 study", "10.5555/a1"),
     *(_LONG_TITLE, _LONG_TITLE.upper(), _LONG_TITLE + " revisited"),
     *(_LONG_TITLE.replace("-", dash) for dash in ("_", " ", "\N{HYPHEN}", "\N{EN DASH}")),
-    *(f"A survey of prairie soils and their fungi, part {n}" for n in range(25)),
+    *(f"A census of prairie soils and their fungi, part {n}" for n in range(25)),
 ]
 _DOIS = [
     *(None, None, "", "pending", " 10.5555/A1 ", "https://doi.example/10.5555/a2", "10.55/short"),
@@ -45,7 +45,12 @@ _TEAMS = [
 ]
 _TIMES = [day(0), day(0), day(100.999), day(273), day(273 - 1e-9), day(300.5)]
 _EXPORT = {"export_id": [0, 1, 2, 10**6], "exported_at": _TIMES}
-_SHARED = {"doi": _DOIS, "publisher": _PUBLISHERS, "source_title": _JOURNALS, "open_access": _ACCESS}
+_SHARED = {
+    "doi": _DOIS,
+    "publisher": _PUBLISHERS,
+    "source_title": _JOURNALS,
+    "open_access": _ACCESS,
+}
 
 _CHOICES = {
     "wos_records": {
@@ -54,10 +59,10 @@ _CHOICES = {
         "article_title": _TITLES,
         "author_full_names": _NAMES,
         "document_type": [None, "", "Book Review", "book review; X", "REVIEW", *["Article"] * 4],
-        "addresses": [None, "", "]", "no brackets", "[A] tarvenna state univ [B] Tarvenna State Univ"],
+        "addresses": [None, "", "]", "bare", "[A] tarvenna state univ [B] Tarvenna State Univ"],
         "reprint_addresses": [
             *(None, "", "Univ Tarvenna", "Oskmere, TV (corresponding author), Elsewhere."),
-            "Ng, A; ;ng, a (corresponding author), OSKMERE, TV.; Poe, C (corresponding author), Far.",
+            "Ng, A; ;ng, a (corresponding author), OSKMERE, TV.; Poe (corresponding author), Far.",
             "(corresponding author) (corresponding author), Tarvenna State Univ",
         ],
         "email_addresses": [
@@ -84,7 +89,7 @@ _CHOICES = {
         "publisher": _PUBLISHERS,
         "title": _TITLES + ["TBD"] * 30,
         "doi": _DOIS + ["10.7777/unlisted"] * 10,
-        "amount": [None, Decimal("0.00"), Decimal("99999999.99"), Decimal("1.10"), Decimal("-1.10")],
+        "amount": [None, *map(Decimal, ["0.00", "99999999.99", "1.10", "-1.10"])],
         "currency": [None, "usd", " USD"],
     },
     "ca_lookups": {"looked_up_at": _TIMES, "doi": _DOIS, "is_local": [None, True, False]},

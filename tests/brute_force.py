@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable, Sequence
 
-from tests.builders import day, dim, wos
+from tests.builders import dim, wos
 
 
 def colliding_records(seed: int, size: int = 60) -> tuple[list[dict], list[dict]]:
@@ -16,7 +16,7 @@ def colliding_records(seed: int, size: int = 60) -> tuple[list[dict], list[dict]
 
     def records(make, type_column: str) -> list[dict]:
         return [
-            make(record_id, draw.choice(titles), draw.choice(dois), exported_at=day(draw.random() * 3))
+            make(record_id, draw.choice(titles), draw.choice(dois))
             | {type_column: draw.choice(["Article"] * 5 + ["Letter"])}
             for record_id in draw.sample(range(size), size)
         ]
@@ -29,9 +29,9 @@ def listed_keys(wos_rows: Sequence[dict], dim_rows: Sequence[dict]) -> list[tupl
 
     def unbeaten(entries: list[tuple]) -> list[tuple]:
         return [
-            entry
-            for entry in entries
-            if entry[1] is None or all(other[0] >= entry[0] for other in entries if other[1] == entry[1])
+            (place, title, doi)
+            for place, title, doi in entries
+            if title is None or place == min(other[0] for other in entries if other[1] == title)
         ]
 
     def holders(rows: Sequence[dict], rank: int, title: str, kind: str) -> list[tuple]:
@@ -40,9 +40,10 @@ def listed_keys(wos_rows: Sequence[dict], dim_rows: Sequence[dict]) -> list[tupl
 
     preferred = holders(wos_rows, 0, "article_title", "document_type")
     known = {doi for _, _, doi in preferred} - {None}
-    new = [entry for entry in holders(dim_rows, 1, "title", "publication_type") if entry[2] not in known]
-    by_number = [(place, title and title[2:]) for place, title, _ in preferred + new]
-    return sorted((("WoS", "Dimensions")[rank], number) for (rank, number), _ in unbeaten(by_number))
+    offered = holders(dim_rows, 1, "title", "publication_type")
+    contenders = preferred + [entry for entry in offered if entry[2] not in known]
+    kept = unbeaten([(place, title and title[2:], doi) for place, title, doi in contenders])
+    return sorted((("WoS", "Dimensions")[rank], number) for (rank, number), _, _ in kept)
 
 
 def least_connected(edges: Iterable[tuple]) -> dict:

@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
+from string import ascii_uppercase
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -88,7 +89,7 @@ def sheet_xml(grid: Sequence[Sequence[object]]) -> str:
 
     return "".join(
         f'<row r="{number}">'
-        + "".join(cell(f"{chr(ord('A') + index)}{number}", value) for index, value in enumerate(row))
+        + "".join(cell(f"{letter}{number}", value) for letter, value in zip(ascii_uppercase, row))
         + "</row>"
         for number, row in enumerate(grid, 1)
     )
@@ -108,7 +109,8 @@ def workbook(sheets: dict[str, str], shared_strings: str = "") -> bytes:
         "xl/texts.xml": f'<sst xmlns="{_MAIN}">{shared_strings}</sst>',
     }
     for (_, target), rows in zip(targets.values(), sheets.values()):
-        parts[f"xl/{target}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+        sheet = f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+        parts[f"xl/{target}"] = sheet
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as package:
         for name, text in parts.items():

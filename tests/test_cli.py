@@ -15,7 +15,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_run_stores_the_result_beside_the_deliveries(spark, awkward_dir, tmp_path):
-    options = parse_arguments(["run", "prepare_wos", "--data", awkward_dir, "--output", str(tmp_path)])
+    options = parse_arguments(f"run prepare_wos --data {awkward_dir} --output {tmp_path}".split())
     options.action(spark, options)
     delivered = csv_rows(tmp_path / "wos_matched") + csv_rows(tmp_path / "wos_unmatched")
     assert len(pq.read_table(tmp_path / "results/prepare_wos.parquet")) == len(delivered) > 0

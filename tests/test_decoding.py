@@ -23,7 +23,8 @@ def test_every_kind_of_cell():
         "<si><t>a_x000D_\nb _x005F_x000D_</t></si>"
     )
     rows = (
-        '<row r="3"><c r="B3" t="s"><v>0</v></c><c t="s"><v>1</v></c><c r="AA3" t="s"><v>2</v></c></row>'
+        '<row r="3"><c r="B3" t="s"><v>0</v></c><c t="s"><v>1</v></c>'
+        '<c r="AA3" t="s"><v>2</v></c></row>'
         '<row><c><v>2019</v></c><c t="e"><v>#DIV/0!</v></c><c/><c t="str"><f>A1</f><v>x</v></c>'
         '<c t="inlineStr"><is><r><t>in</t></r><r><t>line</t></r></is></c></row>'
     )
@@ -34,7 +35,7 @@ def test_every_kind_of_cell():
 
 
 def test_the_leftmost_of_a_repeated_header_counts():
-    content = workbook({"data": sheet_xml([["banner"], ["A", "x", "b", "A"], ["1", "2", "3", "4"]])})
+    content = workbook({"data": sheet_xml([["banner"], ["A", "x", "b", "A"], [1, 2, 3, 4]])})
     assert file_lines(content, "data", 2, HEADERS)[1:] == [(3, "ok", None, ["3", "1"])]
 
 
@@ -45,7 +46,7 @@ def test_the_leftmost_of_a_repeated_header_counts():
         pytest.param(b"", "unreadable", id="empty"),
         pytest.param(b"<html>Sign in</html>", "unreadable", id="web page"),
         pytest.param(SOUND[: len(SOUND) // 2], "unreadable", id="cut short"),
-        pytest.param(workbook({"data": sheet_xml([["A"]]) + "<row>"}), "unreadable", id="bad sheet"),
+        pytest.param(workbook({"data": sheet_xml([["A"]]) + "<row>"}), "unreadable", id="bad XML"),
         pytest.param(workbook({"other": "<row>"}), "unreadable", id="bad other sheet"),
         pytest.param(workbook({"Data": ""}), "missing_sheet", id="sheet in other case"),
         pytest.param(workbook({"data": ""}), "missing_columns", id="empty sheet"),

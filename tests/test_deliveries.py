@@ -2,6 +2,8 @@
 
 import codecs
 
+import pytest
+
 from pubweave import Merge
 from pubweave.plans.merge.deliveries import deliver_combined, deliver_wos_lists
 from pubweave.plans.reports.extracts import EXTRACTS, read_extracts, write_extracts
@@ -10,7 +12,7 @@ from tests.builders import wos, wos_frame
 from tests.comparison import csv_rows, rows_of
 
 # Made-up titles with everything that CSV finds hard.
-TITLES = ['a, "b"', " padded ", "two\nlines", "cr\r\nlf", "lone\rcr", 'back\\"slash\\', "#é𝒜", "null"]
+TITLES = ['a, "b"', " padded ", "two\nlines", "cr\r\nlf", "lone\rcr", 'b\\"slash\\', "#é𝒜", "null"]
 
 
 def merge_of(spark, rows):
@@ -34,7 +36,8 @@ def test_a_rerun_replaces_the_lists_and_leaves_other_files_alone(spark, tmp_path
     first = [wos(1, "Local", reprint_addresses="Oskmere, TV"), wos(2, "Far")]
     deliver_wos_lists(merge_of(spark, first).prepared_wos, str(tmp_path))
     [matched] = csv_rows(tmp_path / "wos_matched")
-    assert (len(matched), matched["article_title"], matched["institution_ca"]) == (19, "Local", "true")
+    assert len(matched) == 19
+    assert (matched["article_title"], matched["institution_ca"]) == ("Local", "true")
 
     deliver_wos_lists(merge_of(spark, [wos(3, "Later")]).prepared_wos, str(tmp_path))
     assert csv_rows(tmp_path / "wos_matched") == []
@@ -42,6 +45,15 @@ def test_a_rerun_replaces_the_lists_and_leaves_other_files_alone(spark, tmp_path
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+@pytest.mark.parametrize("taken", ["combined", "combined.parquet"])
+def test_a_folder_that_no_job_made_is_never_replaced(spark, tmp_path, taken):
+    (tmp_path / taken).mkdir()
+    (tmp_path / taken / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match=taken):
+        deliver_combined(wos_frame(spark, [wos(1, "Title")]), str(tmp_path))
+    assert (tmp_path / taken / "notes.txt").read_text() == "mine"
+
+
 def test_extracts_survive_any_publisher_name_and_are_rewritten_one_by_one(spark, tmp_path):
     publishers = ["A/B & C.", "A B C.", "..", "007", "ÉDITIONS 出版", "X" * 400, "A=B%20", None]
     records = [wos(n, TITLES[n], publisher=publisher) for n, publisher in enumerate(publishers)]

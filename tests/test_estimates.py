@@ -53,7 +53,8 @@ def test_team_size_quantiles(spark, awkward_dir):
             status = {True: "local", False: "not_local", None: "unresolved"}[row["institution_ca"]]
             size = sum(bool(name.strip(" ")) for name in row["author_full_names"].split(";"))
             teams[row["database"], row["publication_year"], status].append(size)
-    described = {row[:3]: row[3:] for row in rows_of(approx_author_count_quantiles(spark, awkward_dir))}
+    rows = rows_of(approx_author_count_quantiles(spark, awkward_dir))
+    described = {row[:3]: row[3:] for row in rows}
     assert described.keys() == teams.keys()
     for group, (papers, largest, *quantiles) in described.items():
         sizes = sorted(teams[group])

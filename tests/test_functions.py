@@ -76,7 +76,12 @@ def test_cleaning_drops_three_characters_and_nothing_else(spark):
     check(
         spark,
         text.clean_title,
-        {"A-b_c\N{HYPHEN}d": "abcd", " É\N{EN DASH}x ": " é\N{EN DASH}x ", "ΟΔΟΣ": "οδος", None: None},
+        {
+            "A-b_c\N{HYPHEN}d": "abcd",
+            " É\N{EN DASH}x ": " é\N{EN DASH}x ",
+            "ΟΔΟΣ": "οδος",
+            None: None,
+        },
     )
 
 
@@ -117,7 +122,7 @@ def test_organisation_keys_bridge_the_abbreviations(spark):
         {
             "Univ Lorbelis": "lorbelis",
             "Université de Lorbelis": "lorbelis",
-            "Tarvenna State Univ": "state tarvenna",
-            "Tarvenna State University": "state tarvenna",
+            "Tarvenna State Univ": "tarvennastate",
+            "Tarvenna State University": "tarvennastate",
         },
     )

@@ -20,7 +20,7 @@ def test_components_of_a_long_chain_and_a_large_star(spark, many_tasks):
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (7000, 7001)]
     odd_edges = [(7001, 7000), (8000, 8000), (9000, None), (None, None)]
     found = connected_components(frame(spark, edges + odd_edges, "a int, b int"))
-    expected = [(node, root) for node, root in sorted(least_connected(edges).items()) if node != root]
+    expected = sorted((node, root) for node, root in least_connected(edges).items() if node != root)
     assert rows_of(found) == expected
 
 
@@ -58,7 +58,8 @@ def test_pagerank_on_parts_that_mix_slowly(spark):
     star = [(0, leaf, 1) for leaf in range(1, 30)]
     path = [(n, n + 1, 1 + 50 * (n % 3 == 0)) for n in range(100, 115)]
     edges = star + path + [(200, 201, 1_000)]
-    assert_solves_pagerank(weighted_pagerank(frame(spark, edges, "a int, b int, w bigint")), edges)
+    ranked = weighted_pagerank(frame(spark, edges, "a int, b int, w bigint"), hub_partners=20)
+    assert_solves_pagerank(ranked, edges)
 
 
 def test_collaboration_rank(spark, awkward_dir):

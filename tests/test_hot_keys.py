@@ -31,7 +31,9 @@ def largest_task_share(rows):
 
 
 @pytest.mark.parametrize("how, expected", [("left", 30_000), ("left_anti", 0)])
-def test_a_hot_key_is_split_even_against_an_aggregate(spark, configure, shuffled_joins, how, expected):
+def test_a_hot_key_is_split_even_against_an_aggregate(
+    spark, configure, shuffled_joins, how, expected
+):
     configure(
         {
             "spark.sql.shuffle.partitions": 32,
@@ -55,9 +57,8 @@ def test_group_stats_are_salted(spark, shuffled_joins):
 def test_rows_are_numbered_across_slices(spark, many_tasks):
     draw = random.Random(1)
     rows = [(draw.choice(["hot"] * 5 + ["a", "z", None]), draw.randrange(3), n) for n in range(400)]
-    numbered = number_rows(
-        frame(spark, rows, "key string, score int, id int"), ["key"], [F.desc("score"), "id"], "place"
-    )
+    scores = frame(spark, rows, "key string, score int, id int")
+    numbered = number_rows(scores, ["key"], [F.desc("score"), "id"], "place")
     seen = Counter()
     expected = []
     for row in sorted(rows, key=lambda row: (-row[1], row[2])):
@@ -70,7 +71,9 @@ def test_runs_are_stitched_across_slices(spark, many_tasks):
     draw = random.Random(2)
     states = {"restless": ["a", "a", "b", None], "steady": [None], "z": ["a", "b"]}
     keys = draw.choices(list(states), weights=[10, 10, 1], k=400)
-    rows = [(key, day(draw.randrange(40)), n, draw.choice(states[key])) for n, key in enumerate(keys)]
+    rows = [
+        (key, day(draw.randrange(40)), n, draw.choice(states[key])) for n, key in enumerate(keys)
+    ]
     sightings = frame(spark, rows, "key string, at timestamp, id int, state string")
     history = collapse_runs(sightings, "key", "at", "id", ["state"]).toArrow().to_pylist()
 

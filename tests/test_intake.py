@@ -34,7 +34,8 @@ def sheet_grid(content, sheet):
     target = re.search(f'Id="{link[1]}"[^>]*Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"])[1]
     shared = re.findall("(?s)<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""))
     grid = {}
-    cells = re.findall(r'(?s)<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts["xl/" + target.split("xl/")[-1]])
+    rows = parts["xl/" + target.split("xl/")[-1]]
+    cells = re.findall(r'(?s)<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', rows)
     for column, row, kind, body in cells:
         markup = shared[int(re.sub("<.*?>", "", body))] if '"s"' in kind else body
         grid.setdefault(int(row), {})[column] = html.unescape(re.sub("<.*?>", "", markup))
@@ -56,7 +57,8 @@ def expected_records(folder, table, layout):
     for file in pq.read_table(f"{folder}/{table}.parquet").to_pylist():
         content = file["file_bytes"]
         grid = csv_grid(content) if "csv" in table else sheet_grid(content, layout.sheet)
-        columns = {text: column for column, text in reversed(grid.get(layout.header_row, {}).items())}
+        headers = grid.get(layout.header_row, {})
+        columns = {text: column for column, text in reversed(headers.items())}
         if not set(layout.headers) <= set(columns):
             continue
         for number, cells in grid.items():
@@ -99,7 +101,8 @@ def test_validation_accounts_for_every_file_and_row(spark, sample_dir, tmp_path)
     for table, layout in {"wos_workbooks": WOS, "dim_workbooks": DIMENSIONS}.items():
         owners = [record[0] for record in expected_records(sample_dir, table, layout)]
         file_ids = pq.read_table(f"{sample_dir}/{table}.parquet")["file_id"].to_pylist()
-        counts = {row.file_id: row.data_rows or 0 for row in verdicts if row.database == layout.name}
+        own = (row for row in verdicts if row.database == layout.name)
+        counts = {row.file_id: row.data_rows or 0 for row in own}
         assert counts == {file_id: owners.count(file_id) for file_id in file_ids}
     for row in verdicts:
         assert (row.data_rows is not None) == (row.status == "ok")
@@ -139,7 +142,8 @@ def test_whole_job_from_folders(spark, tmp_path):
 
     out = tmp_path / "out"
     listed = merge_exports(spark, str(tmp_path / "wos"), str(tmp_path / "dim"), str(out))
-    assert rows_of(listed, "database", "file_id", "sheet_row", "article_title", "institution_ca") == [
+    shown = ("database", "file_id", "sheet_row", "article_title", "institution_ca")
+    assert rows_of(listed, *shown) == [
         ("Dimensions", 1, 4, "New", True),
         ("WoS", 1, 2, "Local", True),
         ("WoS", 2, 2, None, False),
@@ -159,7 +163,8 @@ def test_command_line_merges_csv_exports_alone_under_custom_rules(spark, tmp_pat
     (tmp_path / "dim").mkdir()
     record = dim(0, "Zürich", authors_affiliations="Ng, A (Lorbelis College)")
     with (tmp_path / "dim/found.csv").open("w", encoding="cp1252", newline="") as file:
-        csv.writer(file).writerows([["About"], DIMENSIONS.headers, map(record.get, DIMENSIONS.columns)])
+        values = map(record.get, DIMENSIONS.columns)
+        csv.writer(file).writerows([["About"], DIMENSIONS.headers, values])
     rules = tmp_path / "rules.json"
     rules.write_text(json.dumps({"institution": {"affiliation": "Lorbelis College"}}))
 

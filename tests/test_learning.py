@@ -56,7 +56,8 @@ SPLITS = {
 @pytest.mark.parametrize("job", SPLITS)
 def test_awkward_rows_get_the_right_split_and_a_score(spark, awkward_dir, job):
     scored = job(spark, awkward_dir)
-    assert_matches_sql(scored.select(scored.columns[:3]), awkward_dir, with_dependencies(SPLITS[job]))
+    labelled = scored.select(scored.columns[:3])
+    assert_matches_sql(labelled, awkward_dir, with_dependencies(SPLITS[job]))
     assert all(0 <= score <= 1 for (score,) in rows_of(scored, "score"))
 
 
@@ -85,7 +86,8 @@ def test_local_corresponding_authors_are_ranked_high_even_in_mixed_teams(spark,
     mixed = {row["record_id"] for row in verdicts if 0 < row["local_pieces"] < row["located"]}
     held_out = learn_local_ca(spark, folder).where("split = 'test'").collect()
     assert area_under_roc((row.label, row.score) for row in held_out) >= 0.8
-    assert area_under_roc((row.label, row.score) for row in held_out if row.record_id in mixed) >= 0.78
+    in_mixed_teams = [(row.label, row.score) for row in held_out if row.record_id in mixed]
+    assert area_under_roc(in_mixed_teams) >= 0.78
 
 
 def test_record_pairs_are_judged_well_and_consistently(spark, data_root):
@@ -100,7 +102,8 @@ def test_record_pairs_are_judged_well_and_consistently(spark, data_root):
 
 def test_planted_subjects_are_recovered(spark):
     draw = random.Random(8)
-    subjects = [["".join(draw.choices(string.ascii_lowercase, k=8)) for _ in range(40)] for _ in range(4)]
+    terms = ["".join(draw.choices(string.ascii_lowercase, k=8)) for _ in range(160)]
+    subjects = [terms[start : start + 40] for start in range(0, 160, 40)]
     records = [
         dim(n, "The role of {} and {} within {} {}".format(*draw.sample(subjects[n % 4], 4)))
         for n in range(400)

@@ -79,7 +79,7 @@ def flags(merge):
 
 
 def report(merge):
-    return tuple(run_report(merge.prepared_wos, merge.new_dimensions, merge.combined).first())
+    return tuple(run_report(merge).first())
 
 
 KEPT = {key: outcome for key, outcome in OUTCOMES.items() if isinstance(outcome, tuple)}
@@ -160,7 +160,9 @@ def test_missing_columns_are_named(spark):
 
 def test_colliding_records_in_any_layout(spark, many_tasks):
     wos_rows, dim_rows = colliding_records(seed=1, size=300)
-    merge = Merge(wos_frame(spark, wos_rows).repartition(5), dim_frame(spark, dim_rows).repartition(3))
+    merge = Merge(
+        wos_frame(spark, wos_rows).repartition(5), dim_frame(spark, dim_rows).repartition(3)
+    )
     assert list(flags(merge)) == listed_keys(wos_rows, dim_rows)
 
 

@@ -12,7 +12,7 @@ from pubweave.streaming import feeds
 from pubweave.streaming.intake import raw_records, rejected_workbooks
 from pubweave.streaming.lists import maintain_publications, maintain_wos_lists
 from pubweave.streaming.monitors import monitor_arrival_lag, monitor_daily_intake
-from pubweave.streaming.verdicts import UNUSABLE_LOOKUPS, maintain_verdicts
+from pubweave.streaming.verdicts import maintain_verdicts
 from tests.brute_force import colliding_records, listed_keys
 from tests.builders import arrow_table, day, dim, export_workbook, records_table, wos
 from tests.comparison import rows_of
@@ -84,7 +84,7 @@ def test_late_records_correct_their_own_day(site):
     def days():
         return rows_of(monitor_daily_intake(*site.records(), site.folder).wait())
 
-    site.deliver([wos(1, "a", exported_at=day(0.99))], [dim(1, "a", "10.1/a", exported_at=day(300))])
+    site.deliver([wos(1, "a", exported_at=day(0.99))], [dim(1, "a", "x", exported_at=day(300))])
     days()
     site.crash()
     site.deliver([wos(2, "b", "10.1/b", reprint_addresses="x"), wos(3, "c", document_type=None)])
@@ -103,34 +103,37 @@ def test_feeds_pair_however_far_apart(site):
     site.deliver([wos(1, "", "A", exported_at=day(300))], [dim(1, "", "b", exported_at=soon)])
     assert lags() == [("a", "wos_only", None), ("b", "dimensions_only", None)]
     site.crash()
-    site.deliver([wos(2, "", "a", exported_at=day(200)), wos(3, "", "B"), wos(4, "")], [dim(2, "", "a")])
+    late = [wos(2, "", "a", exported_at=day(200)), wos(3, "", "B"), wos(4, "")]
+    site.deliver(late, [dim(2, "", "a")])
     assert lags() == [("a", "both", 200 * 86_400), ("b", "both", -1)]
 
 
-def test_each_lookup_counts_once(spark, site):
+def test_each_lookup_counts_once(site):
     def submit(*entries):
         rows = [(*entry[:3], None, None, None, entry[3]) for entry in entries]
         site.land("lookups", arrow_table(rows, feeds.LOOKUPS))
-        stored = maintain_verdicts(site.feed("lookups", feeds.LOOKUPS), site.folder).wait()
-        return rows_of(stored, "bare_doi", "lookups", "is_local", "lookup_id", "disputed")
+        live = maintain_verdicts(site.feed("lookups", feeds.LOOKUPS), site.folder)
+        verdicts = rows_of(live.wait(), "bare_doi", "lookups", "is_local", "lookup_id", "disputed")
+        assert rows_of(live.quarantined(), "lookup_id", "doi") == [(3, "see email")]
+        return verdicts
 
-    latest = (1, day(9), "10.5555/A", True)
-    assert submit(latest, (2, day(1), "10.5555/b", None), (3, day(1), "see email", True)) == [
+    latest, unusable = (1, day(9), "10.5555/A", True), (3, day(1), "see email", True)
+    assert submit(latest, (2, day(1), "10.5555/b", None), unusable) == [
         ("10.5555/a", 1, True, 1, False),
         ("10.5555/b", 1, None, None, False),
     ]
     site.crash()
-    assert submit(latest, (4, day(2), "doi:10.5555/a", False))[0] == ("10.5555/a", 2, True, 1, True)
-    assert rows_of(spark.read.parquet(f"{site.folder}/{UNUSABLE_LOOKUPS}"), "lookup_id") == [(3,)]
+    earlier = (4, day(2), "doi:10.5555/a", False)
+    assert submit(latest, unusable, earlier)[0] == ("10.5555/a", 2, True, 1, True)
 
 
 def test_watched_workbooks_are_taken_in_once(spark, site):
     def watch():
-        options = parse_arguments(
-            f"watch --wos {site.root}/wos --dimensions {site.root}/dim --output {site.folder}".split()
-        )
+        folders = f"--wos {site.root}/wos --dimensions {site.root}/dim --output {site.folder}"
+        options = parse_arguments(["watch", *folders.split()])
         options.action(spark, options)
-        return rows_of(raw_records(spark, site.folder), "file_name", "sheet_row", "article_title", "doi")
+        records = raw_records(spark, site.folder)
+        return rows_of(records, "file_name", "sheet_row", "article_title", "doi")
 
     assert watch() == []
     export = export_workbook([wos(0, "One", "10.1/A")], WOS)

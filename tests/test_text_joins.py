@@ -110,7 +110,8 @@ def test_fee_lines_get_the_papers_that_a_full_comparison_finds(spark, sample_dir
         rows = query_tables(sample_dir, definition_sql(name)).to_pylist()
         unmatched = (row for row in rows if row.get("matched_by", "none") == "none")
         for row in unmatched:
-            text = "".join(c for c in (row[title] or "").lower() if c.isalpha() or c in string.digits)
+            lowered = (row[title] or "").lower()
+            text = "".join(char for char in lowered if char.isalpha() or char in string.digits)
             if len(text) >= 20:
                 yield tuple(row[column] for column in key), trigrams(text)
 

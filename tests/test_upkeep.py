@@ -49,11 +49,8 @@ def test_a_stopped_load_is_completed_and_brings_a_record_back(spark, tmp_path, m
         return rows_of(store.publications(), "database", "record_id", "article_title", "load_no")
 
     store = PublicationStore(spark, str(tmp_path))
-    store.apply_load(
-        1,
-        wos_frame(spark, [wos(5, "Early", "10.1/a")]),
-        dim_frame(spark, [dim(1, "Blocked", "10.1/a"), dim(2, "Lead-er", "10.1/b"), dim(3, "leader")]),
-    )
+    offered = [dim(1, "Blocked", "10.1/a"), dim(2, "Lead-er", "10.1/b"), dim(3, "leader")]
+    store.apply_load(1, wos_frame(spark, [wos(5, "Early", "10.1/a")]), dim_frame(spark, offered))
     after_first = [("Dimensions", 2, "Lead-er", 1), ("WoS", 5, "Early", 1)]
     assert listed() == after_first
 
@@ -112,7 +109,8 @@ def test_lookups_settle_only_open_papers_and_only_once(spark, tmp_path):
 
 # Made-up landing pages.
 TWO_CORRESPONDING = f"""<html><head><meta name="citation_title" content="a > b">
-<!-- <meta name="citation_author" content="Ghost"><meta name="citation_author_email" content="g@x"> -->
+<!-- <meta name="citation_author" content="Ghost">
+<meta name="citation_author_email" content="ghost@tarvenna.example"> -->
 <meta name="citation_author" content="Poe, Cy">
 <meta name="citation_author_email" content="poe@far.example">
 <META CONTENT='O&#39;Ng,
