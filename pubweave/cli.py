@@ -14,11 +14,13 @@ from pyspark.sql import SparkSession
 from pubweave.catalog import all_jobs
 from pubweave.plans.intake.whole_run import merge_exports
 from pubweave.plans.merge.deliveries import read_report
+from pubweave.plans.upkeep.store import PublicationStore
 from pubweave.rules import DEFAULT_RULES, MergeRules
 from pubweave.session import build_session
 from pubweave.sources.export_files import watch_export_folder
 from pubweave.sources.tables import table_path, write_table
 from pubweave.streaming.intake import ingest_workbooks
+from pubweave.streaming.jobs import LIVE_TABLES, follow
 from pubweave.workspace import child_path, release_scratch
 
 
@@ -46,6 +48,8 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     common.add_argument("--output", required=True, help="folder for the results")
     ruled = argparse.ArgumentParser(add_help=False, parents=[common])
     ruled.add_argument("--rules", type=_read_rules, default=DEFAULT_RULES, help="a JSON file")
+    polled = argparse.ArgumentParser(add_help=False)
+    polled.add_argument("--every", help="poll at this interval, as in '5 minutes'; default: once")
 
     merge = commands.add_parser("merge", parents=[ruled], help="merge folders of raw exports")
     merge.add_argument("--wos", help="folder of WoS workbooks")
@@ -58,15 +62,25 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     run.add_argument("--data", required=True, help="folder that holds the input tables")
     run.set_defaults(action=_run)
 
-    watch = commands.add_parser("watch", parents=[common], help="take in workbooks as they land")
+    load = commands.add_parser("load", parents=[ruled], help="add new records to a stored list")
+    load.add_argument("number", type=int, help="the load's number; higher than any before")
+    load.add_argument("--wos", help="Parquet table of new WoS records")
+    load.add_argument("--dimensions", help="Parquet table of new Dimensions records")
+    load.set_defaults(action=_load)
+
+    stream = commands.add_parser("follow", parents=[ruled, polled], help="keep a table current")
+    stream.add_argument("table", choices=LIVE_TABLES)
+    stream.add_argument("--feeds", required=True, help="folder with a landing folder per feed")
+    stream.set_defaults(action=_follow)
+
+    watch = commands.add_parser("watch", parents=[common, polled], help="take in new workbooks")
     watch.add_argument("--wos", required=True, help="folder in which WoS workbooks land")
     watch.add_argument("--dimensions", required=True, help="the same for Dimensions")
-    watch.add_argument("--every", help="poll at this interval, as in '5 minutes'; default: once")
     watch.set_defaults(action=_watch)
 
     options = parser.parse_args(arguments)
-    if options.command == "merge" and not (options.wos or options.dimensions):
-        merge.error("give --wos, --dimensions or both")
+    if options.command in ("merge", "load") and not (options.wos or options.dimensions):
+        parser.error("give --wos, --dimensions or both")
     if options.command == "run" and options.job not in all_jobs():
         run.error(f"unknown job {options.job!r}; 'pubweave jobs' lists them")
     return options
@@ -108,6 +122,20 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{stored.count():,} rows in {table_path(results, options.job)}")
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    wos, dimensions = (
+        spark.read.parquet(path) if path else None for path in (options.wos, options.dimensions)
+    )
+    store = PublicationStore(spark, options.output, options.rules)
+    store.apply_load(options.number, wos, dimensions)
+    print(f"{store.publications().count():,} publications listed")
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    live = follow(spark, options.table, options.feeds, options.output, options.rules, options.every)
+    print(f"{live.wait().count():,} rows in {options.table}")
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     wos = watch_export_folder(spark, options.wos, "xlsx")
     dimensions = watch_export_folder(spark, options.dimensions, "xlsx")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pubweave.functions.text import list_entries
+from pubweave.functions.text import as_column, list_entries
 
 # Name and location part at the last opening bracket that follows white space. The flags make
 # \s cover Unicode spaces and end lines at line feeds only. A match always starts where a line
@@ -64,10 +64,13 @@ def all_authors_at(packed: Column | str, phrase: str, require_parsed: bool = Fal
 
     An author without a location is passed over, or fails the test if ``require_parsed`` is set.
     """
-    return F.forall(
+    packed = as_column(packed)
+    each_author = F.forall(
         author_pieces(packed),
         lambda piece: F.coalesce(piece_location(piece).contains(phrase), F.lit(not require_parsed)),
     )
+    # Most lists have a location but lack the phrase altogether, and need not be split.
+    return F.when(packed.contains(" (") & ~packed.contains(phrase), False).otherwise(each_author)
 
 
 def author_seats(packed: Column | str) -> Column:

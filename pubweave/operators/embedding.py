@@ -8,35 +8,42 @@ the texts and one sum by word. The model has at most ``max_words`` rows, whateve
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pubweave.session import ship_with_tasks
+from pubweave.workspace import materialize
+
 # Added to each word's count, so that a few rare words that occur together aren't a subject.
 _RARITY_DAMPING = 5
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_QUANTILE_ERROR = 1e-4
+
+ship_with_tasks(__name__)
 
 
 def choose_vocabulary(texts: DataFrame, max_uses: int, max_words: int = 100_000) -> pa.Table:
     """The most used words, with their ``uses``, among those in 2 to ``max_uses`` texts."""
-    return (
+    counts = materialize(
         texts.select(F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("uses"))
-        .where(F.col("uses").between(2, max_uses))
-        .orderBy(F.desc("uses"), "word")
-        .limit(max_words)
-        .toArrow()
+        .where(F.col("uses").between(2, max_uses)),
+        "word-counts",
     )
+    # A first cut by quantile spares the final ranking the long tail of rare words.
+    kept_share = min(1.0, max_words / max(counts.count(), 1) + _QUANTILE_ERROR)
+    floor = counts.agg(F.percentile_approx("uses", 1 - kept_share, int(1 / _QUANTILE_ERROR)))
+    common = counts.where(F.col("uses") >= floor.scalar())
+    return common.orderBy(F.desc("uses"), "word").limit(max_words).toArrow()
 
 
 def embed(texts: DataFrame, vocabulary: pa.Table, dimensions: int, passes: int = 8) -> DataFrame:

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
-import sys
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pubweave.session import ship_with_tasks
+
 # The trigram similarity of two unrelated titles that share their stock phrases.
 _BACKGROUND_SIMILARITY = 0.2
 
@@ -20,7 +21,7 @@ _GRAMS_AT_ONCE = 512
 _BITS_PER_SIGNATURE = 256
 _MAX_BITMAP_WORDS = 2**23
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def band_shape(corpus_size: int, threshold: float, recall: float) -> tuple[int, int]:

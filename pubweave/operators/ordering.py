@@ -67,7 +67,8 @@ def collapse_runs(
         "runs",
     )
     # Only a slice's first and last key can continue in another: two rows per slice at most.
-    placed = runs.join(F.broadcast(_seams(runs, key)), [key, "_slice"], "left").withColumn(
+    seams = materialize(_seams(runs, key), "seams")
+    placed = runs.join(F.broadcast(seams), [key, "_slice"], "left").withColumn(
         "version_no", (F.coalesce("_first_version", F.lit(1)) + F.col("_run")).cast("int")
     )
     stitched = (

@@ -10,6 +10,7 @@ from pubweave.functions.text import label_key
 from pubweave.operators.records import stack
 from pubweave.plans.fees.matching import NO_MATCH, match_payments
 from pubweave.plans.merge.stages import Merge
+from pubweave.plans.reports.publishers import access_class
 from pubweave.rules import DEFAULT_RULES, MergeRules
 from pubweave.sources.csv_output import write_csv
 from pubweave.sources.tables import read_table, write_table
@@ -78,6 +79,26 @@ def find_double_billing(matches: DataFrame) -> DataFrame:
     return per_currency.where(F.col("charges") - F.col("refunds") >= 2)
 
 
+def find_unreported_fees(combined: DataFrame, matches: DataFrame) -> DataFrame:
+    """The gold and hybrid papers with a local corresponding author that no fee line is for.
+
+    Such papers usually cost a fee, so it was waived or paid from a budget that the reports miss.
+    """
+    return (
+        combined.withColumn("access_class", access_class("open_access"))
+        .where(F.col("institution_ca") & F.col("access_class").isin("gold", "hybrid"))
+        .join(matches.select(*RECORD_KEY).distinct(), list(RECORD_KEY), "left_anti")
+        .select(
+            *RECORD_KEY,
+            "doi",
+            "article_title",
+            label_key("publisher").alias("publisher_key"),
+            "publication_year",
+            "access_class",
+        )
+    )
+
+
 def merge_three_sources(
     spark: SparkSession,
     data_dir: str,
@@ -115,3 +136,14 @@ def double_billed_papers(
     combined = Merge.from_tables(spark, data_dir, rules).combined
     matches = match_payments(read_table(spark, data_dir, "paid_articles"), combined)
     return find_double_billing(matches)
+
+
+def unreported_fee_candidates(
+    spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
+) -> DataFrame:
+    """List the local open access papers for which the publishers reported no fee."""
+    combined = Merge.from_tables(spark, data_dir, rules).combined
+    needed = ("doi", "article_title", "publisher", "publication_year", "open_access")
+    papers = materialize(combined.select(*RECORD_KEY, *needed, "institution_ca"), "papers")
+    matches = match_payments(read_table(spark, data_dir, "paid_articles"), papers)
+    return find_unreported_fees(papers, matches)

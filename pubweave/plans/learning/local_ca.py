@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubweave.functions.affiliations import locations
-from pubweave.functions.text import contains_any
+from pubweave.functions.status import RECORD_KEY, is_unresolved
+from pubweave.functions.text import contains_any, label_key
 from pubweave.operators.classifier import as_features, learn_scores, split_of
 from pubweave.operators.joins import lookup_join
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, Institution, MergeRules
+from pubweave.sources.layouts import DIMENSIONS
 
 
 def score_local_ca(merge: Merge, held_out_year: int = 2022) -> DataFrame:
@@ -35,6 +37,28 @@ def score_local_ca(merge: Merge, held_out_year: int = 2022) -> DataFrame:
     return scored.select("record_id", "split", "label", "score")
 
 
+def estimate_local_output(combined: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per publisher, how many papers probably have a local corresponding author.
+
+    ``known_local`` alone is too low, and adding all the ``unresolved`` is far too high.
+    ``expected_local`` counts each unresolved paper by its score. ``spread`` is the standard
+    deviation of that count if the scores are right.
+    """
+    chances = scores.select(F.lit(DIMENSIONS.name).alias("database"), "record_id", "score")
+    chance = F.when(is_unresolved(), F.col("score")).otherwise(F.col("institution_ca").cast("int"))
+    return (
+        combined.join(chances, list(RECORD_KEY), "left")
+        .groupBy(label_key("publisher").alias("publisher_key"))
+        .agg(
+            F.count("*").alias("papers"),
+            F.count_if("institution_ca").alias("known_local"),
+            F.count_if(is_unresolved()).alias("unresolved"),
+            F.round(F.sum(chance), 2).alias("expected_local"),
+            F.round(F.sqrt(F.sum(chance * (1 - chance))), 2).alias("spread"),
+        )
+    )
+
+
 def learn_local_ca(
     spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -42,6 +66,14 @@ def learn_local_ca(
     return score_local_ca(Merge.from_tables(spark, data_dir, rules))
 
 
+def expected_local_output(
+    spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
+) -> DataFrame:
+    """Estimate each publisher's local corresponding-author papers without waiting for lookups."""
+    merge = Merge.from_tables(spark, data_dir, rules)
+    return estimate_local_output(merge.combined, score_local_ca(merge))
+
+
 def _features(institution: Institution) -> dict[str, Column]:
     own_name = [institution.affiliation]
     return {

@@ -92,8 +92,9 @@ def as_lookups(resolved: DataFrame) -> DataFrame:
 def _page_authors(html: str) -> Column:
     """The page's authors in order. Tags become ``name=content`` lines, cut at each author."""
     visible = F.regexp_replace(html, r"(?s)<!--.*?(?:-->|\z)", "")
+    tags = F.regexp_extract_all(visible, F.lit(_META_TAG), 0)
     lines = F.transform(
-        F.regexp_extract_all(visible, F.lit(_META_TAG), 0),
+        F.filter(tags, lambda tag: contains_any(tag, ["citation_author"])),
         lambda tag: F.concat(
             F.lit("\n"), F.lower(F.regexp_extract(tag, _NAME, 1)), F.lit("="), _content(tag)
         ),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -35,6 +37,12 @@ def build_session(
     return spark
 
 
+def ship_with_tasks(*module_names: str) -> None:
+    """Send these modules' functions along with each task, so executors don't need this package."""
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks for a shuffle that adaptive execution won't resize.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pubweave.operators.ordering import number_rows
 from pubweave.sources.tables import require_columns
+from pubweave.workspace import materialize
 
 FILE_COLUMNS = ("file_id", "file_name", "exported_at", "file_bytes")
 
@@ -47,7 +48,8 @@ def _read_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """Files are numbered in natural order: ``a``, ``a (2)``, ``a (10)``."""
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=_name_pattern(extension))
     numbers = number_rows(files.select("path"), [], [_natural_order("path"), "path"], "file_id")
-    return _as_export_files(files.join(numbers, "path"))
+    # Stored, the numbers have a known size, so Spark can send them to the bytes and not vice versa.
+    return _as_export_files(files.join(materialize(numbers, "file-numbers"), "path"))
 
 
 def _as_export_files(files: DataFrame) -> DataFrame:

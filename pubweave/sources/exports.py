@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pubweave.session import ship_with_tasks
 from pubweave.sources import decoding, delimited, xlsx
 from pubweave.sources.decoding import MISSING_COLUMNS, OK, decode_batches
 from pubweave.sources.export_files import FILE_COLUMNS
@@ -46,9 +46,7 @@ _LINE_SCHEMA = (
     "position int, status string, detail string, cells array<string>"
 )
 
-# The decoders travel with each task, so executors don't need this package installed.
-for _module in (decoding, delimited, xlsx):
-    cloudpickle.register_pickle_by_value(_module)
+ship_with_tasks(decoding.__name__, delimited.__name__, xlsx.__name__)
 
 
 def decode_workbooks(files: DataFrame, layout: ExportLayout) -> DataFrame:

@@ -11,6 +11,8 @@ from xml.etree.ElementTree import Element, fromstring, iterparse
 from xml.parsers import expat
 from zipfile import ZipFile
 
+_LAST_ROW = 1_048_576
+
 # How the format stores a control character, or an underscore that could be mistaken for one.
 _ESCAPED = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
@@ -36,9 +38,9 @@ def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, dict[int, str]
             raise MissingSheetError(f"no sheet {sheet!r} among {sorted(sheets)}")
         number = 0
         for row in _elements(package, sheets[sheet], "row"):
-            number = int(row.get("r", number + 1))
-            if not 0 < number < 2**31:
-                raise ValueError(f"impossible row number {number}")
+            previous, number = number, int(row.get("r", number + 1))
+            if not previous < number <= _LAST_ROW:
+                raise ValueError(f"row {number} can't follow row {previous}")
             yield number, _row_texts(row, shared)
 
 

@@ -5,6 +5,8 @@ import pytest
 
 from pubweave.catalog import all_jobs
 from pubweave.cli import main, parse_arguments
+from pubweave.sources.layouts import WOS
+from tests.builders import records_table, wos
 from tests.comparison import csv_rows
 
 
@@ -21,6 +23,22 @@ def test_run_stores_the_result_beside_the_deliveries(spark, awkward_dir, tmp_pat
     assert len(pq.read_table(tmp_path / "results/prepare_wos.parquet")) == len(delivered) > 0
 
 
+@pytest.mark.parametrize(
+    "command, message",
+    [
+        ("load 1 --wos {}/wos_records", "1 publications listed"),
+        ("follow wos_lists --feeds {}", "2 rows in wos_lists"),
+    ],
+)
+def test_stored_tables_take_in_new_records(spark, tmp_path, capsys, command, message):
+    (tmp_path / "wos_records").mkdir()
+    records = records_table([wos(1, "A-b"), wos(2, "A-b"), wos(3, "ab")], WOS)
+    pq.write_table(records, tmp_path / "wos_records/first.parquet")
+    options = parse_arguments(f"{command.format(tmp_path)} --output {tmp_path}/out".split())
+    options.action(spark, options)
+    assert message in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "arguments, complaint",
     [

@@ -48,6 +48,7 @@ def test_the_leftmost_of_a_repeated_header_counts():
         pytest.param(SOUND[: len(SOUND) // 2], "unreadable", id="cut short"),
         pytest.param(workbook({"data": sheet_xml([["A"]]) + "<row>"}), "unreadable", id="bad XML"),
         pytest.param(workbook({"other": "<row>"}), "unreadable", id="bad other sheet"),
+        pytest.param(workbook({"data": '<row r="2"/><row r="1"/>'}), "unreadable", id="disorder"),
         pytest.param(workbook({"Data": ""}), "missing_sheet", id="sheet in other case"),
         pytest.param(workbook({"data": ""}), "missing_columns", id="empty sheet"),
     ],

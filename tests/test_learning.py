@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pubweave import Merge
 from pubweave.plans.learning.labels import HELD_OUT_FROM
-from pubweave.plans.learning.local_ca import learn_local_ca
+from pubweave.plans.learning.local_ca import estimate_local_output, learn_local_ca
 from pubweave.plans.learning.non_articles import learn_non_articles, score_non_articles
 from pubweave.plans.learning.record_pairs import learn_record_pairs
 from pubweave.plans.learning.topics import cluster_titles, title_topic_clusters
@@ -88,6 +88,19 @@ def test_local_corresponding_authors_are_ranked_high_even_in_mixed_teams(spark,
     assert area_under_roc((row.label, row.score) for row in held_out) >= 0.8
     in_mixed_teams = [(row.label, row.score) for row in held_out if row.record_id in mixed]
     assert area_under_roc(in_mixed_teams) >= 0.78
+    truly_local = sum(row.label for row in held_out)
+    assert sum(row.score for row in held_out) == pytest.approx(truly_local, rel=0.1)
+
+
+def test_only_unresolved_papers_count_by_their_score(spark):
+    papers = [("WoS", 1, "p", False), ("WoS", 2, "P ", True), ("Dimensions", 1, "P", True)]
+    papers += [("Dimensions", 2, "P", None), ("Dimensions", 3, None, None)]
+    columns = "database string, record_id bigint, publisher string, institution_ca boolean"
+    scores = frame(spark, [(1, 0.9), (2, 0.5), (3, 0.2), (4, 1.0)], "record_id long, score double")
+    assert rows_of(estimate_local_output(frame(spark, papers, columns), scores)) == [
+        ("P", 4, 2, 1, 2.5, 0.5),
+        ("UNKNOWN", 1, 0, 1, 0.2, 0.4),
+    ]
 
 
 def test_record_pairs_are_judged_well_and_consistently(spark, data_root):
