@@ -28,15 +28,16 @@ def similar_by_words(items: DataFrame, threshold: float, min_words: int = 1) ->
     """Every pair ``left < right`` whose sets of words are at least ``threshold`` alike.
 
     Nothing is missed. With words ordered from rare to common, two such sets must share two words
-    among their first few (prefix filtering; Wang et al., 2012). A pair of rare words is so
-    selective that the candidates grow with the true pairs rather than with the square of the input.
+    among their first few (prefix filtering; Wang et al., 2012). Unrelated texts hardly ever share
+    a pair of rare words, so few candidates are false even where many texts follow one template.
     """
     if not 0.5 < threshold <= 1:
         raise ValueError("threshold must be above 0.5 and at most 1")
     word_set = F.sort_array(F.array_distinct(words("text")))
-    long_enough = F.filter(F.array(word_set), lambda found: F.array_size(found) >= min_words)
-    canonical = items.select("member", F.explode(long_enough).alias("words")).select(
-        "member", F.array_join("words", " ").alias("text")
+    canonical = (
+        items.select("member", _computed_once(word_set.alias("words")))
+        .where(F.array_size("words") >= min_words)
+        .select("member", F.array_join("words", " ").alias("text"))
     )
     members = materialize(_with_text_id(canonical, "text"), "word-sets")
     texts = members.groupBy("text_id", "text").agg(F.count("*").alias("copies"))
@@ -88,6 +89,11 @@ def similar_by_trigrams(
     )
 
 
+def _computed_once(*columns: Column) -> Column:
+    """The columns behind a generator, which keeps a later filter from evaluating them again."""
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def _with_text_id(items: DataFrame, *identity: str) -> DataFrame:
     parts = (F.col(name).cast("string") for name in identity)
     return items.withColumn("text_id", F.unhex(F.md5(F.concat_ws(":", *parts))))
@@ -155,10 +161,9 @@ def _verify(
     for side in ("left", "right"):
         side_texts = texts.select(F.col("text_id").alias(side), F.col("text").alias(f"{side}_text"))
         pairs = lookup_join(pairs, side_texts, [side], "inner")
-    # Unpacking through a generator tokenises once; a projection would be copied into the filter.
-    both = F.struct(tokens(F.col("left_text")).alias("a"), tokens(F.col("right_text")).alias("b"))
+    both = (tokens(F.col("left_text")).alias("a"), tokens(F.col("right_text")).alias("b"))
     return (
-        pairs.select("left", "right", F.inline(F.array(both)))
+        pairs.select("left", "right", _computed_once(*both))
         .select("left", "right", jaccard("a", "b").alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )

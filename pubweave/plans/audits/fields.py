@@ -11,33 +11,40 @@ from pubweave.sources.layouts import DIMENSIONS, WOS, ExportLayout
 from pubweave.sources.tables import read_table
 
 _IDENTIFIER_CHECKS = {"doi": doi_fault, "issn": issn_fault, "eissn": issn_fault}
+_DIGEST_BYTES = 32
 
 
 def profile_fields(records: DataFrame, layout: ExportLayout) -> DataFrame:
     """Per required column: ``records``, ``missing``, ``distinct_values`` and ``max_length``.
 
-    Null, empty and all-space values are missing. The distinct count is exact, from one scan and
-    one shuffle of pre-aggregated values. An empty table still gives a row per column.
+    Null, empty and all-space values are missing. Distinct values are counted, not estimated, in
+    one scan; long texts are shuffled as SHA-256 digests. An empty table still gives every row.
     """
     texts = project(records, layout, carry=()).select(
         *(F.col(name).cast("string") for name in layout.columns)
     )
+    identity = (
+        F.when(F.trim("value") == "", None)
+        .when(F.octet_length("value") > _DIGEST_BYTES, F.unhex(F.sha2("value", 256)))
+        .otherwise(F.col("value").cast("binary"))
+    )
     values = (
         texts.unpivot([], layout.columns, "column_name", "value")
-        .groupBy("column_name", F.when(F.trim("value") != "", F.col("value")).alias("value"))
-        .agg(F.count("*").alias("rows"))
+        .groupBy("column_name", identity.alias("identity"))
+        .agg(F.count("*").alias("rows"), F.max(F.length("value")).alias("length"))
     )
     every_column = records.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(layout.columns)).alias("column_name"), F.lit(0).alias("rows")
     )
+    is_missing = F.col("identity").isNull()
     return (
         values.unionByName(every_column, allowMissingColumns=True)
         .groupBy(F.lit(layout.name).alias("database"), "column_name")
         .agg(
             F.sum("rows").alias("records"),
-            F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("missing"),
-            F.count("value").alias("distinct_values"),
-            F.max(F.length("value")).alias("max_length"),
+            F.sum(F.when(is_missing, F.col("rows"))).alias("missing"),
+            F.count("identity").alias("distinct_values"),
+            F.max(F.when(~is_missing, F.col("length"))).alias("max_length"),
         )
     )
 

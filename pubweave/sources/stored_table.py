@@ -14,9 +14,13 @@ from pubweave.operators.dedup import keep_first
 from pubweave.sources.tables import empty_table
 from pubweave.workspace import child_path, list_paths
 
+# What a folder holds: one version's changes, all changes since the base, or a whole new base.
 _CHANGES = "changes"
+_ROLLUP = "rollup"
 _SNAPSHOT = "snapshot"
 
+_SNAPSHOT_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -24,7 +28,8 @@ class StoredTable:
 
     Each version is a new folder of just the changed rows, which counts once Spark has marked it
     complete. A stopped write is thus never seen, earlier versions stay readable, and nothing is
-    ever deleted. After ``compact_after`` change sets a snapshot is added, to keep reads short.
+    ever deleted. When a read would need over ``compact_after`` folders, the changes are rolled up
+    into one. The whole table is written anew only once they amount to a quarter of it.
 
     Attributes:
         key: The columns that identify a row. They must not be null.
@@ -40,27 +45,24 @@ class StoredTable:
 
     def versions(self) -> list[int]:
         """The committed versions in ascending order."""
-        return list(self._folders(_CHANGES))
+        return sorted(self._folders()[_CHANGES])
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those after version ``as_of``."""
         folders = self._needed_folders(as_of)
         if not folders:
             return empty_table(self.spark, self.schema)
-        base, *later = (
-            self._scan(folder).withColumn("_age", F.lit(-index))
-            for index, folder in enumerate(folders)
-        )
-        if later:
+        rows = self._scan(folders[:1])
+        if folders[1:]:
             # Only the changes are ranked. The large base is filtered by their keys.
-            changes = reduce(DataFrame.unionByName, later)
-            untouched = base.join(changes.select(*self.key), list(self.key), "left_anti")
-            base = untouched.unionByName(keep_first(changes, self.key, ["_age", "_deleted"]))
-        return self._live(base)
+            changes = self._scan(folders[1:])
+            untouched = rows.join(changes.select(*self.key), list(self.key), "left_anti")
+            rows = untouched.unionByName(self._newest(changes))
+        return self._live(rows)
 
     def upserts(self, version: int) -> DataFrame:
         """The rows that one version inserted or replaced."""
-        return self._live(self._scan(self._folders(_CHANGES)[version]))
+        return self._live(self._scan([self._folders()[_CHANGES][version]]))
 
     def commit(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> bool:
         """Apply changes as ``version``; return False, doing nothing, if it is already there."""
@@ -74,30 +76,61 @@ class StoredTable:
             removals = deletes.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._write(changes, version, _CHANGES)
-        if len(self._needed_folders(None)) > self.compact_after:
-            self._write(self.read().withColumn("_deleted", F.lit(False)), version, _SNAPSHOT)
+        self._compact(version)
         return True
 
-    def _needed_folders(self, as_of: int | None) -> list[str]:
-        snapshots, changes = self._folders(_SNAPSHOT, as_of), self._folders(_CHANGES, as_of)
-        compacted = max(snapshots, default=-1)
-        since = [folder for version, folder in changes.items() if version > compacted]
-        return [snapshots[compacted], *since] if snapshots else since
+    def _compact(self, version: int) -> None:
+        folders = self._needed_folders(version)
+        if len(folders) <= self.compact_after:
+            return
+        base, changes = self._scan(folders[:1]), self._scan(folders[1:])
+        if changes.count() < _SNAPSHOT_SHARE * base.count():
+            self._write(self._newest(changes).drop("_age"), version, _ROLLUP)
+        else:
+            self._write(self.read().withColumn("_deleted", F.lit(False)), version, _SNAPSHOT)
 
-    def _folders(self, kind: str, as_of: int | None = None) -> dict[int, str]:
-        markers = list_paths(self.spark, self.path, f"*-{kind}-*/_SUCCESS")
-        folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
-        numbered = ((int(folder.rpartition("/")[2].split("-")[0]), folder) for folder in folders)
-        return {number: folder for number, folder in numbered if as_of is None or number <= as_of}
+    def _needed_folders(self, as_of: int | None) -> list[str]:
+        """The base, then any rollup on top of it, then the changes after that."""
+        folders = self._folders(as_of)
+        covered, needed = -1, []
+        if folders[_SNAPSHOT]:
+            covered = max(folders[_SNAPSHOT])
+            needed.append(folders[_SNAPSHOT][covered])
+        elif folders[_CHANGES]:
+            covered = min(folders[_CHANGES])
+            needed.append(folders[_CHANGES][covered])
+        if max(folders[_ROLLUP], default=-1) > covered:
+            covered = max(folders[_ROLLUP])
+            needed.append(folders[_ROLLUP][covered])
+        later = sorted(version for version in folders[_CHANGES] if version > covered)
+        return needed + [folders[_CHANGES][version] for version in later]
+
+    def _folders(self, as_of: int | None = None) -> dict[str, dict[int, str]]:
+        """The complete folders by kind and version."""
+        found: dict[str, dict[int, str]] = {_CHANGES: {}, _ROLLUP: {}, _SNAPSHOT: {}}
+        for marker in list_paths(self.spark, self.path, "[0-9]*-*-*/_SUCCESS"):
+            folder = marker.removesuffix("/_SUCCESS")
+            version, kind, _ = folder.rpartition("/")[2].split("-")
+            if as_of is None or int(version) <= as_of:
+                found[kind][int(version)] = folder
+        return found
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = child_path(self.path, f"{version:019d}-{kind}-{uuid.uuid4().hex[:8]}")
+        folder = child_path(self.path, f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*self.partition_by).parquet(folder)
 
-    def _scan(self, folder: str) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
+        """The rows of the folders, each with an ``_age`` that is lowest for the last folder."""
         stored = StructType([*self.schema, StructField("_deleted", BooleanType())])
-        return self.spark.read.schema(stored).parquet(folder)
+        parts = (
+            self.spark.read.schema(stored).parquet(folder).withColumn("_age", F.lit(-index))
+            for index, folder in enumerate(folders)
+        )
+        return reduce(lambda older, newer: older.unionByName(newer), parts)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return keep_first(changes, self.key, ["_age", "_deleted"])
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("_deleted")).select(*self.schema.names)

@@ -57,7 +57,11 @@ def query_tables(folder: str, sql: str) -> pa.Table:
 
 def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     """The frame has the same columns, types and rows as the SQL gives."""
-    actual, expected = frame.toArrow(), query_tables(folder, sql)
+    assert_same_table(frame.toArrow(), query_tables(folder, sql))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The tables have the same columns, types and rows, in any order of rows."""
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)

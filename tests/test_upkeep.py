@@ -34,6 +34,20 @@ def test_upserts_deletes_and_earlier_versions_across_a_compaction(spark, tmp_pat
         table.commit(3, frame(spark, [], COLUMNS))
 
 
+def test_small_changes_to_a_large_table_are_rolled_up_without_rewriting_it(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), ("id",), compact_after=2)
+    expected = dict.fromkeys(range(100), "first")
+    table.commit(0, frame(spark, expected.items(), COLUMNS))
+    for version in range(1, 4):
+        upserts = {0: f"v{version}", 100 + version: "new"}
+        deletes = frame(spark, [(version,)], "id int")
+        table.commit(version, frame(spark, upserts.items(), COLUMNS), deletes)
+        expected |= upserts
+        del expected[version]
+        assert dict(rows_of(table.read())) == expected
+    assert [len(list(tmp_path.glob(f"*-{kind}-*"))) for kind in ("rollup", "snapshot")] == [2, 0]
+
+
 def test_an_unfinished_write_is_not_seen(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), ("id",))
     table.commit(1, frame(spark, [(1, "a")], COLUMNS))
