@@ -5,7 +5,8 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,8 @@ from pubweave import plans
 
 Job = Callable[..., DataFrame]
 
+_SETTING = (int, datetime)
+
 
 def all_jobs() -> dict[str, Job]:
     """Every public function in :mod:`pubweave.plans` that starts with ``(spark, data_dir)``."""
@@ -24,6 +27,26 @@ def all_jobs() -> dict[str, Job]:
     return jobs
 
 
+def job_settings(job: Job) -> dict[str, int | datetime]:
+    """The numbers and dates that a job lets its caller choose, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in parameters if isinstance(each.default, _SETTING)}
+
+
+def parse_settings(job: Job, assignments: Iterable[str]) -> dict[str, int | datetime]:
+    """Read ``name=value`` texts as settings of the job. Dates are ISO 8601, by default in UTC."""
+    defaults, chosen = job_settings(job), {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise ValueError(f"{job.__name__} has no setting {name!r}; it has {list(defaults)}")
+        if isinstance(defaults[name], datetime):
+            instant = datetime.fromisoformat(text)
+            chosen[name] = instant.replace(tzinfo=instant.tzinfo or timezone.utc)
+        else:
+            chosen[name] = int(text)
+    return chosen
+
+
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member):
         return False

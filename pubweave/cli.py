@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from pubweave.catalog import all_jobs
+from pubweave.catalog import all_jobs, job_settings, parse_settings
 from pubweave.plans.intake.whole_run import merge_exports
 from pubweave.plans.merge.deliveries import read_report
 from pubweave.plans.upkeep.store import PublicationStore
@@ -60,6 +60,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     run = commands.add_parser("run", parents=[ruled], help="run one job on a folder of tables")
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder that holds the input tables")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting")
     run.set_defaults(action=_run)
 
     load = commands.add_parser("load", parents=[ruled], help="add new records to a stored list")
@@ -81,8 +82,13 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     options = parser.parse_args(arguments)
     if options.command in ("merge", "load") and not (options.wos or options.dimensions):
         parser.error("give --wos, --dimensions or both")
-    if options.command == "run" and options.job not in all_jobs():
-        run.error(f"unknown job {options.job!r}; 'pubweave jobs' lists them")
+    if options.command == "run":
+        if options.job not in all_jobs():
+            run.error(f"unknown job {options.job!r}; 'pubweave jobs' lists them")
+        try:
+            options.settings = parse_settings(all_jobs()[options.job], options.set)
+        except ValueError as error:
+            run.error(str(error))
     return options
 
 
@@ -97,7 +103,8 @@ def _list_jobs() -> None:
     for area, jobs in groupby(all_jobs().values(), lambda job: job.__module__.split(".")[2]):
         print(area)
         for job in jobs:
-            print(f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}")
+            settings = "".join(f" [{name}={value}]" for name, value in job_settings(job).items())
+            print(f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}{settings}")
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -118,7 +125,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     offered = {"rules": options.rules, "output_dir": options.output}
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     results = child_path(options.output, "results")
-    stored = write_table(job(spark, options.data, **taken), results, options.job)
+    result = job(spark, options.data, **taken, **options.settings)
+    stored = write_table(result, results, options.job)
     print(f"{stored.count():,} rows in {table_path(results, options.job)}")
 
 

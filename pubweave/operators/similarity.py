@@ -117,9 +117,10 @@ def _ceil_share(size: Column, share: Fraction) -> Column:
 
 def _rarest_words(texts: DataFrame, share: Fraction) -> DataFrame:
     """Each text's rarest words: as many as a similar text may lack, and two more."""
-    split = F.split("text", " ")
-    uses = texts.select(
-        "text_id", F.array_size(split).alias("size"), F.explode(split).alias("word")
+    uses = (
+        texts.select("text_id", F.split("text", " ").alias("words"))
+        .withColumn("size", F.array_size("words"))
+        .select("text_id", "size", F.explode("words").alias("word"))
     )
     counted = with_group_stats(uses, ["word"], [F.count("*").alias("uses")], salt_by="text_id")
     rare_first = F.sort_array(F.collect_list(F.struct("uses", "word")))["word"]

@@ -1,4 +1,4 @@
-"""The hand-made labels, reduced to one verdict each."""
+"""The hand-made labels, reduced to one verdict each, and where the held-out ones begin."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HELD_OUT_FROM = datetime(2023, 10, 1, tzinfo=timezone.utc)
+HELD_OUT_YEAR = 2022
 
 
 def title_verdicts(title_reviews: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ from pubweave.functions.status import RECORD_KEY, is_unresolved
 from pubweave.functions.text import contains_any, label_key
 from pubweave.operators.classifier import as_features, learn_scores, split_of
 from pubweave.operators.joins import lookup_join
+from pubweave.plans.learning.labels import HELD_OUT_YEAR
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, Institution, MergeRules
 from pubweave.sources.layouts import DIMENSIONS
 
 
-def score_local_ca(merge: Merge, held_out_year: int = 2022) -> DataFrame:
+def score_local_ca(merge: Merge, held_out_year: int = HELD_OUT_YEAR) -> DataFrame:
     """Score each Dimensions article by how likely its corresponding author is local.
 
     Papers in both sources are the training data: WoS supplies the ``label``, and the features
@@ -60,18 +61,24 @@ def estimate_local_output(combined: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def learn_local_ca(
-    spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: MergeRules = DEFAULT_RULES,
+    held_out_year: int = HELD_OUT_YEAR,
 ) -> DataFrame:
     """Rank the Dimensions papers by the chance that their corresponding author is local."""
-    return score_local_ca(Merge.from_tables(spark, data_dir, rules))
+    return score_local_ca(Merge.from_tables(spark, data_dir, rules), held_out_year)
 
 
 def expected_local_output(
-    spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: MergeRules = DEFAULT_RULES,
+    held_out_year: int = HELD_OUT_YEAR,
 ) -> DataFrame:
     """Estimate each publisher's local corresponding-author papers without waiting for lookups."""
     merge = Merge.from_tables(spark, data_dir, rules)
-    return estimate_local_output(merge.combined, score_local_ca(merge))
+    return estimate_local_output(merge.combined, score_local_ca(merge, held_out_year))
 
 
 def _features(institution: Institution) -> dict[str, Column]:

@@ -78,11 +78,14 @@ def mine_terms(
 
 
 def learn_non_articles(
-    spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: MergeRules = DEFAULT_RULES,
+    held_out_from: datetime = HELD_OUT_FROM,
 ) -> DataFrame:
     """Learn from staff verdicts to spot non-articles better than the fixed term list does."""
     merge = Merge.from_dimensions_table(spark, data_dir, rules)
-    return score_non_articles(merge, read_table(spark, data_dir, "title_reviews"))
+    return score_non_articles(merge, read_table(spark, data_dir, "title_reviews"), held_out_from)
 
 
 def suggest_suspicious_terms(

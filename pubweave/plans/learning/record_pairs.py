@@ -55,10 +55,12 @@ def score_pairs(
     )
 
 
-def learn_record_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_record_pairs(
+    spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
+) -> DataFrame:
     """Learn whether two records are one work, even where DOIs are missing or titles mislead."""
     pair_reviews = read_table(spark, data_dir, "pair_reviews")
-    return score_pairs(Merge.from_tables(spark, data_dir), pair_reviews)
+    return score_pairs(Merge.from_tables(spark, data_dir), pair_reviews, held_out_from)
 
 
 def _comparable(record: Column) -> Column:

@@ -14,11 +14,13 @@ from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, MergeRules
 from pubweave.workspace import materialize
 
+TOPICS = 40
+
 _MIN_PAPERS_PER_TOPIC = 25
 _LABEL_WORDS = 5
 
 
-def cluster_titles(combined: DataFrame, topics: int = 40) -> DataFrame:
+def cluster_titles(combined: DataFrame, topics: int = TOPICS) -> DataFrame:
     """Give each paper a ``topic_id``, with the topic's label and its counts of papers.
 
     Titles are embedded and then clustered by k-means, into fewer than ``topics`` clusters if the
@@ -38,10 +40,13 @@ def cluster_titles(combined: DataFrame, topics: int = 40) -> DataFrame:
 
 
 def title_topic_clusters(
-    spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: MergeRules = DEFAULT_RULES,
+    topics: int = TOPICS,
 ) -> DataFrame:
     """Group the publication list into research subjects learned from its titles."""
-    return cluster_titles(Merge.from_tables(spark, data_dir, rules).combined)
+    return cluster_titles(Merge.from_tables(spark, data_dir, rules).combined, topics)
 
 
 def _assign_topics(titles: DataFrame, topics: int) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -90,29 +89,27 @@ def mix_of_access(combined: DataFrame) -> DataFrame:
     return classes.withColumn("share", F.col("papers") / F.sum("papers").over(at_most_five_rows))
 
 
-def forecast_output(
-    combined: DataFrame, history: Sequence[int] = range(2018, 2022), target: int = 2022
-) -> DataFrame:
-    """Extend each publisher's least-squares trend over the ``history`` years to ``target``.
+def forecast_output(combined: DataFrame, target_year: int, history_years: int) -> DataFrame:
+    """Extend each publisher's least-squares trend over the years just before ``target_year``.
 
     The fit is linear in the yearly counts, so it takes two sums per publisher, and a year without
     papers counts as 0 without needing a row. ``actual`` is shown beside it and isn't fitted.
     """
-    years = sorted(set(history))
-    if len(years) < 2:
+    if history_years < 2:
         raise ValueError("A trend needs at least two years of history")
+    years = list(range(target_year - history_years, target_year))
     centre = fmean(years)
     spread = sum((year - centre) ** 2 for year in years)
     year = F.col("publication_year")
     in_history = year.isin(years)
-    forecast = F.col("history_papers") / len(years) + F.col("slope") * (target - centre)
+    forecast = F.col("history_papers") / len(years) + F.col("slope") * (target_year - centre)
     return (
         _local_papers(combined)
         .groupBy("publisher_key")
         .agg(
             F.count_if(in_history).alias("history_papers"),
             (F.sum(F.when(in_history, year - centre)) / spread).alias("slope"),
-            F.count_if(year == target).alias("actual"),
+            F.count_if(year == target_year).alias("actual"),
         )
         .where(F.col("history_papers") > 0)
         .select(
@@ -147,10 +144,15 @@ def open_access_mix(
 
 
 def forecast_ca_output(
-    spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: MergeRules = DEFAULT_RULES,
+    target_year: int = 2022,
+    history_years: int = 4,
 ) -> DataFrame:
     """Project each publisher's count of local corresponding-author papers, to size an agreement."""
-    return forecast_output(Merge.from_tables(spark, data_dir, rules).combined)
+    combined = Merge.from_tables(spark, data_dir, rules).combined
+    return forecast_output(combined, target_year, history_years)
 
 
 def _with_publisher_key(papers: DataFrame) -> DataFrame:

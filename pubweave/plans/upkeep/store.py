@@ -14,7 +14,7 @@ from pubweave.plans.merge.stages import Merge, first_per_cleaned_title, without_
 from pubweave.rules import DEFAULT_RULES, MergeRules
 from pubweave.sources.layouts import ALIGNED_SCHEMA, COMBINED_SCHEMA
 from pubweave.sources.stored_table import StoredTable
-from pubweave.workspace import child_path, materialize
+from pubweave.workspace import child_path, materialize, temporary_tables
 
 _HOLDER_KEY = ("database", "exact_slot")
 
@@ -72,14 +72,15 @@ class PublicationStore:
         stopped = set(self._holders.versions()) - set(finished)
         if stopped - {load_no}:
             raise ValueError(f"Load {min(stopped)} was stopped; apply it again before {load_no}")
-        if not stopped:
-            self._holders.commit(load_no, self._new_holders(load_no, eligible))
-        if finished:
-            entering, leaving = self._list_changes(load_no)
-        else:
-            holders = self._holders.read()
-            entering, leaving = _winners(holders, holders.where(from_wos())), None
-        self._list.commit(load_no, with_suspicious_flag(entering, self._rules), leaving)
+        with temporary_tables(eligible.sparkSession):
+            if not stopped:
+                self._holders.commit(load_no, self._new_holders(load_no, eligible))
+            if finished:
+                entering, leaving = self._list_changes(load_no)
+            else:
+                holders = self._holders.read()
+                entering, leaving = _winners(holders, holders.where(from_wos())), None
+            self._list.commit(load_no, with_suspicious_flag(entering, self._rules), leaving)
 
     def _new_holders(self, load_no: int, eligible: DataFrame) -> DataFrame:
         """The arrivals that take a title, each with the DOI of the holder that it displaces."""

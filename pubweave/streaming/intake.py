@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pubweave.operators.records import rename, stack
+from pubweave.plans.merge.stages import Merge
+from pubweave.rules import DEFAULT_RULES, MergeRules
 from pubweave.sources.exports import decode_workbooks, faults, is_fault, is_record
 from pubweave.sources.layouts import DIMENSIONS, WOS
 from pubweave.streaming.running import LiveTable, start
@@ -47,6 +49,18 @@ def raw_records(spark: SparkSession, folder: str) -> DataFrame:
     return records.withColumn("sheet_row", F.col("position")).drop("position", "status", "detail")
 
 
+def merge_raw_records(records: DataFrame, rules: MergeRules = DEFAULT_RULES) -> Merge:
+    """The merge of :func:`raw_records`, in which files count in the order of their export time."""
+    load_order = F.struct("exported_at", "file_name", "file_id", "sheet_row").alias("record_id")
+    wos, dimensions = (
+        records.where(F.col("database") == layout.name).select(
+            load_order, *(F.col(field.aligned).alias(field.column) for field in layout.fields)
+        )
+        for layout in (WOS, DIMENSIONS)
+    )
+    return Merge(wos, dimensions, rules)
+
+
 def rejected_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The files quarantined so far, each with its fault."""
     return faults(_stored_lines(spark, folder)).drop("position")

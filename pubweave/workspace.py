@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
 _scratch_roots: dict[str, str] = {}
+_temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
 
 
 def child_path(folder: str, *names: str) -> str:
@@ -51,7 +57,9 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 def output_or_scratch(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or a new scratch folder if none was named."""
-    return output_dir or scratch_dir(spark, "output")
+    folder = output_dir or scratch_dir(spark, "output")
+    _log.info("Writing outputs to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -62,16 +70,34 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_dir(spark, label)
+    _temporary_paths.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, the scratch tables that were materialised inside it."""
+    paths: list[str] = []
+    token = _temporary_paths.set(paths)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(token)
+        for path in paths:
+            _delete_scratch(spark, path)
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Delete the scratch folder that this application made. Frames that scan it become invalid."""
     own_folder = _scratch_roots.pop(spark.sparkContext.applicationId, None)
     if own_folder:
-        file_system, path = _hadoop_path(spark, own_folder)
-        file_system.delete(path, True)
+        _delete_scratch(spark, own_folder)
+
+
+def _delete_scratch(spark: SparkSession, own_path: str) -> None:
+    file_system, path = _hadoop_path(spark, own_path)
+    file_system.delete(path, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:

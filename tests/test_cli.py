@@ -6,7 +6,7 @@ import pytest
 from pubweave.catalog import all_jobs
 from pubweave.cli import main, parse_arguments
 from pubweave.sources.layouts import WOS
-from tests.builders import records_table, wos
+from tests.builders import day, records_table, wos
 from tests.comparison import csv_rows
 
 
@@ -44,6 +44,7 @@ def test_stored_tables_take_in_new_records(spark, tmp_path, capsys, command, mes
     [
         ("merge --output out", "give --wos, --dimensions or both"),
         ("run nothing --data in --output out", "unknown job 'nothing'"),
+        ("run merge_report --data in --output out --set top=3", "no setting 'top'"),
         ("merge --wos in --output out --rules absent.json", "absent.json"),
     ],
 )
@@ -51,3 +52,16 @@ def test_mistakes_are_explained_before_spark_starts(capsys, arguments, complaint
     with pytest.raises(SystemExit):
         parse_arguments(arguments.split())
     assert complaint in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    "job, assignment, expected",
+    [
+        ("forecast_ca_output", "target_year=2025", {"target_year": 2025}),
+        ("incremental_merge", "cutoff=2023-01-02", {"cutoff": day(1)}),
+        ("incremental_merge", "cutoff=2023-01-02T00:00+12:00", {"cutoff": day(0.5)}),
+    ],
+)
+def test_settings_take_the_type_of_their_default(job, assignment, expected):
+    options = parse_arguments(f"run {job} --data in --output out --set {assignment}".split())
+    assert options.settings == expected

@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from pubweave.cli import parse_arguments
+from pubweave.plans.upkeep.store import PublicationStore
 from pubweave.sources.layouts import DIMENSIONS, WOS
 from pubweave.streaming import feeds
-from pubweave.streaming.intake import raw_records, rejected_workbooks
+from pubweave.streaming.intake import merge_raw_records, raw_records, rejected_workbooks
 from pubweave.streaming.lists import maintain_publications, maintain_wos_lists
 from pubweave.streaming.monitors import monitor_arrival_lag, monitor_daily_intake
 from pubweave.streaming.verdicts import maintain_verdicts
@@ -66,6 +67,17 @@ def test_a_late_record_moves_a_title_to_the_other_list(site):
     assert lists() == [(2, "unmatched"), (6, "unmatched"), (7, "unmatched")]
 
 
+def test_batches_are_merged_with_adaptive_execution_on(site, monkeypatch):
+    def note_setting(store, load_no, eligible):
+        seen.append(eligible.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    seen = []
+    monkeypatch.setattr(PublicationStore, "apply_eligible", note_setting)
+    site.deliver([wos(1, "a")])
+    maintain_publications(*site.records(), site.folder).wait()
+    assert seen == ["true"]
+
+
 def test_the_streamed_list_equals_the_merge_of_all_that_came(site):
     def listed():
         stored = maintain_publications(*site.records(), site.folder).wait()
@@ -151,3 +163,5 @@ def test_watched_workbooks_are_taken_in_once(spark, site):
     ]
     rejected = rejected_workbooks(spark, site.folder)
     assert rows_of(rejected, "file_name", "status") == [("misplaced.xlsx", "missing_sheet")]
+    listed = merge_raw_records(raw_records(spark, site.folder)).combined
+    assert rows_of(listed, "record_id.file_name") == [("a.xlsx",), ("d.xlsx",)]

@@ -79,6 +79,13 @@ def test_every_pair_with_similar_words_is_found(spark):
     assert rows_of(similar_by_words(items, 0.8, min_words=5)) == expected
 
 
+def test_very_long_texts_are_compared_whole(spark):
+    spans = [(0, 10_000), (1_000, 11_000), (0, 7_000)]
+    texts = [" ".join(f"w{n}" for n in range(*span)) for span in spans]
+    items = frame(spark, enumerate(texts), "member int, text string")
+    assert rows_of(similar_by_words(items, 0.8)) == [(0, 1, 9 / 11)]
+
+
 def test_trigram_pairs_just_above_the_threshold_are_nearly_all_found(spark):
     draw = random.Random(6)
     corpus = ["".join(draw.choices(string.ascii_lowercase + "é𝒜", k=100)) for _ in range(300)]

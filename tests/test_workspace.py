@@ -4,7 +4,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from pubweave.workspace import CHECKPOINT_SETTING, list_paths, scratch_dir
+from pubweave.workspace import (
+    CHECKPOINT_SETTING,
+    list_paths,
+    materialize,
+    scratch_dir,
+    temporary_tables,
+)
 
 
 def cluster_session(application_id, settings):
@@ -30,3 +36,13 @@ def test_listing_takes_the_folder_literally(spark, tmp_path):
     (tmp_path / "a[1] b" / "x").mkdir(parents=True)
     assert [path[-8:] for path in list_paths(spark, str(tmp_path / "a[1] b"), "*")] == ["a[1] b/x"]
     assert list_paths(spark, str(tmp_path / "absent"), "*") == []
+
+
+def test_only_the_tables_made_inside_a_block_are_deleted_with_it(spark):
+    before = materialize(spark.range(3), "lasting")
+    with temporary_tables(spark):
+        inside = materialize(before, "passing")
+        folder = inside.inputFiles()[0].rpartition("/")[0]
+        assert list_paths(spark, folder, "*")
+    assert list_paths(spark, folder, "*") == []
+    assert before.count() == 3
