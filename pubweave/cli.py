@@ -135,6 +135,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         spark.read.parquet(path) if path else None for path in (options.wos, options.dimensions)
     )
     store = PublicationStore(spark, options.output, options.rules)
+    if options.number in store.loads():
+        print(f"Load {options.number} was applied earlier and is skipped")
     store.apply_load(options.number, wos, dimensions)
     print(f"{store.publications().count():,} publications listed")
 

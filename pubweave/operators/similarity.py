@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubweave.functions.text import character_grams, jaccard, words
@@ -123,10 +123,13 @@ def _rarest_words(texts: DataFrame, share: Fraction) -> DataFrame:
         .select("text_id", "size", F.explode("words").alias("word"))
     )
     counted = with_group_stats(uses, ["word"], [F.count("*").alias("uses")], salt_by="text_id")
-    rare_first = F.sort_array(F.collect_list(F.struct("uses", "word")))["word"]
+    rare_first = Window.partitionBy("text_id").orderBy("uses", "word")
     size = F.col("size")
-    return counted.groupBy("text_id", "size").agg(
-        F.slice(rare_first, 1, size - _ceil_share(size, share) + 2).alias("prefix")
+    return (
+        counted.withColumn("place", F.row_number().over(rare_first))
+        .where(F.col("place") <= size - _ceil_share(size, share) + 2)
+        .groupBy("text_id", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("prefix"))
     )
 
 

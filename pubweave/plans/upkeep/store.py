@@ -57,6 +57,10 @@ class PublicationStore:
         """The list after the last complete load, or after load ``as_of``, with ``load_no``."""
         return self._list.read(as_of)
 
+    def loads(self) -> list[int]:
+        """The numbers of the complete loads."""
+        return self._list.versions()
+
     def apply_load(self, load_no: int, wos: DataFrame | None, dimensions: DataFrame | None) -> None:
         """Take in new records as inserts and deletes. Loads come in ascending ``load_no``.
 
@@ -66,7 +70,7 @@ class PublicationStore:
 
     def apply_eligible(self, load_no: int, eligible: DataFrame) -> None:
         """As :meth:`apply_load`, for records that are already aligned and filtered by type."""
-        finished = self._list.versions()
+        finished = self.loads()
         if load_no in finished:
             return
         stopped = set(self._holders.versions()) - set(finished)

@@ -40,8 +40,8 @@ def watch_export_folder(
 def _read_archive(spark: SparkSession, path: str) -> DataFrame:
     files = require_columns(spark.read.parquet(path), FILE_COLUMNS, f"The archive {path}")
     tasks = spark.sparkContext.defaultParallelism
-    # Decoding costs far more than scanning, so an archive of few parts is spread out first.
-    return files.repartition(tasks, "file_id") if len(files.inputFiles()) < tasks else files
+    # Decoding costs far more than scanning, so a small archive is spread over all cores first.
+    return files.repartition(tasks, "file_id") if files.rdd.getNumPartitions() <= tasks else files
 
 
 def _read_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
