@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pubweave.operators.records import stack
@@ -9,6 +11,7 @@ from pubweave.plans.intake.reading import QUARANTINE, export_lines, merge_input,
 from pubweave.plans.merge.deliveries import deliver_all
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, MergeRules
+from pubweave.session import run_together
 from pubweave.sources.csv_output import write_csv
 from pubweave.sources.exports import faults
 from pubweave.sources.layouts import DIMENSIONS, WOS
@@ -32,11 +35,12 @@ def merge_exports(
     Returns the publication list, with the ``file_id`` and ``sheet_row`` of each surviving record.
     """
     sources = {WOS: (wos_folder, "xlsx"), DIMENSIONS: (dimensions_folder, dimensions_format)}
-    lines = {
-        layout: materialize(export_lines(spark, folder, layout, file_format), "lines")
+    decodings = {
+        layout: partial(materialize, export_lines(spark, folder, layout, file_format), "lines")
         for layout, (folder, file_format) in sources.items()
         if folder is not None
     }
+    lines = dict(zip(decodings, run_together(spark, *decodings.values())))
     records = {layout: merge_input(decoded, layout) for layout, decoded in lines.items()}
     merge = Merge(records.get(WOS), records.get(DIMENSIONS), rules)
     write_csv(stack(*map(faults, lines.values())).hint("rebalance"), output_dir, QUARANTINE)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pubweave.operators.attribution import split_by_flag
 from pubweave.plans.merge.report import REPORT_SCHEMA, run_report
 from pubweave.plans.merge.stages import Merge
+from pubweave.session import run_together
 from pubweave.sources.csv_output import read_csv, write_csv
 from pubweave.sources.tables import write_table
 
@@ -37,9 +40,12 @@ def deliver_combined(combined: DataFrame, output_dir: str) -> DataFrame:
 
 def deliver_all(merge: Merge, output_dir: str) -> DataFrame:
     """Write both WoS lists, the publication list and the run report; return the list."""
-    deliver_wos_lists(merge.prepared_wos, output_dir)
-    combined = deliver_combined(merge.combined, output_dir)
-    write_csv(run_report(merge), output_dir, REPORT)
+    combined, _, _ = run_together(
+        merge.combined.sparkSession,
+        partial(deliver_combined, merge.combined, output_dir),
+        partial(deliver_wos_lists, merge.prepared_wos, output_dir),
+        partial(write_csv, run_report(merge), output_dir, REPORT),
+    )
     return combined
 
 
