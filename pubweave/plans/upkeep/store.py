@@ -108,7 +108,8 @@ class PublicationStore:
         contenders = materialize(lookup_join(keys, affected, ["slot"], "left_semi"), "contenders")
 
         in_question = contenders.where(from_dimensions()).select("doi").distinct()
-        blockers = lookup_join(keys.where(from_wos()), in_question, ["doi"], "left_semi")
+        known = keys.where(from_wos()).select("doi").distinct()
+        blockers = known.join(in_question, "doi", "left_semi")
         after = _winners(contenders, blockers).select(*RECORD_KEY, "load_no")
         before = (
             _with_cleaned_slot(self._list.read())
