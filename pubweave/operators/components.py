@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pubweave.operators.joins import lookup_join, with_group_stats
 from pubweave.session import ship_with_tasks
-from pubweave.workspace import materialize
+from pubweave.workspace import materialize, supersede
 
 _BATCHES_PER_CHUNK = 100
 
@@ -30,9 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes takes about log n passes, the number of edges never grows, and no step gathers a node's
     neighbours in one place. Between passes, each task turns the edges that it holds into stars.
     """
-    links = _shrink(edges)
+    links = materialize(_shrink(edges), "links")
     while not _is_star_forest(links):
-        links = _shrink(_small_star(_large_star(links)))
+        links = supersede(links, _shrink(_small_star(_large_star(links))), "links")
     return links
 
 
@@ -72,7 +72,7 @@ def _shrink(edges: DataFrame) -> DataFrame:
         .where(F.col("node") != F.col("root"))
         .distinct()
     )
-    return materialize(links.mapInArrow(_shrink_batches, links.schema), "links")
+    return links.mapInArrow(_shrink_batches, links.schema)
 
 
 def _shrink_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,12 +81,13 @@ def _shrink_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         ends = pa.chunked_array([batch.column(end) for end in (0, 1) for batch in chunk])
         vertices = pc.unique(ends).sort()
         first, second = pc.index_in(ends, vertices).to_numpy().reshape(2, -1)
-        roots = _least_connected(first, second, len(vertices))
+        roots = least_connected(first, second, len(vertices))
         moved = np.flatnonzero(roots != np.arange(len(vertices)))
         yield pa.record_batch({"node": vertices.take(moved), "root": vertices.take(roots[moved])})
 
 
-def _least_connected(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
+def least_connected(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
+    """For the nodes below ``size``, the least node that the given edges connect each one to."""
     roots = np.arange(size)
     while (roots[first] != roots[second]).any():
         low, high = np.sort([roots[first], roots[second]], axis=0)

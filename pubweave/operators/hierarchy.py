@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pubweave.operators.joins import lookup_join
-from pubweave.workspace import materialize
+from pubweave.workspace import supersede
 
 
 def ancestors(nodes: DataFrame, node: str, parent: str) -> DataFrame:
@@ -28,5 +28,6 @@ def ancestors(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         ends = frontier.select("member", F.col("ancestor").alias("via"))
         longer = lookup_join(ends, onward, ["via"])
         shortest = paths.unionByName(longer.drop("via")).groupBy("member", "ancestor")
-        paths, reach = materialize(shortest.agg(F.min("hops").alias("hops")), "paths"), reach * 2
+        paths = supersede(paths, shortest.agg(F.min("hops").alias("hops")), "paths")
+        reach *= 2
     return paths.select("member", "ancestor")

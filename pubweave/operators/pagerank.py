@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pubweave.operators.joins import lookup_join
-from pubweave.workspace import materialize
+from pubweave.workspace import materialize, supersede
 
 # The steps between two accuracy checks form one plan and share one shuffle of the edges.
 _STEPS_PER_CHECK = 6
@@ -49,9 +49,10 @@ def weighted_pagerank(
     uniform = 1 / size / F.col("strength")
     state = nodes.withColumns({"flow": uniform, "last_flow": uniform})
     while True:
+        checked = state
         for _ in range(_STEPS_PER_CHECK):
             state = _step(join(arcs, state.select("node", "flow", "last_flow")), damping, teleport)
-        state = materialize(state, "scores")
+        state = supersede(checked, state, "scores")
         if _error_bound(state, damping, teleport) < tolerance / (1 + tolerance):
             return state.select("node", "partners", "strength", "score")
 

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _log = logging.getLogger(__name__)
 _scratch_roots: dict[str, str] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
 
 
@@ -72,7 +74,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_dir(spark, label)
     _temporary_paths.get([]).append(path)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete scratch tables that ``materialize`` returned. Any other frame is left alone."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            _delete_scratch(table.sparkSession, path)
+
+
+def supersede(table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """Materialise the next pass of an iteration, then discard ``table``, the pass before it."""
+    following = materialize(rows, label)
+    discard(table)
+    return following
 
 
 @contextmanager
