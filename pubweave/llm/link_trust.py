@@ -82,7 +82,7 @@ def _walk(arcs: DataFrame, seeds: DataFrame, settings: Propagation) -> DataFrame
     """Power iteration. A hub's arcs are split by the join, and what it receives is pre-summed."""
     restarts = seeds.withColumn("rank", F.col("rank") * (1 - settings.damping))
     passed = (F.col("rank") * settings.damping / F.col("fan_out")).alias("rank")
-    ranks = stored = seeds
+    ranks = stored = restarts
     for hop in range(1, settings.hops + 1):
         loaded = lookup_join(arcs, ranks, ["is_trust", "host"], "inner")
         arriving = loaded.select("is_trust", F.col("onward").alias("host"), passed)
