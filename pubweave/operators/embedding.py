@@ -3,7 +3,8 @@
 Two titles on one subject rarely share a word, so their word counts say little. Words that keep
 the same company do get similar vectors, though. These are the leading singular vectors of the
 text-by-word matrix, found by subspace iteration (Halko et al., 2011). Each pass is one scan of
-the texts and one sum by word. The model has at most ``max_words`` rows, whatever the input size.
+the texts and one sum by word. Words are hashed into a fixed number of slots, so every word counts
+and yet the model has the same greatest size whatever the vocabulary.
 """
 
 from __future__ import annotations
@@ -15,51 +16,40 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pubweave.session import ship_with_tasks
-from pubweave.workspace import materialize
 
 # Added to each word's count, so that a few rare words that occur together aren't a subject.
 _RARITY_DAMPING = 5
 
-_QUANTILE_ERROR = 1e-4
-
 ship_with_tasks(__name__)
 
 
-def choose_vocabulary(texts: DataFrame, max_uses: int, max_words: int = 100_000) -> pa.Table:
-    """The most used words, with their ``uses``, among those in 2 to ``max_uses`` texts."""
-    counts = materialize(
-        texts.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("uses"))
-        .where(F.col("uses").between(2, max_uses)),
-        "word-counts",
-    )
-    # A first cut by quantile spares the final ranking the long tail of rare words.
-    kept_share = min(1.0, max_words / max(counts.count(), 1) + _QUANTILE_ERROR)
-    floor = counts.agg(F.percentile_approx("uses", 1 - kept_share, int(1 / _QUANTILE_ERROR)))
-    common = counts.where(F.col("uses") >= floor.scalar())
-    return common.orderBy(F.desc("uses"), "word").limit(max_words).toArrow()
+def word_slots(words: Column | str, slots: int) -> Column:
+    """The distinct slots, below ``slots``, that an array of words is hashed to."""
+    return F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), slots)))
 
 
-def embed(texts: DataFrame, vocabulary: pa.Table, dimensions: int, passes: int = 8) -> DataFrame:
-    """Cut each text's distinct ``words`` down to the vocabulary and add its unit ``vector``.
+def embed(texts: DataFrame, dimensions: int, passes: int = 8) -> DataFrame:
+    """Add a unit ``vector`` to texts with :func:`word_slots` in ``slots``; zeros if they have none.
 
-    A text without a known word gets a vector of zeros.
+    Slots are weighted by inverse document frequency, so common words count little, but none is
+    dropped. Some text must have a word.
     """
     context = texts.sparkSession.sparkContext
-    known = vocabulary["word"].combine_chunks()
-    weights = 1 / np.sqrt(vocabulary["uses"].to_numpy()[:, None] + _RARITY_DAMPING)
+    used = texts.select(F.explode("slots").alias("slot")).groupBy("slot").count().toArrow()
+    known, uses = (column.combine_chunks() for column in used.sort_by("slot").columns)
+    uses = uses.to_numpy()[:, None]
+    weights = np.log((texts.count() + 1) / uses) / np.sqrt(uses + _RARITY_DAMPING)
     basis = np.random.default_rng(0).normal(size=(len(known), min(dimensions, len(known))))
     axes = range(basis.shape[1])
     for _ in range(passes):
         model = context.broadcast((known, basis * weights))
         sums = (
-            texts.select("words")
+            texts.select("slots")
             .mapInArrow(partial(_sum_by_word, model=model), "word int, sums array<double>")
             .groupBy("word")
             .agg(*(F.expr(f"sum(sums[{axis}])") for axis in axes))
@@ -93,17 +83,13 @@ def _add_vectors(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterato
         texts, words = _occurrences(batch, known)
         vectors = _scatter_sum(word_vectors, words, texts, len(batch))
         vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
-        offsets = np.searchsorted(texts, np.arange(len(batch) + 1)).astype(np.int32)
-        columns = dict(zip(batch.schema.names, batch.columns))
-        kept = pa.ListArray.from_arrays(offsets, known.take(words))
-        yield pa.record_batch({**columns, "words": kept, "vector": _lists(vectors)})
+        yield batch.append_column("vector", _lists(vectors))
 
 
 def _occurrences(batch: pa.RecordBatch, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row number and the word number of every use of a known word."""
-    words = pc.index_in(pc.list_flatten(batch["words"]), known)
-    texts = pc.list_parent_indices(batch["words"]).filter(words.is_valid())
-    return texts.to_numpy(), words.drop_null().to_numpy()
+    """The row of the batch and the row of the model for every use of a slot."""
+    words = pc.index_in(pc.list_flatten(batch["slots"]), known)
+    return pc.list_parent_indices(batch["slots"]).to_numpy(), words.to_numpy()
 
 
 def _scatter_sum(

@@ -31,7 +31,7 @@ def score_non_articles(
     """
     records = with_suspicious_flag(merge.eligible.where(from_dimensions()), merge.rules)
     title_words = F.col("words")
-    lead_in = F.regexp_extract(F.lower("article_title"), r'^([^:"]{1,60})[:"]', 1)
+    lead_in = F.regexp_extract(F.lower("article_title"), r'^([^:"]++)[:"]', 1)
     traits = {
         "first": F.get(title_words, 0),
         "last": F.try_element_at(title_words, F.lit(-1)),

@@ -8,31 +8,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pubweave.functions.status import RECORD_KEY
-from pubweave.operators.embedding import choose_vocabulary, embed
+from pubweave.functions.text import words
+from pubweave.operators.embedding import embed, word_slots
 from pubweave.operators.joins import lookup_join
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, MergeRules
 from pubweave.workspace import materialize
 
 TOPICS = 40
+WORD_SLOTS = 2**17
 
-_MIN_PAPERS_PER_TOPIC = 25
 _LABEL_WORDS = 5
 
 
-def cluster_titles(combined: DataFrame, topics: int = TOPICS) -> DataFrame:
+def cluster_titles(combined: DataFrame, topics: int = TOPICS, slots: int = WORD_SLOTS) -> DataFrame:
     """Give each paper a ``topic_id``, with the topic's label and its counts of papers.
 
-    Titles are embedded and then clustered by k-means, into fewer than ``topics`` clusters if the
-    list is short. A word that is more common than an average topic is large can't be typical of
-    one and is ignored, in any language, so no stop list is needed. A title with no other words,
-    such as *Editorial*, gets no topic.
+    All words of all titles are hashed into ``slots``, embedded and clustered by k-means. Common
+    words weigh little, in any language, so no stop list is needed. Only a title without any word
+    gets no topic. A label has the words that are both frequent in a topic and peculiar to it.
     """
-    long_words = F.regexp_extract_all(F.lower("article_title"), F.lit(r"\p{L}{3,}"), 0)
-    title_words = F.coalesce(F.array_distinct(long_words), F.array())
-    titles = materialize(
-        combined.select(*RECORD_KEY, "institution_ca", title_words.alias("words")), "titles"
-    )
+    title_words = F.coalesce(F.array_distinct(words("article_title")), F.array()).alias("words")
+    titles = combined.select(*RECORD_KEY, "institution_ca", title_words)
+    titles = materialize(titles.withColumn("slots", word_slots("words", slots)), "titles")
     assigned = _assign_topics(titles, topics)
     papers = assigned.select(*RECORD_KEY, "topic_id")
     summaries = materialize(_describe_topics(assigned), "topics")
@@ -44,32 +42,31 @@ def title_topic_clusters(
     data_dir: str,
     rules: MergeRules = DEFAULT_RULES,
     topics: int = TOPICS,
+    slots: int = WORD_SLOTS,
 ) -> DataFrame:
     """Group the publication list into research subjects learned from its titles."""
-    return cluster_titles(Merge.from_tables(spark, data_dir, rules).combined, topics)
+    return cluster_titles(Merge.from_tables(spark, data_dir, rules).combined, topics, slots)
 
 
 def _assign_topics(titles: DataFrame, topics: int) -> DataFrame:
-    size = titles.count()
-    topics = max(2, min(topics, size // _MIN_PAPERS_PER_TOPIC))
-    vocabulary = choose_vocabulary(titles, max_uses=int(0.8 * size / topics))
-    if len(vocabulary) < 2:
-        return titles.withColumn("topic_id", F.lit(None).cast("int"))
-    points = materialize(embed(titles, vocabulary, dimensions=topics), "title-vectors").withColumn(
-        "features", array_to_vector("vector")
-    )
     has_words = F.array_size("words") > 0
+    if titles.where(has_words).isEmpty():
+        return titles.withColumn("topic_id", F.lit(None).cast("int"))
+    points = materialize(embed(titles, dimensions=topics), "title-vectors")
+    points = points.withColumn("features", array_to_vector("vector"))
     model = KMeans(k=topics, seed=0, maxIter=15, tol=1e-2).fit(points.where(has_words))
     return model.transform(points).withColumn("topic_id", F.when(has_words, F.col("prediction")))
 
 
 def _describe_topics(assigned: DataFrame) -> DataFrame:
     uses = assigned.select("topic_id", F.explode("words").alias("word")).groupBy("topic_id", "word")
-    most_used = Window.partitionBy("topic_id").orderBy(F.desc("count"), "word")
+    own_share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    most_telling = Window.partitionBy("topic_id").orderBy(F.desc("telling"), "word")
     label = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], ", ")
     labels = (
         uses.count()
-        .withColumn("place", F.row_number().over(most_used))
+        .withColumn("telling", own_share * F.log1p("count"))
+        .withColumn("place", F.row_number().over(most_telling))
         .where(F.col("place") <= _LABEL_WORDS)
         .groupBy("topic_id")
         .agg(label.alias("topic_label"))

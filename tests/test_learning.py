@@ -19,6 +19,8 @@ from tests.brute_force import area_under_roc
 from tests.builders import day, dim, dim_frame, frame
 from tests.comparison import assert_matches_sql, query_tables, rows_of
 
+TITLE_COLUMNS = "database string, record_id long, institution_ca boolean, article_title string"
+
 REVIEW_COLUMNS = "review_id bigint, reviewed_at timestamp, dim_record_id bigint, is_article boolean"
 
 SPLITS = {
@@ -123,18 +125,44 @@ def test_planted_subjects_are_recovered(spark):
     ]
     combined = Merge(None, dim_frame(spark, [*records, dim(-1, None), dim(-2, "Preface")])).combined
     papers = cluster_titles(combined, topics=4).collect()
-    assert {row.record_id for row in papers if row.topic_id is None} == {-1, -2}
+    assert {row.record_id for row in papers if row.topic_id is None} == {-1}
     found = Counter((row.record_id % 4, row.topic_id) for row in papers if row.record_id >= 0)
     assert sorted(found.values()) == [100] * 4 and len({topic for _, topic in found}) == 4
     for row in papers:
         if row.record_id >= 0:
-            assert row.topic_papers == 100
+            assert row.topic_papers == sum(other.topic_id == row.topic_id for other in papers)
             assert set(row.topic_label.split(", ")) <= set(subjects[row.record_id % 4])
 
 
-def test_titles_that_share_no_words_get_no_topic(spark):
-    combined = Merge(None, dim_frame(spark, [dim(1, "Soil"), dim(2, "Water")])).combined
-    assert rows_of(cluster_titles(combined), "record_id", "topic_id") == [(1, None), (2, None)]
+def test_a_subject_with_most_of_the_titles_is_kept_and_told_apart(spark):
+    draw = random.Random(9)
+    subjects = [[f"s{subject}w{n}" for n in range(40 if subject else 10)] for subject in range(4)]
+    subject_of = [max(n // 100 - 6, 0) for n in range(1_000)]
+    titles = [
+        ("WoS", n, None, " ".join(draw.sample(subjects[subject], 4)))
+        for n, subject in enumerate(subject_of)
+    ]
+    papers = cluster_titles(frame(spark, titles, TITLE_COLUMNS), topics=4).collect()
+    found = Counter((subject_of[row.record_id], row.topic_id) for row in papers)
+    assert sorted(found.values()) == [100, 100, 100, 700]
+    assert {topic for _, topic in found} == {0, 1, 2, 3}
+
+
+@pytest.mark.parametrize(
+    "titles",
+    [
+        ["?!", None],
+        ["AI"],
+        ["CO2", "p53", "?!"],
+        [" ".join(f"w{n}x{k}" for k in range(60)) for n in range(2_000)],
+    ],
+)
+def test_every_title_with_a_word_gets_a_topic(spark, titles):
+    rows = [("WoS", n, None, title) for n, title in enumerate(titles)]
+    papers = cluster_titles(frame(spark, rows, TITLE_COLUMNS), topics=3, slots=1_024)
+    assert rows_of(papers, "record_id", F.isnull("topic_id")) == [
+        (n, title in ("?!", None)) for n, title in enumerate(titles)
+    ]
 
 
 def test_topics_follow_journals_although_they_never_see_them(spark, sample_dir):
