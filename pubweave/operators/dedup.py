@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,3 +28,16 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column |
         .where(F.col("_place") == 1)
         .drop("_place")
     )
+
+
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, the rows that repeat a ``key`` within one Arrow batch.
+
+    On a stream, ``dropDuplicates`` sends all copies of a key to one task. After this step that
+    task gets only one of them from each batch of some thousand rows.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(pc.unique(batch[key]), batch[key])) for batch in batches)
+
+    return rows.mapInArrow(first_of_each, rows.schema)

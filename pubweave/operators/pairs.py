@@ -16,7 +16,12 @@ from pubweave.workspace import materialize
 
 
 def count_co_occurrences(rows: DataFrame, items: Column, tile: int = 128) -> DataFrame:
-    """Count the ``rows`` whose ``items`` array holds both ``a`` and ``b``, for each a < b.
+    """Count the ``rows`` whose ``items`` array holds both ``a`` and ``b``, for each a < b."""
+    return co_occurrences(rows, items, tile).groupBy("a", "b").agg(F.sum("rows").alias("rows"))
+
+
+def co_occurrences(rows: DataFrame, items: Column, tile: int = 128) -> DataFrame:
+    """The same counts before they are added up: a pair comes once for each tile that holds it.
 
     Equal tiles are counted before they are expanded, so a team that publishes together again and
     again is expanded once.
@@ -29,13 +34,13 @@ def count_co_occurrences(rows: DataFrame, items: Column, tile: int = 128) -> Dat
         .withColumns({"low": F.slice("items", "i", tile), "high": F.slice("items", "j", tile)})
         .groupBy("low", "high")
         .agg(F.count("*").alias("rows"))
+        # A stated partition count keeps adaptive execution from merging the small tiles again.
+        .repartition(shuffle_partitions(rows.sparkSession), F.xxhash64("low", "high"))
     )
     return (
         tiles.select(F.explode("low").alias("a"), "high", "rows")
         .select("a", F.explode("high").alias("b"), "rows")
         .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.sum("rows").alias("rows"))
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pubweave.functions.identifiers import bare_doi
+from pubweave.operators.dedup import thin_copies
 from pubweave.plans.upkeep.lookups import deciding_lookup
 from pubweave.streaming.running import LiveTable, keep_current
 
@@ -20,7 +21,8 @@ def maintain_verdicts(lookups: DataFrame, folder: str, every: str | None = None)
     slot = F.coalesce("bare_doi", F.concat(F.lit("entry:"), "lookup_id"))
     part = F.when(usable, "verdicts").otherwise("quarantine")
     groups = (
-        lookups.dropDuplicates(["lookup_id"])
+        thin_copies(lookups, "lookup_id")
+        .dropDuplicates(["lookup_id"])
         .withColumn("bare_doi", bare_doi("doi"))
         .groupBy(slot.alias("slot"), part.alias("part"))
         .agg(

@@ -7,9 +7,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from pubweave.operators.dedup import thin_copies
 from pubweave.operators.joins import lookup_join, with_group_stats
 from pubweave.operators.ordering import collapse_runs, number_rows
-from pubweave.operators.pairs import count_co_occurrences, match_in_buckets
+from pubweave.operators.pairs import co_occurrences, count_co_occurrences, match_in_buckets
 from tests.builders import day, frame
 from tests.comparison import in_order, physical_plan, rows_of
 
@@ -96,6 +97,20 @@ def test_long_lists_are_paired_in_full_tile_by_tile(spark):
     assert {row[:2]: row[2] for row in rows_of(counted)} == expected
 
 
+def test_one_long_list_is_paired_by_many_tasks_although_small_partitions_are_merged(spark):
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    pairs = co_occurrences(frame(spark, [(list(range(3_000)),)], "items array<int>"), F.col("items"))
+    assert pairs.count() == 3_000 * 2_999 // 2
+    assert largest_task_share(pairs) < 0.25
+
+
+def test_copies_shrink_before_any_shuffle(spark):
+    rows = spark.range(0, 30_000, 1, 3).select(F.greatest("id", F.lit(29_990)).alias("key"))
+    thinned = thin_copies(rows, "key")
+    assert [key for (key,) in rows_of(thinned)] == [29_990] * 2 + list(range(29_990, 30_000))
+    assert "Exchange" not in physical_plan(thinned)
+
+
 def test_a_hot_bucket_is_matched_in_full_and_by_many_tasks(spark, shuffled_joins):
     entries = [(1, n, n < 60, n >= 40) for n in range(100)]
     entries += [(2, 200, True, True), (3, 300, True, False), (3, 301, True, False)]
