@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,25 +13,17 @@ from pyspark.sql import functions as F
 
 from pubweave.session import ship_with_tasks
 
-# The trigram similarity of two unrelated titles that share their stock phrases.
-_BACKGROUND_SIMILARITY = 0.2
-
-_GRAMS_AT_ONCE = 512
+_TEXTS_AT_ONCE = 1_000
 _BITS_PER_SIGNATURE = 256
 _MAX_BITMAP_WORDS = 2**23
 
 ship_with_tasks(__name__)
 
 
-def band_shape(corpus_size: int, threshold: float, recall: float) -> tuple[int, int]:
-    """The number of bands, and of hashes in each, for searching a corpus of the given size.
-
-    Bands get longer as the corpus grows, so that a text meets about one unrelated text per band
-    at any size. There are then enough bands to find a pair at ``threshold`` with ``recall``.
-    """
-    length = max(4, math.ceil(math.log(corpus_size + 1, 1 / _BACKGROUND_SIMILARITY)))
+def bands_needed(length: int, threshold: float, recall: float) -> int:
+    """So many bands of ``length`` hashes find a pair at ``threshold`` with the chance ``recall``."""
     band_hit = min(threshold**length, recall)
-    return math.ceil(math.log1p(-recall) / math.log1p(-band_hit)), length
+    return math.ceil(math.log1p(-recall) / math.log1p(-band_hit))
 
 
 def band_signatures(
@@ -45,7 +36,8 @@ def band_signatures(
 
     @F.arrow_udf("array<bigint>")
     def trigram_minhash(texts: pa.Array) -> pa.Array:
-        signatures = _signatures(texts, bands, length)
+        parts = (texts[at : at + _TEXTS_AT_ONCE] for at in range(0, len(texts), _TEXTS_AT_ONCE))
+        signatures = np.concatenate([_signatures(part, bands, length) for part in parts])
         kept = _is_set(bitmap.value, signatures) if bitmap else np.ones(signatures.shape, bool)
         offsets = np.concatenate([[0], np.cumsum(kept.sum(axis=1))]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, signatures[kept])
@@ -78,20 +70,19 @@ def _signatures(texts: pa.Array, bands: int, length: int) -> np.ndarray:
     """A row per text. Each hash is a multiplication, and a band a weighted sum of their minima."""
     weights = _scramble(np.arange(1, bands * length + 1, dtype=np.uint64))
     multipliers = (weights >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    signatures = np.empty((len(texts), bands), np.uint64)
-    for row, grams in zip(signatures, _trigram_hashes(texts)):
-        chunks = (grams[at : at + _GRAMS_AT_ONCE] for at in range(0, len(grams), _GRAMS_AT_ONCE))
-        minima = reduce(np.minimum, (np.outer(chunk, multipliers).min(axis=0) for chunk in chunks))
-        row[:] = (minima * weights).reshape(length, bands).sum(axis=0)
-    return _scramble(signatures).view(np.int64)
+    grams, starts = _trigram_hashes(texts)
+    minima = np.stack([np.minimum.reduceat(grams * factor, starts) for factor in multipliers], 1)
+    return _scramble((minima * weights).reshape(-1, length, bands).sum(axis=1)).view(np.int64)
 
 
-def _trigram_hashes(texts: pa.Array) -> list[np.ndarray]:
+def _trigram_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' trigrams, one text after the other, and where each text starts."""
     points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), "<u4").astype(np.uint64)
     packed = points[:-2] << np.uint64(42) | points[1:-1] << np.uint64(21) | points[2:]
-    hashes = _scramble(packed).astype(np.uint32)
     sizes = pc.utf8_length(texts).to_numpy()
-    return [hashes[end - size : end - 2] for size, end in zip(sizes, np.cumsum(sizes))]
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    grams = _scramble(packed[owner[:-2] == owner[2:]]).astype(np.uint32)
+    return grams, np.cumsum(sizes - 2) - (sizes - 2)
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from pubweave.functions.text import character_grams, jaccard, words
 from pubweave.operators.joins import lookup_join, with_group_stats
-from pubweave.operators.minhash import band_shape, band_signatures, signature_bitmap
+from pubweave.operators.minhash import band_signatures, bands_needed, signature_bitmap
 from pubweave.operators.pairs import match_in_buckets
 from pubweave.session import shuffle_partitions
 from pubweave.workspace import materialize
 
+BAND_LENGTH = 7
+
 # Longer word sets are signed by single words, as their pairs would be too many.
 _PAIR_SIGNATURE_LIMIT = 64
 
@@ -60,13 +62,18 @@ def similar_by_words(items: DataFrame, threshold: float, min_words: int = 1) ->
 
 
 def similar_by_trigrams(
-    queries: DataFrame, corpus: DataFrame, threshold: float, recall: float = 0.99
+    queries: DataFrame,
+    corpus: DataFrame,
+    threshold: float,
+    recall: float = 0.99,
+    band_length: int = BAND_LENGTH,
 ) -> DataFrame:
     """The pairs of a query (``left``) and a corpus row whose trigrams are ``threshold`` alike.
 
     Trigrams are too few for any of them to be rare, so candidates come from MinHash bands. A pair
     right at the threshold is found with probability ``recall``, closer pairs almost surely, and
-    equal texts always. The outcome is the same on every run.
+    equal texts always. Whether a pair is found depends on nothing but its two texts. A greater
+    ``band_length`` costs more hashing and lets fewer unrelated texts through.
     """
     sides = queries.select(F.col("member").alias("query"), "text").unionByName(
         corpus.select(F.col("member").alias("found"), "text"), allowMissingColumns=True
@@ -77,13 +84,18 @@ def similar_by_trigrams(
     members = materialize(_with_text_id(items, "is_left", "text"), "texts")
     texts = members.select("text_id", "is_left", "text").distinct()
 
-    shape = band_shape(members.count(), threshold, recall)
+    shape = bands_needed(band_length, threshold, recall), band_length
     asked = _band_entries(texts.where("is_left"), band_signatures("text", *shape))
     # Few corpus signatures meet a query. A bitmap weeds out the rest before they become rows.
     wanted = signature_bitmap(asked.select("bucket"))
     offered = _band_entries(texts.where("NOT is_left"), band_signatures("text", *shape, wanted))
-    candidates = match_in_buckets(asked.union(offered))
-    alike = _verify(candidates.drop("bucket"), texts, character_grams, threshold)
+    sizes = ("left.size", "right.size")
+    candidates = (
+        match_in_buckets(asked.union(offered))
+        .where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
+        .select(F.col("left.text_id").alias("left"), F.col("right.text_id").alias("right"))
+    )
+    alike = _verify(candidates, texts, character_grams, threshold)
     return _expand_copies(alike, members).select(
         F.col("left.query").alias("left"), F.col("right.found").alias("right"), "similarity"
     )
@@ -102,9 +114,9 @@ def _with_text_id(items: DataFrame, *identity: str) -> DataFrame:
 def _band_entries(texts: DataFrame, signatures: Column) -> DataFrame:
     spread = texts.repartition(shuffle_partitions(texts.sparkSession), "text_id")
     # An inner explode would make the optimiser call the Python function once more, as a filter.
-    entries = spread.select(
+    entries = spread.withColumn("size", F.array_size(character_grams("text"))).select(
         F.explode_outer(signatures).alias("bucket"),
-        F.col("text_id").alias("member"),
+        F.struct("size", "text_id").alias("member"),
         "is_left",
         (~F.col("is_left")).alias("is_right"),
     )

@@ -10,7 +10,7 @@ from pubweave.functions.status import RECORD_KEY, preference
 from pubweave.functions.text import title_key
 from pubweave.operators.dedup import keep_first
 from pubweave.operators.joins import lookup_join
-from pubweave.operators.similarity import similar_by_trigrams
+from pubweave.operators.similarity import BAND_LENGTH, similar_by_trigrams
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, MergeRules
 from pubweave.sources.tables import read_table
@@ -54,7 +54,11 @@ def match_payments(paid_articles: DataFrame, combined: DataFrame) -> DataFrame:
 
 
 def propose_papers(
-    matches: DataFrame, combined: DataFrame, threshold: float = 0.7, min_length: int = 20
+    matches: DataFrame,
+    combined: DataFrame,
+    threshold: float = 0.7,
+    min_length: int = 20,
+    band_length: int = BAND_LENGTH,
 ) -> DataFrame:
     """For each unmatched payment, the papers whose titles share most trigrams with its title.
 
@@ -67,7 +71,9 @@ def propose_papers(
         F.struct(*RECORD_KEY).alias("member"), title_key("article_title").alias("text")
     )
     telling = F.length("text") >= min_length
-    pairs = similar_by_trigrams(unmatched.where(telling), papers.where(telling), threshold)
+    pairs = similar_by_trigrams(
+        unmatched.where(telling), papers.where(telling), threshold, band_length=band_length
+    )
     return pairs.select(F.col("left").alias("payment_id"), "right.*", "similarity")
 
 
@@ -81,7 +87,10 @@ def match_paid_articles(
 
 
 def fuzzy_match_paid_titles(
-    spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: MergeRules = DEFAULT_RULES,
+    band_length: int = BAND_LENGTH,
 ) -> DataFrame:
     """Propose papers for the fee lines whose titles are cut, misspelt or decorated."""
     combined = Merge.from_tables(spark, data_dir, rules).combined
@@ -89,4 +98,4 @@ def fuzzy_match_paid_titles(
         combined.select(*RECORD_KEY, "doi", "article_title", "institution_ca"), "papers"
     )
     matches = match_payments(read_table(spark, data_dir, "paid_articles"), papers)
-    return propose_papers(matches, papers)
+    return propose_papers(matches, papers, band_length=band_length)

@@ -7,7 +7,7 @@ from functools import cache
 
 import pytest
 
-from pubweave.operators.minhash import band_shape
+from pubweave.operators.minhash import bands_needed
 from pubweave.operators.similarity import similar_by_trigrams, similar_by_words
 from pubweave.operators.text_search import BROADCAST_BYTES, find_needles, within_edit_distance
 from pubweave.plans.fees.matching import fuzzy_match_paid_titles
@@ -106,9 +106,9 @@ def test_trigram_pairs_just_above_the_threshold_are_nearly_all_found(spark):
     assert sum(similarity == 1 for _, _, similarity in found) == 4
 
 
-def test_bands_keep_their_recall_as_the_corpus_grows():
-    for size in (0, 10**3, 10**6, 10**9):
-        bands, length = band_shape(size, threshold=0.7, recall=0.99)
+def test_bands_of_any_length_keep_their_recall():
+    for length in (1, 4, 7, 13):
+        bands = bands_needed(length, threshold=0.7, recall=0.99)
         assert 1 - (1 - 0.7**length) ** bands >= 0.99
 
 
