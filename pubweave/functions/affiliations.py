@@ -7,10 +7,12 @@ Everything here works on arrays within a row, so asking about a paper's authors
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pubweave.functions.text import as_column, list_entries
+from pubweave.functions.text import any_of, as_column, list_entries
 
 # Name and location part at the last opening bracket that follows white space. The flags make
 # \s cover Unicode spaces and end lines at line feeds only. A match always starts where a line
@@ -54,23 +56,30 @@ def places(packed: Column | str) -> Column:
     return location_places(F.array_join(locations(packed), ";"))
 
 
-def count_containing(texts: Column | str, phrase: str) -> Column:
-    """How many elements of an array contain the phrase. Case counts."""
-    return F.array_size(F.filter(texts, lambda text: text.contains(phrase)))
+def names_any(place: Column | str, phrases: Sequence[str]) -> Column:
+    """Whether the place contains one of the phrases; null for a null place. Case counts."""
+    return any_of(as_column(place).contains(phrase) for phrase in phrases)
+
 
+def count_containing(texts: Column | str, phrases: Sequence[str]) -> Column:
+    """How many elements of an array contain one of the phrases."""
+    return F.array_size(F.filter(texts, lambda text: names_any(text, phrases)))
 
-def all_authors_at(packed: Column | str, phrase: str, require_parsed: bool = False) -> Column:
-    """Whether every author's location contains the phrase; null for a null list.
+
+def all_authors_at(
+    packed: Column | str, phrases: Sequence[str], require_parsed: bool = False
+) -> Column:
+    """Whether every author's location contains one of the phrases; null for a null list.
 
     An author without a location is passed over, or fails the test if ``require_parsed`` is set.
     """
-    packed = as_column(packed)
+    packed, unplaced = as_column(packed), F.lit(not require_parsed)
     each_author = F.forall(
         author_pieces(packed),
-        lambda piece: F.coalesce(piece_location(piece).contains(phrase), F.lit(not require_parsed)),
+        lambda piece: F.coalesce(names_any(piece_location(piece), phrases), unplaced),
     )
-    # Most lists have a location but lack the phrase altogether, and need not be split.
-    return F.when(packed.contains(" (") & ~packed.contains(phrase), False).otherwise(each_author)
+    # Most lists have a location but lack the phrases altogether, and need not be split.
+    return F.when(packed.contains(" (") & ~names_any(packed, phrases), False).otherwise(each_author)
 
 
 def author_seats(packed: Column | str) -> Column:
@@ -109,6 +118,16 @@ def reprint_entries(reprint_addresses: Column | str) -> Column:
     return F.transform(marked, _reprint_entry)
 
 
+def reprint_seats(reprint_addresses: Column | str) -> Column:
+    """The ``(name, places)`` of each corresponding author in :func:`reprint_entries`."""
+
+    def seats(entry: Column) -> Column:
+        place = F.substring_index(F.btrim(entry["address"], F.lit(", ")), ",", 1)
+        return F.transform(entry["names"], lambda name: _seat(name, F.array(place)))
+
+    return F.flatten(F.transform(reprint_entries(reprint_addresses), seats))
+
+
 def _seat(name: Column, places: Column) -> Column:
     return F.struct(name.alias("name"), places.alias("places"))
 

@@ -14,6 +14,7 @@ from pubweave.functions.affiliations import (
     author_pieces,
     count_containing,
     locations,
+    names_any,
     piece_location,
     piece_name,
 )
@@ -32,7 +33,7 @@ def infer_ca(
     dimensions: DataFrame, institution: Institution, require_parsed: bool = False
 ) -> DataFrame:
     """Set ``institution_ca`` where all authors are local, since one of them must correspond."""
-    all_local = all_authors_at("addresses", institution.affiliation, require_parsed)
+    all_local = all_authors_at("addresses", institution.phrases, require_parsed)
     return dimensions.withColumn("institution_ca", inferred_flag(all_local))
 
 
@@ -60,7 +61,7 @@ def author_verdicts(authors: DataFrame, institution: Institution) -> DataFrame:
     It agrees with :func:`infer_ca`, which needs no shuffle and is the better choice for packed
     lists. Authors without a location are passed over.
     """
-    is_local = F.col("location").contains(institution.affiliation)
+    is_local = names_any("location", institution.phrases)
     return authors.groupBy("record_id").agg(
         F.coalesce(F.bool_and(is_local), F.lit(True)).alias("all_local")
     )
@@ -71,7 +72,7 @@ def with_author_counts(records: DataFrame, packed: str, institution: Institution
     counts = {
         "pieces": F.array_size(author_pieces(packed)),
         "located": F.array_size("_locations"),
-        "local_pieces": count_containing("_locations", institution.affiliation),
+        "local_pieces": count_containing("_locations", institution.phrases),
     }
     return (
         records.withColumn("_locations", locations(packed))

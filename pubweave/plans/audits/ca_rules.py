@@ -37,9 +37,9 @@ def measure_inference(merge: Merge) -> DataFrame:
     One row for the ``default`` rule and one for the ``strict`` rule, which an author without a
     location fails. Each DOI counts once, by its first record on either side.
     """
-    phrase = merge.rules.institution.affiliation
+    phrases = merge.rules.institution.phrases
     strictness = {"default": False, "strict": True}
-    claim = {rule: all_authors_at("addresses", phrase, strictness[rule]) for rule in strictness}
+    claim = {rule: all_authors_at("addresses", phrases, strictness[rule]) for rule in strictness}
     claims = (
         merge.eligible_dimensions.withColumns(claim)
         .groupBy("doi")

@@ -82,7 +82,7 @@ def expected_local_output(
 
 
 def _features(institution: Institution) -> dict[str, Column]:
-    own_name = [institution.affiliation]
+    own_name = institution.phrases
     return {
         "has_team": F.array_size("team") > 0,
         "team_size": F.log1p(F.array_size("team")),

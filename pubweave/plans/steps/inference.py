@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubweave.functions.affiliations import author_pieces
+from pubweave.functions.affiliations import author_pieces, names_any
 from pubweave.operators.attribution import author_verdicts, explode_authors, inferred_flag
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, MergeRules
@@ -37,7 +37,7 @@ def match_affiliation(
     spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
 ) -> DataFrame:
     """Test each author's location for the institution's name; no location gives null."""
-    is_local = F.col("location").contains(rules.institution.affiliation).alias("is_local")
+    is_local = names_any("location", rules.institution.phrases).alias("is_local")
     return _authors(spark, data_dir).select("record_id", "author_pos", "location", is_local)
 
 

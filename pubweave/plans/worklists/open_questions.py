@@ -79,7 +79,7 @@ def apply_named_authors(combined: DataFrame, institution: Institution) -> DataFr
         locations("reprint_addresses"), lambda location: F.btrim(location, F.lit(" )")) != ""
     )
     is_named = from_dimensions() & (F.array_size("_named") > 0)
-    is_local = count_containing("_named", institution.affiliation) > 0
+    is_local = count_containing("_named", institution.phrases) > 0
     return (
         combined.withColumn("_named", usable)
         .withColumn("basis", F.when(is_named, "named").otherwise(ca_basis()))

@@ -42,14 +42,14 @@ class Institution:
     """The literal texts by which an institution recognises its own authors.
 
     Attributes:
-        affiliation: Its name as Dimensions spells it. Case counts.
+        affiliation: Its name as Dimensions spells it, or a list of such names. Case counts.
         email_needles: Fragments of a local WoS email address. Case is ignored.
         reprint_needles: Fragments of a local WoS reprint address. Case is ignored.
         address_names: Its abbreviated names in WoS author addresses.
         loose_names: Words too vague to decide on, but worth a second look by a person.
     """
 
-    affiliation: str
+    affiliation: str | tuple[str, ...]
     email_needles: tuple[str, ...] = ()
     reprint_needles: tuple[str, ...] = ()
     address_names: tuple[str, ...] = ()
@@ -59,6 +59,13 @@ class Institution:
         if not self.affiliation:
             raise ValueError("affiliation must not be empty: it would match every author")
         _freeze_texts(self, "email_needles", "reprint_needles", "address_names", "loose_names")
+        if not isinstance(self.affiliation, str):
+            _freeze_texts(self, "affiliation")
+
+    @property
+    def phrases(self) -> tuple[str, ...]:
+        """The names in ``affiliation``. A place is local if it contains any of them."""
+        return (self.affiliation,) if isinstance(self.affiliation, str) else self.affiliation
 
     @property
     def email_domains(self) -> tuple[str, ...]:
