@@ -32,15 +32,36 @@ def resolved_list(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def store_list(table: StoredTable, combined: DataFrame) -> None:
-    """Make ``combined`` the content of the table, with no lookups applied."""
-    rows = combined.select(
-        "*",
-        ca_basis().alias("basis"),
-        F.lit(None).cast("bigint").alias("lookup_id"),
-        F.lit(None).cast("timestamp").alias("looked_up_at"),
+    """Make ``combined`` the content of the table, committing only what differs, if anything.
+
+    A paper keeps the verdict of its lookup while it has the same DOI and is otherwise unresolved.
+    """
+    stored = table.read().select(*RECORD_KEY, F.struct(*table.schema.names).alias("stored"))
+    still_holds = (
+        is_unresolved()
+        & (F.col("stored.basis") == "lookup")
+        & (bare_doi("stored.doi") == bare_doi("doi"))
+    )
+    afresh = {
+        "institution_ca": F.col("institution_ca"),
+        "basis": ca_basis(),
+        "lookup_id": F.lit(None),
+        "looked_up_at": F.lit(None),
+    }
+    verdict = {
+        name: F.when(still_holds, F.col("stored")[name]).otherwise(value)
+        for name, value in afresh.items()
+    }
+    changes = materialize(
+        combined.withColumn("listed", F.lit(True))
+        .join(stored, list(RECORD_KEY), "full")
+        .withColumns(verdict)
+        .where(~F.struct(*table.schema.names).eqNullSafe(F.col("stored")))
+        .drop("stored"),
+        "changes",
     )
-    gone = table.read().join(combined, list(RECORD_KEY), "left_anti")
-    table.commit(_next_version(table), rows, gone)
+    if not changes.isEmpty():
+        table.commit(_next_version(table), changes.where("listed"), changes.where("listed IS NULL"))
 
 
 def enter_lookups(table: StoredTable, lookups: DataFrame) -> int:
@@ -82,7 +103,7 @@ def apply_ca_lookups(
 ) -> DataFrame:
     """Store the publication list and enter the corresponding authors looked up by hand.
 
-    Lookups without a usable DOI are written to ``unusable_lookups``.
+    A rerun keeps earlier verdicts. Lookups without a usable DOI are written to ``unusable_lookups``.
     """
     output_dir = output_or_scratch(spark, output_dir)
     lookups = read_table(spark, data_dir, "ca_lookups")

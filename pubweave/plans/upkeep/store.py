@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pubweave.functions.status import RECORD_KEY, from_dimensions, from_wos
+from pubweave.functions.status import RECORD_KEY, from_dimensions, from_wos, preference
 from pubweave.operators.dedup import keep_first
 from pubweave.operators.joins import lookup_join
-from pubweave.operators.records import with_suspicious_flag
-from pubweave.plans.merge.stages import Merge, first_per_cleaned_title, without_known_dois
+from pubweave.operators.records import stack, with_suspicious_flag
+from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, MergeRules
-from pubweave.sources.layouts import ALIGNED_SCHEMA, COMBINED_SCHEMA
+from pubweave.sources.layouts import COMBINED_SCHEMA
 from pubweave.sources.stored_table import StoredTable
-from pubweave.workspace import child_path, materialize, temporary_tables
+from pubweave.workspace import child_path, list_paths, materialize, temporary_tables
 
-_HOLDER_KEY = ("database", "exact_slot")
+_HOLDER_FIELDS = "load_no int, slot string, blocked boolean, listed boolean"
+_DOI_FIELDS = "database string, record_id bigint, doi string, slot string, load_no int"
 
 
 def title_slot(title: str) -> Column:
@@ -29,42 +30,47 @@ def title_slot(title: str) -> Column:
 class PublicationStore:
     """The publication list in ``folder``, always equal to a merge of all loads so far.
 
-    Beside the list it keeps the *holders*: the first eligible record of each source and exact
-    title. A record that isn't a holder can never be listed, whatever comes later, so earlier
-    exports are never read again. A load settles only the titles that it can affect; the rest of
-    the store is scanned by its key columns and filtered, but not ranked or rewritten.
+    It keeps the *holders*, the first eligible record of each source and exact title, and marks
+    those that are listed. No other record can ever be listed, whatever comes later, so earlier
+    exports are never read again. Holders are split by the hash of their cleaned title, and a
+    narrow index of them by that of their DOI. A load reads only the parts that its own titles and
+    DOIs lead to, and writes only the holders that it changes.
 
     Use the same ``rules`` for every load.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: MergeRules = DEFAULT_RULES) -> None:
-        holder_fields = StructType.fromDDL("load_no int, exact_slot string, displaced_doi string")
+        if list_paths(spark, folder, "title_holders"):
+            raise ValueError(f"{folder} is a store without a DOI index; load into a new folder")
         self._rules = rules
         self._holders = StoredTable(
             spark,
-            child_path(folder, "title_holders"),
-            StructType([*ALIGNED_SCHEMA, *holder_fields]),
-            _HOLDER_KEY,
+            child_path(folder, "publications"),
+            StructType([*COMBINED_SCHEMA, *StructType.fromDDL(_HOLDER_FIELDS)]),
+            RECORD_KEY,
+            bucket_by="slot",
         )
-        self._list = StoredTable(
+        self._dois = StoredTable(
             spark,
-            child_path(folder, "publications"),
-            StructType([*COMBINED_SCHEMA, holder_fields["load_no"]]),
+            child_path(folder, "doi_index"),
+            StructType.fromDDL(_DOI_FIELDS),
             RECORD_KEY,
+            bucket_by="doi",
         )
 
     def publications(self, as_of: int | None = None) -> DataFrame:
         """The list after the last complete load, or after load ``as_of``, with ``load_no``."""
-        return self._list.read(as_of)
+        return self._holders.read(as_of).where("listed").select(*COMBINED_SCHEMA.names, "load_no")
 
     def loads(self) -> list[int]:
         """The numbers of the complete loads."""
-        return self._list.versions()
+        return self._holders.versions()
 
     def apply_load(self, load_no: int, wos: DataFrame | None, dimensions: DataFrame | None) -> None:
         """Take in new records as inserts and deletes. Loads come in ascending ``load_no``.
 
-        A finished load is skipped and a stopped one is completed, so it is safe to call again.
+        It is safe to call again with the same records: a finished load is skipped, and a stopped
+        one is completed.
         """
         self.apply_eligible(load_no, Merge(wos, dimensions, self._rules).eligible)
 
@@ -73,74 +79,64 @@ class PublicationStore:
         finished = self.loads()
         if load_no in finished:
             return
-        stopped = set(self._holders.versions()) - set(finished)
+        stopped = set(self._dois.versions()) - set(finished)
         if stopped - {load_no}:
             raise ValueError(f"Load {min(stopped)} was stopped; apply it again before {load_no}")
+        stamps = {
+            "load_no": F.lit(load_no).cast("int"),
+            "title": title_slot("article_title"),
+            "slot": title_slot("title_cleaned"),
+        }
+        firsts = keep_first(eligible.withColumns(stamps), ["database", "title"], ["record_id"])
         with temporary_tables(eligible.sparkSession):
-            if not stopped:
-                self._holders.commit(load_no, self._new_holders(load_no, eligible))
+            arrivals = materialize(with_suspicious_flag(firsts, self._rules), "arrivals")
+            entering, displaced, size = arrivals, arrivals.limit(0), arrivals.count()
             if finished:
-                entering, leaving = self._list_changes(load_no)
-            else:
-                holders = self._holders.read()
-                entering, leaving = _winners(holders, holders.where(from_wos())), None
-            self._list.commit(load_no, with_suspicious_flag(entering, self._rules), leaving)
-
-    def _new_holders(self, load_no: int, eligible: DataFrame) -> DataFrame:
-        """The arrivals that take a title, each with the DOI of the holder that it displaces."""
-        stamps = {"load_no": F.lit(load_no).cast("int"), "exact_slot": title_slot("article_title")}
-        arrivals = keep_first(eligible.withColumns(stamps), _HOLDER_KEY, ["record_id"])
-        if self._holders.versions():
-            arrivals = materialize(arrivals, "arrivals")
-        key = list(_HOLDER_KEY)
-        rivals = (
-            self._holders.read()
-            .join(arrivals.select(*key), key, "left_semi")
-            .select(*key, F.col("record_id").alias("rival_id"), F.col("doi").alias("displaced_doi"))
+                entering, displaced = self._contest_titles(arrivals)
+            has_doi = F.col("doi").isNotNull()
+            self._dois.commit(load_no, entering.where(has_doi), displaced.where(has_doi), size)
+            verdicts = self._check_dois(load_no, stack(entering, displaced))
+            changed = self._settle(entering, displaced, verdicts)
+            self._holders.commit(load_no, changed, displaced, size)
+
+    def _contest_titles(self, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The arrivals that take their exact title, and the holders that they take it from."""
+        title = title_slot("article_title").alias("title")
+        held = self._holders.find(arrivals).select(*RECORD_KEY, title, "doi", "slot")
+        challenges = arrivals.select("database", "title", F.col("record_id").alias("challenger"))
+        contests = materialize(held.join(challenges, ["database", "title"]), "contests")
+        is_taken = F.col("challenger") < F.col("record_id")
+        beaten = contests.where(~is_taken).select("database", "challenger").toDF(*RECORD_KEY)
+        return arrivals.join(beaten, list(RECORD_KEY), "left_anti"), contests.where(is_taken)
+
+    def _check_dois(self, load_no: int, moved: DataFrame) -> DataFrame:
+        """Whether WoS knows the DOI of each Dimensions holder for which that may be news."""
+        entries = self._dois.find(moved)
+        witnesses = stack(entries.withColumn("known", F.lit(True)), moved.select("database", "doi"))
+        in_wos = (
+            witnesses.where(from_wos())
+            .groupBy("doi")
+            .agg(F.bool_or("known").alias("known"), F.bool_or(F.isnull("known")).alias("stirred"))
         )
-        return arrivals.join(rivals, key, "left").where("rival_id IS NULL OR record_id < rival_id")
-
-    def _list_changes(self, load_no: int) -> tuple[DataFrame, DataFrame]:
-        """The records that a load puts on the list, and the keys of those that it takes off."""
-        holders, arrived = self._holders.read(), self._holders.upserts(load_no)
-        keys = _with_cleaned_slot(holders.select(*RECORD_KEY, "doi", "title_cleaned", "load_no"))
-        affected = materialize(_affected_slots(arrived, keys), "affected")
-        contenders = materialize(lookup_join(keys, affected, ["slot"], "left_semi"), "contenders")
-
-        in_question = contenders.where(from_dimensions()).select("doi").distinct()
-        known = keys.where(from_wos()).select("doi").distinct()
-        blockers = known.join(in_question, "doi", "left_semi")
-        after = _winners(contenders, blockers).select(*RECORD_KEY, "load_no")
-        before = (
-            _with_cleaned_slot(self._list.read())
-            .join(affected, "slot", "left_semi")
-            .select(*RECORD_KEY, F.lit(True).alias("was_listed"))
+        checked = lookup_join(entries.where(from_dimensions()), in_wos, ["doi"])
+        news = checked.where(F.col("stirred") | (F.col("load_no") == load_no))
+        verdicts = news.select(*RECORD_KEY, "slot", F.isnotnull("known").alias("doi_known"))
+        return materialize(verdicts, "doi-verdicts")
+
+    def _settle(self, entering: DataFrame, displaced: DataFrame, verdicts: DataFrame) -> DataFrame:
+        """The new holders, and the earlier ones that become or cease to be blocked or listed."""
+        key = list(RECORD_KEY)
+        peers = self._holders.find(entering.select("slot").union(verdicts.select("slot")))
+        contenders = (
+            stack(peers.join(displaced, key, "left_anti"), entering)
+            .withColumn("before", F.struct("blocked", "listed"))
+            .join(verdicts.drop("slot"), key, "left")
+            .withColumn("blocked", F.coalesce("doi_known", "blocked", F.lit(False)))
+        )
+        unblocked = contenders.where("NOT blocked")
+        winners = unblocked.groupBy("slot").agg(F.min(preference()).alias("winner"))
+        return (
+            lookup_join(contenders, winners, ["slot"])
+            .withColumn("listed", preference().eqNullSafe(F.col("winner")))
+            .where(F.struct("blocked", "listed") != F.col("before"))
         )
-        moves = after.join(before, list(RECORD_KEY), "full")
-        moves = materialize(moves.where("load_no IS NULL OR was_listed IS NULL"), "moves")
-
-        # The wide rows of earlier loads are fetched only for the few records that come back.
-        is_new = F.col("load_no") == load_no
-        newcomers = arrived.join(moves.where(is_new), list(RECORD_KEY), "left_semi")
-        returners = holders.join(moves.where(~is_new), list(RECORD_KEY), "left_semi")
-        return newcomers.unionByName(returners), moves.where("was_listed")
-
-
-def _with_cleaned_slot(records: DataFrame) -> DataFrame:
-    return records.withColumn("slot", title_slot("title_cleaned"))
-
-
-def _affected_slots(arrived: DataFrame, holders: DataFrame) -> DataFrame:
-    """The arrivals' own cleaned titles, and those whose Dimensions DOI they block or release."""
-    changed_dois = arrived.where(from_wos()).select(
-        F.explode(F.array("doi", "displaced_doi")).alias("doi")
-    )
-    by_doi = lookup_join(
-        holders.where(from_dimensions()), changed_dois.distinct(), ["doi"], "left_semi"
-    )
-    return _with_cleaned_slot(arrived).select("slot").union(by_doi.select("slot")).distinct()
-
-
-def _winners(contenders: DataFrame, wos_holders: DataFrame) -> DataFrame:
-    new_dimensions = without_known_dois(contenders.where(from_dimensions()), wos_holders)
-    return first_per_cleaned_title(contenders.where(from_wos()).unionByName(new_dimensions))

@@ -6,11 +6,12 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from pubweave.operators.dedup import keep_first
+from pubweave.operators.joins import lookup_join
 from pubweave.sources.tables import empty_table
 from pubweave.workspace import child_path, list_paths
 
@@ -21,6 +22,12 @@ _SNAPSHOT = "snapshot"
 
 _SNAPSHOT_SHARE = 0.25
 
+# Buckets are the nodes of a binary tree of this depth over a hash: 1, then 2 and 3, and so on.
+# A folder uses one level of the tree, which has about the square root of its rows over 128.
+_BUCKET_LEVELS = 16
+
+Folders = dict[str, dict[int, str]]
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -34,6 +41,8 @@ class StoredTable:
     Attributes:
         key: The columns that identify a row. They must not be null.
         partition_by: Columns by which each version is split into folders.
+        bucket_by: A column, fixed for each key, by whose hash each version is split, so that
+            :meth:`find` reads only the parts that can hold its values.
     """
 
     spark: SparkSession
@@ -42,6 +51,7 @@ class StoredTable:
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     compact_after: int = 16
+    bucket_by: str | None = None
 
     def versions(self) -> list[int]:
         """The committed versions in ascending order."""
@@ -49,65 +59,70 @@ class StoredTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those after version ``as_of``."""
-        folders = self._needed_folders(as_of)
+        return self._current(_needed(self._folders(as_of)), F.lit(True))
+
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose ``bucket_by`` value is in the same column of ``wanted``."""
+        folders, values = _needed(self._folders()), wanted.select(self.bucket_by).dropna()
         if not folders:
             return empty_table(self.spark, self.schema)
-        rows = self._scan(folders[:1])
-        if folders[1:]:
-            # Only the changes are ranked. The large base is filtered by their keys.
-            changes = self._scan(folders[1:])
-            untouched = rows.join(changes.select(*self.key), list(self.key), "left_anti")
-            rows = untouched.unionByName(self._newest(changes))
-        return self._live(rows)
-
-    def upserts(self, version: int) -> DataFrame:
-        """The rows that one version inserted or replaced."""
-        return self._live(self._scan([self._folders()[_CHANGES][version]]))
-
-    def commit(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> bool:
-        """Apply changes as ``version``; return False, doing nothing, if it is already there."""
-        versions = self.versions()
+        leaves = values.select(self._bucket(_BUCKET_LEVELS)).distinct().toArrow()[0].to_pylist()
+        buckets = {leaf >> up for leaf in leaves for up in range(_BUCKET_LEVELS + 1)}
+        touched = F.expr(f"_bucket IN ({', '.join(map(str, buckets or [0]))})")
+        rows = self._current(folders, touched)
+        return lookup_join(rows, values.distinct(), [self.bucket_by], "left_semi")
+
+    def commit(
+        self,
+        version: int,
+        upserts: DataFrame,
+        deletes: DataFrame | None = None,
+        expected_rows: int = 0,
+    ) -> bool:
+        """Apply changes as ``version``; return False, doing nothing, if it is already there.
+
+        With ``bucket_by``, deletes need that column too, and ``expected_rows`` sizes the buckets.
+        """
+        folders = self._folders()
+        versions = sorted(folders[_CHANGES])
         if version in versions:
             return False
         if version < max(versions, default=0):
             raise ValueError(f"Version {version} is out of order: {self.path} has {versions}")
         changes = upserts.select(*self.schema.names, F.lit(False).alias("_deleted"))
         if deletes is not None:
-            removals = deletes.select(*self.key, F.lit(True).alias("_deleted"))
+            located = filter(None, [*self.key, self.bucket_by])
+            removals = deletes.select(*located, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write(changes, version, _CHANGES)
-        self._compact(version)
+        folders[_CHANGES][version] = self._write(changes, version, _CHANGES, expected_rows)
+        self._compact(version, _needed(folders))
         return True
 
-    def _compact(self, version: int) -> None:
-        folders = self._needed_folders(version)
+    def _compact(self, version: int, folders: list[str]) -> None:
         if len(folders) <= self.compact_after:
             return
-        base, changes = self._scan(folders[:1]), self._scan(folders[1:])
-        if changes.count() < _SNAPSHOT_SHARE * base.count():
-            self._write(self._newest(changes).drop("_age"), version, _ROLLUP)
+        changes = self._scan(folders[1:])
+        base_rows, changed_rows = self._scan(folders[:1]).count(), changes.count()
+        if changed_rows < _SNAPSHOT_SHARE * base_rows:
+            self._write(self._newest(changes), version, _ROLLUP, changed_rows)
         else:
-            self._write(self.read().withColumn("_deleted", F.lit(False)), version, _SNAPSHOT)
-
-    def _needed_folders(self, as_of: int | None) -> list[str]:
-        """The base, then any rollup on top of it, then the changes after that."""
-        folders = self._folders(as_of)
-        covered, needed = -1, []
-        if folders[_SNAPSHOT]:
-            covered = max(folders[_SNAPSHOT])
-            needed.append(folders[_SNAPSHOT][covered])
-        elif folders[_CHANGES]:
-            covered = min(folders[_CHANGES])
-            needed.append(folders[_CHANGES][covered])
-        if max(folders[_ROLLUP], default=-1) > covered:
-            covered = max(folders[_ROLLUP])
-            needed.append(folders[_ROLLUP][covered])
-        later = sorted(version for version in folders[_CHANGES] if version > covered)
-        return needed + [folders[_CHANGES][version] for version in later]
-
-    def _folders(self, as_of: int | None = None) -> dict[str, dict[int, str]]:
+            rows = self._current(folders, F.lit(True)).withColumn("_deleted", F.lit(False))
+            self._write(rows, version, _SNAPSHOT, base_rows + changed_rows)
+
+    def _current(self, folders: list[str], wanted: Column) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        rows = self._scan(folders[:1]).where(wanted)
+        if folders[1:]:
+            # Only the changes are ranked. The large base is filtered by their keys.
+            changes = self._scan(folders[1:]).where(wanted)
+            untouched = rows.join(changes.select(*self.key), list(self.key), "left_anti")
+            rows = untouched.unionByName(self._newest(changes))
+        return rows.where(~F.col("_deleted")).select(*self.schema.names)
+
+    def _folders(self, as_of: int | None = None) -> Folders:
         """The complete folders by kind and version."""
-        found: dict[str, dict[int, str]] = {_CHANGES: {}, _ROLLUP: {}, _SNAPSHOT: {}}
+        found: Folders = {_CHANGES: {}, _ROLLUP: {}, _SNAPSHOT: {}}
         for marker in list_paths(self.spark, self.path, "[0-9]*-*-*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
             version, kind, _ = folder.rpartition("/")[2].split("-")
@@ -115,14 +130,24 @@ class StoredTable:
                 found[kind][int(version)] = folder
         return found
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _bucket(self, level: int) -> Column:
+        leaves = 1 << _BUCKET_LEVELS
+        return F.shiftright(leaves + F.pmod(F.hash(self.bucket_by), leaves), _BUCKET_LEVELS - level)
+
+    def _write(self, rows: DataFrame, version: int, kind: str, expected_rows: int) -> str:
         folder = child_path(self.path, f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
+        rows, split_by = rows.select(*self.schema.names, "_deleted"), self.partition_by
+        if self.bucket_by:
+            level = min((expected_rows // 128).bit_length() // 2, _BUCKET_LEVELS)
+            rows = rows.withColumn("_bucket", self._bucket(level)).hint("rebalance", "_bucket")
+            split_by = (*split_by, "_bucket")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*self.partition_by).parquet(folder)
+        writer.partitionBy(*split_by).parquet(folder)
+        return folder
 
     def _scan(self, folders: list[str]) -> DataFrame:
         """The rows of the folders, each with an ``_age`` that is lowest for the last folder."""
-        stored = StructType([*self.schema, StructField("_deleted", BooleanType())])
+        stored = StructType([*self.schema, *StructType.fromDDL("_deleted boolean, _bucket int")])
         parts = (
             self.spark.read.schema(stored).parquet(folder).withColumn("_age", F.lit(-index))
             for index, folder in enumerate(folders)
@@ -132,5 +157,18 @@ class StoredTable:
     def _newest(self, changes: DataFrame) -> DataFrame:
         return keep_first(changes, self.key, ["_age", "_deleted"])
 
-    def _live(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("_deleted")).select(*self.schema.names)
+
+def _needed(folders: Folders) -> list[str]:
+    """The base, then any rollup on top of it, then the changes after that."""
+    covered, needed = -1, []
+    if folders[_SNAPSHOT]:
+        covered = max(folders[_SNAPSHOT])
+        needed.append(folders[_SNAPSHOT][covered])
+    elif folders[_CHANGES]:
+        covered = min(folders[_CHANGES])
+        needed.append(folders[_CHANGES][covered])
+    if max(folders[_ROLLUP], default=-1) > covered:
+        covered = max(folders[_ROLLUP])
+        needed.append(folders[_ROLLUP][covered])
+    later = sorted(version for version in folders[_CHANGES] if version > covered)
+    return needed + [folders[_CHANGES][version] for version in later]

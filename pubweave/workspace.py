@@ -30,7 +30,26 @@ def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob, on any file system that Spark can read."""
     literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in str(folder))
     file_system, path = _hadoop_path(spark, child_path(literal, pattern))
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+    # One call for all paths, since each call into the JVM costs far more than listing a file.
+    joined = spark._jvm.scala.Predef.genericWrapArray(found).mkString("\0") if found else ""
+    return sorted(filter(None, joined.split("\0")))
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of all files and empty folders at any depth, hidden ones included."""
+    leaves: set[str] = set()
+    pattern = "*"
+    while level := list_paths(spark, folder, pattern):
+        leaves = leaves - {path.rpartition("/")[0] for path in level} | set(level)
+        pattern += "/*"
+    return sorted(leaves)
+
+
+def qualified_path(spark: SparkSession, location: str) -> str:
+    """The location as Spark spells it in the paths that it reports."""
+    file_system, path = _hadoop_path(spark, str(location))
+    return file_system.makeQualified(path).toString()
 
 
 def claim_output(spark: SparkSession, folder: str, name: str) -> str:
