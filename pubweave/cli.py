@@ -12,17 +12,21 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from pubweave.catalog import all_jobs, job_settings, parse_settings
+from pubweave.plans.intake.reading import QUARANTINE
 from pubweave.plans.intake.whole_run import merge_exports
 from pubweave.plans.merge.deliveries import read_report
 from pubweave.plans.upkeep.store import PublicationStore
 from pubweave.rules import DEFAULT_RULES, MergeRules
 from pubweave.session import build_session
-from pubweave.sources.export_files import watch_export_folder
+from pubweave.sources.csv_output import write_csv
+from pubweave.sources.layouts import DIMENSIONS, WOS
 from pubweave.sources.tables import table_path, write_table
-from pubweave.streaming.intake import ingest_workbooks
+from pubweave.streaming.intake import watch_folders
 from pubweave.streaming.jobs import LIVE_TABLES, follow
 from pubweave.workspace import child_path, release_scratch
 
+_QUARANTINE_EVERY_SECONDS = 600
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
@@ -55,6 +59,10 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     merge.add_argument("--wos", help="folder of WoS workbooks")
     merge.add_argument("--dimensions", help="folder of Dimensions exports")
     merge.add_argument("--dimensions-format", choices=["xlsx", "csv"], default="xlsx")
+    for source in ("wos", "dimensions"):
+        merge.add_argument(f"--{source}-sheets", nargs="+", help="sheet names to try in turn")
+        merge.add_argument(f"--{source}-header-rows", nargs="+", type=int, help="rows to try")
+    merge.add_argument("--rows-per-file", type=int, help="write lists in load order, cut like this")
     merge.set_defaults(action=_merge)
 
     run = commands.add_parser("run", parents=[ruled], help="run one job on a folder of tables")
@@ -115,6 +123,9 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output,
         options.rules,
         options.dimensions_format,
+        WOS.placed(options.wos_sheets, options.wos_header_rows),
+        DIMENSIONS.placed(options.dimensions_sheets, options.dimensions_header_rows),
+        options.rows_per_file,
     )
     for name, count in read_report(spark, options.output).first().asDict().items():
         print(f"{name:16}{count:>14,}")
@@ -122,7 +133,9 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
-    offered = {"rules": options.rules, "output_dir": options.output}
+    offered = {"output_dir": options.output}
+    if options.rules is not DEFAULT_RULES:
+        offered["rules"] = options.rules
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     results = child_path(options.output, "results")
     result = job(spark, options.data, **taken, **options.settings)
@@ -147,7 +160,9 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    wos = watch_export_folder(spark, options.wos, "xlsx")
-    dimensions = watch_export_folder(spark, options.dimensions, "xlsx")
-    records = ingest_workbooks(wos, dimensions, options.output, options.every).wait()
-    print(f"{records.count():,} records taken in so far")
+    live = watch_folders(spark, options.wos, options.dimensions, options.output, options.every)
+    ended = False
+    while not ended:
+        ended = live.query.awaitTermination(_QUARANTINE_EVERY_SECONDS)
+        write_csv(live.quarantined().hint("rebalance"), options.output, QUARANTINE)
+    print(f"{live.read().count():,} records taken in so far")

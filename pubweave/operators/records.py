@@ -40,7 +40,7 @@ def align(
 
     ``admitted`` says whether the document type passes the source's rule. No row is dropped.
     """
-    types = rules.wos_types if layout == WOS else rules.dimensions_types
+    types = rules.wos_types if layout.name == WOS.name else rules.dimensions_types
     return rename(project(records, layout, carry), layout).withColumns(
         {
             "doi": bare_doi("doi") if rules.unwrap_dois else F.lower("doi"),

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pubweave.operators.records import stack
 from pubweave.sources.csv_output import write_csv
-from pubweave.sources.export_files import read_export_files
+from pubweave.sources.export_files import is_archive, read_export_files, skipped_files
 from pubweave.sources.exports import (
     decode_csv_files,
     decode_workbooks,
@@ -21,19 +22,27 @@ from pubweave.workspace import materialize, output_or_scratch
 QUARANTINE = "quarantine"
 
 _DECODERS = {"xlsx": decode_workbooks, "csv": decode_csv_files}
-_WORKBOOK_ARCHIVES = {WOS: "wos_workbooks", DIMENSIONS: "dim_workbooks"}
+_WORKBOOK_ARCHIVES = {WOS.name: "wos_workbooks", DIMENSIONS.name: "dim_workbooks"}
 
 
 def export_lines(
     spark: SparkSession, location: str, layout: ExportLayout, file_format: str = "xlsx"
 ) -> DataFrame:
-    """The decoded lines of the ``xlsx`` or ``csv`` exports in a folder or archive."""
-    return _DECODERS[file_format](read_export_files(spark, location, file_format), layout)
+    """The decoded lines of the ``xlsx`` or ``csv`` exports in a folder or archive.
+
+    Every other file in a folder gets a line too, which says why it was skipped.
+    """
+    files = read_export_files(spark, location, file_format)
+    lines = _DECODERS[file_format](files, layout)
+    if is_archive(location):
+        return lines
+    skipped = skipped_files(location, file_format, files)
+    return stack(lines, skipped.withColumn("database", F.lit(layout.name)))
 
 
 def workbook_archive(data_dir: str, layout: ExportLayout) -> str:
     """The table in ``data_dir`` that holds a source's workbooks."""
-    return table_path(data_dir, _WORKBOOK_ARCHIVES[layout])
+    return table_path(data_dir, _WORKBOOK_ARCHIVES[layout.name])
 
 
 def quarantine_faults(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -60,8 +69,9 @@ def read_exports(
 
 
 def merge_input(lines: DataFrame, layout: ExportLayout) -> DataFrame:
-    """The records among ``lines``, with a ``record_id`` that orders them by file and row."""
-    record_id = F.struct("file_id", F.col("position").alias("sheet_row"))
+    """The records among ``lines``, with a ``record_id`` that locates and orders them."""
+    sheet_row = F.col("position").alias("sheet_row")
+    record_id = F.struct("file_id", sheet_row, "sheet_name", "header_row")
     return lines.where(is_record()).select(record_id.alias("record_id"), *layout.columns)
 
 

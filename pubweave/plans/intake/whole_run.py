@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,20 @@ from pubweave.operators.records import stack
 from pubweave.plans.intake.reading import QUARANTINE, export_lines, merge_input, workbook_archive
 from pubweave.plans.merge.deliveries import deliver_all
 from pubweave.plans.merge.stages import Merge
-from pubweave.rules import DEFAULT_RULES, MergeRules
+from pubweave.rules import DEFAULT_RULES, HOME_INSTITUTION, MergeRules
 from pubweave.session import run_together
 from pubweave.sources.csv_output import write_csv
 from pubweave.sources.exports import faults
-from pubweave.sources.layouts import DIMENSIONS, WOS
+from pubweave.sources.layouts import DIMENSIONS, WOS, ExportLayout
 from pubweave.workspace import materialize, output_or_scratch
 
+# The example site combines some exports by hand, and counts its laboratory's authors as its own.
+SITE_WOS = WOS.placed(["savedrecs", "Export"], [1, 2])
+SITE_DIMENSIONS = DIMENSIONS.placed(["Sheet1", "Export"], [2, 1])
+SITE_RULES = MergeRules(
+    replace(HOME_INSTITUTION, affiliation=("Tarvenna State University", "Oskmere Laboratory"))
+)
+
 
 def merge_exports(
     spark: SparkSession,
@@ -25,16 +33,24 @@ def merge_exports(
     output_dir: str,
     rules: MergeRules = DEFAULT_RULES,
     dimensions_format: str = "xlsx",
+    wos_layout: ExportLayout = WOS,
+    dimensions_layout: ExportLayout = DIMENSIONS,
+    rows_per_file: int | None = None,
 ) -> DataFrame:
     """Merge two folders of exports and write all results to ``output_dir``.
 
     Either folder may be ``None``, empty, or a ``.parquet`` archive of files. The results are the
     CSV folders ``wos_matched``, ``wos_unmatched``, ``combined``, ``report`` and ``quarantine``,
-    and the tables ``prepared_wos`` and ``combined``. A rerun replaces them all.
+    and the tables ``prepared_wos`` and ``combined``. A rerun replaces them all. The layouts say
+    in which sheets and rows to look for headers. ``rows_per_file`` asks for lists in load order.
 
-    Returns the publication list, with the ``file_id`` and ``sheet_row`` of each surviving record.
+    Returns the publication list, with the ``file_id``, ``sheet_row``, ``sheet_name`` and
+    ``header_row`` of each surviving record.
     """
-    sources = {WOS: (wos_folder, "xlsx"), DIMENSIONS: (dimensions_folder, dimensions_format)}
+    sources = {
+        wos_layout: (wos_folder, "xlsx"),
+        dimensions_layout: (dimensions_folder, dimensions_format),
+    }
     decodings = {
         layout: partial(materialize, export_lines(spark, folder, layout, file_format), "lines")
         for layout, (folder, file_format) in sources.items()
@@ -42,9 +58,14 @@ def merge_exports(
     }
     lines = dict(zip(decodings, run_together(spark, *decodings.values())))
     records = {layout: merge_input(decoded, layout) for layout, decoded in lines.items()}
-    merge = Merge(records.get(WOS), records.get(DIMENSIONS), rules)
-    write_csv(stack(*map(faults, lines.values())).hint("rebalance"), output_dir, QUARANTINE)
-    return deliver_all(merge, output_dir).select("record_id.*", "*").drop("record_id")
+    merge = Merge(records.get(wos_layout), records.get(dimensions_layout), rules)
+    rejected = stack(*map(faults, lines.values())).hint("rebalance")
+    combined, _ = run_together(
+        spark,
+        partial(deliver_all, merge, output_dir, rows_per_file),
+        partial(write_csv, rejected, output_dir, QUARANTINE),
+    )
+    return combined.select("record_id.*", "*").drop("record_id")
 
 
 def merge_workbooks(
@@ -60,4 +81,27 @@ def merge_workbooks(
         workbook_archive(data_dir, DIMENSIONS),
         output_or_scratch(spark, output_dir),
         rules,
+    ).drop("sheet_name", "header_row")
+
+
+def merge_with_site_settings(
+    spark: SparkSession,
+    data_dir: str,
+    rules: MergeRules = SITE_RULES,
+    output_dir: str | None = None,
+    wos_layout: ExportLayout = SITE_WOS,
+    dimensions_layout: ExportLayout = SITE_DIMENSIONS,
+) -> DataFrame:
+    """Run the whole job with a site's own sheet names, header rows and names for itself."""
+    combined = merge_exports(
+        spark,
+        workbook_archive(data_dir, WOS),
+        workbook_archive(data_dir, DIMENSIONS),
+        output_or_scratch(spark, output_dir),
+        rules,
+        wos_layout=wos_layout,
+        dimensions_layout=dimensions_layout,
     )
+    origin = ("database", "file_id", "sheet_row", "sheet_name", "header_row")
+    paper = ("doi", "article_title", "publisher", "publication_year", "addresses")
+    return combined.select(*origin, *paper, "institution_ca", "suspicious")

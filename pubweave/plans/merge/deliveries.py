@@ -1,4 +1,8 @@
-"""The files that a merge hands to its users. A rerun replaces each of them."""
+"""The files that a merge hands to its users. A rerun replaces each of them.
+
+Given ``rows_per_file``, a list is cut into files of at most that size which, taken by name, hold
+it in load order: WoS first, then by ``record_id``. Otherwise it is written without that sort.
+"""
 
 from __future__ import annotations
 
@@ -6,49 +10,71 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pubweave.functions.status import source_rank
 from pubweave.operators.attribution import split_by_flag
-from pubweave.plans.merge.report import REPORT_SCHEMA, run_report
-from pubweave.plans.merge.stages import Merge
+from pubweave.plans.merge.report import REPORT_SCHEMA, report_on
+from pubweave.plans.merge.stages import Merge, list_publications, without_known_dois
 from pubweave.session import run_together
-from pubweave.sources.csv_output import read_csv, write_csv
+from pubweave.sources.csv_output import in_file_order, read_csv, write_csv
 from pubweave.sources.tables import write_table
+from pubweave.workspace import discard, materialize
 
 MATCHED = "wos_matched"
 UNMATCHED = "wos_unmatched"
 COMBINED = "combined"
 REPORT = "report"
 
+_PREPARED_WOS = "prepared_wos"
+
 
 def deliver_wos_lists(prepared_wos: DataFrame, output_dir: str) -> DataFrame:
     """Write the WoS records with and without a local corresponding author as two CSV folders.
 
     The records are computed once, into the table ``prepared_wos``, whose scan is returned.
     """
-    stored = write_table(prepared_wos, output_dir, "prepared_wos")
-    matched, unmatched = split_by_flag(stored.drop("record_id"))
-    write_csv(matched, output_dir, MATCHED)
-    write_csv(unmatched, output_dir, UNMATCHED)
+    stored = write_table(prepared_wos, output_dir, _PREPARED_WOS)
+    _write_wos_lists(stored, output_dir, None)
     return stored
 
 
-def deliver_combined(combined: DataFrame, output_dir: str) -> DataFrame:
+def deliver_combined(
+    combined: DataFrame, output_dir: str, rows_per_file: int | None = None
+) -> DataFrame:
     """Write the publication list as a table for later jobs and as CSV for spreadsheets."""
     stored = write_table(combined, output_dir, COMBINED)
-    write_csv(stored.drop("record_id"), output_dir, COMBINED, byte_order_mark=True)
+    _write_list(stored, output_dir, COMBINED, rows_per_file)
     return stored
 
 
-def deliver_all(merge: Merge, output_dir: str) -> DataFrame:
-    """Write both WoS lists, the publication list and the run report; return the list."""
+def deliver_all(merge: Merge, output_dir: str, rows_per_file: int | None = None) -> DataFrame:
+    """Write both WoS lists, the publication list and the run report; return the list.
+
+    Each source's steps run once. Their results are stored, and all deliveries derive from them.
+    """
+    wos = write_table(merge.prepared_wos, output_dir, _PREPARED_WOS)
+    new = materialize(without_known_dois(merge.prepared_dimensions, wos), "new-dimensions")
+    listed = list_publications(wos, new, merge.rules)
     combined, _, _ = run_together(
-        merge.combined.sparkSession,
-        partial(deliver_combined, merge.combined, output_dir),
-        partial(deliver_wos_lists, merge.prepared_wos, output_dir),
-        partial(write_csv, run_report(merge), output_dir, REPORT),
+        wos.sparkSession,
+        partial(deliver_combined, listed, output_dir, rows_per_file),
+        partial(_write_wos_lists, wos, output_dir, rows_per_file),
+        partial(write_csv, report_on(wos, new, merge.rules), output_dir, REPORT),
     )
+    discard(new)
     return combined
 
 
 def read_report(spark: SparkSession, output_dir: str) -> DataFrame:
     """The run report that :func:`deliver_all` wrote."""
     return read_csv(spark, output_dir, REPORT, REPORT_SCHEMA)
+
+
+def _write_wos_lists(stored: DataFrame, output_dir: str, rows_per_file: int | None) -> None:
+    for name, records in zip((MATCHED, UNMATCHED), split_by_flag(stored)):
+        _write_list(records, output_dir, name, rows_per_file)
+
+
+def _write_list(records: DataFrame, output_dir: str, name: str, rows_per_file: int | None) -> None:
+    if rows_per_file is not None:
+        records = in_file_order(records, [source_rank(), "record_id"], rows_per_file)
+    write_csv(records.drop("record_id"), output_dir, name, name == COMBINED, rows_per_file)

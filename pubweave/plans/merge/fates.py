@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubweave.functions.status import RECORD_KEY, from_dimensions, source_rank
-from pubweave.functions.text import clean_title
-from pubweave.operators.joins import lookup_join, with_group_stats
+from pubweave.functions.status import RECORD_KEY, from_dimensions, from_wos, preference, source_rank
+from pubweave.operators.dedup import keep_first
+from pubweave.operators.joins import lookup_join
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, MergeRules
 from pubweave.sources.layouts import WOS
+from pubweave.workspace import materialize
 
 DROPPING_STEPS = ("type", "title", "doi", "cleaned")
 KEPT = "kept"
@@ -25,37 +26,13 @@ def trace_fates(merge: Merge) -> DataFrame:
     title within its source), ``doi`` (known from WoS) or ``cleaned``. The winner is the record
     that beat it at that step, even if a later step drops the winner too.
     """
-    first_of_title = F.min(F.when(F.col("admitted"), F.col("record_id"))).alias("_title_winner")
-    traced = with_group_stats(
-        merge.records, ["database", "article_title"], [first_of_title], salt_by="record_id"
-    )
-    lost_on_title = (F.col("_title_winner") != F.col("record_id")).eqNullSafe(True)
-    is_prepared = F.col("admitted") & ~lost_on_title
-    lost_on_doi = F.col("_doi_winner").isNotNull()
-
-    # A record that is already out gets a null key, so a crowd of copies scatters in these joins.
-    traced = lookup_join(
-        traced.withColumn("_doi", F.when(is_prepared & from_dimensions(), F.col("doi"))),
-        merge.known_dois.select("doi", "first_record_id").toDF("_doi", "_doi_winner"),
-        ["_doi"],
-        scatter_nulls_by="record_id",
-    )
-    cleaned = clean_title("article_title", merge.rules.title_noise)
-    traced = lookup_join(
-        traced.withColumn("_title", F.when(is_prepared & ~lost_on_doi, cleaned)),
-        merge.combined.select("title_cleaned", F.struct(*RECORD_KEY)).toDF("_title", "_holder"),
-        ["_title"],
-        scatter_nulls_by="record_id",
-    )
-
+    records = merge.records.withColumn("_title", F.when(F.col("admitted"), _exact_title()))
+    traced = lookup_join(records, _title_holders(merge), ["_title"], scatter_nulls_by="record_id")
     holder, nobody = F.col("_holder"), F.lit(None)
-    lost_on_cleaned = holder != F.struct(*RECORD_KEY)
     outcome = (
         F.when(~F.col("admitted"), _outcome("type", nobody, nobody))
-        .when(lost_on_title, _outcome("title", F.col("database"), F.col("_title_winner")))
-        .when(lost_on_doi, _outcome("doi", F.lit(WOS.name), F.col("_doi_winner")))
-        .when(lost_on_cleaned, _outcome("cleaned", holder["database"], holder["record_id"]))
-        .otherwise(_outcome(KEPT, nobody, nobody))
+        .when(holder != F.col("record_id"), _outcome("title", F.col("database"), holder))
+        .otherwise(F.col("_outcome"))
     )
     return traced.withColumn("_outcome", outcome).select(*merge.records.columns, "_outcome.*")
 
@@ -107,6 +84,35 @@ def merge_fill_missing_fields(
     return fill_from_losers(trace_fates(Merge.from_tables(spark, data_dir, rules)))
 
 
+def _exact_title() -> Column:
+    """What a record competes for within its source; an untitled one has no rivals."""
+    untitled = F.when(F.col("article_title").isNull(), F.col("record_id"))
+    return F.struct("database", "article_title", untitled.alias("untitled"))
+
+
+def _title_holders(merge: Merge) -> DataFrame:
+    """The first record of each exact title, and its outcome in the two later steps.
+
+    The title step runs once, into a narrow table from which all winners are taken.
+    """
+    keys = merge.eligible.select(*RECORD_KEY, "article_title", "title_cleaned", "doi")
+    holders = materialize(keep_first(keys, ["database", "article_title"], ["record_id"]), "holders")
+    known = holders.where(from_wos()).groupBy("doi").agg(F.min("record_id").alias("blocker"))
+    offered = holders.withColumn("doi", F.when(from_dimensions(), F.col("doi")))
+    checked = lookup_join(offered, known, ["doi"], scatter_nulls_by="record_id")
+
+    blocker, best, nobody = F.col("blocker"), F.col("best"), F.lit(None)
+    unblocked = checked.where(blocker.isNull())
+    listed = unblocked.groupBy("title_cleaned").agg(F.min(preference()).alias("best"))
+    outcome = (
+        F.when(blocker.isNotNull(), _outcome("doi", F.lit(WOS.name), blocker))
+        .when(best != preference(), _outcome("cleaned", best["database"], best["record_id"]))
+        .otherwise(_outcome(KEPT, nobody, nobody))
+    )
+    ranked = lookup_join(checked, listed, ["title_cleaned"], scatter_nulls_by="record_id")
+    return ranked.select(_exact_title(), "record_id", outcome).toDF("_title", "_holder", "_outcome")
+
+
 def _outcome(fate: str, database: Column, record_id: Column) -> Column:
     values = (F.lit(fate), database, record_id)
     return F.struct(*(value.alias(name) for value, name in zip(values, FATE_COLUMNS)))

@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubweave.functions.status import RECORD_KEY
+from pubweave.operators.ordering import number_rows
 from pubweave.operators.records import stack
-from pubweave.plans.merge.deliveries import deliver_combined, deliver_wos_lists
+from pubweave.plans.merge.deliveries import (
+    COMBINED,
+    MATCHED,
+    UNMATCHED,
+    deliver_all,
+    deliver_combined,
+    deliver_wos_lists,
+)
 from pubweave.plans.merge.report import run_report
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, MergeRules
+from pubweave.sources.csv_output import read_csv
 from pubweave.sources.tables import write_table
-from pubweave.workspace import output_or_scratch
+from pubweave.workspace import materialize, output_or_scratch
 
 VERDICT_COLUMNS = ("title_cleaned", "institution_ca", "suspicious")
 
@@ -46,6 +55,36 @@ def merge_publications(
     return deliver_combined(combined, output_or_scratch(spark, output_dir))
 
 
+def deliver_in_load_order(
+    spark: SparkSession,
+    data_dir: str,
+    rules: MergeRules = DEFAULT_RULES,
+    output_dir: str | None = None,
+    rows_per_file: int = 5_000,
+) -> DataFrame:
+    """Write the three lists as CSV in the order of the exports, and show what the files hold."""
+    output_dir = output_or_scratch(spark, output_dir)
+    merge = Merge.from_tables(spark, data_dir, rules)
+    deliver_all(merge, output_dir, rows_per_file)
+    lists = {
+        "matched": (MATCHED, merge.prepared_wos),
+        "unmatched": (UNMATCHED, merge.prepared_wos),
+        "combined": (COMBINED, merge.combined),
+    }
+    # A CSV file with line breaks in its fields is read whole by one task, from top to bottom.
+    place = {"file": F.col("_metadata.file_name"), "line": F.monotonically_increasing_id()}
+    written = (
+        read_csv(spark, output_dir, folder, records.drop("record_id").schema).withColumns(
+            {"list_name": F.lit(name), **place}
+        )
+        for name, (folder, records) in lists.items()
+    )
+    shown = ("database", "wos_id", "dimensions_url", "doi", "article_title", "publication_year")
+    rows = materialize(stack(*written).select("list_name", *place, *shown, "institution_ca"), "rows")
+    numbered = number_rows(rows, ["list_name"], list(place), "list_position")
+    return numbered.select("list_name", "list_position", *shown, "institution_ca")
+
+
 def merge_report(
     spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from pubweave.functions.status import (
 )
 from pubweave.operators.records import stack, with_cleaned_title, with_suspicious_flag
 from pubweave.plans.merge.stages import Merge
+from pubweave.rules import MergeRules
 
 # Counts over the prepared WoS records and the new Dimensions records.
 _CONTENDER_COUNTS = {
@@ -43,14 +44,19 @@ def run_report(merge: Merge) -> DataFrame:
     cleaned-title step. ``combined``, ``inferred``, ``suspicious`` and ``unresolved`` are taken
     after it, so the two halves need not add up.
     """
-    contenders = with_cleaned_title(stack(merge.prepared_wos, merge.new_dimensions), merge.rules)
+    return report_on(merge.prepared_wos, merge.new_dimensions, merge.rules)
+
+
+def report_on(prepared_wos: DataFrame, new_dimensions: DataFrame, rules: MergeRules) -> DataFrame:
+    """As :func:`run_report`, from two stages that are already at hand."""
+    contenders = with_cleaned_title(stack(prepared_wos, new_dimensions), rules)
     untitled = F.when(F.isnull("title_cleaned"), preference()).alias("untitled")
     winner = F.min(preference().withField("institution_ca", F.col("institution_ca")))
     titles = contenders.groupBy("title_cleaned", untitled).agg(
         winner.alias("winner"),
         *(F.count_if(counted()).alias(name) for name, counted in _CONTENDER_COUNTS.items()),
     )
-    return with_suspicious_flag(titles.select("*", "winner.*"), merge.rules).agg(
+    return with_suspicious_flag(titles.select("*", "winner.*"), rules).agg(
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _CONTENDER_COUNTS),
         *(F.count_if(counted()).alias(name) for name, counted in _LIST_COUNTS.items()),
     )

@@ -149,18 +149,15 @@ class Merge:
         """The publication list: one record per cleaned title, with ``suspicious``."""
         # The first WoS record of a cleaned title is also the first of its exact title, so the
         # wide WoS rows can skip that shuffle. Only their DOIs go through it.
-        return self._listed(self.eligible_wos)
+        return list_publications(self.eligible_wos, self.new_dimensions, self.rules)
 
     @cached_property
     def added_dimensions(self) -> DataFrame:
         """The Dimensions rows of ``combined``. Of WoS this reads and moves only titles and DOIs."""
         wos = self.eligible_wos
         titles_only = stack(wos.limit(0), wos.select(*RECORD_KEY, "article_title"))
-        return self._listed(titles_only).where(from_dimensions())
-
-    def _listed(self, wos: DataFrame) -> DataFrame:
-        contenders = with_cleaned_title(stack(wos, self.new_dimensions), self.rules)
-        return with_suspicious_flag(first_per_cleaned_title(contenders), self.rules)
+        listed = list_publications(titles_only, self.new_dimensions, self.rules)
+        return listed.where(from_dimensions())
 
     def _aligned(self, layout: ExportLayout) -> DataFrame:
         records = self._inputs[layout]
@@ -177,9 +174,11 @@ def without_known_dois(dimensions: DataFrame, prepared_wos: DataFrame) -> DataFr
     return lookup_join(dimensions, known, ["doi"], "left_anti", scatter_nulls_by="record_id")
 
 
-def first_per_cleaned_title(contenders: DataFrame) -> DataFrame:
-    """Keep the preferred record of each cleaned title: WoS first, then load order."""
-    return keep_first(contenders, ["title_cleaned"], [source_rank(), "record_id"])
+def list_publications(wos: DataFrame, new_dimensions: DataFrame, rules: MergeRules) -> DataFrame:
+    """Keep and flag the preferred record of each cleaned title: WoS first, then load order."""
+    contenders = with_cleaned_title(stack(wos, new_dimensions), rules)
+    listed = keep_first(contenders, ["title_cleaned"], [source_rank(), "record_id"])
+    return with_suspicious_flag(listed, rules)
 
 
 def _admitted(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubweave.operators.ordering import number_rows
-from pubweave.plans.intake.reading import export_lines, workbook_archive
+from pubweave.plans.intake.reading import export_lines, quarantine_faults, workbook_archive
 from pubweave.plans.merge.deliveries import COMBINED, MATCHED, UNMATCHED
 from pubweave.plans.merge.stages import Merge
 from pubweave.plans.steps.wos import split_matched, split_unmatched
@@ -14,22 +14,26 @@ from pubweave.rules import DEFAULT_RULES, MergeRules
 from pubweave.sources.csv_output import read_csv, write_csv
 from pubweave.sources.exports import is_record
 from pubweave.sources.layouts import DIMENSIONS, WOS, ExportLayout
-from pubweave.workspace import materialize, output_or_scratch
+from pubweave.workspace import output_or_scratch
 
 
-def scan_xlsx_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the named sheet of every WoS workbook, writing nothing."""
-    return _sheet_records(spark, data_dir, WOS).drop("exported_at")
+def scan_xlsx_sheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Decode the named sheet of every WoS workbook, and quarantine the files that lack it."""
+    return _sheet_records(spark, data_dir, WOS, output_dir).drop("exported_at")
 
 
-def scan_xlsx_header_offset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every Dimensions workbook from below its banner row, writing nothing."""
-    return _sheet_records(spark, data_dir, DIMENSIONS).drop("exported_at")
+def scan_xlsx_header_offset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Decode every Dimensions workbook from below its banner row, and quarantine bad files."""
+    return _sheet_records(spark, data_dir, DIMENSIONS, output_dir).drop("exported_at")
 
 
-def scan_export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_export_batches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Join the capped WoS exports into one numbered table, shaped like ``wos_records``."""
-    records = materialize(_sheet_records(spark, data_dir, WOS), "records")
+    records = _sheet_records(spark, data_dir, WOS, output_dir)
     return number_rows(records, [], ["file_id", "sheet_row"], "record_id").select(
         "record_id", F.col("file_id").alias("export_id"), "exported_at", *WOS.columns
     )
@@ -66,9 +70,12 @@ def sink_csv_bom(
     return _write_and_read(combined, output_dir, COMBINED, byte_order_mark=True)
 
 
-def _sheet_records(spark: SparkSession, data_dir: str, layout: ExportLayout) -> DataFrame:
+def _sheet_records(
+    spark: SparkSession, data_dir: str, layout: ExportLayout, output_dir: str | None
+) -> DataFrame:
     lines = export_lines(spark, workbook_archive(data_dir, layout), layout)
-    return lines.where(is_record()).select(
+    stored = quarantine_faults(lines, output_or_scratch(spark, output_dir))
+    return stored.where(is_record()).select(
         "file_id", F.col("position").alias("sheet_row"), "exported_at", *layout.columns
     )
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from pubweave.session import shuffle_partitions
 from pubweave.workspace import child_path, claim_output
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -20,6 +23,11 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark numbers tasks with five digits and a task's files with three. Beyond that, names no longer
+# sort in order. Tasks get about equal shares, so the second bound leaves room to spare.
+_MAX_TASKS = 100_000
+_FILES_PER_TASK = 200
+
 
 def csv_writer(rows: DataFrame, folder: str, name: str) -> DataFrameWriter:
     """A writer of headed UTF-8 CSV to ``folder/name``, replacing what an earlier run put there."""
@@ -27,8 +35,26 @@ def csv_writer(rows: DataFrame, folder: str, name: str) -> DataFrameWriter:
     return rows.write.format("csv").mode("overwrite").options(**_DIALECT, emptyValue="", path=path)
 
 
-def write_csv(rows: DataFrame, folder: str, name: str, byte_order_mark: bool = False) -> None:
-    """Write ``rows`` as part files in ``folder/name``.
+def in_file_order(rows: DataFrame, order: Sequence[Column | str], rows_per_file: int) -> DataFrame:
+    """Sort stored ``rows`` over many tasks, so that the files written from them sort by name."""
+    if rows_per_file < 1:
+        raise ValueError("A file must hold at least one row")
+    files = rows.count() // rows_per_file + 1
+    fewest_tasks = files // _FILES_PER_TASK + 1
+    if fewest_tasks > _MAX_TASKS:
+        raise ValueError(f"{files:,} files can't be named in order; allow more rows per file")
+    tasks = max(fewest_tasks, min(files, shuffle_partitions(rows.sparkSession), _MAX_TASKS))
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
+def write_csv(
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    byte_order_mark: bool = False,
+    rows_per_file: int | None = None,
+) -> None:
+    """Write ``rows`` as part files in ``folder/name``, each with at most ``rows_per_file``.
 
     Spreadsheets need ``byte_order_mark`` to recognise UTF-8. It is put in front of the first
     header, which makes it the first bytes of every part file.
@@ -36,7 +62,7 @@ def write_csv(rows: DataFrame, folder: str, name: str, byte_order_mark: bool = F
     if byte_order_mark:
         first = rows.columns[0]
         rows = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)
-    csv_writer(rows, folder, name).save()
+    csv_writer(rows, folder, name).save(maxRecordsPerFile=rows_per_file or 0)
 
 
 def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:

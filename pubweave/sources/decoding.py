@@ -18,6 +18,8 @@ WRONG_FIELD_COUNT = "wrong_field_count"
 _LINES_PER_BATCH = 5_000
 _LINE = pa.struct(
     [
+        ("sheet_name", pa.string()),
+        ("header_row", pa.int32()),
         ("position", pa.int32()),
         ("status", pa.string()),
         ("detail", pa.string()),
@@ -25,20 +27,22 @@ _LINE = pa.struct(
     ]
 )
 
+Place = tuple[str | None, int]
 Line = tuple[int | None, str, str | None, list[str | None] | None]
 
 
 def decode_batches(
-    batches: Iterator[pa.RecordBatch], sheet: str | None, header_row: int, headers: Sequence[str]
+    batches: Iterator[pa.RecordBatch], places: Sequence[Place], headers: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     """Replace each file's ``file_bytes`` by its lines, repeating the file's other columns."""
     for files in batches:
         about = files.drop_columns(["file_bytes"])
         owners, lines = [], []
         for index, content in enumerate(files.column("file_bytes")):
-            for line in file_lines(content.as_py() or b"", sheet, header_row, headers):
+            place, found = _first_fitting(content.as_py() or b"", places, headers)
+            for line in found:
                 owners.append(index)
-                lines.append(line)
+                lines.append((*place, *line))
                 if len(lines) == _LINES_PER_BATCH:
                     yield _batch(about, owners, lines)
                     owners, lines = [], []
@@ -61,6 +65,20 @@ def file_lines(
         return [(None, UNREADABLE, f"{type(error).__name__}: {error}", None)]
 
 
+def _first_fitting(
+    content: bytes, places: Sequence[Place], headers: Sequence[str]
+) -> tuple[Place, list[Line]]:
+    """The lines at the first sheet and row that has all headers, or else the nearest miss."""
+    misses = []
+    for place in places:
+        lines = file_lines(content, *place, headers)
+        _, status, detail, _ = lines[0]
+        if status in (OK, UNREADABLE):
+            return place, lines
+        misses.append(((status == MISSING_SHEET, len(detail)), place, lines))
+    return min(misses, key=lambda miss: miss[0])[1:]
+
+
 def _read_file(
     content: bytes, sheet: str | None, header_row: int, headers: Sequence[str]
 ) -> list[Line]:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubweave.operators.ordering import number_rows
 from pubweave.sources.tables import require_columns
-from pubweave.workspace import materialize
+from pubweave.workspace import child_path, list_files, materialize, qualified_path
 
 FILE_COLUMNS = ("file_id", "file_name", "exported_at", "file_bytes")
+SKIPPED = "skipped"
 
 # By default a file stream ignores a late file that is over a week older than the newest one.
 ANY_FILE_AGE = "36500d"
@@ -17,13 +19,38 @@ ANY_FILE_AGE = "36500d"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def is_archive(location: str) -> bool:
+    """Whether the location is a ``.parquet`` archive of files' bytes rather than a folder."""
+    return str(location).rstrip("/").endswith(".parquet")
+
+
 def read_export_files(spark: SparkSession, location: str, extension: str) -> DataFrame:
-    """The files at ``location``: a folder of exports, or a ``.parquet`` archive of their bytes."""
-    if str(location).rstrip("/").endswith(".parquet"):
+    """The files in an archive, or in a folder and its subfolders, named by their path in it."""
+    if is_archive(location):
         return _read_archive(spark, location)
     return _read_folder(spark, location, extension)
 
 
+def skipped_files(folder: str, extension: str, read: DataFrame) -> DataFrame:
+    """Whatever lies in ``folder`` but isn't a ``file_name`` of ``read``, with the reason.
+
+    Spark passes over empty and hidden files in silence, so this lists the folder itself.
+    """
+    spark, name = read.sparkSession, F.col("file_name")
+    paths = pa.table({"path": pa.array(list_files(spark, folder), pa.string())})
+    reason = (
+        F.when(~F.lower(name).endswith(f".{extension}"), f"not a file of type .{extension}")
+        .when(name.rlike("(^|/)[_.]"), "hidden by a name that starts with _ or .")
+        .otherwise("empty or not yet there when the folder was read")
+    )
+    return (
+        spark.createDataFrame(paths)
+        .select(_name_within(spark, folder))
+        .join(read.select("file_name").distinct(), "file_name", "left_anti")
+        .withColumns({"status": F.lit(SKIPPED), "detail": reason})
+    )
+
+
 def watch_export_folder(
     spark: SparkSession, folder: str, extension: str, files_per_batch: int = 10_000
 ) -> DataFrame:
@@ -32,9 +59,9 @@ def watch_export_folder(
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .load(folder, pathGlobFilter=_name_pattern(extension))
+        .load(folder, **_search_options(extension))
     )
-    return _as_export_files(files.withColumn("file_id", F.xxhash64("path")))
+    return _as_export_files(files.withColumn("file_id", F.xxhash64("path")), folder)
 
 
 def _read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -46,16 +73,22 @@ def _read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """Files are numbered in natural order: ``a``, ``a (2)``, ``a (10)``."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=_name_pattern(extension))
+    files = spark.read.format("binaryFile").load(folder, **_search_options(extension))
     numbers = number_rows(files.select("path"), [], [_natural_order("path"), "path"], "file_id")
     # Stored, the numbers have a known size, so Spark can send them to the bytes and not vice versa.
-    return _as_export_files(files.join(materialize(numbers, "file-numbers"), "path"))
+    return _as_export_files(files.join(materialize(numbers, "file-numbers"), "path"), folder)
+
+
+def _name_within(spark: SparkSession, folder: str) -> Column:
+    prefix, path = F.lit(child_path(qualified_path(spark, folder), "")), F.col("path")
+    inside = F.when(path.startswith(prefix), F.substr(path, F.length(prefix) + 1))
+    return inside.otherwise(F.substring_index(path, "/", -1)).alias("file_name")
 
 
-def _as_export_files(files: DataFrame) -> DataFrame:
+def _as_export_files(files: DataFrame, folder: str) -> DataFrame:
     return files.select(
         "file_id",
-        F.substring_index("path", "/", -1).alias("file_name"),
+        _name_within(files.sparkSession, folder),
         F.col("modificationTime").alias("exported_at"),
         F.col("content").alias("file_bytes"),
     )
@@ -67,5 +100,6 @@ def _natural_order(path: str) -> Column:
     return F.regexp_replace(F.regexp_replace(stem, r"\d+", "0" * 19 + "$0"), r"0*(\d{20})", "$1")
 
 
-def _name_pattern(extension: str) -> str:
-    return "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
+def _search_options(extension: str) -> dict[str, str]:
+    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
+    return {"pathGlobFilter": f"*.{any_case}", "recursiveFileLookup": "true"}

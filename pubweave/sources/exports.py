@@ -7,7 +7,9 @@ one line per record. Records and faults are both filters over the lines, so one
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +44,7 @@ NULL_TEXTS = (
 )
 
 _LINE_SCHEMA = (
-    "file_id bigint, file_name string, exported_at timestamp, "
+    "file_id bigint, file_name string, exported_at timestamp, sheet_name string, header_row int, "
     "position int, status string, detail string, cells array<string>"
 )
 
@@ -51,12 +53,12 @@ ship_with_tasks(decoding.__name__, delimited.__name__, xlsx.__name__)
 
 def decode_workbooks(files: DataFrame, layout: ExportLayout) -> DataFrame:
     """The lines of XLSX exports. ``files`` may be a batch or a stream."""
-    return _decode(files, layout, layout.sheet)
+    return _decode(files, layout, layout.sheets)
 
 
 def decode_csv_files(files: DataFrame, layout: ExportLayout) -> DataFrame:
     """The lines of CSV exports in UTF-8, UTF-16 or Windows-1252, told apart file by file."""
-    return _decode(files, layout, None)
+    return _decode(files, layout, [None])
 
 
 def is_record() -> Column:
@@ -94,10 +96,9 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _decode(files: DataFrame, layout: ExportLayout, sheet: str | None) -> DataFrame:
-    decoder = partial(
-        decode_batches, sheet=sheet, header_row=layout.header_row, headers=layout.headers
-    )
+def _decode(files: DataFrame, layout: ExportLayout, sheets: Sequence[str | None]) -> DataFrame:
+    places = list(product(sheets, layout.header_rows))
+    decoder = partial(decode_batches, places=places, headers=layout.headers)
     raw = files.select(*FILE_COLUMNS).mapInArrow(decoder, _LINE_SCHEMA)
     values = [_typed(F.col("cells")[index], field) for index, field in enumerate(layout.fields)]
     lines = raw.select(F.lit(layout.name).alias("database"), "*", *values).drop("cells")

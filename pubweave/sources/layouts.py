@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     BooleanType,
@@ -41,13 +42,26 @@ class Field:
 
 @dataclass(frozen=True)
 class ExportLayout:
-    """A source's name, the place of the headers in its files, and the columns a merge needs."""
+    """A source's name, the place of the headers in its files, and the columns a merge needs.
+
+    Each of ``sheets`` is tried with each of ``header_rows``, counted from 1, until all required
+    headers are found.
+    """
 
     name: str
-    sheet: str
-    header_row: int
+    sheets: tuple[str, ...]
+    header_rows: tuple[int, ...]
     fields: tuple[Field, ...]
 
+    def placed(
+        self, sheets: Sequence[str] | None = None, header_rows: Sequence[int] | None = None
+    ) -> ExportLayout:
+        """The same layout for files that have their headers elsewhere."""
+        if isinstance(sheets, str) or any(row < 1 for row in header_rows or ()):
+            raise ValueError("Give a list of sheet names, and header rows counted from 1")
+        sheets, header_rows = sheets or self.sheets, header_rows or self.header_rows
+        return replace(self, sheets=tuple(sheets), header_rows=tuple(header_rows))
+
     @property
     def headers(self) -> list[str]:
         """The required headers, as the export spells them."""
@@ -72,8 +86,8 @@ class ExportLayout:
 # The required headers of the preferred source's export.
 WOS = ExportLayout(
     name="WoS",
-    sheet="savedrecs",
-    header_row=1,
+    sheets=("savedrecs",),
+    header_rows=(1,),
     fields=(
         Field("Authors", "authors"),
         Field("Author Full Names", "author_full_names"),
@@ -98,8 +112,8 @@ WOS = ExportLayout(
 # The required headers of the second source's export, which stand below a banner row.
 DIMENSIONS = ExportLayout(
     name="Dimensions",
-    sheet="Sheet1",
-    header_row=2,
+    sheets=("Sheet1",),
+    header_rows=(2,),
     fields=(
         Field("DOI", "doi"),
         Field("Title", "title", "article_title"),

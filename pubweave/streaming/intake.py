@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,7 +11,8 @@ from pyspark.sql.types import StructType
 from pubweave.operators.records import rename, stack
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, MergeRules
-from pubweave.sources.exports import decode_workbooks, faults, is_fault, is_record
+from pubweave.sources.export_files import skipped_files, watch_export_folder
+from pubweave.sources.exports import decode_workbooks, faults, is_record
 from pubweave.sources.layouts import DIMENSIONS, WOS
 from pubweave.streaming.running import LiveTable, start
 from pubweave.workspace import child_path
@@ -31,8 +34,7 @@ def ingest_workbooks(
         rename(decode_workbooks(dimensions_files, DIMENSIONS), DIMENSIONS),
     )
     writer = (
-        lines.where(is_record() | is_fault())
-        .writeStream.format("parquet")
+        lines.writeStream.format("parquet")
         .partitionBy("status")
         .option("path", child_path(folder, _RAW_TABLE))
     )
@@ -43,6 +45,30 @@ def ingest_workbooks(
     )
 
 
+def watch_folders(
+    spark: SparkSession,
+    wos_folder: str,
+    dimensions_folder: str,
+    folder: str,
+    every: str | None = None,
+) -> LiveTable:
+    """Run :func:`ingest_workbooks` on two landing folders and their subfolders.
+
+    The quarantine also names whatever else lies there and hasn't been read.
+    """
+    landings = {WOS.name: wos_folder, DIMENSIONS.name: dimensions_folder}
+
+    def skipped(source: str) -> DataFrame:
+        read = _stored_lines(spark, folder).where(F.col("database") == source)
+        return skipped_files(landings[source], "xlsx", read).withColumn("database", F.lit(source))
+
+    def quarantined() -> DataFrame:
+        return stack(rejected_workbooks(spark, folder), *map(skipped, landings))
+
+    streams = (watch_export_folder(spark, landing, "xlsx") for landing in landings.values())
+    return replace(ingest_workbooks(*streams, folder, every), quarantined=quarantined)
+
+
 def raw_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records taken in so far, keyed by ``database``, ``file_id`` and ``sheet_row``."""
     records = _stored_lines(spark, folder).where(is_record())

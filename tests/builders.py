@@ -6,10 +6,12 @@ import io
 import zipfile
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 from string import ascii_uppercase
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -71,12 +73,31 @@ def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame
     return spark.createDataFrame(arrow_table(rows, columns))
 
 
+def write_tables(
+    folder: Path, wos_rows: Iterable[dict] = (), dim_rows: Iterable[dict] = (), **others: pa.Table
+) -> str:
+    """Store both sources' records and any other tables in ``folder``, as a job's input."""
+    records = {
+        "wos_records": records_table(wos_rows, WOS),
+        "dim_records": records_table(dim_rows, DIMENSIONS),
+    }
+    for name, table in (records | others).items():
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_files(folder: Path, files: dict[str, bytes]) -> None:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+
+
 def export_workbook(rows: Iterable[dict], layout: ExportLayout) -> bytes:
     """An XLSX export of the records, with an extra column and a decoy sheet in front."""
-    banner = [["About the data"]] * (layout.header_row - 1)
+    banner = [["About the data"]] * (layout.header_rows[0] - 1)
     values = [[7, *(row.get(column) for column in layout.columns)] for row in rows]
     grid = [*banner, ["Times Cited", *layout.headers], *values]
-    return workbook({"Notes": sheet_xml([["DOI"]]), layout.sheet: sheet_xml(grid)})
+    return workbook({"Notes": sheet_xml([["DOI"]]), layout.sheets[0]: sheet_xml(grid)})
 
 
 def sheet_xml(grid: Sequence[Sequence[object]]) -> str:

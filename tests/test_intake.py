@@ -13,12 +13,12 @@ import pytest
 from pubweave import Merge
 from pubweave.cli import parse_arguments
 from pubweave.plans.intake import reading
-from pubweave.plans.intake.whole_run import merge_exports, merge_workbooks
+from pubweave.plans.intake.whole_run import merge_exports, merge_with_site_settings, merge_workbooks
 from pubweave.plans.steps import files
 from pubweave.sources.delimited import decode_text
 from pubweave.sources.exports import NULL_TEXTS
 from pubweave.sources.layouts import COMBINED_SCHEMA, DIMENSIONS, WOS
-from tests.builders import LOCAL_TEAM, dim, dim_frame, export_workbook, wos, wos_frame
+from tests.builders import LOCAL_TEAM, dim, dim_frame, export_workbook, wos, wos_frame, write_files
 from tests.comparison import csv_rows, rows_of
 
 
@@ -56,14 +56,14 @@ def expected_records(folder, table, layout):
     records = []
     for file in pq.read_table(f"{folder}/{table}.parquet").to_pylist():
         content = file["file_bytes"]
-        grid = csv_grid(content) if "csv" in table else sheet_grid(content, layout.sheet)
-        headers = grid.get(layout.header_row, {})
+        grid = csv_grid(content) if "csv" in table else sheet_grid(content, layout.sheets[0])
+        headers = grid.get(layout.header_rows[0], {})
         columns = {text: column for column, text in reversed(headers.items())}
         if not set(layout.headers) <= set(columns):
             continue
         for number, cells in grid.items():
             values = [typed(cells.get(columns[field.header], ""), field) for field in layout.fields]
-            if number > layout.header_row and any(value is not None for value in values):
+            if number > layout.header_rows[0] and any(value is not None for value in values):
                 records.append((file["file_id"], number, *values))
     return sorted(records)
 
@@ -108,8 +108,7 @@ def test_validation_accounts_for_every_file_and_row(spark, sample_dir, tmp_path)
         assert (row.data_rows is not None) == (row.status == "ok")
         assert (row.missing_headers is not None) == (row.status == "missing_columns")
     rejected = sorted((row.file_name, row.status) for row in verdicts if row.status != "ok")
-    quarantined = csv_rows(tmp_path / "quarantine")
-    assert rejected and rejected == sorted((row["file_name"], row["status"]) for row in quarantined)
+    assert rejected and rejected == quarantined(tmp_path)
 
 
 def test_merging_workbooks_equals_merging_their_records(spark, sample_dir):
@@ -136,9 +135,7 @@ def test_whole_job_from_folders(spark, tmp_path):
             [dim(0, "Known", "10.1/a"), dim(0, "New", authors_affiliations=LOCAL_TEAM)], DIMENSIONS
         ),
     }
-    for name, content in delivered.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_bytes(content)
+    write_files(tmp_path, delivered)
 
     out = tmp_path / "out"
     listed = merge_exports(spark, str(tmp_path / "wos"), str(tmp_path / "dim"), str(out))
@@ -154,8 +151,64 @@ def test_whole_job_from_folders(spark, tmp_path):
     assert [list(map(int, row.values())) for row in csv_rows(out / "report")] == [
         [1, 2, 1, 1, 4, 1, 0, 0]
     ]
-    [fault] = csv_rows(out / "quarantine")
-    assert (fault["file_name"], fault["status"]) == ("unfinished.xlsx", "unreadable")
+    assert quarantined(out) == [("notes.txt", "skipped"), ("unfinished.xlsx", "unreadable")]
+
+
+def quarantined(output):
+    return sorted((row["file_name"], row["status"]) for row in csv_rows(output / "quarantine"))
+
+
+@pytest.mark.parametrize("kind", ["xlsx", "csv"])
+def test_every_file_in_a_folder_is_read_or_quarantined(spark, tmp_path, kind):
+    as_csv = f"About\n{','.join(DIMENSIONS.headers)}\n,Title{',' * 9}\n".encode()
+    export = as_csv if kind == "csv" else export_workbook([dim(0, "Title")], DIMENSIONS)
+    unread = [f".~a.{kind}", f"_b.{kind}", f"_old/d.{kind}", f"empty.{kind}", "savedrecs.xls"]
+    delivered = dict.fromkeys([f"a.{kind}", f"2021/late [1]/c 5%.{kind}", *unread], export)
+    write_files(tmp_path / "in box", delivered | {f"empty.{kind}": b""})
+
+    records = reading.read_exports(spark, f"{tmp_path}/in box/", DIMENSIONS, kind, str(tmp_path))
+    assert rows_of(records, "file_id", "title") == [(1, "Title"), (2, "Title")]
+    assert quarantined(tmp_path) == [(name, "skipped") for name in unread]
+    assert len({row["detail"] for row in csv_rows(tmp_path / "quarantine")}) == 3
+
+
+def test_command_line_takes_sheets_header_rows_and_several_names(spark, tmp_path):
+    team = "Ng, A (Lorbelis College); Ott, B (Lorbelis Field Station)"
+    delivered = {
+        "wos/a.xlsx": export_workbook(
+            [wos(0, "Kept", document_type="Review")], WOS.placed(["Export"], [3])
+        ),
+        "wos/b.xlsx": export_workbook([wos(0, "Usual")], WOS),
+        "wos/c.xlsx": export_workbook([wos(0, "Too low")], WOS.placed(["Export"], [4])),
+        "dim/d.xlsx": export_workbook([dim(0, "Both", authors_affiliations=team)], DIMENSIONS),
+        "rules.json": b'{"institution": {"affiliation": ["Lorbelis College", "Field Station"]}}',
+    }
+    write_files(tmp_path, delivered)
+    options = parse_arguments(
+        f"merge --wos {tmp_path}/wos --wos-sheets savedrecs Export --wos-header-rows 1 3 "
+        f"--dimensions {tmp_path}/dim --rules {tmp_path}/rules.json --rows-per-file 1 "
+        f"--output {tmp_path}/out".split()
+    )
+    options.action(spark, options)
+    listed = csv_rows(tmp_path / "out/combined")
+    assert [(row["article_title"], row["institution_ca"]) for row in listed] == [
+        ("Kept", "false"),
+        ("Usual", "false"),
+        ("Both", "true"),
+    ]
+    assert quarantined(tmp_path / "out") == [("c.xlsx", "missing_columns")]
+
+
+def test_site_settings_only_add_files_and_local_authors(spark, sample_dir):
+    key = ("database", "file_id", "sheet_row")
+    usual = {row[:3]: row[3] for row in rows_of(merge_workbooks(spark, sample_dir), *key, "institution_ca")}
+    renamed = merge_with_site_settings(
+        spark, sample_dir, wos_layout=WOS, dimensions_layout=DIMENSIONS
+    )
+    flags = {row[:3]: row[3] for row in rows_of(renamed, *key, "institution_ca")}
+    assert flags.keys() == usual.keys()
+    assert {(usual[k], flags[k]) for k in usual if usual[k] != flags[k]} <= {(None, True)}
+    assert set(rows_of(renamed, "sheet_name", "header_row")) == {("savedrecs", 1), ("Sheet1", 2)}
 
 
 def test_command_line_merges_csv_exports_alone_under_custom_rules(spark, tmp_path, capsys):

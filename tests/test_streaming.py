@@ -15,8 +15,9 @@ from pubweave.streaming.lists import maintain_publications, maintain_wos_lists
 from pubweave.streaming.monitors import monitor_arrival_lag, monitor_daily_intake
 from pubweave.streaming.verdicts import maintain_verdicts
 from tests.brute_force import colliding_records, listed_keys
-from tests.builders import arrow_table, day, dim, export_workbook, records_table, wos
+from tests.builders import arrow_table, day, dim, export_workbook, records_table, wos, write_files
 from tests.comparison import rows_of
+from tests.test_intake import quarantined
 
 
 class Site:
@@ -165,3 +166,15 @@ def test_watched_workbooks_are_taken_in_once(spark, site):
     assert rows_of(rejected, "file_name", "status") == [("misplaced.xlsx", "missing_sheet")]
     listed = merge_raw_records(raw_records(spark, site.folder)).combined
     assert rows_of(listed, "record_id.file_name") == [("a.xlsx",), ("d.xlsx",)]
+
+
+def test_a_watch_accounts_for_every_file(spark, site):
+    export = export_workbook([wos(0, "One")], WOS)
+    delivered = dict.fromkeys(["2021/c.xlsx", "_b.xlsx", "a.xlsx", "savedrecs.xls"], export)
+    write_files(site.root / "wos", delivered | {"empty.xlsx": b"", "no rows.xlsx": export_workbook([], WOS)})
+    folders = f"--wos {site.root}/wos --dimensions {site.root}/dim --output {site.folder}"
+    options = parse_arguments(["watch", *folders.split()])
+    options.action(spark, options)
+    assert rows_of(raw_records(spark, site.folder), "file_name") == [("2021/c.xlsx",), ("a.xlsx",)]
+    skipped = ["_b.xlsx", "empty.xlsx", "savedrecs.xls"]
+    assert quarantined(site.root / "job") == [(name, "skipped") for name in skipped]
