@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 _STROKED = {"đ": "d", "ħ": "h", "ı": "i", "ł": "l", "ø": "o"}
 
 # Words that say what kind of body an organisation is, in full and as WoS abbreviates them.
-_GENERIC_WORDS = (
-    "and|at|de|for|of|the|acad(emy)?|center|centre|ctr|coll(ege)?|hosp(ital)?|inst(itut[eo]?)?"
-    "|lab(oratory)?|med(ical)?|national|natl|res(earch)?|sch(ool)?|station|stn|technol(ogy)?"
-    "|univ(ersi[a-z]*)?"
-)
+_KINDS = {
+    "academy": "acad(emy)?",
+    "centre": "center|centre|ctr",
+    "college": "coll(ege)?",
+    "hospital": "hosp(ital)?",
+    "institute": "inst(itut[eo]?)?",
+    "laboratory": "lab(oratory)?",
+    "school": "sch(ool)?",
+    "station": "station|stn",
+    "university": "univ(ersi[a-z]*)?",
+}
+# Further words that WoS leaves out or abbreviates.
+_FILLERS = "and|at|de|for|of|the|med(ical)?|national|natl|res(earch)?|technol(ogy)?"
 
 
 def _plain_letters() -> dict[str, str]:
@@ -55,6 +63,27 @@ def without_middle_names(key: Column | str) -> Column:
     return F.regexp_extract(key, "^[^,]*,?[^ ]*", 0)
 
 
+def surname_and_initials(key: Column | str) -> Column:
+    """A :func:`person_key` with every given name cut down to its first letter."""
+    return F.regexp_replace(key, r"(,|\G )([^ ])[^ ]*", "$1$2")
+
+
+def given_name(key: Column | str) -> Column:
+    """The first given name in a :func:`person_key`; null if there is at most an initial."""
+    return F.nullif(F.regexp_extract(key, "^[^,]*,([^ ]{2,})", 1), F.lit(""))
+
+
 def organisation_key(name: Column | str) -> Column:
-    """A name's telling words run together: ``Univ Lorbelis`` meets ``University of Lorbelis``."""
-    return F.regexp_replace(fold(name), rf"(?:[^\p{{L}}0-9]++|^)(?:(?:{_GENERIC_WORDS})\b)?", "")
+    """A name's telling words run together, then its kind; empty without telling words.
+
+    ``Univ Lorbelis`` meets ``University of Lorbelis``, but not ``Lorbelis Hosp``.
+    """
+    generic = "|".join([_FILLERS, *_KINDS.values()])
+
+    def key(folded: Column) -> Column:
+        telling = F.regexp_replace(folded, rf"(?:[^\p{{L}}0-9]++|^)(?:(?:{generic})\b)?", "")
+        kinds = (F.when(folded.rlike(rf"\b(?:{words})\b"), kind) for kind, words in _KINDS.items())
+        return F.when(telling != "", F.concat_ws("/", telling, *kinds)).otherwise(telling)
+
+    # Passing it through a one-element array folds the name once, even inside another lambda.
+    return F.transform(F.array(fold(name)), key)[0]

@@ -9,21 +9,26 @@ agreements connects them:
   one source's spelling to the other's;
 * the same surname and first name next to the same co-author, which survives a move.
 
+An agreement that covers conflicting given names, such as Jing and Jun, proves nothing and is
+dropped. For a name that has only initials, that goes for all full names with those initials.
+
 Each agreement is a key. Mentions are linked to the least mention of their key, never in pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pubweave.functions.affiliations import author_seats, reprint_entries, wos_author_seats
+from pubweave.functions.affiliations import author_seats, reprint_seats, wos_author_seats
 from pubweave.functions.identifiers import bare_doi
 from pubweave.functions.names import (
+    given_name,
     organisation_key,
     person_key,
     surname,
     surname_and_initial,
+    surname_and_initials,
     without_middle_names,
 )
 from pubweave.functions.status import RECORD_KEY, from_wos
@@ -43,8 +48,13 @@ def identify_authors(merge: Merge) -> DataFrame:
     Evidence is drawn from all eligible records, including the repeats that the merge drops.
     """
     mentions = materialize(_mentions(merge.eligible), "mentions")
-    claims = mentions.select("node", F.explode("agreements").alias("agreement")).distinct()
-    links = with_group_stats(claims, ["agreement"], [F.min("node").alias("least")], "node")
+    claims = mentions.select("node", "given", F.inline("agreements")).dropna(subset=["agreement"])
+    summary = [
+        F.min(F.when(F.col("binds"), F.col("node"))).alias("least"),
+        F.coalesce(F.max("given").startswith(F.min("given")), F.lit(True)).alias("is_one_name"),
+    ]
+    judged = with_group_stats(claims.distinct(), ["agreement"], summary, salt_by="node")
+    links = judged.where("binds AND is_one_name")
     persons = with_root(mentions, connected_components(links.select("node", "least")))
     papers = merge.combined.select(*RECORD_KEY, "publication_year", "institution_ca")
     return persons.join(papers, list(RECORD_KEY)).select(
@@ -101,57 +111,95 @@ def corresponding_persons(
 
 
 def _mentions(eligible: DataFrame) -> DataFrame:
-    """Each author of each record, with a graph ``node`` and the keys of their ``agreements``.
+    """Each author of each record, with a graph ``node``, a ``given`` name and ``agreements``.
 
-    Mentions of one name at one organisation share a node from the start, which keeps the graph
-    about as large as the number of persons.
+    Mentions of one full name at one organisation share a node from the start, which keeps the
+    graph about as large as the number of persons. Under the keys of its initials a full name
+    ``binds`` nobody; it is there to show whether those initials are ambiguous.
     """
-    name, short = F.col("name"), F.col("short_name")
-    workplaces = F.transform(
-        F.coalesce("organisations", F.array()), lambda organisation: _key("at", name, organisation)
+    name, short, initials = F.col("name"), F.col("short_name"), F.col("initials")
+    in_full = F.col("given").isNotNull()
+
+    def keys(evidence: Column | str, kind: str, *own: Column, binds: Column | bool = True) -> Column:
+        return F.transform(
+            evidence,
+            lambda each: F.struct(
+                _key(kind, *own, each).alias("agreement"), F.lit(binds).alias("binds")
+            ),
+        )
+
+    by_full_name = F.concat(
+        keys("organisations", "at", name), keys("neighbours", "with", F.col("first_names"))
     )
     agreements = F.concat(
-        "workplaces",
-        F.transform("emails", lambda email: _key("mail", short, email)),
-        F.transform("neighbours", lambda other: _key("with", F.col("first_names"), other)),
-        F.array(_key("on", short, F.col("author_pos"), F.col("doi"))),
+        F.when(in_full, by_full_name).otherwise(F.array()),
+        keys("organisations", "at", initials, binds=~in_full),
+        keys("neighbours", "with", short, binds=~in_full),
+        keys("emails", "mail", short),
+        keys(F.array("doi"), "on", short, F.col("author_pos")),
     )
-    node = F.coalesce(F.array_min("workplaces"), F.xxhash64(*RECORD_KEY, "author_pos"))
-    return (
+    workplace = F.when(in_full, _key("at", name, F.array_min("organisations")))
+    seated = (
         _authors(eligible)
         .withColumn("as_written", F.upper("author_name"))
         .join(_organisations(eligible), [*RECORD_KEY, "as_written"], "left")
-        .withColumns(
-            {
-                "short_name": surname_and_initial(name),
-                "first_names": without_middle_names(name),
-                "workplaces": workplaces,
-            }
-        )
+        .withColumn("organisations", F.coalesce("organisations", F.array()))
+    )
+    forms = {
+        "short_name": surname_and_initial(name),
+        "initials": surname_and_initials(name),
+        "first_names": without_middle_names(name),
+        "given": given_name(name),
+    }
+    return (
+        _with_correspondence(seated)
+        .withColumns(forms)
         .select(
             *RECORD_KEY,
             "author_pos",
             "author_name",
             "is_corresponding",
-            node.alias("node"),
-            F.array_compact(agreements).alias("agreements"),
+            "given",
+            F.coalesce(workplace, F.xxhash64(*RECORD_KEY, "author_pos")).alias("node"),
+            agreements.alias("agreements"),
         )
     )
 
 
+def _with_correspondence(authors: DataFrame) -> DataFrame:
+    """Add ``is_corresponding``, and keep only the ``emails`` that can be nobody else's.
+
+    Among co-authors who are listed under one name, the place given for correspondence decides.
+    """
+    paper = Window.partitionBy(*RECORD_KEY)
+    named_at = F.transform("named_at", organisation_key)
+    namesakes = F.count("*").over(paper.orderBy("listed_as").rangeBetween(0, 0))
+    fits = (F.col("namesakes") == 1) | F.arrays_overlap(named_at, F.col("organisations"))
+    claimed = F.flatten(F.collect_list(F.when(F.size("emails") > 0, F.col("emails"))).over(paper))
+    uncontested = F.filter(
+        "emails", lambda email: F.size("claimed") - F.size(F.array_remove("claimed", email)) == 1
+    )
+    return (
+        authors.withColumn("namesakes", namesakes)
+        .withColumn("is_corresponding", ((F.size("named_at") > 0) & fits).eqNullSafe(True))
+        .withColumn("emails", F.when(F.col("is_corresponding"), F.col("emails")).otherwise(F.array()))
+        .withColumn("claimed", claimed)
+        .withColumn("emails", uncontested)
+    )
+
+
 def _authors(eligible: DataFrame) -> DataFrame:
     # WoS gives corresponding authors in the short form of its own author list; Dimensions in full.
     listed_as = F.when(from_wos(), F.col("authors")).otherwise(F.col("author_full_names"))
-    named = F.when(from_wos(), F.flatten(reprint_entries("reprint_addresses")["names"])).otherwise(
-        author_seats("reprint_addresses")["name"]
-    )
+    named = F.col("reprint_addresses")
+    mailboxes = F.array_distinct(list_entries(F.lower("email_addresses")))
     records = eligible.select(
         *RECORD_KEY,
         bare_doi("doi").alias("doi"),
         list_entries("author_full_names").alias("written"),
         list_entries(listed_as).alias("listed_as"),
-        F.transform(named, lambda name: F.upper(name)).alias("corresponding"),
-        F.coalesce(list_entries(F.lower("email_addresses")), F.array()).alias("mailboxes"),
+        F.when(from_wos(), reprint_seats(named)).otherwise(author_seats(named)).alias("named"),
+        F.coalesce(mailboxes, F.array()).alias("mailboxes"),
     ).withColumn("names", F.transform("written", person_key))
     return records.select(*RECORD_KEY, "doi", F.inline(F.transform("names", _author))).where(
         ~F.col("name").isin(*_PLACEHOLDER_NAMES)
@@ -160,17 +208,17 @@ def _authors(eligible: DataFrame) -> DataFrame:
 
 def _author(name: Column, position: Column) -> Column:
     listed_as = F.upper(F.get("listed_as", position))
-    is_corresponding = F.array_contains("corresponding", listed_as).eqNullSafe(True)
+    seats = F.filter("named", lambda seat: F.upper(seat["name"]) == listed_as)
     family_name = F.replace(surname(name), F.lit(" "))
     emails = F.filter(
-        "mailboxes",
-        lambda email: is_corresponding & F.substring_index(email, "@", 1).contains(family_name),
+        "mailboxes", lambda email: F.substring_index(email, "@", 1).contains(family_name)
     )
     return F.struct(
         position.alias("author_pos"),
         F.get("written", position).alias("author_name"),
         name.alias("name"),
-        is_corresponding.alias("is_corresponding"),
+        listed_as.alias("listed_as"),
+        F.transform(seats, lambda seat: F.get(seat["places"], 0)).alias("named_at"),
         emails.alias("emails"),
         F.array(F.get("names", position - 1), F.get("names", position + 1)).alias("neighbours"),
     )

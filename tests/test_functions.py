@@ -120,9 +120,16 @@ def test_organisation_keys_bridge_the_abbreviations(spark):
         spark,
         names.organisation_key,
         {
-            "Univ Lorbelis": "lorbelis",
-            "Université de Lorbelis": "lorbelis",
-            "Tarvenna State Univ": "tarvennastate",
-            "Tarvenna State University": "tarvennastate",
+            "Univ Lorbelis": "lorbelis/university",
+            "Université de Lorbelis": "lorbelis/university",
+            "Lorbelis Hosp": "lorbelis/hospital",
+            "Tarvenna State Univ": "tarvennastate/university",
+            "Tarvenna State University": "tarvennastate/university",
+            "The University": "",
         },
     )
+
+
+def test_given_names_and_initials(spark):
+    check(spark, names.surname_and_initials, {"van der berg,ann b": "van der berg,a b", "x y": "x y"})
+    check(spark, names.given_name, {"li,jing x": "jing", "li,j x": None, "plato": None})
