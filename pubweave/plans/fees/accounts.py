@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pubweave.functions.status import RECORD_KEY, ca_status
 from pubweave.functions.text import label_key
 from pubweave.operators.records import stack
-from pubweave.plans.fees.matching import NO_MATCH, match_payments
+from pubweave.plans.fees.matching import NO_MATCH, match_payments, propose_papers
 from pubweave.plans.merge.stages import Merge
 from pubweave.plans.reports.publishers import access_class
 from pubweave.rules import DEFAULT_RULES, MergeRules
@@ -57,45 +57,58 @@ def total_fees(matches: DataFrame) -> DataFrame:
 
 
 def find_double_billing(matches: DataFrame) -> DataFrame:
-    """The papers that have, in one currency, at least two more charges than refunds.
+    """The papers for which, in one currency, several charges still stand.
 
-    ``overpaid`` is what was paid beyond the largest single charge. A payment that fits several
-    papers by its title alone is no proof of anything and is left out.
+    A refund cancels a charge of the same amount; any other refund lowers the total. ``overpaid``
+    is what remains beyond the largest standing charge. A paper that neither index has is named by
+    its ``unlisted_doi``. A payment that fits several papers by its title alone is no proof of
+    anything and is left out.
     """
-    amount = F.col("amount")
-    per_currency = (
-        matches.where(F.col("matched_by") != NO_MATCH)
-        .where((F.col("matched_by") == "doi") | (F.col("candidates") == 1))
-        .groupBy(*RECORD_KEY, label_key("currency").alias("currency_key"))
+    amount, paper = F.col("amount"), [*RECORD_KEY, "unlisted_doi", "currency_key"]
+    per_amount = (
+        matches.withColumn("unlisted_doi", F.when(F.col("matched_by") == NO_MATCH, F.col("paid_doi")))
+        .withColumn("currency_key", label_key("currency"))
+        .where("matched_by = 'doi' OR candidates = 1 OR unlisted_doi IS NOT NULL")
+        .groupBy(*paper, F.abs(amount).alias("price"))
         .agg(
             F.count_if(amount > 0).alias("charges"),
             F.count_if(amount < 0).alias("refunds"),
-            F.sum(amount).cast(_MONEY).alias("net_amount"),
-            (F.sum(amount) - F.max(amount)).cast(_MONEY).alias("overpaid"),
-            F.min("payment_id").alias("first_payment_id"),
-            F.max("payment_id").alias("last_payment_id"),
+            F.sum(amount).alias("net"),
+            F.min("payment_id").alias("first"),
+            F.max("payment_id").alias("last"),
         )
     )
-    return per_currency.where(F.col("charges") - F.col("refunds") >= 2)
+    standing = F.greatest(F.col("charges") - F.col("refunds"), F.lit(0))
+    owed = F.max(F.when(standing > 0, F.col("price")))
+    per_paper = per_amount.groupBy(*paper).agg(
+        F.sum(standing).alias("standing"),
+        F.sum("charges").alias("charges"),
+        F.sum("refunds").alias("refunds"),
+        F.sum("net").cast(_MONEY).alias("net_amount"),
+        (F.sum("net") - owed).cast(_MONEY).alias("overpaid"),
+        F.min("first").alias("first_payment_id"),
+        F.max("last").alias("last_payment_id"),
+    )
+    return per_paper.where("standing >= 2 AND overpaid > 0").drop("standing")
 
 
 def find_unreported_fees(combined: DataFrame, matches: DataFrame) -> DataFrame:
     """The gold and hybrid papers with a local corresponding author that no fee line is for.
 
     Such papers usually cost a fee, so it was waived or paid from a budget that the reports miss.
+    A paper whose title an unmatched fee line nearly has counts as paid for.
     """
-    return (
-        combined.withColumn("access_class", access_class("open_access"))
-        .where(F.col("institution_ca") & F.col("access_class").isin("gold", "hybrid"))
-        .join(matches.select(*RECORD_KEY).distinct(), list(RECORD_KEY), "left_anti")
-        .select(
-            *RECORD_KEY,
-            "doi",
-            "article_title",
-            label_key("publisher").alias("publisher_key"),
-            "publication_year",
-            "access_class",
-        )
+    chargeable = combined.withColumn("access_class", access_class("open_access")).where(
+        F.col("institution_ca") & F.col("access_class").isin("gold", "hybrid")
+    )
+    paid = stack(matches, propose_papers(matches, chargeable)).select(*RECORD_KEY).distinct()
+    return chargeable.join(paid, list(RECORD_KEY), "left_anti").select(
+        *RECORD_KEY,
+        "doi",
+        "article_title",
+        label_key("publisher").alias("publisher_key"),
+        "publication_year",
+        "access_class",
     )
 
 
@@ -146,4 +159,4 @@ def unreported_fee_candidates(
     needed = ("doi", "article_title", "publisher", "publication_year", "open_access")
     papers = materialize(combined.select(*RECORD_KEY, *needed, "institution_ca"), "papers")
     matches = match_payments(read_table(spark, data_dir, "paid_articles"), papers)
-    return find_unreported_fees(papers, matches)
+    return find_unreported_fees(papers, materialize(matches, "payments"))
