@@ -1,29 +1,23 @@
 """Reading the corresponding author off a paper's landing page.
 
-The pages come from a crawl, as a table of ``doi``, ``fetched_at`` and ``html``; nothing here uses
-the network. Most publishers describe an article in ``citation_*`` meta tags: an author's name,
-then that author's institutions and, for a corresponding author, an email address.
+The pages come from a crawl, as a table of ``doi``, ``fetched_at``, ``http_status`` and ``html``;
+nothing here uses the network.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubweave.functions.identifiers import bare_doi
+from pubweave.functions.markup import corresponding_authors
 from pubweave.functions.status import is_unresolved
 from pubweave.functions.text import contains_any
 from pubweave.operators.joins import lookup_join
-from pubweave.rules import Institution
-
-# The entities that HTML attribute values need. The ampersand comes last, or it would be read twice.
-_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&#x27;": "'", "&amp;": "&"}
-
-_META_TAG = r"""(?i)<meta\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
-_NAME = r"""(?i)\sname\s*=\s*["']?(citation_author\w*)"""
-_CONTENT = r"""(?is)\scontent\s*=\s*(["'])(.*?)\1"""
+from pubweave.plans.merge.stages import Merge
+from pubweave.rules import DEFAULT_RULES, Institution, MergeRules
+from pubweave.sources.tables import read_table, write_table
+from pubweave.workspace import materialize, output_or_scratch
 
 
 def read_corresponding_authors(pages: DataFrame, institution: Institution) -> DataFrame:
@@ -31,15 +25,17 @@ def read_corresponding_authors(pages: DataFrame, institution: Institution) -> Da
 
     Gives ``ca_name``, ``ca_affiliation``, ``ca_email``, ``is_local`` and ``fetched_at``. Of
     several corresponding authors a local one is reported. Pages are reduced to these few fields
-    before the shuffle.
+    before the shuffle. Error pages are ignored, whomever they name.
     """
-    with_email = F.filter(_page_authors("html"), lambda author: author["ca_email"].isNotNull())
     judged = F.transform(
-        with_email, lambda author: author.withField("is_local", _is_local(author, institution))
+        corresponding_authors("html"),
+        lambda author: author.withField("is_local", _is_local(author, institution)),
     )
     local = F.filter("authors", lambda author: author["is_local"])
-    findings = pages.select("doi", "fetched_at", judged.alias("authors")).withColumn(
-        "author", F.get(F.concat(local, "authors"), 0)
+    findings = (
+        pages.where(F.col("http_status").between(200, 299))
+        .select("doi", "fetched_at", judged.alias("authors"))
+        .withColumn("author", F.get(F.concat(local, "authors"), 0))
     )
     newest_with_author = F.max(F.struct(F.isnotnull("author"), "fetched_at", "author"))
     return (
@@ -89,41 +85,24 @@ def as_lookups(resolved: DataFrame) -> DataFrame:
     )
 
 
-def _page_authors(html: str) -> Column:
-    """The page's authors in order. Tags become ``name=content`` lines, cut at each author."""
-    visible = F.regexp_replace(html, r"(?s)<!--.*?(?:-->|\z)", "")
-    tags = F.regexp_extract_all(visible, F.lit(_META_TAG), 0)
-    lines = F.transform(
-        F.filter(tags, lambda tag: contains_any(tag, ["citation_author"])),
-        lambda tag: F.concat(
-            F.lit("\n"), F.lower(F.regexp_extract(tag, _NAME, 1)), F.lit("="), _content(tag)
-        ),
-    )
-    blocks = F.split(F.array_join(lines, ""), "\ncitation_author=")
-    return F.transform(F.filter(blocks, lambda _, position: position > 0), _author)
-
-
-def _content(tag: Column) -> Column:
-    text = F.trim(F.regexp_replace(F.regexp_extract(tag, _CONTENT, 2), r"(?U)\s+", " "))
-    return reduce(
-        lambda plain, entity: F.replace(plain, F.lit(entity), F.lit(_ENTITIES[entity])),
-        _ENTITIES,
-        text,
-    )
-
-
-def _author(block: Column) -> Column:
-    def values(tag: str) -> Column:
-        return F.regexp_extract_all(block, F.lit(f"\ncitation_author_{tag}=(.+)"), 1)
+def extract_ca_from_landing_pages(
+    spark: SparkSession,
+    data_dir: str,
+    rules: MergeRules = DEFAULT_RULES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Find the corresponding authors of unresolved papers on their crawled landing pages.
 
-    return F.struct(
-        F.substring_index(block, "\n", 1).alias("ca_name"),
-        F.array_join(values("institution"), "; ").alias("ca_affiliation"),
-        F.get(values("email"), 0).alias("ca_email"),
-    )
+    The findings are also recorded as the table ``page_lookups``, in the shape of manual lookups.
+    """
+    combined = Merge.from_tables(spark, data_dir, rules).added_dimensions
+    pages = read_table(spark, data_dir, "landing_pages")
+    resolved = materialize(resolve_from_pages(combined, pages, rules.institution), "findings")
+    write_table(as_lookups(resolved), output_or_scratch(spark, output_dir), "page_lookups")
+    return resolved
 
 
 def _is_local(author: Column, institution: Institution) -> Column:
-    place_names = [institution.affiliation, *institution.reprint_needles]
+    place_names = [*institution.phrases, *institution.reprint_needles]
     by_place = contains_any(author["ca_affiliation"], place_names)
     return by_place | contains_any(author["ca_email"], institution.email_needles)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from pubweave.catalog import all_jobs
 from pubweave.session import build_session
 from pubweave.workspace import release_scratch
 from tests.awkward_rows import write_awkward_tables
@@ -37,6 +40,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,6 +58,22 @@ def awkward_dir(data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def job_run(spark, awkward_dir):
+    """Start a job on the awkward tables, once, and give the future of its frame and its rows.
+
+    Jobs run side by side, since on so few rows each one mostly waits for Spark.
+    """
+
+    def run(name):
+        result = jobs[name](spark, awkward_dir)
+        return result, result.toArrow()
+
+    jobs, pool = all_jobs(), ThreadPoolExecutor(max_workers=4)
+    yield cache(lambda name: pool.submit(run, name))
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -2,16 +2,33 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from pubweave import Merge
-from pubweave.plans.upkeep.landing_pages import as_lookups, resolve_from_pages
-from pubweave.plans.upkeep.lookups import enter_lookups, resolved_list, store_list
+from pubweave.functions.markup import corresponding_authors
+from pubweave.plans.upkeep.landing_pages import (
+    as_lookups,
+    extract_ca_from_landing_pages,
+    resolve_from_pages,
+)
+from pubweave.plans.upkeep.lookups import apply_ca_lookups, enter_lookups, resolved_list, store_list
 from pubweave.plans.upkeep.store import PublicationStore
 from pubweave.rules import HOME_INSTITUTION
 from pubweave.sources.stored_table import StoredTable
-from tests.builders import HOME, LOCAL_TEAM, day, dim, dim_frame, frame, wos, wos_frame
+from tests.builders import (
+    HOME,
+    LOCAL_TEAM,
+    arrow_table,
+    day,
+    dim,
+    dim_frame,
+    frame,
+    wos,
+    wos_frame,
+    write_tables,
+)
 from tests.comparison import rows_of
 
 COLUMNS = "id int, value string"
@@ -94,6 +111,46 @@ def test_a_stopped_load_is_completed_and_brings_a_record_back(spark, tmp_path, m
         ]
 
 
+def test_a_small_load_reads_a_small_share_of_the_store(spark, tmp_path):
+    size = 6_000
+    store = PublicationStore(spark, str(tmp_path))
+    store.apply_load(1, None, dim_frame(spark, (dim(n, f"T{n}", f"10.1/{n}") for n in range(size))))
+
+    # The load concerns two records. Every file without them is corrupted on purpose meanwhile.
+    files = list(tmp_path.rglob("*.parquet"))
+    unrelated = {
+        file: file.read_bytes()
+        for file in files
+        if not {1, 2} & set(pq.ParquetFile(file).read()["record_id"].to_pylist())
+    }
+    assert len(unrelated) >= 0.75 * len(files)
+    for file in unrelated:
+        file.write_bytes(b"not Parquet")
+    store.apply_load(2, wos_frame(spark, [wos(7, "t-1", "10.1/2")]), None)
+    for file, content in unrelated.items():
+        file.write_bytes(content)
+
+    expected = [("Dimensions", n) for n in range(size) if n not in (1, 2)] + [("WoS", 7)]
+    assert rows_of(store.publications(), "database", "record_id") == expected
+
+
+def test_reruns_of_the_lookup_job_keep_earlier_verdicts(spark, tmp_path):
+    def run(papers, *entries):
+        lookups = arrow_table(entries, LOOKUP_COLUMNS)
+        folder = write_tables(tmp_path, [], papers, ca_lookups=lookups)
+        stored = apply_ca_lookups(spark, folder, output_dir=folder)
+        return rows_of(stored, "record_id", "institution_ca", "lookup_id")
+
+    papers = [dim(1, "One", "10.5555/a"), dim(2, "Two", "10.5555/b"), dim(3, "Three")]
+    table, first = resolved_list(spark, str(tmp_path)), (1, day(1), "10.5555/a", True)
+    assert run(papers, first) == run(papers, first) == [(1, True, 1), (2, None, None), (3, None, None)]
+    assert table.versions() == [1, 2]
+    assert run(papers, (2, day(2), "10.5555/b", False))[:2] == [(1, True, 1), (2, False, 2)]
+    assert table.versions() == [1, 2, 3]
+    revised = [dim(1, "One, retitled", "10.5555/a"), dim(2, "Two", "10.5555/other")]
+    assert run(revised) == [(1, True, 1), (2, None, None)]
+
+
 def test_lookups_settle_only_open_papers_and_only_once(spark, tmp_path):
     papers = [
         dim(1, "Open", "10.5555/A"),
@@ -143,15 +200,16 @@ def test_landing_pages_name_the_corresponding_author(spark, tmp_path):
     papers = [dim(n, f"Paper {n}", f"10.5555/{n}") for n in range(1, 5)]
     papers += [dim(5, "No DOI"), dim(6, "Inferred", "10.5555/1", authors_affiliations=LOCAL_TEAM)]
     crawl = [
-        ("https://doi.example/10.5555/1", day(1), TWO_CORRESPONDING),
-        ("10.5555/1", day(0), OUTSIDE_CORRESPONDING),
-        ("10.5555/2", day(1), OUTSIDE_CORRESPONDING),
-        ("10.5555/2", day(2), "<html>Too many requests</html>"),
-        ("10.5555/3", day(1), None),
-        (None, day(1), TWO_CORRESPONDING),
+        ("https://doi.example/10.5555/1", day(1), 200, TWO_CORRESPONDING),
+        ("10.5555/1", day(0), 200, OUTSIDE_CORRESPONDING),
+        ("10.5555/2", day(1), 200, OUTSIDE_CORRESPONDING),
+        ("10.5555/2", day(2), 200, "<html>Accept our cookies</html>"),
+        ("10.5555/3", day(1), 200, None),
+        ("10.5555/4", day(1), 403, OUTSIDE_CORRESPONDING),
+        (None, day(1), 200, TWO_CORRESPONDING),
     ]
     combined = Merge(None, dim_frame(spark, papers)).combined
-    pages = frame(spark, crawl, "doi string, fetched_at timestamp, html string")
+    pages = frame(spark, crawl, "doi string, fetched_at timestamp, http_status int, html string")
     resolved = resolve_from_pages(combined, pages, HOME_INSTITUTION)
     assert rows_of(resolved, "record_id", "outcome", "is_local", "ca_name", "ca_affiliation") == [
         (1, "found", True, "O'Ng, Ann", f"Soil & Water, {HOME}; Field Museum"),
@@ -163,3 +221,32 @@ def test_landing_pages_name_the_corresponding_author(spark, tmp_path):
     table = resolved_list(spark, str(tmp_path))
     store_list(table, combined)
     assert enter_lookups(table, as_lookups(resolved)) == 2
+
+
+def test_the_body_of_a_page_names_corresponding_authors(spark):
+    page = """<meta name=citation_author content=Ott><meta name=citation_author_email content="">
+    <script>row = '<li class="corresponding"><b class="name">{name}</b></li>'</script><ul>
+    <li class="author non-corresponding"><span class="name">Ott, Bo</span></li>
+    <LI id=x CLASS='corresponding author'><span class="name"><b>D&#225;v</b>, Ren&eacute;e</span>
+    <span class="small affiliation">Soil &amp;amp;
+    Water &#x26; Co &nosuch; &#xD800;</span><i class=affiliation>Museum</i>
+    <a class="email" href="mailto:rd@far.example">rd@far.example</a></LI>
+    <li class=corresponding><b class=name>Poe, Cy</b><a class="email"> </a>
+    <p class="editor"><span class="name">Ng</span><span class="affiliation">Elsewhere</span></p>
+    <li class="corresponding"><span class="name">Cut, Off</span><span class="affiliation">Tarv"""
+    pages = frame(spark, [(page,)], "html string")
+    assert pages.select(corresponding_authors("html")).first()[0] == [
+        ("Dáv, Renée", "Soil &amp; Water & Co &nosuch; &#xD800;; Museum", "rd@far.example"),
+        ("Poe, Cy", "", None),
+    ]
+
+
+def test_crawled_pages_agree_with_manual_lookups(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.1")
+    findings = extract_ca_from_landing_pages(spark, folder, output_dir=str(tmp_path))
+    found = dict(rows_of(findings.where("outcome = 'found'"), "doi", "is_local"))
+    recorded = pq.read_table(tmp_path / "page_lookups.parquet").to_pylist()
+    assert {row["doi"]: row["is_local"] for row in recorded} == found
+    by_hand = pq.read_table(f"{folder}/ca_lookups.parquet").drop_null().to_pylist()
+    agreed = [found[row["doi"]] == row["is_local"] for row in by_hand if row["doi"] in found]
+    assert len(agreed) > 100 and sum(agreed) >= 0.9 * len(agreed)
