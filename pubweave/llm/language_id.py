@@ -18,6 +18,9 @@ UNDETERMINED = "und"
 # So many windows are labelled side by side; their states then stay in the processor's cache.
 _LANES = 768
 
+# So many times the wanted texts are drawn, which leaves enough even if most rows are copies.
+_FIRST_CUT = 10
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -111,17 +114,23 @@ def _text_with_letters() -> Column:
 
 
 def _sample_excerpts(labelled: DataFrame, settings: TrainingSettings) -> pa.Table:
-    """The excerpts, sorted by language. Each task keeps only its own best before the shuffle."""
+    """The excerpts of the texts with the lowest lots, sorted by language.
+
+    A first cut by each language's size leaves only a bounded number of distinct texts to rank.
+    """
     rows = labelled.select(F.col("lang").cast("string"), "text").dropna(subset=["lang"])
-    if rows.select("lang").distinct().count() > settings.max_languages:
+    sizes = rows.groupBy("lang").count().take(settings.max_languages + 1)
+    if len(sizes) > settings.max_languages:
         raise ValueError(f"The rows have more than {settings.max_languages} languages")
-    text, lot = _text_with_letters(), F.xxhash64("text")
+    size = F.coalesce(*(F.when(F.col("lang") == name, count) for name, count in sizes), F.lit(1))
+    lot = (F.xxhash64("text") / 2.0**64 + 0.5).alias("lot")
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - settings.excerpt_chars, F.lit(1)))
-    excerpt = F.substring(text, start + 1, settings.excerpt_chars)
-    drawn = rows.select("lang", lot.alias("lot"), excerpt.alias("excerpt")).dropna()
-    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("lot"))
-    chosen = drawn.withColumn("place", place).where(F.col("place") <= settings.docs_per_language)
-    return chosen.distinct().toArrow().sort_by([("lang", "ascending"), ("lot", "ascending")])
+    excerpt = F.substring(_text_with_letters(), start + 1, settings.excerpt_chars).alias("excerpt")
+    drawn = rows.where(lot * size <= _FIRST_CUT * settings.docs_per_language)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
+    ranked = drawn.select("lang", lot, excerpt).dropna().distinct().withColumn("place", place)
+    chosen = ranked.where(F.col("place") <= settings.docs_per_language).toArrow()
+    return chosen.sort_by([("lang", "ascending"), ("lot", "ascending")])
 
 
 def _windows(raw: np.ndarray, start: np.ndarray, end: np.ndarray, length: int) -> np.ndarray:
