@@ -1,7 +1,8 @@
 """Find the documents that repeat passages of a benchmark, by Wu-Manber search over words.
 
-The corpus is read where it lies and never shuffled. The search tables travel with the tasks, so
-a benchmark too large for that is dealt into parts of a checked size and searched part by part.
+The search tables travel with the tasks, and the corpus is read where it lies. A benchmark too
+large for that is dealt into parts of a checked size. Each further part takes one more read of the
+corpus, and its few hits are joined to the rows at the end.
 """
 
 from __future__ import annotations
@@ -11,15 +12,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubweave.llm.batches import Words, list_array, owners, ranges, text_results, word_rule
 from pubweave.llm.wu_manber import PatternSet
-from pubweave.workspace import supersede
+from pubweave.operators.joins import lookup_join
+from pubweave.operators.records import stack
+from pubweave.workspace import materialize
 
 _ALPHANUMERIC_WORDS = word_rule(rb"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]")
 _HITS_SCHEMA = "n_words long, hit_words array<int>, item_ids array<string>"
+_HIT_LISTS = ("hit_words", "item_ids")
 
 
 def mark_contamination(
@@ -39,19 +43,36 @@ def mark_contamination(
     A null text has no words, on either side. Item ids are given as strings, a null one as the
     empty string, and each only once. Repeated documents all stay. An empty benchmark hits nothing.
     """
-    marked = stored = docs.select("*")
-    for number, items in enumerate(_benchmark_parts(benchmark, part_bytes)):
-        found = text_results(docs, _ItemIndex(items, window).search, _HITS_SCHEMA)
-        if number:
-            marked = stored = supersede(stored, marked, "searched")
-            for name in ("hit_words", "item_ids"):
-                found[name] = F.sort_array(F.array_union(name, found[name]))
-        marked = marked.withColumns(found)
+    searches = (
+        text_results(docs, _ItemIndex(items, window).search, _HITS_SCHEMA)
+        for items in _benchmark_parts(benchmark, part_bytes)
+    )
+    marked = docs.withColumns(next(searches))
+    if further := [_store_hits(docs, found) for found in searches]:
+        marked = _add_hits(marked, stack(*further))
     n_hit = F.size("hit_words").cast("long")
     contaminated = (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))
     return marked.withColumns({"n_hit": n_hit, "contaminated": contaminated})
 
 
+def _store_hits(docs: DataFrame, found: dict[str, Column]) -> DataFrame:
+    """What one more part finds, for just the distinct texts in which it finds something."""
+    hits = docs.select(F.sha2("text", 256), *(found[name] for name in _HIT_LISTS))
+    hits = hits.toDF("digest", *_HIT_LISTS).where(F.size("item_ids") > 0)
+    return materialize(hits.distinct(), "benchmark-hits")
+
+
+def _add_hits(marked: DataFrame, hits: DataFrame) -> DataFrame:
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in _HIT_LISTS)
+    rows = marked.select(F.sha2("text", 256).alias("digest"), F.struct("*").alias("row"))
+    row = F.col("row")
+    for name in _HIT_LISTS:
+        both = F.array_union(F.col("row")[name], F.coalesce(name, F.array()))
+        row = row.withField(name, F.sort_array(both))
+    joined = lookup_join(rows, hits.groupBy("digest").agg(*lists), ["digest"])
+    return joined.withColumn("row", row).select("row.*")
+
+
 def _benchmark_parts(benchmark: DataFrame, limit: int) -> Iterator[pa.Table]:
     """At least one table of items, each with at most ``limit`` bytes beside its longest item."""
     items = benchmark.where(F.col("text").isNotNull()).select(
