@@ -7,16 +7,20 @@ any of the columns skips files by their minimum and maximum. Only built-in funct
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubweave.llm.expressions import let
 from pubweave.operators.ordering import number_rows
-from pubweave.workspace import claim_output
+from pubweave.session import shuffle_partitions
+from pubweave.workspace import claim_output, materialize, temporary_tables
 
 _ADDED = ("curve_index", "shard", "slot")
+_PLACE_BITS = 63
 
 
 def assign_shards(
@@ -29,37 +33,57 @@ def assign_shards(
     """Add each row's ``curve_index``, its ``shard``, and its ``slot`` there, both from 0.
 
     Each dimension, of any sortable type, is cut at its exact quantiles into ``2 ** bits`` cells,
-    with nulls first. Rows are sorted by curve index and then by ``tie_break``, which also splits
-    a crowded cell, and are cut into runs whose counts differ by at most one. Rows that still tie
-    get neighbouring slots in either order. With fewer rows than shards, some stay empty.
+    with nulls first. Rows are sorted by curve index and then by a hash of ``tie_break``, which
+    splits a crowded cell, and are cut into runs whose counts differ by at most one. Rows that
+    still tie get neighbouring slots in either order. With fewer rows than shards, some stay empty.
+
+    All planning reads a narrow copy of the dimensions. The rows themselves are shuffled once,
+    into slices of the curve whose first ranks are known beforehand.
     """
-    if shards < 1 or not 0 < bits * len(dimensions) < 64:
-        raise ValueError("Need a shard, a dimension, and fewer than 64 bits in all")
-    total = rows.count()
-    cells = [_quantise(rows, name, tie_break, total, 1 << bits) for name in dimensions]
+    lot_bits = _PLACE_BITS - bits * len(dimensions)
+    if shards < 1 or not 0 < lot_bits < _PLACE_BITS:
+        raise ValueError(f"Need a shard, a dimension, and fewer than {_PLACE_BITS} bits in all")
+    spark = rows.sparkSession
+    axes = [f"axis{number}" for number in range(len(dimensions))]
+    lot = F.shiftrightunsigned(F.xxhash64(*tie_break), 64 - lot_bits)
     own = F.struct(*(f"`{name}`" for name in rows.drop(*_ADDED).columns))
-    indexed = rows.select(own.alias("row"), hilbert_index(cells, bits).alias("curve_index"))
-    order = ["curve_index", *(F.col("row")[name] for name in tie_break)]
-
-    rank = F.col("rank") - 1
+    points = rows.select(own, lot, *dimensions).toDF("row", "lot", *axes)
+
+    with temporary_tables(spark):
+        narrow = materialize(points.drop("row"), "dimensions")
+        total = narrow.count()
+        cells = [_quantise(narrow, axis, total, 1 << bits) for axis in axes]
+        place = F.shiftleft(hilbert_index(cells, bits), lot_bits) + F.col("lot")
+        places = materialize(narrow.select(place.alias("place")), "places")
+        own_slice, first_ranks = _plan_slices(places, shuffle_partitions(spark))
+
+    in_slice = F.row_number().over(Window.partitionBy("slice").orderBy("place"))
+    rank = F.col("rank")
     shard = _quotient(rank * shards, max(total, 1))
-    return number_rows(indexed, [], order, "rank").select(
-        "row.*",
-        "curve_index",
-        shard.cast("int").alias("shard"),
-        (rank - _quotient(shard * total + shards - 1, shards)).alias("slot"),
+    return (
+        points.select("row", place.alias("place"))
+        .withColumn("slice", own_slice)
+        .repartitionById(len(first_ranks), "slice")
+        .withColumn("rank", _long_array(first_ranks)[F.col("slice")] + in_slice - 1)
+        .select(
+            "row.*",
+            F.shiftright("place", lot_bits).alias("curve_index"),
+            shard.cast("int").alias("shard"),
+            (rank - _quotient(shard * total + shards - 1, shards)).alias("slot"),
+        )
     )
 
 
-def write_shards(sharded: DataFrame, folder: str, name: str = "shards") -> str:
-    """Store the result of :func:`assign_shards` as Parquet, a folder per shard, in curve order.
+def write_shards(sharded: DataFrame, folder: str, name: str = "shards") -> DataFrame:
+    """Store the result of :func:`assign_shards` as Parquet, a folder per shard, and scan it.
 
-    Many tasks share a large shard, each writing a consecutive run of it. Returns the path.
+    There is no further shuffle: many tasks share a large shard, each writing a run of it.
     """
-    path = claim_output(sharded.sparkSession, folder, f"{name}.parquet")
-    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    spark = sharded.sparkSession
+    path = claim_output(spark, folder, f"{name}.parquet")
+    ordered = sharded.sortWithinPartitions("shard", "slot")
     ordered.write.mode("overwrite").partitionBy("shard").parquet(path)
-    return path
+    return spark.read.schema(sharded.schema).parquet(path)
 
 
 def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -110,11 +134,27 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
     return F.aggregate(steps, F.array(*cells).cast("array<long>"), turn, decode)
 
 
-def _quantise(
-    rows: DataFrame, name: str, tie_break: Sequence[str], total: int, cells: int
-) -> Column:
+def _plan_slices(places: DataFrame, slices: int) -> tuple[Column, list[int]]:
+    """The slice of a ``place``, found by bisection, and the exact rank at which each one starts."""
+    shares = [(number + 1) / slices for number in range(slices)]
+    quantiles = F.percentile_approx("place", shares, max(10 * slices, 1_000))
+    ends = _long_array((places.agg(quantiles).first()[0] or [])[:-1])
+    own_slice = F.aggregate(
+        F.lit([1 << bit for bit in reversed(range(slices.bit_length()))]),
+        F.lit(0),
+        lambda at, step: F.when(F.get(ends, at + step - 1) < F.col("place"), at + step).otherwise(at),
+    )
+    sizes = dict(places.select(own_slice.alias("slice")).groupBy("slice").count().collect())
+    return own_slice, list(accumulate((sizes.get(at, 0) for at in range(slices - 1)), initial=0))
+
+
+def _long_array(values: list[int]) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "array<long>")
+
+
+def _quantise(points: DataFrame, name: str, total: int, cells: int) -> Column:
     """A value's cell. One that fills several cells takes the middle one of them."""
-    values = rows.select(F.col(name).alias("value"), F.xxhash64(*tie_break).alias("lot"))
+    values = points.select(F.col(name).alias("value"), "lot")
     ranked = number_rows(values, [], ["value", "lot"], "rank")
     opening = [cell * total // cells + 1 for cell in range(1, cells)]
     at_rank = dict(ranked.where(F.col("rank").isin(opening)).select("rank", "value").collect())

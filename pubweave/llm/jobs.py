@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubweave.llm.decontamination import mark_contamination
-from pubweave.llm.hilbert_sharding import assign_shards
+from pubweave.llm.hilbert_sharding import assign_shards, write_shards
 from pubweave.llm.language_id import identify_languages, train_language_model
 from pubweave.llm.near_duplicates import group_near_duplicates
 from pubweave.llm.piece_vocabulary import Vocabulary
@@ -22,7 +22,7 @@ from pubweave.llm.sentence_pieces import encode_documents
 from pubweave.llm.suffix_tree import score_documents
 from pubweave.llm.url_filter import ALLOW, BLOCK, UrlPolicy
 from pubweave.sources.tables import read_table
-from pubweave.workspace import materialize
+from pubweave.workspace import output_or_scratch
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
@@ -87,30 +87,23 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "quality_score", "accepted")
 
 
-def hilbert_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
-    """Plan shards of equal row counts that readers can skip by language, source and size.
+def hilbert_shards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 16
+) -> DataFrame:
+    """Write the documents as equal shards that readers can skip by language, source and size.
 
-    ``size`` counts the text's bytes and a separator. ``law`` names what is balanced. Another
-    count of shards moves every cut, so ``grown_shard``, the place with one more, is null.
+    Returns an index of what the files hold. ``size`` counts a text's bytes and a separator, and
+    ``law`` names what is balanced. Another count of shards moves every cut, so ``grown_shard``,
+    a document's place with one more, is null.
     """
     text = F.coalesce("text", F.lit(""))
-    described = read_table(spark, data_dir, "documents").select(
-        "doc_id",
-        "lang",
-        "source",
-        (F.octet_length(text).cast("long") + 1).alias("size"),
-        F.crc32(text).alias("text_crc32"),
-    )
-    sharded = assign_shards(
-        materialize(described, "metadata"),
-        dimensions=["lang", "source", "size"],
-        shards=shards,
-        tie_break=["text_crc32", "doc_id"],
-    )
-    return sharded.select(
+    size = F.octet_length(text).cast("long") + 1
+    docs = read_table(spark, data_dir, "documents").withColumn("size", size)
+    sharded = assign_shards(docs, ["lang", "source", "size"], shards)
+    return write_shards(sharded, output_or_scratch(spark, output_dir)).select(
         "doc_id",
         "size",
-        "text_crc32",
+        F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -4,7 +4,6 @@ import itertools
 import random
 import zlib
 from collections import defaultdict
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -49,7 +48,9 @@ def test_a_filter_on_either_skewed_column_skips_most_files(spark, tmp_path):
     for name, value in (("size", 9.0), ("site", "site300")):
         assert sum(box[name]["min"] <= value <= box[name]["max"] for box in boxes) <= 12
 
-    files = list(Path(write_shards(sharded, str(tmp_path))).glob("shard=*/*.parquet"))
+    assert physical_plan(sharded).count("Exchange") == 1
+    write_shards(sharded, str(tmp_path))
+    files = tmp_path.glob("shards.parquet/shard=*/*.parquet")
     runs = [pq.read_table(file)["slot"].to_pylist() for file in files]
     assert sum(map(len, runs)) == 4_000
     assert all(run == list(range(run[0], run[-1] + 1)) for run in runs)
