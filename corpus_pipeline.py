@@ -1,7 +1,8 @@
 """Turn raw documents into training tokens: filter, deduplicate, decontaminate and encode them.
 
 Each stage learns what it needs from the documents that reach it. All but the last give back the
-rows that they keep, with the columns that they were given.
+rows that they keep, with the columns that they were given. Texts of any length are judged whole,
+rows with equal texts alike, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -30,24 +31,36 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that aren't clearly in a language that the ``lang`` labels teach."""
-    model, clear = train_language_model(docs), F.col("lang_score") >= MIN_LANGUAGE_SCORE
+    """Drop the documents that aren't clearly in a language that the ``lang`` labels teach.
+
+    A document's own label may be null. If all are, there is nothing to judge by, and all stay.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs
+    clear = F.col("lang_score") >= MIN_LANGUAGE_SCORE
     return keep_where(docs, lambda texts: identify_languages(texts, model), clear)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id in each group of near duplicates."""
+    """Keep the document with the least id in each group of near duplicates.
+
+    Rows without words or without an id belong to no group and stay. A repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more comes from the benchmark in ``sf_dir``."""
+    """Drop the documents of which a twentieth or more comes from the benchmark in ``sf_dir``.
+
+    A null or empty text has no words, so it stays.
+    """
     benchmark, clean = read_table(spark, sf_dir, "benchmark"), ~F.col("contaminated")
     return keep_where(docs, lambda texts: mark_contamination(texts, benchmark), clean)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids."""
+    """Replace each text by its SentencePiece ids: null for a null text, none for an empty one."""
     return encode_documents(docs, load_vocabulary()).drop("text")
 
 
