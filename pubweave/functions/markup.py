@@ -87,8 +87,8 @@ def _body_authors(page: Column) -> Column:
         return _author(F.get(names, 0), places, F.array_remove(emails, ""))
 
     end = rf"</(?:li|p|ul|ol|section|body)\s*>|{_opening('author|corresponding|editor')}"
-    entries = F.regexp_extract_all(page, F.lit(f"(?is){_opening('corresponding')}(.*?)(?={end})"), 2)
-    return F.transform(entries, author)
+    marked = f"(?is){_opening('corresponding')}(.*?)(?={end})"
+    return F.transform(F.regexp_extract_all(page, F.lit(marked), 2), author)
 
 
 def _opening(classes: str) -> str:

@@ -21,7 +21,7 @@ ship_with_tasks(__name__)
 
 
 def bands_needed(length: int, threshold: float, recall: float) -> int:
-    """So many bands of ``length`` hashes find a pair at ``threshold`` with the chance ``recall``."""
+    """So many bands of ``length`` hashes find a pair at ``threshold`` with chance ``recall``."""
     band_hit = min(threshold**length, recall)
     return math.ceil(math.log1p(-recall) / math.log1p(-band_hit))
 

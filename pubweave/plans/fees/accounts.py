@@ -65,8 +65,9 @@ def find_double_billing(matches: DataFrame) -> DataFrame:
     anything and is left out.
     """
     amount, paper = F.col("amount"), [*RECORD_KEY, "unlisted_doi", "currency_key"]
+    unlisted_doi = F.when(F.col("matched_by") == NO_MATCH, F.col("paid_doi"))
     per_amount = (
-        matches.withColumn("unlisted_doi", F.when(F.col("matched_by") == NO_MATCH, F.col("paid_doi")))
+        matches.withColumn("unlisted_doi", unlisted_doi)
         .withColumn("currency_key", label_key("currency"))
         .where("matched_by = 'doi' OR candidates = 1 OR unlisted_doi IS NOT NULL")
         .groupBy(*paper, F.abs(amount).alias("price"))

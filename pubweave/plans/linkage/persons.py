@@ -120,9 +120,9 @@ def _mentions(eligible: DataFrame) -> DataFrame:
     name, short, initials = F.col("name"), F.col("short_name"), F.col("initials")
     in_full = F.col("given").isNotNull()
 
-    def keys(evidence: Column | str, kind: str, *own: Column, binds: Column | bool = True) -> Column:
+    def keys(clues: Column | str, kind: str, *own: Column, binds: Column | bool = True) -> Column:
         return F.transform(
-            evidence,
+            clues,
             lambda each: F.struct(
                 _key(kind, *own, each).alias("agreement"), F.lit(binds).alias("binds")
             ),
@@ -182,7 +182,7 @@ def _with_correspondence(authors: DataFrame) -> DataFrame:
     return (
         authors.withColumn("namesakes", namesakes)
         .withColumn("is_corresponding", ((F.size("named_at") > 0) & fits).eqNullSafe(True))
-        .withColumn("emails", F.when(F.col("is_corresponding"), F.col("emails")).otherwise(F.array()))
+        .withColumn("emails", F.filter("emails", lambda _: F.col("is_corresponding")))
         .withColumn("claimed", claimed)
         .withColumn("emails", uncontested)
     )

@@ -80,8 +80,8 @@ def deliver_in_load_order(
         for name, (folder, records) in lists.items()
     )
     shown = ("database", "wos_id", "dimensions_url", "doi", "article_title", "publication_year")
-    rows = materialize(stack(*written).select("list_name", *place, *shown, "institution_ca"), "rows")
-    numbered = number_rows(rows, ["list_name"], list(place), "list_position")
+    rows = stack(*written).select("list_name", *place, *shown, "institution_ca")
+    numbered = number_rows(materialize(rows, "lines"), ["list_name"], list(place), "list_position")
     return numbered.select("list_name", "list_position", *shown, "institution_ca")
 
 

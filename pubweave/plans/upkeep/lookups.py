@@ -103,7 +103,7 @@ def apply_ca_lookups(
 ) -> DataFrame:
     """Store the publication list and enter the corresponding authors looked up by hand.
 
-    A rerun keeps earlier verdicts. Lookups without a usable DOI are written to ``unusable_lookups``.
+    A rerun keeps earlier verdicts. Lookups without a usable DOI go to ``unusable_lookups``.
     """
     output_dir = output_or_scratch(spark, output_dir)
     lookups = read_table(spark, data_dir, "ca_lookups")

@@ -131,5 +131,5 @@ def test_organisation_keys_bridge_the_abbreviations(spark):
 
 
 def test_given_names_and_initials(spark):
-    check(spark, names.surname_and_initials, {"van der berg,ann b": "van der berg,a b", "x y": "x y"})
+    check(spark, names.surname_and_initials, {"de berg,ann bo": "de berg,a b", "x y": "x y"})
     check(spark, names.given_name, {"li,jing x": "jing", "li,j x": None, "plato": None})

@@ -99,7 +99,8 @@ def test_long_lists_are_paired_in_full_tile_by_tile(spark):
 
 def test_one_long_list_is_paired_by_many_tasks_although_small_partitions_are_merged(spark):
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
-    pairs = co_occurrences(frame(spark, [(list(range(3_000)),)], "items array<int>"), F.col("items"))
+    paper = frame(spark, [(list(range(3_000)),)], "items array<int>")
+    pairs = co_occurrences(paper, F.col("items"))
     assert pairs.count() == 3_000 * 2_999 // 2
     assert largest_task_share(pairs) < 0.25
 

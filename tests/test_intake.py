@@ -200,12 +200,12 @@ def test_command_line_takes_sheets_header_rows_and_several_names(spark, tmp_path
 
 
 def test_site_settings_only_add_files_and_local_authors(spark, sample_dir):
-    key = ("database", "file_id", "sheet_row")
-    usual = {row[:3]: row[3] for row in rows_of(merge_workbooks(spark, sample_dir), *key, "institution_ca")}
+    shown = ("database", "file_id", "sheet_row", "institution_ca")
+    usual = {row[:3]: row[3] for row in rows_of(merge_workbooks(spark, sample_dir), *shown)}
     renamed = merge_with_site_settings(
         spark, sample_dir, wos_layout=WOS, dimensions_layout=DIMENSIONS
     )
-    flags = {row[:3]: row[3] for row in rows_of(renamed, *key, "institution_ca")}
+    flags = {row[:3]: row[3] for row in rows_of(renamed, *shown)}
     assert flags.keys() == usual.keys()
     assert {(usual[k], flags[k]) for k in usual if usual[k] != flags[k]} <= {(None, True)}
     assert set(rows_of(renamed, "sheet_name", "header_row")) == {("savedrecs", 1), ("Sheet1", 2)}

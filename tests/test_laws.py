@@ -117,7 +117,7 @@ def test_consortium_shares_are_whole_and_families_include_their_members(results)
     )
     per_publisher = totals_by(shares, "cost_share", "publisher_key")
     assert list(per_publisher.values()) == pytest.approx([1] * len(per_publisher))
-    assert total(shares, "papers") == total(families, "own_papers")
+    assert total(shares, "papers") == len(claims)
     claimed = Counter(row.institution_id for row in claims)
     for row in families:
         assert claimed[row.institution_id] == row.own_papers <= row.family_papers <= len(claims)

@@ -171,7 +171,8 @@ def test_watched_workbooks_are_taken_in_once(spark, site):
 def test_a_watch_accounts_for_every_file(spark, site):
     export = export_workbook([wos(0, "One")], WOS)
     delivered = dict.fromkeys(["2021/c.xlsx", "_b.xlsx", "a.xlsx", "savedrecs.xls"], export)
-    write_files(site.root / "wos", delivered | {"empty.xlsx": b"", "no rows.xlsx": export_workbook([], WOS)})
+    delivered |= {"empty.xlsx": b"", "no rows.xlsx": export_workbook([], WOS)}
+    write_files(site.root / "wos", delivered)
     folders = f"--wos {site.root}/wos --dimensions {site.root}/dim --output {site.folder}"
     options = parse_arguments(["watch", *folders.split()])
     options.action(spark, options)

@@ -143,7 +143,8 @@ def test_reruns_of_the_lookup_job_keep_earlier_verdicts(spark, tmp_path):
 
     papers = [dim(1, "One", "10.5555/a"), dim(2, "Two", "10.5555/b"), dim(3, "Three")]
     table, first = resolved_list(spark, str(tmp_path)), (1, day(1), "10.5555/a", True)
-    assert run(papers, first) == run(papers, first) == [(1, True, 1), (2, None, None), (3, None, None)]
+    for _ in range(2):
+        assert run(papers, first) == [(1, True, 1), (2, None, None), (3, None, None)]
     assert table.versions() == [1, 2]
     assert run(papers, (2, day(2), "10.5555/b", False))[:2] == [(1, True, 1), (2, False, 2)]
     assert table.versions() == [1, 2, 3]
