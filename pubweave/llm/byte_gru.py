@@ -40,7 +40,8 @@ class ByteGru(NamedTuple):
         # Padding shuts the gate so firmly that it changes no state and gets no gradient.
         inputs[:, 0, PADDING] = 1e3
         recurrent = random.normal(0, 0.5 / np.sqrt(hidden), (2, 3, hidden, hidden))
-        weights = inputs, recurrent, random.normal(0, 0.3, (2, labels, hidden)), np.zeros((labels, 1))
+        readout = random.normal(0, 0.3, (2, labels, hidden))
+        weights = inputs, recurrent, readout, np.zeros((labels, 1))
         return cls(*(each.astype(np.float32) for each in weights))
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
@@ -65,7 +66,7 @@ class ByteGru(NamedTuple):
             states = steps.before.transpose(0, 2, 1)[:, None]
             slopes.recurrent[way] = (states @ at_products).sum(axis=0)
             hidden = at_inputs.shape[-1]
-            cells = (windows[order][..., None].astype(np.int64) * hidden + np.arange(hidden)).ravel()
+            cells = (windows[order][..., None] * hidden + np.arange(hidden)).ravel()
             for gate, slope in enumerate(slopes.inputs[way]):
                 slope.flat = np.bincount(cells, at_inputs[:, gate].ravel(), slope.size)
         return slopes

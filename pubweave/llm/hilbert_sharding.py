@@ -136,13 +136,13 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
 
 def _plan_slices(places: DataFrame, slices: int) -> tuple[Column, list[int]]:
     """The slice of a ``place``, found by bisection, and the exact rank at which each one starts."""
-    shares = [(number + 1) / slices for number in range(slices)]
-    quantiles = F.percentile_approx("place", shares, max(10 * slices, 1_000))
+    place, shares = F.col("place"), [(number + 1) / slices for number in range(slices)]
+    quantiles = F.percentile_approx(place, shares, max(10 * slices, 1_000))
     ends = _long_array((places.agg(quantiles).first()[0] or [])[:-1])
     own_slice = F.aggregate(
         F.lit([1 << bit for bit in reversed(range(slices.bit_length()))]),
         F.lit(0),
-        lambda at, step: F.when(F.get(ends, at + step - 1) < F.col("place"), at + step).otherwise(at),
+        lambda at, step: at + F.when(F.get(ends, at + step - 1) < place, step).otherwise(0),
     )
     sizes = dict(places.select(own_slice.alias("slice")).groupBy("slice").count().collect())
     return own_slice, list(accumulate((sizes.get(at, 0) for at in range(slices - 1)), initial=0))

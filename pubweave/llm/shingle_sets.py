@@ -98,7 +98,8 @@ def link_tile(tile: pa.Table, percent: int) -> pa.Table:
         incidence[doc[inside], column[inside]] = 1
         overlap += (incidence[left] @ incidence[right].T).astype(np.int64)
 
-    a, b = np.nonzero((100 + percent) * overlap >= percent * np.add.outer(sizes[left], sizes[right]))
+    union = np.add.outer(sizes[left], sizes[right]) - overlap
+    a, b = np.nonzero(100 * overlap >= percent * union)
     least = least_connected(label[left[a]], label[right[b]], len(roots))
     moved = np.flatnonzero(least != np.arange(len(roots)))
     return pa.table({"node": roots[moved], "root": roots[least[moved]]})

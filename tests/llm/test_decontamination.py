@@ -45,7 +45,8 @@ def plain_search(text, items):
 @settings(deadline=None, max_examples=60)
 def test_every_occurrence_is_found(length, size, seed):
     draw = np.random.default_rng(seed)
-    patterns, text = np.unique(draw.integers(3, size=(5, length)), axis=0), draw.integers(-1, 3, size)
+    patterns = np.unique(draw.integers(3, size=(5, length)), axis=0)
+    text = draw.integers(-1, 3, size)
     assert sorted(zip(*PatternSet(patterns).search(text))) == [
         (at, row)
         for at in range(size - length + 1)
@@ -69,8 +70,8 @@ def test_hits_equal_a_plain_search_however_the_benchmark_is_split(spark, part_by
         " ".join(long[5][:9] + ["changed"] + long[5][10:]),
     ]
     rows = [*enumerate(texts), *ODD_ROWS]
-    docs = documents(spark, rows, partitions=1)
-    marked = rows_of(mark_contamination(docs, benchmark(spark, items), part_bytes=part_bytes), *SHOWN)
+    docs, tests = documents(spark, rows, partitions=1), benchmark(spark, items)
+    marked = rows_of(mark_contamination(docs, tests, part_bytes=part_bytes), *SHOWN)
     assert marked == in_order((n, *plain_search(text, items)) for n, text in rows)
     assert [row[0] for row in marked if row[-1]] == [0, 2, 3, 9004, 9007, 9007]
 

@@ -23,7 +23,8 @@ def cycle(letters, size, start=0):
 @pytest.fixture(scope="module")
 def lessons():
     draw = random.Random(8)
-    texts = [(cycle(name, draw.randrange(5, 900), n), name) for n in range(50) for name in ("abc", "acb")]
+    names = ("abc", "acb")
+    texts = [(cycle(name, draw.randrange(5, 900), n), name) for n in range(50) for name in names]
     return [(n, *text) for n, text in enumerate(texts)] + [(900, None, "abc"), (901, "abc", None)]
 
 

@@ -64,12 +64,14 @@ def tangled_texts():
     [Likeness(), Likeness(permutations=8, band_rows=1, stripe_shingles=2_000)],
 )
 def test_groups_equal_those_from_all_pairs(spark, likeness):
-    rows = [*enumerate(tangled_texts()), *ODD_ROWS, (-5, LONG_TEXT.upper() + " more"), (9010, "oNE")]
+    rows = [*enumerate(tangled_texts()), *ODD_ROWS]
+    rows += [(-5, LONG_TEXT.upper() + " more"), (9010, "oNE")]
     assert rows_of(group_near_duplicates(documents(spark, rows), likeness)) == plain_groups(rows)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    rows = [(n, "Copy of a text") for n in range(3, 400)] + [(1, None), (2, None), (0, "a"), (0, "a")]
+    rows = [(n, "Copy of a text") for n in range(3, 400)]
+    rows += [(1, None), (2, None), (0, "a"), (0, "a")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -64,6 +64,7 @@ def test_odd_rows_and_no_rows(spark, training):
 
 def test_the_job_agrees_with_hand_made_labels(spark, sample_dir):
     accepted = dict(rows_of(document_quality(spark, sample_dir), "doc_id", "accepted"))
+    labels = stored_rows(sample_dir, "labels")
     for quality, share in ((1, 0.99), (0, 0.95)):
-        ids = [row["doc_id"] for row in stored_rows(sample_dir, "labels") if row["quality"] == quality]
+        ids = [row["doc_id"] for row in labels if row["quality"] == quality]
         assert sum(accepted[n] == quality for n in ids) >= share * len(ids)

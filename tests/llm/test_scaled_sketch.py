@@ -23,7 +23,8 @@ def test_a_sketch_is_exactly_the_low_fraction_of_all_shingle_hashes(spark):
     docs = sketches.fingerprint_documents(documents(spark, rows))
     assert "Python" not in physical_plan(docs)
     found = rows_of(docs, "doc_id", sketches.sketch_text("text", scale=1), "fingerprint.sketch")
-    assert [(n, len(full)) for n, full, _ in found] == in_order((n, len(shingles(t))) for n, t in rows)
+    sizes = in_order((n, len(shingles(given))) for n, given in rows)
+    assert [(n, len(full)) for n, full, _ in found] == sizes
     for doc_id, full, sketch in found:
         assert sketch == [value for value in full if value < 2**60 // 8]
         assert doc_id != 1 or len(sketch) == pytest.approx(1_000, rel=0.1)

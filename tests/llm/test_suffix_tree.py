@@ -22,7 +22,8 @@ SETTINGS = TreeSettings(min_share=5e-4, prior_tokens=10, block_bytes=2_000, buck
 def histories(text):
     padded = ["< start"] * SETTINGS.max_depth + [*spaced_words(text), "end >"]
     for at in range(SETTINGS.max_depth, len(padded)):
-        yield [tuple(padded[at - depth : at]) for depth in range(SETTINGS.max_depth + 1)], padded[at]
+        contexts = [tuple(padded[at - depth : at]) for depth in range(SETTINGS.max_depth + 1)]
+        yield contexts, padded[at]
 
 
 class PlainTree:
@@ -92,7 +93,8 @@ def test_no_rows_and_no_training_rows(spark):
 def test_the_job_has_the_unigram_scores_of_sql_and_beats_them(spark, sample_dir, tmp_path):
     docs = pq.read_table(f"{sample_dir}/documents.parquet")
     held_out = [zlib.crc32(str(n).encode()) % 10 == 0 for n in docs["doc_id"].to_pylist()]
-    pq.write_table(docs.append_column("held_out", pa.array(held_out)), tmp_path / "documents.parquet")
+    docs = docs.append_column("held_out", pa.array(held_out))
+    pq.write_table(docs, tmp_path / "documents.parquet")
     expected = query_tables(str(tmp_path), definition_sql("unigram_scores"))
 
     scored = suffix_tree_scores(spark, sample_dir).toArrow()
