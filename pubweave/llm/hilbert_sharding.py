@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pubweave.llm.expressions import let
 from pubweave.operators.ordering import number_rows
 from pubweave.session import shuffle_partitions
-from pubweave.workspace import claim_output, materialize, temporary_tables
+from pubweave.workspace import materialize, temporary_tables
 
 _ADDED = ("curve_index", "shard", "slot")
 _PLACE_BITS = 63
@@ -74,16 +74,14 @@ def assign_shards(
     )
 
 
-def write_shards(sharded: DataFrame, folder: str, name: str = "shards") -> DataFrame:
-    """Store the result of :func:`assign_shards` as Parquet, a folder per shard, and scan it.
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Store the result of :func:`assign_shards` at a new ``path``, and return a scan of it.
 
-    There is no further shuffle: many tasks share a large shard, each writing a run of it.
+    Each shard is a folder of Parquet files. There is no further shuffle: many tasks share a large
+    shard, each writing a run of it.
     """
-    spark = sharded.sparkSession
-    path = claim_output(spark, folder, f"{name}.parquet")
-    ordered = sharded.sortWithinPartitions("shard", "slot")
-    ordered.write.mode("overwrite").partitionBy("shard").parquet(path)
-    return spark.read.schema(sharded.schema).parquet(path)
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
 def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:

@@ -21,7 +21,7 @@ from pubweave.llm.quality import score_quality, train_quality_model
 from pubweave.llm.sentence_pieces import encode_documents
 from pubweave.llm.suffix_tree import score_documents
 from pubweave.llm.url_filter import ALLOW, BLOCK, UrlPolicy
-from pubweave.sources.tables import read_table
+from pubweave.sources.tables import read_table, table_path
 from pubweave.workspace import output_or_scratch
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -100,7 +100,8 @@ def hilbert_shards(
     size = F.octet_length(text).cast("long") + 1
     docs = read_table(spark, data_dir, "documents").withColumn("size", size)
     sharded = assign_shards(docs, ["lang", "source", "size"], shards)
-    return write_shards(sharded, output_or_scratch(spark, output_dir)).select(
+    path = table_path(output_or_scratch(spark, output_dir), "shards")
+    return write_shards(sharded, path).select(
         "doc_id",
         "size",
         F.crc32(text).alias("text_crc32"),

@@ -92,8 +92,7 @@ def link_tile(tile: pa.Table, percent: int) -> pa.Table:
 
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right"))
     overlap = np.zeros((len(left), len(right)), np.int64)
-    for number in np.unique(block):
-        inside = block == number
+    for inside in np.split(np.argsort(block), np.cumsum(np.bincount(block)))[:-1]:
         incidence = np.zeros((len(tile), column[inside].max() + 1), np.float32)
         incidence[doc[inside], column[inside]] = 1
         overlap += (incidence[left] @ incidence[right].T).astype(np.int64)

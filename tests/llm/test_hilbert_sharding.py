@@ -49,8 +49,8 @@ def test_a_filter_on_either_skewed_column_skips_most_files(spark, tmp_path):
         assert sum(box[name]["min"] <= value <= box[name]["max"] for box in boxes) <= 12
 
     assert physical_plan(sharded).count("Exchange") == 1
-    write_shards(sharded, str(tmp_path))
-    files = tmp_path.glob("shards.parquet/shard=*/*.parquet")
+    write_shards(sharded, str(tmp_path / "shards"))
+    files = tmp_path.glob("shards/shard=*/*.parquet")
     runs = [pq.read_table(file)["slot"].to_pylist() for file in files]
     assert sum(map(len, runs)) == 4_000
     assert all(run == list(range(run[0], run[-1] + 1)) for run in runs)
