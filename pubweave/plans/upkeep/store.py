@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +14,7 @@ from pubweave.operators.joins import lookup_join
 from pubweave.operators.records import stack, with_suspicious_flag
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, MergeRules
+from pubweave.session import run_together
 from pubweave.sources.layouts import COMBINED_SCHEMA
 from pubweave.sources.stored_table import StoredTable
 from pubweave.workspace import child_path, list_paths, materialize, temporary_tables
@@ -93,9 +96,12 @@ class PublicationStore:
             entering, displaced, size = arrivals, arrivals.limit(0), arrivals.count()
             if finished:
                 entering, displaced = self._contest_titles(arrivals)
-            has_doi = F.col("doi").isNotNull()
-            self._dois.commit(load_no, entering.where(has_doi), displaced.where(has_doi), size)
-            verdicts = self._check_dois(load_no, stack(entering, displaced))
+            indexed = (rows.dropna(subset=["doi"]) for rows in (entering, displaced))
+            _, verdicts = run_together(
+                eligible.sparkSession,
+                partial(self._dois.commit, load_no, *indexed, size),
+                partial(self._check_dois, load_no, entering, displaced),
+            )
             changed = self._settle(entering, displaced, verdicts)
             self._holders.commit(load_no, changed, displaced, size)
 
@@ -109,9 +115,15 @@ class PublicationStore:
         beaten = contests.where(~is_taken).select("database", "challenger").toDF(*RECORD_KEY)
         return arrivals.join(beaten, list(RECORD_KEY), "left_anti"), contests.where(is_taken)
 
-    def _check_dois(self, load_no: int, moved: DataFrame) -> DataFrame:
-        """Whether WoS knows the DOI of each Dimensions holder for which that may be news."""
-        entries = self._dois.find(moved)
+    def _check_dois(self, load_no: int, entering: DataFrame, displaced: DataFrame) -> DataFrame:
+        """Whether WoS knows the DOI of each Dimensions holder for which that may be news.
+
+        The outcome is the same whether or not the index already has this load.
+        """
+        moved = stack(entering, displaced)
+        earlier = self._dois.find(moved).where(F.col("load_no") < load_no)
+        staying = earlier.join(displaced, list(RECORD_KEY), "left_anti")
+        entries = stack(staying, entering.dropna(subset=["doi"]))
         witnesses = stack(entries.withColumn("known", F.lit(True)), moved.select("database", "doi"))
         in_wos = (
             witnesses.where(from_wos())
