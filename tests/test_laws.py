@@ -158,3 +158,36 @@ def test_author_rows_add_up_to_their_verdicts(results):
     assert total(verdicts, "pieces") == len(authors)
     assert total(verdicts, "located") == sum(row.location is not None for row in authors)
     assert all(row.all_local for row in verdicts if row.all_local_strict)
+
+
+def test_comparisons_of_the_sources_hold_for_the_records_that_they_name(results):
+    eligible, conflicts, accuracy, named, queue = results(
+        "eligible_records",
+        "source_conflicts_by_doi",
+        "inference_accuracy",
+        "resolve_ca_from_named_authors",
+        "unresolved_ca_worklist",
+    )
+    records = {(row.database, row.record_id): row for row in eligible}
+    for row in conflicts:
+        first, second = records["WoS", row.wos_record_id], records["Dimensions", row.dim_record_id]
+        assert first.doi == second.doi == row.doi
+        assert row.title_differs or row.journal_differs or row.year_differs
+        assert not row.year_differs or first.publication_year != second.publication_year
+    assert all(row.confirmed <= min(row.claimed, row.truly_local) <= row.papers for row in accuracy)
+    still_open = {row.record_id for row in named if row.institution_ca is None}
+    assert still_open < {row.record_id for row in queue}
+
+
+def test_rankings_and_forecasts_stay_within_each_publishers_local_papers(results):
+    mix, journals, forecasts, roster, [report] = results(
+        "open_access_mix",
+        "top_journals_per_publisher",
+        "forecast_ca_output",
+        "corresponding_author_roster",
+        "merge_report",
+    )
+    local = totals_by(mix, "papers", "publisher_key")
+    assert journals and totals_by(journals, "papers", "publisher_key") <= local
+    assert all(row.history_papers + row.actual <= local[row.publisher_key,] for row in forecasts)
+    assert roster and all(row.publishers <= row.papers <= report.wos_matched for row in roster)

@@ -9,6 +9,7 @@ from pubweave.workspace import (
     list_paths,
     materialize,
     scratch_dir,
+    supersede,
     temporary_tables,
 )
 
@@ -46,3 +47,12 @@ def test_only_the_tables_made_inside_a_block_are_deleted_with_it(spark):
         assert list_paths(spark, folder, "*")
     assert list_paths(spark, folder, "*") == []
     assert before.count() == 3
+
+
+def test_a_pass_replaces_the_one_before_but_never_a_table_from_elsewhere(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    first = supersede(given, given, "pass")
+    first_folder = first.inputFiles()[0].rpartition("/")[0]
+    second = supersede(first, first.where("id > 0"), "pass")
+    assert (given.count(), second.count(), list_paths(spark, first_folder, "*")) == (3, 2, [])
