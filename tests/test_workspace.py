@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from pubweave.session import run_together
 from pubweave.workspace import (
     CHECKPOINT_SETTING,
     list_paths,
@@ -56,3 +57,10 @@ def test_a_pass_replaces_the_one_before_but_never_a_table_from_elsewhere(spark,
     first_folder = first.inputFiles()[0].rpartition("/")[0]
     second = supersede(first, first.where("id > 0"), "pass")
     assert (given.count(), second.count(), list_paths(spark, first_folder, "*")) == (3, 2, [])
+
+
+def test_temporary_tables_of_actions_that_run_together_are_deleted_too(spark):
+    with temporary_tables(spark):
+        [table] = run_together(spark, lambda: materialize(spark.range(3), "threaded"))
+        folder = table.inputFiles()[0].rpartition("/")[0]
+    assert list_paths(spark, folder, "*") == []
