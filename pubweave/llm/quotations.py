@@ -3,6 +3,7 @@
 Lines that start with ``>`` are quoted, one level per mark. Quoted passages are normalised, hashed
 and joined to the message of the same conversation that first wrote them. A message answers the
 one that it quotes most directly, and is then given without its quotations, in reply order.
+Texts are parsed where they lie; until the last join only hashes and numbers are shuffled.
 """
 
 from __future__ import annotations
@@ -33,18 +34,14 @@ def thread_messages(messages: DataFrame) -> DataFrame:
 
     ``reply_to`` is the turn quoted at the lowest level, then at the greatest length, then last.
     A message with no recognised quotation answers the one before it. Messages count in order of
-    turn (nulls last), role and text. Repeated rows count once, all rows without a ``conv_id`` are
-    one conversation, a null text stays null, and other columns are ignored.
+    turn (nulls last), role and a digest. Repeated rows count once, all rows without a ``conv_id``
+    are one conversation, a null text stays null, and other columns are ignored.
     """
-    distinct = messages.select("conv_id", "turn", "role", "text").distinct()
-    order = [F.col("turn").asc_nulls_last(), "role", F.sha2("text", 256)]
-    lines = F.col("lines")
+    lines, content = F.col("lines"), F.struct("conv_id", "turn", "role", "text")
     parsed = materialize(
-        number_rows(distinct, ["conv_id"], order, "seq")
-        .withColumn("lines", _parse_lines(F.col("text")))
-        .select(
+        messages.withColumn("lines", _parse_lines(F.col("text"))).select(
+            F.unhex(F.md5(F.to_json(content))).alias("message"),
             F.struct("conv_id").alias("thread"),
-            "seq",
             "turn",
             "role",
             _without_quotes(F.col("text"), lines).alias("text"),
@@ -52,15 +49,21 @@ def thread_messages(messages: DataFrame) -> DataFrame:
         ),
         "messages",
     )
-    quoting = materialize(_link_quotes(parsed), "quotations")
-    parent = F.coalesce("quoted", F.col("seq") - 1).alias("parent")
-    replies = parsed.join(quoting, _MESSAGE, "left").select(*_MESSAGE, parent)
+    order = [F.col("turn").asc_nulls_last(), "role", "message"]
+    headers = parsed.drop("text", "passages").distinct()
+    headers = materialize(number_rows(headers, ["thread"], order, "seq"), "headers")
+    passages = parsed.select("message", "passages").dropDuplicates(["message"])
+    quoting = materialize(_link_quotes(passages.join(headers, "message")), "quotations")
 
-    answered = parsed.select("thread", "seq", "turn").toDF("thread", "parent", "reply_to")
-    placed = lookup_join(order_replies(replies), answered, ["thread", "parent"])
+    parent = F.coalesce("quoted", F.col("seq") - 1).alias("parent")
+    linked = headers.join(quoting, _MESSAGE, "left")
+    answered = headers.select("thread", "seq", "turn").toDF("thread", "parent", "reply_to")
+    placed = lookup_join(
+        order_replies(linked.select(*_MESSAGE, parent)), answered, ["thread", "parent"]
+    )
+    texts = parsed.select("message", "text").dropDuplicates(["message"])
     return (
-        parsed.join(placed, _MESSAGE)
-        .join(quoting, _MESSAGE, "left")
+        texts.join(linked.join(placed, _MESSAGE), "message")
         .withColumn("quotes", F.coalesce("quotes", F.array()))
         .select("thread.conv_id", "position", "turn", "role", "reply_to", "depth", "text", "quotes")
     )

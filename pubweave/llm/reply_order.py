@@ -1,6 +1,9 @@
-"""Depth-first order of reply trees of any depth and width, by ranking their Euler tours.
+"""Depth-first order of reply trees of any depth and width.
 
-A walk around a tree is a linked list (Tarjan and Vishkin, 1985). Its stops are ``(seq, done)``:
+A short thread is ordered within one row, by sorting the paths from its top to each message. A
+long one stays spread over the cluster and gets the same order from its Euler tour.
+
+That walk around a tree is a linked list (Tarjan and Vishkin, 1985). Its stops are ``(seq, done)``:
 being at message ``seq`` with ``done`` of its replies finished. Pointer jumping adds up, for every
 stop, the messages entered and the levels descended before it. Each stop has one predecessor and
 one successor, so no join key is ever hot, and a list of n stops takes log n passes.
@@ -11,15 +14,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pubweave.operators.joins import with_group_stats
 from pubweave.operators.ordering import number_rows
 from pubweave.workspace import materialize, supersede
 
 
-def order_replies(replies: DataFrame) -> DataFrame:
+def order_replies(replies: DataFrame, short_thread: int = 512) -> DataFrame:
     """Add ``position``, from 1, and ``depth``, from 0, to ``thread``, ``seq`` and ``parent``.
 
     ``seq`` numbers a thread's messages from 1. ``parent`` is a lower number, or 0 at the top.
     """
+    length = [F.max("seq").alias("length")]
+    sized = materialize(with_group_stats(replies, ["thread"], length, salt_by="seq"), "replies")
+    is_short = F.col("length") <= short_thread
+    short, long = _order_by_paths(sized.where(is_short)), sized.where(~is_short)
+    return short if long.isEmpty() else short.unionByName(_order_by_tour(long))
+
+
+def _order_by_paths(replies: DataFrame) -> DataFrame:
+    def extend(paths: Column, reply: Column) -> Column:
+        above = paths[reply["parent"].cast("int")]
+        return F.array_append(paths, F.array_append(above, reply["seq"]))
+
+    top = F.array(F.array(F.lit(0))).cast("array<array<long>>")
+    paths = F.aggregate(F.sort_array(F.collect_list(F.struct("seq", "parent"))), top, extend)
+    return (
+        replies.groupBy("thread")
+        .agg(F.sort_array(paths).alias("paths"))
+        .select("thread", F.posexplode("paths").alias("position", "path"))
+        .where("position > 0")
+        .select(
+            "thread",
+            F.element_at("path", -1).alias("seq"),
+            F.element_at("path", -2).alias("parent"),
+            F.col("position").cast("long"),
+            (F.size("path") - 2).cast("long").alias("depth"),
+        )
+    )
+
+
+def _order_by_tour(replies: DataFrame) -> DataFrame:
     ranked = number_rows(replies, ["thread", "parent"], ["seq"], "rank")
     answers = replies.groupBy("thread", F.col("parent").alias("seq")).count()
     seq, parent, rank = F.col("seq"), F.col("parent"), F.col("rank")
@@ -28,8 +62,8 @@ def order_replies(replies: DataFrame) -> DataFrame:
         _move(_stop(seq, F.lit(0)), before_entry, entered=1, descended=1),
         _move(_stop(parent, rank), _stop(seq, F.coalesce("count", F.lit(0))), 0, -1),
     )
-    tour = ranked.join(answers, ["thread", "seq"], "left").select("thread", "parent", F.inline(moves))
-    tour = materialize(tour, "tour")
+    counted = ranked.join(answers, ["thread", "seq"], "left")
+    tour = materialize(counted.select("thread", "parent", F.inline(moves)), "tour")
     while not tour.where(F.col("before").isNotNull()).isEmpty():
         tour = supersede(tour, _jump(tour), "tour")
     return tour.where("stop.done = 0").select(

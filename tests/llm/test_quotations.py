@@ -86,7 +86,8 @@ def test_no_rows(spark):
     assert format_conversations(thread_messages(messages(spark, []))).collect() == []
 
 
-def test_chains_stars_and_forests_are_ordered_as_by_recursion(spark):
+@pytest.mark.parametrize("short_thread", [512, 10])
+def test_chains_stars_and_forests_are_ordered_as_by_recursion(spark, short_thread):
     draw = random.Random(9)
     shapes = [lambda seq: seq - 1, lambda seq: min(seq - 1, 1), draw.randrange]
     rows = [(thread, seq, shapes[thread](seq)) for thread in range(3) for seq in range(1, 60)]
@@ -96,7 +97,7 @@ def test_chains_stars_and_forests_are_ordered_as_by_recursion(spark):
             yield seq, node, depth
             yield from walk(thread, seq, depth + 1)
 
-    ordered = order_replies(frame(spark, rows, "thread int, seq long, parent long"))
+    ordered = order_replies(frame(spark, rows, "thread int, seq long, parent long"), short_thread)
     assert rows_of(ordered, "thread", F.col("position") - 1, "seq", "parent", "depth") == [
         (thread, n, *step) for thread in range(3) for n, step in enumerate(walk(thread, 0, 0))
     ]
