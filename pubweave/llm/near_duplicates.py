@@ -78,8 +78,8 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
         "signatures",
     )
     linkable = F.when(F.col("doc_id").isNotNull() & (F.col("size") > 0), F.col("digest"))
-    first_copy = [F.min("doc_id").alias("node")]
-    copies = with_group_stats(signed.withColumn("digest", linkable), ["digest"], first_copy, "doc_id")
+    keyed, first_copy = signed.withColumn("digest", linkable), F.min("doc_id").alias("node")
+    copies = with_group_stats(keyed, ["digest"], [first_copy], salt_by="doc_id")
     own_bands = F.when(F.col("node") == F.col("doc_id"), F.col("bands")).alias("bands")
     members = materialize(
         copies.select("doc_id", "size", F.coalesce("node", "doc_id").alias("node"), own_bands),
@@ -120,7 +120,8 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
 def _link_sets(docs: DataFrame, buckets: DataFrame, likeness: Likeness) -> DataFrame:
     sets = _fetch_sets(docs, buckets, likeness.width)
     groups = connected_components(_pivot_links(buckets, sets, likeness))
-    unsettled = materialize(_mixed(with_root(buckets.select("bucket", "node"), groups)), "unsettled")
+    entries = with_root(buckets.select("bucket", "node"), groups)
+    unsettled = materialize(_mixed(entries), "unsettled")
     if not unsettled.isEmpty():
         links = _tile_links(_possible_links(unsettled, sets, likeness), sets, likeness)
         groups = connected_components(groups.unionByName(links))
@@ -147,12 +148,13 @@ def _fetch_sets(docs: DataFrame, buckets: DataFrame, width: int) -> DataFrame:
 
 def _pivot_links(buckets: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     fitting = buckets.where(likeness.allows(F.col("pivot_size"), F.col("size")))
-    pairs = fitting.select("node", "pivot").distinct()
+    # A member has few pivots. Once the pairs carry its set, a hot pivot is split by its true work.
+    pairs = fitting.select("node", "pivot").distinct().join(sets, "node")
     pairs = lookup_join(pairs, sets.toDF("pivot", "pivot_shingles"), ["pivot"], "inner")
     overlap = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     both = F.size("shingles").cast("long") + F.size("pivot_shingles")
     similar = (100 + likeness.percent) * overlap >= likeness.percent * both
-    return pairs.join(sets, "node").where(similar).select("node", "pivot")
+    return pairs.where(similar).select("node", "pivot")
 
 
 def _mixed(entries: DataFrame) -> DataFrame:
