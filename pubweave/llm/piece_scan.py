@@ -22,6 +22,7 @@ from pubweave.llm.batches import byte_slices, list_array, ranges
 from pubweave.llm.piece_lattice import Lattice
 from pubweave.llm.piece_vocabulary import Vocabulary
 from pubweave.session import shuffle_partitions
+from pubweave.workspace import materialize
 
 # For each entry and exit state: the best score, and for a product the state between its halves.
 Matrix = dict[int, dict[int, tuple[float, int | None]]]
@@ -38,15 +39,12 @@ def scan_texts(texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> Da
 
     No group here is larger than the one text that it came from.
     """
-    reach = vocabulary.reach
-    chunks = (
-        texts.mapInArrow(
-            lambda batches: _cut(batches, chunk_chars, reach),
-            f"{_CHUNK_FIELDS}, text string, lead long, size long",
-        )
-        .repartition(shuffle_partitions(texts.sparkSession), *_CHUNK)
-        .distinct()
+    reach, tasks = vocabulary.reach, shuffle_partitions(texts.sparkSession)
+    chunks = texts.dropDuplicates(["digest"]).mapInArrow(
+        lambda batches: _cut(batches, chunk_chars, reach),
+        f"{_CHUNK_FIELDS}, text string, lead long, size long",
     )
+    chunks = materialize(chunks.repartition(tasks, *_CHUNK), "chunks")
     matrices = chunks.mapInArrow(
         lambda batches: (_transfer_matrices(part, vocabulary) for part in _slices(batches)),
         f"{_CHUNK_FIELDS}, cells array<struct<entry: long, exit: long, score: double>>",

@@ -26,6 +26,7 @@ from pubweave.llm.piece_lattice import Lattice
 from pubweave.llm.piece_scan import scan_texts
 from pubweave.llm.piece_vocabulary import SPACE_MARK, Vocabulary
 from pubweave.operators.joins import lookup_join
+from pubweave.workspace import materialize
 
 _TEXT_BYTES = 16 << 20
 _LATTICE_BYTES = 1 << 17
@@ -61,11 +62,12 @@ def encode_documents(
         results(direct["ids"], direct["restored"] & (spaced == text))
     )
 
-    giants, digest = docs.where(is_giant), F.sha2(text, 256).alias("digest")
-    scanned = scan_texts(giants.select(digest, prepared.alias("text")), vocabulary, chunk_chars)
-    own = giants.drop("token_ids").columns
-    rows = giants.select(digest, F.struct(*(f"`{name}`" for name in own)).alias("row"))
-    joined = lookup_join(rows, scanned.hint("merge"), ["digest"], "inner")
+    row = F.struct("*").alias("row")
+    giants = docs.where(is_giant).drop("token_ids").select(F.sha2(text, 256).alias("digest"), row)
+    giants = materialize(giants, "giant-texts")
+    texts = giants.select("digest", "row.text").withColumn("text", prepared)
+    scanned = scan_texts(texts, vocabulary, chunk_chars)
+    joined = lookup_join(giants, scanned.hint("merge"), ["digest"], "inner")
     encoded, ids = joined.select("row.*", F.col("ids").alias("token_ids")), F.col("token_ids")
     restored = decode_ids(ids, vocabulary) == text
     return ordinary.unionByName(encoded.withColumns(results(ids, restored)))
@@ -79,7 +81,8 @@ def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     def spell(lists: pa.Array) -> pa.Array:
         spelt = _spell(lists, vocabulary)
-        bare = pc.if_else(pc.starts_with(spelt, " "), pc.binary_replace_slice(spelt, 0, 1, ""), spelt)
+        shortened = pc.binary_replace_slice(spelt, 0, 1, "")
+        bare = pc.if_else(pc.starts_with(spelt, " "), shortened, spelt)
         return pc.if_else(lists.is_valid(), bare, None)
 
     return F.make_valid_utf8(F.arrow_udf(spell, "binary")(ids).cast("string"))
