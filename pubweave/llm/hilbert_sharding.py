@@ -21,6 +21,7 @@ from pubweave.workspace import materialize, temporary_tables
 
 _ADDED = ("curve_index", "shard", "slot")
 _PLACE_BITS = 63
+_DRAWS_PER_SLICE = 200
 
 
 def assign_shards(
@@ -29,6 +30,7 @@ def assign_shards(
     shards: int,
     tie_break: Sequence[str] = ("doc_id",),
     bits: int = 6,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Add each row's ``curve_index``, its ``shard``, and its ``slot`` there, both from 0.
 
@@ -38,7 +40,8 @@ def assign_shards(
     still tie get neighbouring slots in either order. With fewer rows than shards, some stay empty.
 
     All planning reads a narrow copy of the dimensions. The rows themselves are shuffled once,
-    into slices of the curve whose first ranks are known beforehand.
+    into slices of the curve whose first ranks are known beforehand. Give a row's bytes as its
+    ``weight`` to keep those tasks even where large rows lie together; it changes no result.
     """
     lot_bits = _PLACE_BITS - bits * len(dimensions)
     if shards < 1 or not 0 < lot_bits < _PLACE_BITS:
@@ -47,14 +50,14 @@ def assign_shards(
     axes = [f"axis{number}" for number in range(len(dimensions))]
     lot = F.shiftrightunsigned(F.xxhash64(*tie_break), 64 - lot_bits)
     own = F.struct(*(f"`{name}`" for name in rows.drop(*_ADDED).columns))
-    points = rows.select(own, lot, *dimensions).toDF("row", "lot", *axes)
+    points = rows.select(own, lot, F.lit(weight), *dimensions).toDF("row", "lot", "weight", *axes)
 
     with temporary_tables(spark):
         narrow = materialize(points.drop("row"), "dimensions")
         total = narrow.count()
         cells = [_quantise(narrow, axis, total, 1 << bits) for axis in axes]
         place = F.shiftleft(hilbert_index(cells, bits), lot_bits) + F.col("lot")
-        places = materialize(narrow.select(place.alias("place")), "places")
+        places = materialize(narrow.select(place.alias("place"), "weight"), "places")
         own_slice, first_ranks = _plan_slices(places, shuffle_partitions(spark))
 
     in_slice = F.row_number().over(Window.partitionBy("slice").orderBy("place"))
@@ -136,7 +139,10 @@ def _plan_slices(places: DataFrame, slices: int) -> tuple[Column, list[int]]:
     """The slice of a ``place``, found by bisection, and the exact rank at which each one starts."""
     place, shares = F.col("place"), [(number + 1) / slices for number in range(slices)]
     quantiles = F.percentile_approx(place, shares, max(10 * slices, 1_000))
-    ends = _long_array((places.agg(quantiles).first()[0] or [])[:-1])
+    # The ends only balance the tasks, so rows drawn in proportion to their weight may set them.
+    unit = (places.agg(F.sum("weight")).first()[0] or 0) / (_DRAWS_PER_SLICE * slices)
+    drawn = places.where((F.xxhash64(place) / 2.0**64 + 0.5) * unit <= F.col("weight"))
+    ends = _long_array((drawn.agg(quantiles).first()[0] or [])[:-1])
     own_slice = F.aggregate(
         F.lit([1 << bit for bit in reversed(range(slices.bit_length()))]),
         F.lit(0),

@@ -99,7 +99,7 @@ def hilbert_shards(
     text = F.coalesce("text", F.lit(""))
     size = F.octet_length(text).cast("long") + 1
     docs = read_table(spark, data_dir, "documents").withColumn("size", size)
-    sharded = assign_shards(docs, ["lang", "source", "size"], shards)
+    sharded = assign_shards(docs, ["lang", "source", "size"], shards, weight=F.col("size"))
     path = table_path(output_or_scratch(spark, output_dir), "shards")
     return write_shards(sharded, path).select(
         "doc_id",

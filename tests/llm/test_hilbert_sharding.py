@@ -67,6 +67,17 @@ def test_odd_rows_and_a_crowded_cell_are_cut_evenly(spark, many_tasks, rows):
     )
 
 
+def test_weights_even_out_the_tasks_without_moving_a_row(spark):
+    size = F.when(F.col("id") % 20 == 0, 1_000).otherwise(1).alias("size")
+    table = spark.range(4_000).select(F.col("id").alias("doc_id"), size)
+    weighted = assign_shards(table, ["size"], 3, weight=F.col("size"))
+    assert rows_of(weighted) == rows_of(assign_shards(table, ["size"], 3))
+    loads = defaultdict(int)
+    for task, size in rows_of(weighted, F.spark_partition_id(), "size"):
+        loads[task] += size
+    assert max(loads.values()) < 0.2 * sum(loads.values())
+
+
 def test_the_job_places_every_document(spark, sample_dir):
     texts = {doc["doc_id"]: doc["text"].encode() for doc in stored_rows(sample_dir, "documents")}
     sharded = hilbert_shards(spark, sample_dir)
