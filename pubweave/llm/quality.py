@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pubweave.llm.batches import list_array, text_results
 from pubweave.llm.descent import descend
 from pubweave.llm.quality_signals import LABELLERS, TextSignals
+from pubweave.workspace import materialize
 
 # Before any evidence, a labeller counts as right in 8 of 10 votes, and so many texts as good.
 _PRIOR_RIGHT, _PRIOR_VOTES = 8, 10
@@ -98,14 +99,14 @@ def train_quality_model(
 
     lot = F.pmod(F.xxhash64("doc_id", "text"), _LOTS).alias("lot")
     share = settings.sample_docs / max(int(counts.sum()), 1)
-    drawn = docs.select("text", lot).where(F.col("lot") < share * _LOTS)
+    drawn = materialize(docs.select("text", lot).where(F.col("lot") < share * _LOTS), "sample")
     described = text_results(
         docs,
         lambda texts: _describe(texts, settings.bits),
         "votes array<byte>, slots array<int>, shares array<float>",
     )
     sample = drawn.orderBy("lot").limit(settings.sample_docs).withColumns(described).drop("text")
-    return _fit_scorer(sample.toArrow(), labels, settings)
+    return _fit_scorer(sample.toArrow().sort_by("lot"), labels, settings)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
