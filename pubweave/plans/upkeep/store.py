@@ -96,11 +96,14 @@ class PublicationStore:
             entering, displaced, size = arrivals, arrivals.limit(0), arrivals.count()
             if finished:
                 entering, displaced = self._contest_titles(arrivals)
-            indexed = (rows.dropna(subset=["doi"]) for rows in (entering, displaced))
+            indexed = (
+                entering.select(*self._dois.schema.names).dropna(),
+                displaced.select(*RECORD_KEY, "doi").dropna(),
+            )
             _, verdicts = run_together(
                 eligible.sparkSession,
                 partial(self._dois.commit, load_no, *indexed, size),
-                partial(self._check_dois, load_no, entering, displaced),
+                partial(self._check_dois, load_no, *indexed),
             )
             changed = self._settle(entering, displaced, verdicts)
             self._holders.commit(load_no, changed, displaced, size)
@@ -123,7 +126,7 @@ class PublicationStore:
         moved = stack(entering, displaced)
         earlier = self._dois.find(moved).where(F.col("load_no") < load_no)
         staying = earlier.join(displaced, list(RECORD_KEY), "left_anti")
-        entries = stack(staying, entering.dropna(subset=["doi"]))
+        entries = stack(staying, entering)
         witnesses = stack(entries.withColumn("known", F.lit(True)), moved.select("database", "doi"))
         in_wos = (
             witnesses.where(from_wos())

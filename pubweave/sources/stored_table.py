@@ -68,6 +68,8 @@ class StoredTable:
             return empty_table(self.spark, self.schema)
         leaves = values.select(self._bucket(_BUCKET_LEVELS)).distinct().toArrow()[0].to_pylist()
         buckets = {leaf >> up for leaf in leaves for up in range(_BUCKET_LEVELS + 1)}
+        stored = (path for folder in folders for path in list_paths(self.spark, folder, "*=*"))
+        buckets &= {int(path.rpartition("=")[2]) for path in stored}
         touched = F.expr(f"_bucket IN ({', '.join(map(str, buckets or [0]))})")
         rows = self._current(folders, touched)
         return lookup_join(rows, values.distinct(), [self.bucket_by], "left_semi")
@@ -140,7 +142,7 @@ class StoredTable:
         if self.bucket_by:
             level = min((expected_rows // 128).bit_length() // 2, _BUCKET_LEVELS)
             rows = rows.withColumn("_bucket", self._bucket(level)).hint("rebalance", "_bucket")
-            split_by = (*split_by, "_bucket")
+            split_by = ("_bucket", *split_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*split_by).parquet(folder)
         return folder
