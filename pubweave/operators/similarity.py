@@ -42,7 +42,7 @@ def similar_by_words(items: DataFrame, threshold: float, min_words: int = 1) ->
         .select("member", F.array_join("words", " ").alias("text"))
     )
     members = materialize(_with_text_id(canonical, "text"), "word-sets")
-    texts = members.groupBy("text_id", "text").agg(F.count("*").alias("copies"))
+    texts = _distinct_texts(members, "text")
 
     share = Fraction(str(threshold))
     prefixes = materialize(_rarest_words(texts, share), "prefixes")
@@ -53,7 +53,7 @@ def similar_by_words(items: DataFrame, threshold: float, min_words: int = 1) ->
         .select(left["text_id"].alias("left"), right["text_id"].alias("right"))
     )
     alike = _verify(candidates, texts, lambda text: F.split(text, " "), threshold)
-    equal = texts.where(F.col("copies") > 1).select("text_id", "text_id", F.lit(1.0))
+    equal = texts.where("lone IS NULL").select("text_id", "text_id", "lone", "lone", F.lit(1.0))
     return (
         _expand_copies(alike.union(equal), members)
         .where((F.col("similarity") < 1) | (left < right))
@@ -82,7 +82,7 @@ def similar_by_trigrams(
         F.struct("query", "found").alias("member"), F.isnotnull("query").alias("is_left"), "text"
     )
     members = materialize(_with_text_id(items, "is_left", "text"), "texts")
-    texts = members.select("text_id", "is_left", "text").distinct()
+    texts = _distinct_texts(members, "is_left", "text")
 
     shape = bands_needed(band_length, threshold, recall), band_length
     asked = _band_entries(texts.where("is_left"), band_signatures("text", *shape))
@@ -111,6 +111,12 @@ def _with_text_id(items: DataFrame, *identity: str) -> DataFrame:
     return items.withColumn("text_id", F.unhex(F.md5(F.concat_ws(":", *parts))))
 
 
+def _distinct_texts(members: DataFrame, *identity: str) -> DataFrame:
+    """One row per ``text_id``, with its ``lone`` member, which is null if it has copies."""
+    lone = F.when(F.count("*") == 1, F.first("member")).alias("lone")
+    return members.groupBy("text_id", *identity).agg(lone)
+
+
 def _band_entries(texts: DataFrame, signatures: Column) -> DataFrame:
     spread = texts.repartition(shuffle_partitions(texts.sparkSession), "text_id")
     # An inner explode would make the optimiser call the Python function once more, as a filter.
@@ -172,25 +178,31 @@ def _prefix_signatures(prefixes: DataFrame, share: Fraction) -> DataFrame:
 def _verify(
     candidates: DataFrame, texts: DataFrame, tokens: Callable[[Column], Column], threshold: float
 ) -> DataFrame:
-    """The distinct pairs of text ids that really are alike, with their similarity."""
+    """The distinct pairs of text ids that really are alike, their lone members and similarity."""
     pairs = candidates.distinct()
     for side in ("left", "right"):
-        side_texts = texts.select(F.col("text_id").alias(side), F.col("text").alias(f"{side}_text"))
+        names = (side, f"{side}_text", f"{side}_lone")
+        side_texts = texts.select("text_id", "text", "lone").toDF(*names)
         pairs = lookup_join(pairs, side_texts, [side], "inner")
+    ends = ("left", "right", "left_lone", "right_lone")
     both = (tokens(F.col("left_text")).alias("a"), tokens(F.col("right_text")).alias("b"))
     return (
-        pairs.select("left", "right", _computed_once(*both))
-        .select("left", "right", jaccard("a", "b").alias("similarity"))
+        pairs.select(*ends, _computed_once(*both))
+        .select(*ends, jaccard("a", "b").alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
 
 def _expand_copies(text_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """From pairs of text ids to pairs of the members that have those texts."""
-    ends = text_pairs.select(
+    """From pairs of text ids to pairs of members. Only texts with copies have to be tiled."""
+    pairs = materialize(text_pairs, "text-pairs")
+    has_copies = F.isnull("left_lone") | F.isnull("right_lone")
+    ends = pairs.where(has_copies).select(
         F.struct("left", "right", "similarity").alias("bucket"),
         F.posexplode(F.array("left", "right")).alias("end", "text_id"),
     )
-    entries = members.select("text_id", "member").join(materialize(ends, "text-pairs"), "text_id")
+    entries = members.select("text_id", "member").join(ends, "text_id")
     sides = {"is_left": F.col("end") == 0, "is_right": F.col("end") == 1}
-    return match_in_buckets(entries.withColumns(sides)).select("left", "right", "bucket.similarity")
+    tiled = match_in_buckets(entries.withColumns(sides))
+    lone = pairs.where(~has_copies).select("left_lone", "right_lone", "similarity")
+    return tiled.select("left", "right", "bucket.similarity").union(lone)
