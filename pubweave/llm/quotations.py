@@ -3,7 +3,10 @@
 Lines that start with ``>`` are quoted, one level per mark. Quoted passages are normalised, hashed
 and joined to the message of the same conversation that first wrote them. A message answers the
 one that it quotes most directly, and is then given without its quotations, in reply order.
-Texts are parsed where they lie; until the last join only hashes and numbers are shuffled.
+
+Texts are parsed where they lie, and only hashes are shuffled to link them. A conversation of a
+checked, small size is then gathered once and ordered within a row. A larger one stays spread over
+the cluster and gets the same result.
 """
 
 from __future__ import annotations
@@ -12,18 +15,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubweave.llm.expressions import let
-from pubweave.llm.reply_order import order_replies
+from pubweave.llm.reply_order import order_in_row, order_replies
 from pubweave.operators.joins import lookup_join
 from pubweave.operators.ordering import number_rows
+from pubweave.operators.records import stack
 from pubweave.workspace import materialize
 
 _QUOTE_MARKS = r"^[ \t>]*>"
 # How mail programs end the line that introduces a quotation, in four languages.
 _ATTRIBUTION = r"(?iu)\b(wrote|writes|schrieb[^:]{0,200}|a écrit|escribió)\s*:\s*$"
-_MESSAGE = ["thread", "seq"]
+_MESSAGE = ["thread", "message"]
+_THREADED = ["conv_id", "position", "turn", "role", "reply_to", "depth", "text", "quotes"]
+_SHORT_MESSAGES = 512
+_SHORT_BYTES = 1 << 20
+_BROADCAST_THREADS = 200_000
+
+
+def chat_transcripts(
+    messages: DataFrame, part_messages: int = 256, short_thread: int = _SHORT_MESSAGES
+) -> DataFrame:
+    """:func:`thread_messages`, then :func:`format_conversations`, with one shuffle for both."""
+    threaded = _thread_by_size(messages, short_thread)
+    return stack(*(format_conversations(rows, part_messages) for rows in threaded))
 
 
-def thread_messages(messages: DataFrame) -> DataFrame:
+def thread_messages(messages: DataFrame, short_thread: int = _SHORT_MESSAGES) -> DataFrame:
     """One row per message of ``conv_id``, ``turn``, ``role`` and ``text``, placed in its thread.
 
     ``text`` loses its quoted lines and the lines that introduce them. ``position`` numbers a
@@ -36,37 +52,9 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     A message with no recognised quotation answers the one before it. Messages count in order of
     turn (nulls last), role and a digest. Repeated rows count once, all rows without a ``conv_id``
     are one conversation, a null text stays null, and other columns are ignored.
+    No more than ``short_thread`` messages are ever put into one row; that changes no result.
     """
-    lines, content = F.col("lines"), F.struct("conv_id", "turn", "role", "text")
-    parsed = materialize(
-        messages.withColumn("lines", _parse_lines(F.col("text"))).select(
-            F.unhex(F.md5(F.to_json(content))).alias("message"),
-            F.struct("conv_id").alias("thread"),
-            "turn",
-            "role",
-            _without_quotes(F.col("text"), lines).alias("text"),
-            _passages(lines).alias("passages"),
-        ),
-        "messages",
-    )
-    order = [F.col("turn").asc_nulls_last(), "role", "message"]
-    headers = parsed.drop("text", "passages").distinct()
-    headers = materialize(number_rows(headers, ["thread"], order, "seq"), "headers")
-    passages = parsed.select("message", "passages").dropDuplicates(["message"])
-    quoting = materialize(_link_quotes(passages.join(headers, "message")), "quotations")
-
-    parent = F.coalesce("quoted", F.col("seq") - 1).alias("parent")
-    linked = headers.join(quoting, _MESSAGE, "left")
-    answered = headers.select("thread", "seq", "turn").toDF("thread", "parent", "reply_to")
-    placed = lookup_join(
-        order_replies(linked.select(*_MESSAGE, parent)), answered, ["thread", "parent"]
-    )
-    texts = parsed.select("message", "text").dropDuplicates(["message"])
-    return (
-        texts.join(linked.join(placed, _MESSAGE), "message")
-        .withColumn("quotes", F.coalesce("quotes", F.array()))
-        .select("thread.conv_id", "position", "turn", "role", "reply_to", "depth", "text", "quotes")
-    )
+    return stack(*_thread_by_size(messages, short_thread))
 
 
 def format_conversations(threaded: DataFrame, part_messages: int = 256) -> DataFrame:
@@ -89,6 +77,91 @@ def format_conversations(threaded: DataFrame, part_messages: int = 256) -> DataF
     return parts.withColumn("transcript", F.array_join(rendered, ""))
 
 
+def _thread_by_size(messages: DataFrame, short_thread: int) -> list[DataFrame]:
+    """The threaded messages of the short conversations and, if there are any, of the long ones."""
+    parsed = materialize(_parse_messages(messages), "messages")
+    tables = parsed.select(*_MESSAGE, "text"), materialize(_link_quotes(parsed), "quotations")
+    is_long = (F.count("*") > short_thread) | (F.sum("bytes") > _SHORT_BYTES)
+    sized = parsed.groupBy("thread").agg(is_long.alias("is_long"))
+    long_threads = materialize(sized.where("is_long").select("thread"), "long-threads")
+    count = long_threads.count()
+    if not count:
+        return [_thread_in_rows(*tables)]
+    if count <= _BROADCAST_THREADS:
+        long_threads = F.broadcast(long_threads)
+    short = (lookup_join(rows, long_threads, ["thread"], "left_anti") for rows in tables)
+    long = (lookup_join(rows, long_threads, ["thread"], "left_semi") for rows in tables)
+    return [_thread_in_rows(*short), _thread_across_tasks(*long)]
+
+
+def _thread_in_rows(texts: DataFrame, quoting: DataFrame) -> DataFrame:
+    """Thread conversations of bounded size. The result stays partitioned by ``conv_id``."""
+    listed, parts = F.col("listed"), ("text", "quoted", "quotes")
+
+    def parents(keys: Column) -> Column:
+        return F.transform(
+            listed, lambda each, at: F.coalesce(F.array_position(keys, each["quoted"]), at)
+        )
+
+    def place(step: Column, at: Column) -> Column:
+        return F.struct(
+            (at + 1).cast("long").alias("position"),
+            F.get(listed, step["parent"] - 1)["message"]["turn"].alias("reply_to"),
+            step["depth"].alias("depth"),
+            F.get(listed, step["seq"] - 1).alias("own"),
+        )
+
+    placed = (
+        texts.unionByName(quoting, allowMissingColumns=True)
+        .select("thread.conv_id", "message", *parts)
+        .repartition("conv_id")
+        .groupBy("conv_id", "message")
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in parts))
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(F.struct("message", *parts))).alias("listed"))
+        .withColumn("steps", order_in_row(let(listed["message"], parents)))
+        .select("conv_id", F.inline(F.transform("steps", place)))
+    )
+    return _as_threaded(placed.select("*", "own.*"))
+
+
+def _thread_across_tasks(texts: DataFrame, quoting: DataFrame) -> DataFrame:
+    """Thread conversations of any size, without ever bringing one of them together."""
+    numbered = number_rows(texts.select(*_MESSAGE).distinct(), ["thread"], ["message"], "seq")
+    headers = materialize(numbered, "headers")
+    originals = headers.toDF("thread", "quoted", "source")
+    linked = headers.join(lookup_join(quoting, originals, ["thread", "quoted"]), _MESSAGE, "left")
+    parent = F.coalesce("source", F.col("seq") - 1).alias("parent")
+    replies = materialize(linked.select(*_MESSAGE, "quotes", "seq", parent), "replies")
+
+    ordered = order_replies(replies.select("thread", "seq", "parent"))
+    answered = headers.select("thread", "seq", "message.turn").toDF("thread", "parent", "reply_to")
+    placed = (
+        lookup_join(ordered, answered, ["thread", "parent"])
+        .join(replies.drop("parent"), ["thread", "seq"])
+        .join(texts.dropDuplicates(_MESSAGE), _MESSAGE)
+    )
+    return _as_threaded(placed.select("*", "thread.conv_id"))
+
+
+def _as_threaded(placed: DataFrame) -> DataFrame:
+    spelt_out = placed.select("*", "message.turn", "message.role")
+    return spelt_out.withColumn("quotes", F.coalesce("quotes", F.array())).select(*_THREADED)
+
+
+def _parse_messages(messages: DataFrame) -> DataFrame:
+    """Each message's own ``text`` and its ``passages``; ``message`` both names and orders it."""
+    text, lines = F.col("text"), F.col("lines")
+    digest = F.unhex(F.md5(text)).alias("digest")
+    return messages.withColumn("lines", _parse_lines(text)).select(
+        F.struct("conv_id").alias("thread"),
+        F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", digest).alias("message"),
+        F.octet_length(text).alias("bytes"),
+        _without_quotes(text, lines).alias("text"),
+        _passages(lines).alias("passages"),
+    )
+
+
 def _parse_lines(text: Column) -> Column:
     """Each line's quote ``level``, ``content`` and normalised ``words``, less attributions."""
 
@@ -149,26 +222,19 @@ def _passages(lines: Column) -> Column:
 
 def _link_quotes(parsed: DataFrame) -> DataFrame:
     """For each message that quotes: its ``quotes``, and the message ``quoted`` most directly."""
-    units = parsed.select(
-        *_MESSAGE, "turn", F.posexplode("passages").alias("number", "passage")
-    ).select(*_MESSAGE, "turn", "number", "passage.level", F.inline("passage.units"))
-    originals = (
-        units.where("level = 0")
-        .groupBy("thread", "key")
-        .agg(F.min("seq").alias("source"), F.min_by("turn", "seq").alias("source_turn"))
-    )
-    match = F.when(F.col("source") < F.col("seq"), F.struct("chars", "source", "source_turn"))
+    numbered = parsed.select(*_MESSAGE, F.posexplode("passages").alias("number", "passage"))
+    units = numbered.select(*_MESSAGE, "number", "passage.level", F.inline("passage.units"))
+    own_units = units.where("level = 0")
+    originals = own_units.groupBy("thread", "key").agg(F.min("message").alias("source"))
+    match = F.when(F.col("source") < F.col("message"), F.struct("chars", "source"))
     passages = (
         lookup_join(units.where("level > 0"), originals, ["thread", "key"])
         .groupBy(*_MESSAGE, "number", "level")
         .agg(F.max(match).alias("match"))
     )
     directness = F.when(F.col("match").isNotNull(), F.struct(-F.col("level"), "match"))
-    listed = F.sort_array(F.collect_list(F.struct("number", "level", "match.source_turn")))
-    quotes = F.transform(
-        listed,
-        lambda each: F.struct(each["level"].alias("level"), each["source_turn"].alias("turn")),
-    )
+    listed = F.sort_array(F.collect_list(F.struct("number", "level", "match.source.turn")))
+    quotes = F.transform(listed, lambda each: each.dropFields("number"))
     return passages.groupBy(*_MESSAGE).agg(
         F.max(directness)["match"]["source"].alias("quoted"), quotes.alias("quotes")
     )

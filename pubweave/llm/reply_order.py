@@ -14,46 +14,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pubweave.operators.joins import with_group_stats
 from pubweave.operators.ordering import number_rows
 from pubweave.workspace import materialize, supersede
 
 
-def order_replies(replies: DataFrame, short_thread: int = 512) -> DataFrame:
-    """Add ``position``, from 1, and ``depth``, from 0, to ``thread``, ``seq`` and ``parent``.
+def order_in_row(parents: Column) -> Column:
+    """The ``seq``, ``parent`` and ``depth`` of a short thread's messages, as an array in order.
 
-    ``seq`` numbers a thread's messages from 1. ``parent`` is a lower number, or 0 at the top.
+    ``parents`` has each message's parent, in order of ``seq``; see :func:`order_replies`.
     """
-    length = [F.max("seq").alias("length")]
-    sized = materialize(with_group_stats(replies, ["thread"], length, salt_by="seq"), "replies")
-    is_short = F.col("length") <= short_thread
-    short, long = _order_by_paths(sized.where(is_short)), sized.where(~is_short)
-    return short if long.isEmpty() else short.unionByName(_order_by_tour(long))
-
-
-def _order_by_paths(replies: DataFrame) -> DataFrame:
-    def extend(paths: Column, reply: Column) -> Column:
-        above = paths[reply["parent"].cast("int")]
-        return F.array_append(paths, F.array_append(above, reply["seq"]))
-
-    top = F.array(F.array(F.lit(0))).cast("array<array<long>>")
-    paths = F.aggregate(F.sort_array(F.collect_list(F.struct("seq", "parent"))), top, extend)
-    return (
-        replies.groupBy("thread")
-        .agg(F.sort_array(paths).alias("paths"))
-        .select("thread", F.posexplode("paths").alias("position", "path"))
-        .where("position > 0")
-        .select(
-            "thread",
-            F.element_at("path", -1).alias("seq"),
-            F.element_at("path", -2).alias("parent"),
-            F.col("position").cast("long"),
-            (F.size("path") - 2).cast("long").alias("depth"),
+
+    def extend(paths: Column, parent: Column) -> Column:
+        return F.array_append(paths, F.array_append(paths[parent.cast("int")], F.size(paths)))
+
+    def describe(path: Column) -> Column:
+        return F.struct(
+            F.element_at(path, -1).alias("seq"),
+            F.element_at(path, -2).alias("parent"),
+            (F.size(path) - 2).cast("long").alias("depth"),
         )
-    )
 
+    top = F.array(F.array(F.lit(0))).cast("array<array<int>>")
+    paths = F.sort_array(F.aggregate(parents, top, extend))
+    return F.transform(F.filter(paths, lambda path: F.size(path) > 1), describe)
 
-def _order_by_tour(replies: DataFrame) -> DataFrame:
+
+def order_replies(replies: DataFrame) -> DataFrame:
+    """Add ``position``, from 1, and ``depth``, from 0, to ``thread``, ``seq`` and ``parent``.
+
+    ``seq`` numbers a thread's messages from 1. ``parent`` is a lower number, or 0 at the top.
+    """
     ranked = number_rows(replies, ["thread", "parent"], ["seq"], "rank")
     answers = replies.groupBy("thread", F.col("parent").alias("seq")).count()
     seq, parent, rank = F.col("seq"), F.col("parent"), F.col("rank")

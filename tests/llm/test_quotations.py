@@ -5,8 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from pubweave.llm.quotations import format_conversations, thread_messages
-from pubweave.llm.reply_order import order_replies
+from pubweave.llm.quotations import chat_transcripts, format_conversations, thread_messages
+from pubweave.llm.reply_order import order_in_row, order_replies
 from pubweave.workspace import materialize
 from tests.builders import frame
 from tests.comparison import physical_plan, rows_of
@@ -36,9 +36,9 @@ def messages(spark, rows):
     return with_clashes(frame(spark, rows, "conv_id long, turn long, role string, text string"))
 
 
-@pytest.fixture(scope="module")
-def threaded(spark):
-    lazy = thread_messages(messages(spark, MESSAGES))
+@pytest.fixture(scope="module", params=[512, 0], ids=["in rows", "across tasks"])
+def threaded(spark, request):
+    lazy = thread_messages(messages(spark, MESSAGES), short_thread=request.param)
     assert "Python" not in physical_plan(lazy)
     return materialize(lazy, "threaded")
 
@@ -86,8 +86,28 @@ def test_no_rows(spark):
     assert format_conversations(thread_messages(messages(spark, []))).collect() == []
 
 
-@pytest.mark.parametrize("short_thread", [512, 10])
-def test_chains_stars_and_forests_are_ordered_as_by_recursion(spark, short_thread):
+def test_short_conversations_are_shuffled_once(spark):
+    assert physical_plan(chat_transcripts(messages(spark, MESSAGES[:8]))).count("Exchange") == 1
+
+
+def test_the_bound_on_short_conversations_changes_no_result(spark):
+    draw = random.Random(4)
+
+    def text():
+        lines = (">" * draw.randrange(3) + f"line {draw.randrange(9)}" for _ in range(3))
+        return draw.choice([None, *["\n".join(lines)] * 9])
+
+    rows = [
+        (conv_id, draw.choice([None, *range(size // 2)]), draw.choice(["ann", None]), text())
+        for conv_id, size in [(1, 4), (2, 9), (3, 14), (None, 14)]
+        for _ in range(size)
+    ]
+    given = messages(spark, rows + rows[::5])
+    mixed = rows_of(chat_transcripts(given, part_messages=5, short_thread=12))
+    assert mixed == rows_of(format_conversations(thread_messages(given), part_messages=5))
+
+
+def test_chains_stars_and_forests_are_ordered_as_by_recursion(spark):
     draw = random.Random(9)
     shapes = [lambda seq: seq - 1, lambda seq: min(seq - 1, 1), draw.randrange]
     rows = [(thread, seq, shapes[thread](seq)) for thread in range(3) for seq in range(1, 60)]
@@ -97,7 +117,13 @@ def test_chains_stars_and_forests_are_ordered_as_by_recursion(spark, short_threa
             yield seq, node, depth
             yield from walk(thread, seq, depth + 1)
 
-    ordered = order_replies(frame(spark, rows, "thread int, seq long, parent long"), short_thread)
-    assert rows_of(ordered, "thread", F.col("position") - 1, "seq", "parent", "depth") == [
+    expected = [
         (thread, n, *step) for thread in range(3) for n, step in enumerate(walk(thread, 0, 0))
     ]
+    ordered = order_replies(frame(spark, rows, "thread int, seq long, parent long"))
+    assert rows_of(ordered, "thread", F.col("position") - 1, "seq", "parent", "depth") == expected
+
+    parents = [(thread, [row[2] for row in rows if row[0] == thread]) for thread in range(3)]
+    threads = frame(spark, parents, "thread int, parents array<long>")
+    steps = threads.select("thread", F.posexplode(order_in_row(F.col("parents"))))
+    assert rows_of(steps, "thread", "pos", "col.*") == expected
