@@ -1,6 +1,6 @@
 """Audits and linkage jobs on a few made-up rows, with results that were worked out by hand."""
 
-from pubweave.plans.affiliations.spellings import frequent_affiliations
+from pubweave.plans.affiliations import spellings
 from pubweave.plans.audits.ca_rules import email_domain_candidates
 from pubweave.plans.audits.fields import identifier_faults
 from pubweave.plans.learning.non_articles import suggest_suspicious_terms
@@ -60,10 +60,24 @@ def test_a_doi_counts_once_in_its_earliest_year(spark, tmp_path):
 def test_every_mention_of_a_place_counts_in_its_own_case(spark, tmp_path):
     lists = ["Ng, A (Lab; Clinic); Ott, B (Lab)", "Poe, C (lab); Roe, D ()", None]
     others = [dim(n, "Same", authors_affiliations=authors) for n, authors in enumerate(lists)]
-    places = frequent_affiliations(spark, write_tables(tmp_path, [], others))
+    places = spellings.frequent_affiliations(spark, write_tables(tmp_path, [], others))
     assert rows_of(places) == [("Clinic", 1, 4), ("Lab", 2, 4), ("lab", 1, 4)]
 
 
+def test_misspelt_member_names_count_once_per_record(spark, tmp_path):
+    lists = ["Ng, A (Lorbel Univ; LORBEL UNIV; Lrobel Univ); Ott, B (Lrobel Univ)"] * 2
+    lists.append("Poe, C (Lörbel Univ; Lorbel Inst)")
+    others = [dim(n, "Same", authors_affiliations=authors) for n, authors in enumerate(lists)]
+    columns = "institution_id long, institution_name string"
+    members = arrow_table([(1, "Lorbel Univ"), (2, None)], columns)
+    folder = write_tables(tmp_path, [], others, institutions=members)
+    assert rows_of(spellings.affiliation_spelling_variants(spark, folder)) == [
+        ("LORBEL UNIV", 1, 0, 2),
+        ("Lrobel Univ", 1, 2, 2),
+        ("Lörbel Univ", 1, 1, 1),
+    ]
+
+
 def test_a_journal_is_followed_along_a_chain_of_numbers(spark, tmp_path):
     numbers = [
         ("3333-333x", "2222 2222", "OLD NAME", 2018),
