@@ -49,7 +49,7 @@ def assign_shards(
     spark = rows.sparkSession
     axes = [f"axis{number}" for number in range(len(dimensions))]
     lot = F.shiftrightunsigned(F.xxhash64(*tie_break), 64 - lot_bits)
-    own = F.struct(*(f"`{name}`" for name in rows.drop(*_ADDED).columns))
+    own = F.struct("*").dropFields(*_ADDED)
     points = rows.select(own, lot, F.lit(weight), *dimensions).toDF("row", "lot", "weight", *axes)
 
     with temporary_tables(spark):

@@ -67,6 +67,14 @@ def test_odd_rows_and_a_crowded_cell_are_cut_evenly(spark, many_tasks, rows):
     )
 
 
+def test_columns_of_any_name_are_carried_and_added_ones_replaced(spark):
+    names = ["doc_id", "back`tick", "dotted.name", "two words"]
+    table = spark.range(3).select(*["id"] * 5).toDF(*names, "Shard")
+    sharded = assign_shards(table, ["doc_id"], 3)
+    assert sharded.columns == [*names, "curve_index", "shard", "slot"]
+    assert sorted(sharded.drop("curve_index").collect()) == [(n,) * 5 + (0,) for n in range(3)]
+
+
 def test_weights_even_out_the_tasks_without_moving_a_row(spark):
     size = F.when(F.col("id") % 20 == 0, 1_000).otherwise(1).alias("size")
     table = spark.range(4_000).select(F.col("id").alias("doc_id"), size)
