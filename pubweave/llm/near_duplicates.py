@@ -97,10 +97,26 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The rows that :func:`group_near_duplicates` keeps; those equal in id and text stay once."""
-    dropped = group_near_duplicates(docs, likeness).where(~F.col("kept")).select("doc_id")
-    kept = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    """The rows that :func:`group_near_duplicates` keeps; those equal in id and text stay once.
+
+    The ids that go or are repeated are listed first. If they are few enough to broadcast, all
+    other rows are kept where they lie. Otherwise the rows are shuffled once, by id.
+    """
+    by_id = group_near_duplicates(docs, likeness).groupBy(F.col("doc_id").alias("node"))
+    verdicts = by_id.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    listed = materialize(verdicts.where("NOT kept OR rows > 1"), "listed-ids")
+    has_repeats = not listed.where("kept").isEmpty()
+    listed = _broadcast_if_few(listed)
+    is_listed = docs["doc_id"].cast("long").eqNullSafe(listed["node"])
+    single = docs.join(listed, is_listed, "left_anti")
+    if not has_repeats:
+        return single
+    repeated = docs.join(listed, is_listed & listed["kept"], "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
+
+
+def _broadcast_if_few(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
@@ -137,9 +153,7 @@ def _fetch_sets(docs: DataFrame, buckets: DataFrame, width: int) -> DataFrame:
         return (list_array(hashes.view(np.int64), bounds),)
 
     nodes = buckets.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    nodes = materialize(nodes, "candidates")
-    if nodes.count() <= _BROADCAST_IDS:
-        nodes = F.broadcast(nodes)
+    nodes = _broadcast_if_few(materialize(nodes, "candidates"))
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     shingles = text_results(docs, sets_of, "shingles array<long>")
     wanted = texts.join(nodes, "node", "left_semi")

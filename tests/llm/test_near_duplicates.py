@@ -10,7 +10,7 @@ import pytest
 from pubweave.llm.jobs import near_duplicate_groups
 from pubweave.llm.near_duplicates import Likeness, drop_near_duplicates, group_near_duplicates
 from pubweave.llm.shingle_sets import min_max_signatures
-from tests.comparison import in_order, rows_of
+from tests.comparison import in_order, physical_plan, rows_of
 from tests.llm.corpus import (
     LONG_TEXT,
     ODD_ROWS,
@@ -78,6 +78,23 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert rows_of(kept, "doc_id", "kept") == [(n, "clash") for n in range(4)]
 
 
+def test_kept_rows_are_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    docs = spark.range(6).selectExpr("id AS doc_id", "concat('Text ', id % 2) AS text")
+    kept = drop_near_duplicates(docs)
+    assert "hashpartitioning" not in physical_plan(kept)
+    assert rows_of(kept) == [(0, "Text 0"), (1, "Text 1")]
+
+
+def test_repeats_and_null_ids_when_too_many_ids_go_to_broadcast_them(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr("pubweave.llm.near_duplicates._BROADCAST_IDS", 0)
+    staying = [(None, "a"), (None, "b"), (1, "a"), (3, "c"), (3, "d")]
+    kept = drop_near_duplicates(documents(spark, [*staying, (2, "A")] * 2 + [(4, "e"), (5, "E")]))
+    assert "Broadcast" not in physical_plan(kept)
+    assert rows_of(kept, "doc_id", "text") == [*staying, (4, "e")]
+
+
 def test_no_rows(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
