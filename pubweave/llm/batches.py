@@ -128,6 +128,12 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Give freed buffers back to the system, or each reused worker would stay at its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_results(
     docs: DataFrame,
     compute: Callable[[pa.Array], tuple],
@@ -145,7 +151,9 @@ def text_results(
 
     def compute_batch(texts: pa.Array) -> pa.Array:
         parts = (compute(texts[rows]) for rows in byte_slices(texts, slice_bytes))
-        return pa.concat_arrays([pa.StructArray.from_arrays(part, names) for part in parts])
+        results = pa.concat_arrays([pa.StructArray.from_arrays(part, names) for part in parts])
+        release_memory()
+        return results
 
     result = F.arrow_udf(compute_batch, fields)(text)
     return {name: result[name] for name in names}

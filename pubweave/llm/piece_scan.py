@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pubweave.llm.batches import byte_slices, list_array, ranges
+from pubweave.llm.batches import byte_slices, list_array, ranges, release_memory
 from pubweave.llm.piece_lattice import Lattice
 from pubweave.llm.piece_vocabulary import Vocabulary
 from pubweave.session import shuffle_partitions
@@ -30,7 +30,7 @@ Matrix = dict[int, dict[int, tuple[float, int | None]]]
 _CHUNK = ["digest", "chunk"]
 _CHUNK_FIELDS = "digest string, chunk long"
 _CELL = ["entry", "exit", "score"]
-_SLICE_BYTES = 1 << 19
+_SLICE_BYTES = 1 << 17
 _CHUNKS_PER_BATCH = 4096
 
 
@@ -108,7 +108,9 @@ def _cut(batches: Iterator[pa.RecordBatch], size: int, reach: int) -> Iterator[p
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in byte_slices(batch["text"], _SLICE_BYTES))
+    for batch in batches:
+        yield from (batch[rows] for rows in byte_slices(batch["text"], _SLICE_BYTES))
+        release_memory()
 
 
 def _cuts(chunks: pa.RecordBatch, lattice: Lattice) -> tuple[np.ndarray, np.ndarray]:

@@ -28,7 +28,7 @@ from pubweave.llm.piece_vocabulary import SPACE_MARK, Vocabulary
 from pubweave.operators.joins import lookup_join
 from pubweave.workspace import materialize
 
-_TEXT_BYTES = 16 << 20
+_TEXT_BYTES = 4 << 20
 _LATTICE_BYTES = 1 << 17
 
 
