@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -115,6 +116,17 @@ def mix(state: np.ndarray, value: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Compress integers byte plane by byte plane, so that their unused high bytes cost nothing."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def unpack(packed: bytes, dtype: type) -> np.ndarray:
+    """The inverse of :func:`pack`."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    return planes.reshape(np.dtype(dtype).itemsize, -1).T.flatten().view(dtype)
+
+
 def byte_slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, each at most ``limit`` bytes plus one text."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()

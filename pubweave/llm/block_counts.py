@@ -7,15 +7,19 @@ asked. However frequent a key is, a block sends it once, so the buckets stay eve
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pubweave.llm.batches import bounds_of, list_array
+from pubweave.llm.batches import bounds_of, pack, release_memory, unpack
 
-REQUEST_SCHEMA = "block long, counter int, bucket long, keys array<long>, counts array<int>"
-_ANSWER_SCHEMA = "block long, counter int, bucket long, totals array<long>, counted_keys long"
+REQUEST_SCHEMA = "block long, counter int, bucket long, key_gaps binary, counts binary"
+_ANSWER_SCHEMA = (
+    "block long, counter int, bucket long, totals binary, leads binary, counted_keys long"
+)
 
 
 def request(
@@ -25,20 +29,23 @@ def request(
     bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
     used, sizes = np.unique(bucket.astype(np.int64), return_counts=True)
     bounds = bounds_of(sizes)
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    gaps[bounds[:-1]] = keys[bounds[:-1]]
     return pa.record_batch(
         {
             "block": np.full(len(used), block, np.int64),
             "counter": np.full(len(used), counter, np.int32),
             "bucket": used,
-            "keys": list_array(keys.view(np.int64), bounds),
-            "counts": list_array(counts.astype(np.int32), bounds),
+            "key_gaps": _pack_rows(gaps, bounds),
+            "counts": _pack_rows(counts.astype(np.int32), bounds),
         }
     )
 
 
 def answer(requests: DataFrame) -> DataFrame:
-    """One row of ``totals`` per request row.
+    """One row of ``totals`` and ``leads`` per request row.
 
+    Of all the senders of a key exactly one *leads* it, and can thus report it for all of them.
     Within a counter, ``counted_keys`` adds up to the number of keys with a positive total.
     """
     return requests.groupBy("counter", "bucket").applyInArrow(_answer_bucket, _ANSWER_SCHEMA)
@@ -46,18 +53,38 @@ def answer(requests: DataFrame) -> DataFrame:
 
 def totals_of(answers: pa.Table, counter: int) -> np.ndarray:
     """From the answers to one block, the totals of the keys that it sent to ``counter``."""
-    own = answers.filter(pc.equal(answers["counter"], counter)).sort_by("bucket")
-    return pc.list_flatten(own["totals"]).to_numpy()
+    return _unpack_answers(answers, counter, "totals", np.int64)
+
+
+def leads_of(answers: pa.Table, counter: int) -> np.ndarray:
+    """From the answers to one block, which of the keys that it sent to ``counter`` it leads."""
+    return _unpack_answers(answers, counter, "leads", np.bool_)
 
 
 def _answer_bucket(requests: pa.Table) -> pa.Table:
-    slots = pc.list_flatten(requests["keys"]).combine_chunks().dictionary_encode().indices
-    totals = np.bincount(slots, pc.list_flatten(requests["counts"])).astype(np.int64)
-    bounds = bounds_of(pc.list_value_length(requests["keys"]).to_numpy())
+    keys = [unpack(row.as_py(), np.uint64).cumsum() for row in requests["key_gaps"]]
+    counts = np.concatenate([unpack(row.as_py(), np.int32) for row in requests["counts"]])
+    bounds, keys = bounds_of([len(row) for row in keys]), np.concatenate(keys)
+    slots = np.unique(keys, return_inverse=True)[1]
+    totals = np.bincount(slots, counts).astype(np.int64)
+    leader, leads = np.empty(len(totals), np.int64), np.zeros(len(slots), bool)
+    leader[slots] = np.arange(len(slots))
+    leads[leader] = True
     counted_keys = np.zeros(len(requests), np.int64)
     counted_keys[0] = np.count_nonzero(totals)
+    release_memory()
     return (
         requests.select(["block", "counter", "bucket"])
-        .append_column("totals", list_array(totals[slots], bounds))
+        .append_column("totals", _pack_rows(totals[slots], bounds))
+        .append_column("leads", _pack_rows(leads, bounds))
         .append_column("counted_keys", pa.array(counted_keys))
     )
+
+
+def _pack_rows(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.array([pack(flat[start:stop]) for start, stop in pairwise(bounds)], pa.binary())
+
+
+def _unpack_answers(answers: pa.Table, counter: int, name: str, dtype: type) -> np.ndarray:
+    own = answers.filter(pc.equal(answers["counter"], counter)).sort_by("bucket")
+    return np.concatenate([np.empty(0, dtype), *(unpack(row.as_py(), dtype) for row in own[name])])

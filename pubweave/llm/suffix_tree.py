@@ -5,45 +5,49 @@ its oldest word. A context is kept only if what follows it diverges from what fo
 so the model has a long memory just where that pays. Each token is scored in the deepest node
 that is a suffix of its history.
 
-The shape of the tree is small by construction and travels with the tasks. The next-word counts
-of its nodes grow with the corpus; they are complete and never leave the cluster.
+The tree grows with the corpus. Its contexts are counted, tested and looked up as distributed
+tables, and a task sees only what its own block of text needs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubweave.llm import block_counts
-from pubweave.llm.batches import owners
+from pubweave.llm.batches import list_array, owners, pack, release_memory, unpack
 from pubweave.llm.token_blocks import TokenBlock, read_blocks, store_blocks
-from pubweave.workspace import materialize
+from pubweave.operators.records import stack
+from pubweave.workspace import discard, materialize
 
-_EVENT_KEYS = ["event", "context", "parent_event", "parent"]
+_EVENT_SCHEMA = (
+    "suffixes array<long>, n_event long, n_context long, n_parent_event long, n_parent long"
+)
+
+# The number under which the tree sends its nodes to the buckets; no block of text has it.
+_TREE = -1
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How the tree is grown and smoothed.
 
-    A context followed by a word is *significant* if that makes up ``min_share`` of the training
-    tokens and occurs ``min_count`` times. There are at most ``1 / min_share`` such events at each
-    of the ``max_depth`` levels, and hence at most as many nodes.
+    A context followed by a word is *significant* if that occurs ``min_count`` times in training.
+    Every context of up to ``max_depth`` words that has such a word takes the divergence test.
 
     The root adds ``pseudo_count`` to every count. Another node starts from ``prior_tokens``
     tokens spread as in its parent, and leaves the share ``escape`` to its parent.
     """
 
     max_depth: int = 3
-    min_share: float = 2e-5
     min_count: int = 5
     pseudo_count: float = 0.1
     prior_tokens: float = 1000.0
@@ -52,6 +56,19 @@ class TreeSettings:
     bucket_tokens: int = 2_000_000
 
 
+@dataclass(frozen=True)
+class _Level:
+    """Each token's context at one depth, and the training counts of that context and its event.
+
+    ``led`` has one token for each of the events that this block reports for the whole corpus.
+    """
+
+    context: np.ndarray
+    n_context: np.ndarray
+    n_event: np.ndarray
+    led: np.ndarray
+
+
 def score_documents(
     docs: DataFrame, training: Column, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
@@ -67,149 +84,189 @@ def score_documents(
     are 0. Other columns are ignored, and a long text is a block of its own.
     """
     blocks = store_blocks(docs, training, settings.block_bytes)
-    sizes = blocks.agg(F.sum("n_tokens"), F.sum("n_training")).first()
-    all_tokens, train_tokens = (size or 0 for size in sizes)
-    nodes = _grow_tree(_significant_events(blocks, train_tokens, settings), train_tokens)
-
+    texts = F.size(F.array_remove("training", False))
+    sizes = blocks.agg(F.sum("n_tokens"), F.sum("n_training"), F.sum(texts)).first()
+    all_tokens, train_tokens, train_texts = (size or 0 for size in sizes)
     buckets = all_tokens // settings.bucket_tokens + 1
-    requests = blocks.mapInArrow(
-        lambda batches: _request_counts(batches, nodes, settings.max_depth, buckets),
-        block_counts.REQUEST_SCHEMA,
+    counted, train_words = _count_events(blocks, settings.max_depth, buckets)
+    discard(blocks)
+    counted = counted.withColumns(
+        {"train_tokens": F.lit(train_tokens), "train_texts": F.lit(train_texts)}
     )
-    answers = materialize(block_counts.answer(requests), "next-word-counts")
-    train_words = answers.where("counter = 0").agg(F.sum("counted_keys")).first()[0] or 0
+
+    events = counted.mapInArrow(partial(_significant_events, settings=settings), _EVENT_SCHEMA)
+    found = _find_nodes(counted, _grow_tree(events, train_tokens), settings, buckets)
 
     def score(stored: pa.Table, answered: pa.Table) -> pa.Table:
-        (block,) = read_blocks(stored.to_batches())
-        return _score_block(block, answered, nodes, train_tokens, train_words, settings)
+        ((block, levels),) = _read_levels(stored.to_batches(), settings.max_depth)
+        return _score_block(block, levels, answered, train_tokens, train_words, settings)
 
     schema = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, "
         "n_known long, train_tokens long, base_score double, score double, mean_depth double"
     )
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    return counted.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, schema)
 
 
-def _significant_events(blocks: DataFrame, tokens: int, settings: TreeSettings) -> pd.DataFrame:
-    """The significant events, with the exact count ``n_<key>`` of each of their four keys.
+def _count_events(blocks: DataFrame, max_depth: int, buckets: int) -> tuple[DataFrame, int]:
+    """The blocks with their events' ``totals`` and ``leads``, and the number of training words."""
+    depths, answers = range(max_depth + 1), []
+    for depth in depths:
+        ask = partial(_request_counts, depth=depth, buckets=buckets)
+        requests = blocks.mapInArrow(ask, block_counts.REQUEST_SCHEMA)
+        answers.append(materialize(block_counts.answer(requests), "next-word-counts"))
+    train_words = answers[0].agg(F.sum("counted_keys")).first()[0] or 0
 
-    A block reports only events above half the required share of its own tokens. That hides at
-    most half the required count, so every significant event is among the reported ones that
-    reach the other half. These, at most ``2 / min_share`` per depth, are then counted exactly.
-    """
-    needed = settings.min_share * tokens
-    reported = blocks.mapInArrow(
-        lambda batches: _report_events(batches, settings.max_depth, settings.min_share / 2),
-        ", ".join(f"{name} long" for name in [*_EVENT_KEYS, "n"]),
-    )
-    likely = reported.groupBy(*_EVENT_KEYS).agg(F.sum("n").alias("n"))
-    events = likely.where(F.col("n") >= needed / 2).drop("n").toArrow().to_pandas()
+    def attach(stored: pa.Table, answered: pa.Table) -> pa.Table:
+        for name, read in ("totals", block_counts.totals_of), ("leads", block_counts.leads_of):
+            packed = [pack(read(answered, depth)) for depth in depths]
+            stored = stored.append_column(name, pa.array([packed]))
+        return stored
 
-    keys = np.unique(events.to_numpy(np.int64))
-    counted = blocks.mapInArrow(
-        lambda batches: _count_keys(batches, settings.max_depth, keys), "key long, n long"
-    )
-    totals = counted.groupBy("key").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    for name in _EVENT_KEYS:
-        events[f"n_{name}"] = events[name].map(totals.set_index("key")["n"])
-    return events[events["n_event"] >= max(needed, settings.min_count)].sort_values("event")
+    fields = (f"{field.name} {field.dataType.simpleString()}" for field in blocks.schema)
+    schema = ", ".join([*fields, "totals array<binary>", "leads array<binary>"])
+    paired = blocks.groupBy("block").cogroup(stack(*answers).groupBy("block"))
+    counted = materialize(paired.applyInArrow(attach, schema), "counted-blocks")
+    discard(*answers)
+    return counted, train_words
 
 
-def _report_events(
-    batches: Iterator[pa.RecordBatch], max_depth: int, share: float
-) -> Iterator[pa.RecordBatch]:
-    for block in read_blocks(batches):
-        counted = np.flatnonzero(block.counted)
-        for (parent, parent_event), (context, event) in pairwise(block.histories(max_depth)):
-            slots, distinct = pd.factorize(event[counted])
-            counts, example = np.bincount(slots), np.empty(len(distinct), np.int64)
-            example[slots] = counted
-            common = counts > share * len(counted)
-            columns = (event, context, parent_event, parent)
-            found = [column[example[common]].view(np.int64) for column in columns]
-            yield pa.record_batch([*found, counts[common]], [*_EVENT_KEYS, "n"])
-
-
-def _count_keys(
-    batches: Iterator[pa.RecordBatch], max_depth: int, keys: np.ndarray
+def _request_counts(
+    batches: Iterator[pa.RecordBatch], depth: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(len(keys), np.int64)
     for block in read_blocks(batches):
-        counted = block.counted
-        for history in block.histories(max_depth):
-            for column in history:
-                seen = np.sort(column[counted].view(np.int64))
-                counts += np.searchsorted(seen, keys, "right") - np.searchsorted(seen, keys)
-    yield pa.record_batch({"key": keys[counts > 0], "n": counts[counts > 0]})
+        _, event = next(islice(block.histories(depth), depth, None))
+        events, slots = np.unique(event, return_inverse=True)
+        counts = np.bincount(slots[block.counted], minlength=len(events))
+        yield block_counts.request(block.number, depth, events, counts, buckets)
+    release_memory()
+
 
+def _read_levels(
+    batches: Iterable[pa.RecordBatch], max_depth: int
+) -> Iterator[tuple[TokenBlock, Iterator[_Level]]]:
+    """Unpack counted blocks, one at a time, each with its levels from the root down."""
+    for batch in batches:
+        for block, row in zip(read_blocks([batch]), batch.to_struct_array()):
+            yield block, _levels(block, row, max_depth)
+        release_memory()
 
-def _grow_tree(events: pd.DataFrame, tokens: int) -> pd.Series:
-    """The training count of each context that passes the divergence test, and of its suffixes.
+
+def _levels(block: TokenBlock, row: pa.StructScalar, max_depth: int) -> Iterator[_Level]:
+    n_context = np.full(len(block.symbols), row["train_tokens"].as_py())
+    for depth, (context, event) in enumerate(block.histories(max_depth)):
+        slots = np.unique(event, return_inverse=True)[1]
+        totals = unpack(row["totals"][depth].as_py(), np.int64)
+        example = np.empty(len(totals), np.int64)
+        example[slots] = np.arange(len(slots))
+        led = example[unpack(row["leads"][depth].as_py(), np.bool_)]
+        n_event = totals[slots]
+        yield _Level(context, n_context, n_event, led)
+        # A context one word longer is the event of the token before, or the start of a text.
+        n_context = np.roll(n_event, 1)
+        n_context[block.bounds[:-1]] = row["train_texts"].as_py()
+
+
+def _significant_events(
+    batches: Iterator[pa.RecordBatch], settings: TreeSettings
+) -> Iterator[pa.RecordBatch]:
+    """Each significant event once, with the ``suffixes`` of its context, shortest to whole."""
+    for _, levels in _read_levels(batches, settings.max_depth):
+        parent, contexts = next(levels), []
+        for depth, level in enumerate(levels, 1):
+            contexts.append(level.context.view(np.int64))
+            at = level.led[level.n_event[level.led] >= max(settings.min_count, 1)]
+            suffixes = np.stack([context[at] for context in contexts], axis=1).ravel()
+            yield pa.record_batch(
+                {
+                    "suffixes": list_array(suffixes, depth * np.arange(len(at) + 1)),
+                    "n_event": level.n_event[at],
+                    "n_context": level.n_context[at],
+                    "n_parent_event": parent.n_event[at],
+                    "n_parent": parent.n_context[at],
+                }
+            )
+            parent = level
+
+
+def _grow_tree(events: DataFrame, tokens: int) -> DataFrame:
+    """Each ``context`` that passes the divergence test, and its suffixes, with their ``depth``.
 
     A context and its parent are compared over the context's significant words, with all other
     words as one outcome. The Kullback-Leibler divergence times the context's count must exceed
     the Bayesian information criterion's price of ``log(tokens) / 2`` for each such word.
     """
+    n_event, n_context = F.col("n_event"), F.col("n_context")
+    n_parent_event, n_parent = F.col("n_parent_event"), F.col("n_parent")
+
+    def gain(own: Column, inherited: Column) -> Column:
+        ratio = F.try_divide(own / n_context, inherited / n_parent)
+        return F.when(own > 0, own * F.log(ratio)).otherwise(0.0)
+
+    tested = events.groupBy("suffixes", "n_context", "n_parent").agg(
+        F.sum(gain(n_event, n_parent_event)).alias("gain"),
+        F.count("*").alias("words"),
+        F.sum(n_event).alias("n_event"),
+        F.sum(n_parent_event).alias("n_parent_event"),
+    )
+    rest = gain(n_context - n_event, n_parent - n_parent_event)
+    kept = tested.where(F.col("gain") + rest > F.col("words") * math.log(tokens + 1) / 2)
+    nodes = kept.select(F.posexplode("suffixes").alias("depth", "context")).distinct()
+    return nodes.withColumn("depth", F.col("depth") + 1)
 
-    def gain(own: pd.Series, inherited: pd.Series, sizes: pd.DataFrame) -> pd.Series:
-        ratio = (own / sizes["n_context"]) / (inherited / sizes["n_parent"])
-        return own * np.log(ratio.where(own > 0, 1.0).astype(float))
 
-    tested = (
-        events.assign(gain=gain(events["n_event"], events["n_parent_event"], events), words=1)
-        .groupby(["context", "parent", "n_context", "n_parent"], as_index=False)
-        .agg({"gain": "sum", "words": "sum", "n_event": "sum", "n_parent_event": "sum"})
-    )
-    rest = tested["n_context"] - tested["n_event"], tested["n_parent"] - tested["n_parent_event"]
-    kept = tested["gain"] + gain(*rest, tested) > tested["words"] * math.log(tokens + 1) / 2
-    while (suffixes := tested["context"].isin(tested["parent"][kept]) & ~kept).any():
-        kept |= suffixes
-    return tested[kept].set_index("context")["n_context"]
-
-
-def _walk(
-    block: TokenBlock, nodes: pd.Series, max_depth: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per depth: the tokens that reach it, their nodes, the sorted events and each token's one."""
-    tokens = np.arange(len(block.symbols))
-    node = np.empty(0, np.int64)
-    for depth, (context, event) in enumerate(block.histories(max_depth)):
-        if depth:
-            node = nodes.index.get_indexer(context[tokens].view(np.int64))
-            tokens, node = tokens[node >= 0], node[node >= 0]
-        slots, events = pd.factorize(event[tokens], sort=True)
-        yield tokens, node, events, slots
+def _find_nodes(
+    counted: DataFrame, nodes: DataFrame, settings: TreeSettings, buckets: int
+) -> DataFrame:
+    """Tell each block which of its contexts are nodes: the tree counts 1 for those, a block 0."""
 
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            depths, contexts = batch["depth"].to_numpy(), batch["context"].to_numpy()
+            for depth in np.unique(depths):
+                keys = np.sort(contexts[depths == depth].view(np.uint64))
+                yield block_counts.request(_TREE, depth, keys, np.ones(len(keys)), buckets)
 
-def _request_counts(
-    batches: Iterator[pa.RecordBatch], nodes: pd.Series, max_depth: int, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    for block in read_blocks(batches):
-        counted = block.counted
-        for depth, (tokens, _, events, slots) in enumerate(_walk(block, nodes, max_depth)):
-            counts = np.bincount(slots[counted[tokens]], minlength=len(events))
-            yield block_counts.request(block.number, depth, events, counts, buckets)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, levels in _read_levels(batches, settings.max_depth):
+            for depth, level in islice(enumerate(levels), 1, None):
+                _, keys, _ = _possible_nodes(level, settings)
+                yield block_counts.request(block.number, depth, keys, np.zeros(len(keys)), buckets)
+
+    schema = block_counts.REQUEST_SCHEMA
+    requests = stack(nodes.mapInArrow(offer, schema), counted.mapInArrow(ask, schema))
+    return materialize(block_counts.answer(requests).where(F.col("block") != _TREE), "found-nodes")
+
+
+def _possible_nodes(
+    level: _Level, settings: TreeSettings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens whose context may be a node, those contexts sorted, and each token's one.
+
+    A node is at least as frequent as the significant event that brought it into the tree.
+    """
+    tokens = np.flatnonzero(level.n_context >= settings.min_count)
+    return tokens, *np.unique(level.context[tokens], return_inverse=True)
 
 
 def _score_block(
     block: TokenBlock,
-    answers: pa.Table,
-    nodes: pd.Series,
+    levels: Iterator[_Level],
+    found: pa.Table,
     train_tokens: int,
     train_words: int,
     settings: TreeSettings,
 ) -> pa.Table:
-    levels = _walk(block, nodes, settings.max_depth)
-    *_, slots = next(levels)
-    seen = block_counts.totals_of(answers, 0)[slots]
+    seen = next(levels).n_event
     added = settings.pseudo_count
     base = (seen + added) / (train_tokens + added * (train_words + 1))
 
     chance, depths = base.copy(), np.zeros(len(base), np.int8)
-    for depth, (tokens, node, _, slots) in enumerate(levels, 1):
+    for depth, level in enumerate(levels, 1):
+        tokens, _, slots = _possible_nodes(level, settings)
+        tokens = tokens[block_counts.totals_of(found, depth)[slots] > 0]
         inherited, prior = chance[tokens], settings.prior_tokens
-        followed = block_counts.totals_of(answers, depth)[slots]
-        own = (followed + prior * inherited) / (nodes.to_numpy()[node] + prior)
+        own = (level.n_event[tokens] + prior * inherited) / (level.n_context[tokens] + prior)
         chance[tokens] = (1 - settings.escape) * own + settings.escape * inherited
         depths[tokens] = depth
 

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +16,9 @@ from pubweave.llm.batches import (
     byte_slices,
     list_array,
     mix,
+    pack,
     prefer_small_batches,
+    unpack,
 )
 from pubweave.workspace import materialize
 
@@ -78,7 +79,7 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[TokenBlock]:
                 row["doc_ids"].values,
                 row["training"].values.to_numpy(zero_copy_only=False),
                 bounds_of(row["lengths"].values.to_numpy()),
-                vocabulary[_unpack(row["ids"].as_py())],
+                vocabulary[unpack(row["ids"].as_py(), np.int32)],
             )
 
 
@@ -94,18 +95,8 @@ def _tokenise(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[p
                     "training": list_array(docs["training"], whole),
                     "lengths": list_array(lengths, whole),
                     "vocabulary": [np.append(words.vocabulary_hashes(), _END).tobytes()],
-                    "ids": [_pack(np.insert(words.ids, words.bounds[1:], len(words.vocabulary)))],
+                    "ids": [pack(np.insert(words.ids, words.bounds[1:], len(words.vocabulary)))],
                     "n_tokens": [lengths.sum()],
                     "n_training": [lengths[np.asarray(docs["training"])].sum()],
                 }
             )
-
-
-def _pack(ids: np.ndarray) -> bytes:
-    """Compress 32-bit ids byte plane by byte plane, which halves them."""
-    return zstandard.compress(ids.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.stack(planes, axis=1).view(np.int32).ravel()

@@ -16,7 +16,7 @@ from pubweave.sql_definitions import definition_sql
 from tests.comparison import assert_same_table, in_order, query_tables, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, spaced_words
 
-SETTINGS = TreeSettings(min_share=5e-4, prior_tokens=10, block_bytes=2_000, bucket_tokens=5_000)
+SETTINGS = TreeSettings(prior_tokens=10, block_bytes=2_000, bucket_tokens=5_000)
 
 
 def histories(text):
@@ -38,7 +38,7 @@ class PlainTree:
         self.nodes = {context[start:] for context in passed for start in range(len(context))}
 
     def diverges(self, context):
-        parent, needed = context[1:], max(SETTINGS.min_share * self.size[()], SETTINGS.min_count)
+        parent, needed = context[1:], SETTINGS.min_count
         cells = [(n, self.after[parent][w]) for w, n in self.after[context].items() if n >= needed]
         own, inherited = self.size[context], self.size[parent]
         rest = own - sum(a for a, _ in cells), inherited - sum(b for _, b in cells)
@@ -84,6 +84,12 @@ def test_scores_equal_those_of_a_plainly_counted_tree(spark, many_tasks):
     assert rows_of(scored) == [pytest.approx(row) for row in expected]
 
 
+def test_a_rare_context_is_learnt_however_large_the_corpus(spark):
+    rows = [(0, "rare phrase")] + [(1, "rare phrase")] * 5 + [(2, "filler " * 400_000)]
+    scored = score_documents(documents(spark, rows), F.col("doc_id") > 0)
+    assert scored.where("held_out").first()["mean_depth"] == 1
+
+
 def test_no_rows_and_no_training_rows(spark):
     assert rows_of(score_documents(documents(spark, []), F.lit(True))) == []
     untrained = score_documents(documents(spark, [(1, "a b")]), F.lit(False))
