@@ -18,7 +18,7 @@ UNDETERMINED = "und"
 # So many windows are labelled side by side; their states then stay in the processor's cache.
 _LANES = 768
 
-# So many times the wanted texts are drawn, which leaves enough even if most rows are copies.
+# So many times the wanted texts are drawn, so that chance doesn't leave too few.
 _FIRST_CUT = 10
 
 
@@ -116,10 +116,11 @@ def _text_with_letters() -> Column:
 def _sample_excerpts(labelled: DataFrame, settings: TrainingSettings) -> pa.Table:
     """The excerpts of the texts with the lowest lots, sorted by language.
 
-    A first cut by each language's size leaves only a bounded number of distinct texts to rank.
+    A first cut by each language's number of distinct usable texts leaves a bounded number to rank.
     """
     rows = labelled.select(F.col("lang").cast("string"), "text").dropna(subset=["lang"])
-    sizes = rows.groupBy("lang").count().take(settings.max_languages + 1)
+    texts = F.count_distinct(F.when(_text_with_letters().isNotNull(), F.xxhash64("text")))
+    sizes = rows.groupBy("lang").agg(texts).take(settings.max_languages + 1)
     if len(sizes) > settings.max_languages:
         raise ValueError(f"The rows have more than {settings.max_languages} languages")
     size = F.coalesce(*(F.when(F.col("lang") == name, count) for name, count in sizes), F.lit(1))

@@ -88,6 +88,13 @@ def test_training_ignores_partitioning_and_copies(spark, lessons, model):
         train_language_model(documents(spark, lessons), TrainingSettings(max_languages=1))
 
 
+def test_a_flood_of_copies_and_letterless_texts_does_not_thin_the_sample(spark, lessons, model):
+    flood = lessons[:1] * 5_000 + [(n, str(n), "acb") for n in range(5_000)]
+    again = train_language_model(documents(spark, lessons + flood), QUICK)
+    assert again.languages == model.languages
+    assert all(map(np.array_equal, again.network, model.network))
+
+
 @pytest.mark.parametrize("rows, expected", [([], ("und", 0.0)), ([(1, "text", "xx")], ("xx", 1.0))])
 def test_no_language_and_one_language(spark, rows, expected):
     model = train_language_model(documents(spark, rows), QUICK)
