@@ -61,8 +61,16 @@ def fingerprint(text: Column | str, scale: int = SCALE, width: int = WIDTH) -> C
     return F.struct(digest.alias("digest"), sketch_text(text, scale, width).alias("sketch"))
 
 
+def has_empty_sketch(value: Column) -> Column:
+    """Whether a fingerprint kept no hash, so that it can recognise only an equal text."""
+    return F.size(value["sketch"]) == 0
+
+
 def likeness(own: Column, other: Column) -> Column:
-    """How much of one fingerprint lies in another, from 0 to 1; always 1 for equal texts."""
+    """How much of one fingerprint lies in another, from 0 to 1; always 1 for equal texts.
+
+    Where ``own`` :func:`has_empty_sketch`, 0 says that the texts differ but not by how much.
+    """
     estimate = F.coalesce(containment(own["sketch"], other["sketch"]), F.lit(0.0))
     return F.when(own["digest"] == other["digest"], 1.0).otherwise(estimate)
 
