@@ -7,13 +7,14 @@ ones. For the same reason distrust flows from blocked seeds against the links (K
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubweave.operators.joins import lookup_join, with_group_stats
-from pubweave.workspace import discard, materialize, supersede
+from pubweave.workspace import discard, materialize
 
 _HOPS_PER_TABLE = 4
 
@@ -22,14 +23,21 @@ _HOPS_PER_TABLE = 4
 class Propagation:
     """How far the walks go, and when a host is blocked.
 
-    A walk goes on with the chance ``damping``, for ``hops`` steps. A host is blocked if it has
-    more distrust than trust, and at least ``min_distrust`` times an even share of all distrust.
+    A walk goes on with the chance ``damping``. A host is blocked if it has more distrust than
+    trust, and at least the *floor* of ``min_distrust`` times an even share of all distrust.
+
+    Ranks are passed on until their errors, summed over all hosts, are provably below ``tolerance``
+    times the floor, or times an even share if the floor is 0.
     """
 
     damping: float = 0.85
-    hops: int = 20
+    tolerance: float = 1e-3
     min_distrust: float = 0.25
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.damping < 1 or self.tolerance <= 0 or self.min_distrust < 0:
+            raise ValueError("Need 0 <= damping < 1, tolerance > 0 and min_distrust >= 0")
+
 
 def rate_hosts(
     hosts: DataFrame, links: DataFrame, settings: Propagation = Propagation()
@@ -55,14 +63,15 @@ def rate_hosts(
 
     peers = F.when(F.col("is_trust"), sizes.get(True, 1)).otherwise(sizes.get(False, 1))
     seeds = nodes.dropna().withColumn("rank", 1 / peers)
-    ranks = _walk(arcs, seeds, settings)
+    size = max(sum(sizes.values()), 1)
+    floor = settings.min_distrust / size
+    ranks = _walk(arcs, seeds, settings.damping, settings.tolerance * (floor or 1 / size))
     discard(arcs)
 
     scores = ranks.groupBy("host").agg(
         F.sum(F.when(F.col("is_trust"), F.col("rank"))).alias("trust"),
         F.sum(F.when(~F.col("is_trust"), F.col("rank"))).alias("distrust"),
     )
-    floor = settings.min_distrust / max(sum(sizes.values()), 1)
     suspect = (F.col("distrust") > F.col("trust")) & (F.col("distrust") >= floor)
     return (
         nodes.join(scores, "host", "left")
@@ -78,16 +87,31 @@ def _arc(is_trust: bool, host: str, onward: str) -> Column:
     )
 
 
-def _walk(arcs: DataFrame, seeds: DataFrame, settings: Propagation) -> DataFrame:
-    """Power iteration. A hub's arcs are split by the join, and what it receives is pre-summed."""
-    restarts = seeds.withColumn("rank", F.col("rank") * (1 - settings.damping))
-    passed = (F.col("rank") * settings.damping / F.col("fan_out")).alias("rank")
-    ranks = stored = restarts
-    for hop in range(1, settings.hops + 1):
-        loaded = lookup_join(arcs, ranks, ["is_trust", "host"], "inner")
-        arriving = loaded.select("is_trust", F.col("onward").alias("host"), passed)
-        grouped = arriving.unionByName(restarts).groupBy("is_trust", "host")
-        ranks = grouped.agg(F.sum("rank").alias("rank"))
-        if hop % _HOPS_PER_TABLE == 0 or hop == settings.hops:
-            ranks = stored = supersede(stored, ranks, "ranks")
+def _walk(arcs: DataFrame, seeds: DataFrame, damping: float, max_error: float) -> DataFrame:
+    """Power iteration. A hub's arcs are split by the join, and what it receives is pre-summed.
+
+    Each hop shrinks the summed error by at least ``damping``, so what the last hops changed bounds
+    what all later ones can. Seeds start with the whole rank, which then only has to spread out.
+    """
+    restarts = seeds.withColumn("rank", F.col("rank") * (1 - damping))
+    passed = (F.col("rank") * damping / F.col("fan_out")).alias("rank")
+    shrink = damping**_HOPS_PER_TABLE
+    ranks, error = seeds, math.inf
+    while error >= max_error:
+        before = ranks
+        for _ in range(_HOPS_PER_TABLE):
+            loaded = lookup_join(arcs, ranks, ["is_trust", "host"], "inner")
+            arriving = loaded.select("is_trust", F.col("onward").alias("host"), passed)
+            grouped = arriving.unionByName(restarts).groupBy("is_trust", "host")
+            ranks = grouped.agg(F.sum("rank").alias("rank"))
+        ranks = materialize(ranks, "ranks")
+        error = shrink * min(error, _distance(before, ranks) / (1 - shrink))
+        discard(before)
     return ranks
+
+
+def _distance(before: DataFrame, after: DataFrame) -> float:
+    """The absolute changes of trust and distrust, summed over all hosts."""
+    both = after.unionByName(before.withColumn("rank", -F.col("rank")))
+    changes = both.groupBy("is_trust", "host").agg(F.abs(F.sum("rank")).alias("change"))
+    return changes.agg(F.sum("change")).first()[0] or 0.0

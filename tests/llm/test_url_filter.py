@@ -1,7 +1,6 @@
-"""Rules, link extraction, and propagation against a matrix iteration. All hosts are made up."""
+"""Rules, link extraction, and propagation against the exact solution. All hosts are made up."""
 
 import random
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -13,7 +12,7 @@ from tests.builders import frame
 from tests.comparison import in_order, physical_plan, rows_of
 from tests.llm.corpus import LONG_TEXT, with_clashes
 
-POLICY = replace(EXAMPLE_URL_POLICY, propagation=Propagation(hops=3))
+POLICY = EXAMPLE_URL_POLICY
 
 
 def pages(spark, rows):
@@ -70,9 +69,9 @@ def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_trusted_more(spark):
     assert [host for (host,) in rows_of(blocked, "host")] == expected
 
 
-def test_ranks_equal_a_matrix_iteration(spark, configure):
+def test_ranks_equal_the_exact_solution(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    draw, size, settings = random.Random(12), 30, Propagation(hops=6)
+    draw, size, settings = random.Random(12), 30, Propagation(tolerance=1e-6)
     edges = [(draw.choice([0, draw.randrange(size)]), draw.randrange(size)) for _ in range(120)]
     linked = np.zeros((size, size))
     linked[tuple(zip(*edges))] = 1
@@ -81,8 +80,7 @@ def test_ranks_equal_a_matrix_iteration(spark, configure):
     def ranks(matrix, seeds):
         start = np.isin(np.arange(size), seeds) / len(seeds)
         step = settings.damping * matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
-        walks = (start @ np.linalg.matrix_power(step, hops) for hops in range(settings.hops + 1))
-        return (1 - settings.damping) * sum(walks)
+        return (1 - settings.damping) * start @ np.linalg.inv(np.eye(size) - step)
 
     seeds = [(n, n < 3, n in (2, 9) or None) for n in range(size)] + [(None, True, True)]
     rated = rate_hosts(
@@ -95,5 +93,15 @@ def test_ranks_equal_a_matrix_iteration(spark, configure):
     assert distrust == pytest.approx(ranks(linked.T, [2, 9]))
 
 
+def test_distrust_reaches_the_far_end_of_a_long_chain(spark):
+    seeds = [(n, False, n == 0) for n in range(100)]
+    rated = rate_hosts(
+        frame(spark, seeds, "host int, trusted boolean, blocked boolean"),
+        frame(spark, [(n + 1, n) for n in range(22)], "source int, target int"),
+    )
+    expected = [(n, pytest.approx(0.15 * 0.85**n)) for n in range(23)]
+    assert rows_of(rated.where("blocked"), "host", "distrust") == expected
+
+
 def test_no_rows(spark):
     assert judge_pages(pages(spark, []), POLICY).collect() == []
