@@ -1,8 +1,8 @@
 """Find the documents that repeat passages of a benchmark, by Wu-Manber search over words.
 
 The search tables travel with the tasks, and the corpus is read where it lies. A benchmark too
-large for that is dealt into parts of a checked size. Each further part takes one more read of the
-corpus, and its few hits are joined to the rows at the end.
+large for that is dealt into parts of a checked size. Tasks then pair each part with each
+split of the corpus and build its tables themselves, and the few hits are joined to the rows.
 """
 
 from __future__ import annotations
@@ -12,13 +12,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pubweave.llm.batches import Words, list_array, owners, ranges, text_results, word_rule
+from pubweave.llm.batches import (
+    Words,
+    byte_slices,
+    list_array,
+    owners,
+    ranges,
+    release_memory,
+    text_results,
+    word_rule,
+)
 from pubweave.llm.wu_manber import PatternSet
 from pubweave.operators.joins import lookup_join
-from pubweave.operators.records import stack
 from pubweave.workspace import materialize
 
 _ALPHANUMERIC_WORDS = word_rule(rb"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]")
@@ -43,22 +51,46 @@ def mark_contamination(
     A null text has no words, on either side. Item ids are given as strings, a null one as the
     empty string, and each only once. Repeated documents all stay. An empty benchmark hits nothing.
     """
-    searches = (
-        text_results(docs, _ItemIndex(items, window).search, _HITS_SCHEMA)
-        for items in _benchmark_parts(benchmark, part_bytes)
-    )
-    marked = docs.withColumns(next(searches))
-    if further := [_store_hits(docs, found) for found in searches]:
-        marked = _add_hits(marked, stack(*further))
+    items, parts = _benchmark_parts(benchmark, part_bytes)
+    carried = (items if parts == 1 else items.limit(0)).toArrow()
+    marked = docs.withColumns(text_results(docs, _ItemIndex(carried, window).search, _HITS_SCHEMA))
+    if parts > 1:
+        marked = _add_hits(marked, _search_parts(docs, items, parts, window))
     n_hit = F.size("hit_words").cast("long")
     contaminated = (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))
     return marked.withColumns({"n_hit": n_hit, "contaminated": contaminated})
 
 
-def _store_hits(docs: DataFrame, found: dict[str, Column]) -> DataFrame:
-    """What one more part finds, for just the distinct texts in which it finds something."""
-    hits = docs.select(F.sha2("text", 256), *(found[name] for name in _HIT_LISTS))
-    hits = hits.toDF("digest", *_HIT_LISTS).where(F.size("item_ids") > 0)
+def _search_parts(docs: DataFrame, items: DataFrame, parts: int, window: int) -> DataFrame:
+    """What each part finds, for just the distinct texts in which it finds something."""
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            whole = np.array([0, len(batch)])
+            yield pa.record_batch({"docs": list_array(batch.to_struct_array(), whole)})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = index = None
+        for pair in (row for batch in batches for row in batch.to_struct_array()):
+            if part != pair["part"].as_py():
+                part = pair["part"].as_py()
+                index = _ItemIndex(pa.Table.from_struct_array(pair["items"].values), window)
+            digests, texts = pair["docs"].values.flatten()
+            for rows in byte_slices(texts):
+                _, *lists = index.search(texts[rows])
+                found = pa.record_batch([digests[rows], *lists], ["digest", *_HIT_LISTS])
+                yield found.filter(pc.greater(pc.list_value_length(found["item_ids"]), 0))
+            release_memory()
+
+    bundles = docs.select(F.sha2("text", 256).alias("digest"), "text").mapInArrow(
+        bundle, "docs array<struct<digest: string, text: string>>"
+    )
+    # With one part to a partition, a task builds one set of tables for all its texts.
+    listed = items.repartitionById(parts, "part").groupBy("part")
+    listed = listed.agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    hits = bundles.crossJoin(listed.hint("shuffle_replicate_nl")).mapInArrow(
+        search, "digest string, hit_words array<int>, item_ids array<string>"
+    )
     return materialize(hits.distinct(), "benchmark-hits")
 
 
@@ -73,8 +105,11 @@ def _add_hits(marked: DataFrame, hits: DataFrame) -> DataFrame:
     return joined.withColumn("row", row).select("row.*")
 
 
-def _benchmark_parts(benchmark: DataFrame, limit: int) -> Iterator[pa.Table]:
-    """At least one table of items, each with at most ``limit`` bytes beside its longest item."""
+def _benchmark_parts(benchmark: DataFrame, limit: int) -> tuple[DataFrame, int]:
+    """The items with their ``part``, and the number of parts, which is at least one.
+
+    A part has at most ``limit`` bytes beside its longest item.
+    """
     items = benchmark.where(F.col("text").isNotNull()).select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text"
     )
@@ -85,7 +120,7 @@ def _benchmark_parts(benchmark: DataFrame, limit: int) -> Iterator[pa.Table]:
         loads = items.groupBy(part).agg((F.sum(size) - F.max(size)).alias("load"))
         heaviest = loads.agg(F.max("load")).first()[0] or 0
         if heaviest <= limit:
-            return (items.where(part == number).toArrow() for number in range(parts))
+            return items.withColumn("part", part.cast("int")), parts
         parts = parts * heaviest // limit + 1
 
 

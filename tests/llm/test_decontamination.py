@@ -76,6 +76,21 @@ def test_hits_equal_a_plain_search_however_the_benchmark_is_split(spark, part_by
     assert [row[0] for row in marked if row[-1]] == [0, 2, 3, 9004, 9007, 9007]
 
 
+def test_a_split_benchmark_is_never_collected(spark, monkeypatch):
+    items = [(n, " ".join(random_words(random.Random(n), 20))) for n in range(1, 7)]
+    docs, collected = documents(spark, items), []
+    to_arrow = type(docs).toArrow
+
+    def record(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(docs), "toArrow", record)
+    marked = mark_contamination(docs, benchmark(spark, items), part_bytes=600)
+    assert sum(map(len, collected)) == 0
+    assert rows_of(marked, *SHOWN) == [(n, *plain_search(text, items)) for n, text in items]
+
+
 def test_empty_tables(spark):
     assert mark_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     marked = mark_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
