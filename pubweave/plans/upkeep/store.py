@@ -45,6 +45,8 @@ class PublicationStore:
     def __init__(self, spark: SparkSession, folder: str, rules: MergeRules = DEFAULT_RULES) -> None:
         if list_paths(spark, folder, "title_holders"):
             raise ValueError(f"{folder} is a store without a DOI index; load into a new folder")
+        if list_paths(spark, folder, "{publications,doi_index}/*/_bucket=*"):
+            raise ValueError(f"{folder} is a store without fixed buckets; load into a new folder")
         self._rules = rules
         self._holders = StoredTable(
             spark,
@@ -93,7 +95,7 @@ class PublicationStore:
         firsts = keep_first(eligible.withColumns(stamps), ["database", "title"], ["record_id"])
         with temporary_tables(eligible.sparkSession):
             arrivals = materialize(with_suspicious_flag(firsts, self._rules), "arrivals")
-            entering, displaced, size = arrivals, arrivals.limit(0), arrivals.count()
+            entering, displaced = arrivals, arrivals.limit(0)
             if finished:
                 entering, displaced = self._contest_titles(arrivals)
             indexed = (
@@ -102,11 +104,11 @@ class PublicationStore:
             )
             _, verdicts = run_together(
                 eligible.sparkSession,
-                partial(self._dois.commit, load_no, *indexed, size),
+                partial(self._dois.commit, load_no, *indexed),
                 partial(self._check_dois, load_no, *indexed),
             )
             changed = self._settle(entering, displaced, verdicts)
-            self._holders.commit(load_no, changed, displaced, size)
+            self._holders.commit(load_no, changed, displaced)
 
     def _contest_titles(self, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The arrivals that take their exact title, and the holders that they take it from."""

@@ -22,9 +22,8 @@ _SNAPSHOT = "snapshot"
 
 _SNAPSHOT_SHARE = 0.25
 
-# Buckets are the nodes of a binary tree of this depth over a hash: 1, then 2 and 3, and so on.
-# A folder uses one level of the tree, which has about the square root of its rows over 128.
-_BUCKET_LEVELS = 16
+# Part of the stored layout. Spark lists up to 32 folders without starting a job for it.
+_BUCKETS = 32
 
 Folders = dict[str, dict[int, str]]
 
@@ -66,24 +65,14 @@ class StoredTable:
         folders, values = _needed(self._folders()), wanted.select(self.bucket_by).dropna()
         if not folders:
             return empty_table(self.spark, self.schema)
-        leaves = values.select(self._bucket(_BUCKET_LEVELS)).distinct().toArrow()[0].to_pylist()
-        buckets = {leaf >> up for leaf in leaves for up in range(_BUCKET_LEVELS + 1)}
-        stored = (path for folder in folders for path in list_paths(self.spark, folder, "*=*"))
-        buckets &= {int(path.rpartition("=")[2]) for path in stored}
-        touched = F.expr(f"_bucket IN ({', '.join(map(str, buckets or [0]))})")
-        rows = self._current(folders, touched)
+        buckets = [bucket for (bucket,) in values.select(self._bucket()).distinct().collect()]
+        rows = self._current(folders, F.col("_hash_bucket").isin(buckets))
         return lookup_join(rows, values.distinct(), [self.bucket_by], "left_semi")
 
-    def commit(
-        self,
-        version: int,
-        upserts: DataFrame,
-        deletes: DataFrame | None = None,
-        expected_rows: int = 0,
-    ) -> bool:
+    def commit(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> bool:
         """Apply changes as ``version``; return False, doing nothing, if it is already there.
 
-        With ``bucket_by``, deletes need that column too, and ``expected_rows`` sizes the buckets.
+        With ``bucket_by``, deletes need that column too.
         """
         folders = self._folders()
         versions = sorted(folders[_CHANGES])
@@ -96,7 +85,7 @@ class StoredTable:
             located = filter(None, [*self.key, self.bucket_by])
             removals = deletes.select(*located, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        folders[_CHANGES][version] = self._write(changes, version, _CHANGES, expected_rows)
+        folders[_CHANGES][version] = self._write(changes, version, _CHANGES)
         self._compact(version, _needed(folders))
         return True
 
@@ -106,10 +95,10 @@ class StoredTable:
         changes = self._scan(folders[1:])
         base_rows, changed_rows = self._scan(folders[:1]).count(), changes.count()
         if changed_rows < _SNAPSHOT_SHARE * base_rows:
-            self._write(self._newest(changes), version, _ROLLUP, changed_rows)
+            self._write(self._newest(changes), version, _ROLLUP)
         else:
             rows = self._current(folders, F.lit(True)).withColumn("_deleted", F.lit(False))
-            self._write(rows, version, _SNAPSHOT, base_rows + changed_rows)
+            self._write(rows, version, _SNAPSHOT)
 
     def _current(self, folders: list[str], wanted: Column) -> DataFrame:
         if not folders:
@@ -132,24 +121,23 @@ class StoredTable:
                 found[kind][int(version)] = folder
         return found
 
-    def _bucket(self, level: int) -> Column:
-        leaves = 1 << _BUCKET_LEVELS
-        return F.shiftright(leaves + F.pmod(F.hash(self.bucket_by), leaves), _BUCKET_LEVELS - level)
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.bucket_by), _BUCKETS)
 
-    def _write(self, rows: DataFrame, version: int, kind: str, expected_rows: int) -> str:
+    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         folder = child_path(self.path, f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
         rows, split_by = rows.select(*self.schema.names, "_deleted"), self.partition_by
         if self.bucket_by:
-            level = min((expected_rows // 128).bit_length() // 2, _BUCKET_LEVELS)
-            rows = rows.withColumn("_bucket", self._bucket(level)).hint("rebalance", "_bucket")
-            split_by = ("_bucket", *split_by)
+            rows = rows.withColumn("_hash_bucket", self._bucket()).hint("rebalance", "_hash_bucket")
+            split_by = ("_hash_bucket", *split_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*split_by).parquet(folder)
         return folder
 
     def _scan(self, folders: list[str]) -> DataFrame:
         """The rows of the folders, each with an ``_age`` that is lowest for the last folder."""
-        stored = StructType([*self.schema, *StructType.fromDDL("_deleted boolean, _bucket int")])
+        added = StructType.fromDDL("_deleted boolean, _hash_bucket int")
+        stored = StructType([*self.schema, *added])
         parts = (
             self.spark.read.schema(stored).parquet(folder).withColumn("_age", F.lit(-index))
             for index, folder in enumerate(folders)

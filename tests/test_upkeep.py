@@ -134,6 +134,24 @@ def test_a_small_load_reads_a_small_share_of_the_store(spark, tmp_path):
     assert rows_of(store.publications(), "database", "record_id") == expected
 
 
+def test_a_record_has_the_same_bucket_in_loads_of_any_size(spark, tmp_path):
+    def buckets(size):
+        folder = tmp_path / str(size)
+        records = dim_frame(spark, (dim(n, f"T{n}", f"10.1/{n}") for n in range(size)))
+        PublicationStore(spark, str(folder)).apply_load(1, None, records)
+        ids = {file: pq.ParquetFile(file).read()["record_id"] for file in folder.rglob("*.parquet")}
+        return sorted(file.parent.name for file in ids if 0 in ids[file].to_pylist())
+
+    alone = buckets(1)
+    assert len(alone) == 2 and alone == buckets(300)
+
+
+def test_a_store_with_other_buckets_is_refused(spark, tmp_path):
+    (tmp_path / "publications" / "0000000001-changes-0" / "_bucket=1").mkdir(parents=True)
+    with pytest.raises(ValueError, match="without fixed buckets"):
+        PublicationStore(spark, str(tmp_path))
+
+
 def test_reruns_of_the_lookup_job_keep_earlier_verdicts(spark, tmp_path):
     def run(papers, *entries):
         lookups = arrow_table(entries, LOOKUP_COLUMNS)
