@@ -13,8 +13,17 @@ from weakref import WeakKeyDictionary
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from pubweave.session import changed_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# An adaptive plan doesn't report how its result is partitioned. And once that result is stored,
+# nothing needs the shuffle files that led to it.
+_CHECKPOINT_PLANNING = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 _log = logging.getLogger(__name__)
 _scratch_roots: dict[str, str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -98,6 +107,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return table
 
 
+def checkpoint_by(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Store ``rows`` in the shared checkpoint folder, partitioned and sorted by ``key``.
+
+    Unlike a Parquet table, the result remembers that layout. Frames that are stored with the same
+    number of partitions can be joined or cogrouped by the key again and again without a shuffle.
+    The key must be well spread.
+    """
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_dir(spark, "checkpoints"))
+    with changed_settings(spark, _CHECKPOINT_PLANNING):
+        return rows.repartition(partitions, key).sortWithinPartitions(key).checkpoint()
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete scratch tables that ``materialize`` returned. Any other frame is left alone."""
     for table in tables:

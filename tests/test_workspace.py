@@ -7,12 +7,14 @@ import pytest
 from pubweave.session import run_together
 from pubweave.workspace import (
     CHECKPOINT_SETTING,
+    checkpoint_by,
     list_paths,
     materialize,
     scratch_dir,
     supersede,
     temporary_tables,
 )
+from tests.comparison import physical_plan
 
 
 def cluster_session(application_id, settings):
@@ -64,3 +66,11 @@ def test_temporary_tables_of_actions_that_run_together_are_deleted_too(spark):
         [table] = run_together(spark, lambda: materialize(spark.range(3), "threaded"))
         folder = table.inputFiles()[0].rpartition("/")[0]
     assert list_paths(spark, folder, "*") == []
+
+
+def test_frames_stored_by_one_key_join_without_a_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    first, second = (checkpoint_by(spark.range(size), "id", 3) for size in (20, 30))
+    joined = first.join(second, "id")
+    assert len(joined.collect()) == 20 and "Exchange" not in physical_plan(joined)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
