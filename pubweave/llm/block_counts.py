@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 
 from pubweave.llm.batches import bounds_of, pack, release_memory, unpack
 
-REQUEST_SCHEMA = "block long, counter int, bucket long, key_gaps binary, counts binary"
+REQUEST_SCHEMA = "block long, counter int, bucket int, key_gaps binary, counts binary"
 _ANSWER_SCHEMA = (
-    "block long, counter int, bucket long, totals binary, leads binary, counted_keys long"
+    "block long, counter int, bucket int, totals binary, leads binary, counted_keys long"
 )
 
 
@@ -27,7 +27,7 @@ def request(
 ) -> pa.RecordBatch:
     """The rows that add ``counts`` to the sorted, distinct ``keys`` of a numbered counter."""
     bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    used, sizes = np.unique(bucket.astype(np.int64), return_counts=True)
+    used, sizes = np.unique(bucket.astype(np.int32), return_counts=True)
     bounds = bounds_of(sizes)
     gaps = np.diff(keys, prepend=np.uint64(0))
     gaps[bounds[:-1]] = keys[bounds[:-1]]
@@ -42,13 +42,14 @@ def request(
     )
 
 
-def answer(requests: DataFrame) -> DataFrame:
-    """One row of ``totals`` and ``leads`` per request row.
+def answer(requests: DataFrame, buckets: int) -> DataFrame:
+    """One row of ``totals`` and ``leads`` per request row. Each bucket is a task of its own.
 
     Of all the senders of a key exactly one *leads* it, and can thus report it for all of them.
     Within a counter, ``counted_keys`` adds up to the number of keys with a positive total.
     """
-    return requests.groupBy("counter", "bucket").applyInArrow(_answer_bucket, _ANSWER_SCHEMA)
+    dealt = requests.repartitionById(buckets, "bucket")
+    return dealt.groupBy("bucket", "counter").applyInArrow(_answer_bucket, _ANSWER_SCHEMA)
 
 
 def totals_of(answers: pa.Table, counter: int) -> np.ndarray:

@@ -12,7 +12,7 @@ tables, and a task sees only what its own block of text needs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubweave.llm import block_counts
-from pubweave.llm.batches import list_array, owners, pack, release_memory, unpack
-from pubweave.llm.token_blocks import TokenBlock, read_blocks, store_blocks
+from pubweave.llm.batches import list_array, owners
+from pubweave.llm.context_levels import CountedBlock, CountedCorpus, count_levels
+from pubweave.llm.token_blocks import store_blocks
 from pubweave.operators.records import stack
 from pubweave.workspace import discard, materialize
 
@@ -56,19 +57,6 @@ class TreeSettings:
     bucket_tokens: int = 2_000_000
 
 
-@dataclass(frozen=True)
-class _Level:
-    """Each token's context at one depth, and the training counts of that context and its event.
-
-    ``led`` has one token for each of the events that this block reports for the whole corpus.
-    """
-
-    context: np.ndarray
-    n_context: np.ndarray
-    n_event: np.ndarray
-    led: np.ndarray
-
-
 def score_documents(
     docs: DataFrame, training: Column, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
@@ -83,110 +71,42 @@ def score_documents(
     each count and each get a result, as do rows with a null id. Without training rows both scores
     are 0. Other columns are ignored, and a long text is a block of its own.
     """
-    blocks = store_blocks(docs, training, settings.block_bytes)
-    texts = F.size(F.array_remove("training", False))
-    sizes = blocks.agg(F.sum("n_tokens"), F.sum("n_training"), F.sum(texts)).first()
-    all_tokens, train_tokens, train_texts = (size or 0 for size in sizes)
-    buckets = all_tokens // settings.bucket_tokens + 1
-    counted, train_words = _count_events(blocks, settings.max_depth, buckets)
-    discard(blocks)
-    counted = counted.withColumns(
-        {"train_tokens": F.lit(train_tokens), "train_texts": F.lit(train_texts)}
-    )
-
-    events = counted.mapInArrow(partial(_significant_events, settings=settings), _EVENT_SCHEMA)
-    found = _find_nodes(counted, _grow_tree(events, train_tokens), settings, buckets)
-
-    def score(stored: pa.Table, answered: pa.Table) -> pa.Table:
-        ((block, levels),) = _read_levels(stored.to_batches(), settings.max_depth)
-        return _score_block(block, levels, answered, train_tokens, train_words, settings)
+    blocks, depth = store_blocks(docs, training, settings.block_bytes), settings.max_depth
+    corpus = count_levels(blocks, depth, settings.min_count, settings.bucket_tokens)
+    if depth:
+        events = corpus.visit(partial(_significant_events, max_depth=depth), _EVENT_SCHEMA)
+        nodes = materialize(_grow_tree(events, corpus.census.tokens), "tree-nodes")
+        corpus = corpus.with_answers(_request_nodes(corpus, nodes, depth))
+        discard(nodes)
 
     schema = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, "
         "n_known long, train_tokens long, base_score double, score double, mean_depth double"
     )
-    return counted.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, schema)
-
-
-def _count_events(blocks: DataFrame, max_depth: int, buckets: int) -> tuple[DataFrame, int]:
-    """The blocks with their events' ``totals`` and ``leads``, and the number of training words."""
-    depths, answers = range(max_depth + 1), []
-    for depth in depths:
-        ask = partial(_request_counts, depth=depth, buckets=buckets)
-        requests = blocks.mapInArrow(ask, block_counts.REQUEST_SCHEMA)
-        answers.append(materialize(block_counts.answer(requests), "next-word-counts"))
-    train_words = answers[0].agg(F.sum("counted_keys")).first()[0] or 0
-
-    def attach(stored: pa.Table, answered: pa.Table) -> pa.Table:
-        for name, read in ("totals", block_counts.totals_of), ("leads", block_counts.leads_of):
-            packed = [pack(read(answered, depth)) for depth in depths]
-            stored = stored.append_column(name, pa.array([packed]))
-        return stored
-
-    fields = (f"{field.name} {field.dataType.simpleString()}" for field in blocks.schema)
-    schema = ", ".join([*fields, "totals array<binary>", "leads array<binary>"])
-    paired = blocks.groupBy("block").cogroup(stack(*answers).groupBy("block"))
-    counted = materialize(paired.applyInArrow(attach, schema), "counted-blocks")
-    discard(*answers)
-    return counted, train_words
-
-
-def _request_counts(
-    batches: Iterator[pa.RecordBatch], depth: int, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    for block in read_blocks(batches):
-        _, event = next(islice(block.histories(depth), depth, None))
-        events, slots = np.unique(event, return_inverse=True)
-        counts = np.bincount(slots[block.counted], minlength=len(events))
-        yield block_counts.request(block.number, depth, events, counts, buckets)
-    release_memory()
-
-
-def _read_levels(
-    batches: Iterable[pa.RecordBatch], max_depth: int
-) -> Iterator[tuple[TokenBlock, Iterator[_Level]]]:
-    """Unpack counted blocks, one at a time, each with its levels from the root down."""
-    for batch in batches:
-        for block, row in zip(read_blocks([batch]), batch.to_struct_array()):
-            yield block, _levels(block, row, max_depth)
-        release_memory()
-
-
-def _levels(block: TokenBlock, row: pa.StructScalar, max_depth: int) -> Iterator[_Level]:
-    n_context = np.full(len(block.symbols), row["train_tokens"].as_py())
-    for depth, (context, event) in enumerate(block.histories(max_depth)):
-        slots = np.unique(event, return_inverse=True)[1]
-        totals = unpack(row["totals"][depth].as_py(), np.int64)
-        example = np.empty(len(totals), np.int64)
-        example[slots] = np.arange(len(slots))
-        led = example[unpack(row["leads"][depth].as_py(), np.bool_)]
-        n_event = totals[slots]
-        yield _Level(context, n_context, n_event, led)
-        # A context one word longer is the event of the token before, or the start of a text.
-        n_context = np.roll(n_event, 1)
-        n_context[block.bounds[:-1]] = row["train_texts"].as_py()
-
-
-def _significant_events(
-    batches: Iterator[pa.RecordBatch], settings: TreeSettings
-) -> Iterator[pa.RecordBatch]:
+    score = partial(_score_block, train_words=corpus.distinct_tokens(), settings=settings)
+    return corpus.visit(score, schema)
+
+
+def _significant_events(block: CountedBlock, max_depth: int) -> pa.Table:
     """Each significant event once, with the ``suffixes`` of its context, shortest to whole."""
-    for _, levels in _read_levels(batches, settings.max_depth):
-        parent, contexts = next(levels), []
-        for depth, level in enumerate(levels, 1):
-            contexts.append(level.context.view(np.int64))
-            at = level.led[level.n_event[level.led] >= max(settings.min_count, 1)]
-            suffixes = np.stack([context[at] for context in contexts], axis=1).ravel()
-            yield pa.record_batch(
-                {
-                    "suffixes": list_array(suffixes, depth * np.arange(len(at) + 1)),
-                    "n_event": level.n_event[at],
-                    "n_context": level.n_context[at],
-                    "n_parent_event": parent.n_event[at],
-                    "n_parent": parent.n_context[at],
-                }
-            )
-            parent = level
+    levels, found = list(islice(block.levels(), max_depth + 1)), []
+    for depth in range(1, max_depth + 1):
+        parent, level = levels[depth - 1], levels[depth]
+        tokens = np.flatnonzero(level.event_of >= 0)
+        example = np.empty(len(level.events), np.int64)
+        example[level.event_of[tokens]] = tokens
+        at = example[level.leads & (level.n_event >= block.census.min_count)]
+        path = [each.contexts[each.context_of[at]] for each in levels[1 : depth + 1]]
+        suffixes = np.stack(path, axis=1).ravel().view(np.int64)
+        columns = {
+            "suffixes": list_array(suffixes, depth * np.arange(len(at) + 1)),
+            "n_event": level.n_event[level.event_of[at]],
+            "n_context": level.n_context[level.context_of[at]],
+            "n_parent_event": parent.n_event[parent.event_of[at]],
+            "n_parent": parent.n_context[parent.context_of[at]],
+        }
+        found.append(pa.table(columns))
+    return pa.concat_tables(found)
 
 
 def _grow_tree(events: DataFrame, tokens: int) -> DataFrame:
@@ -215,66 +135,52 @@ def _grow_tree(events: DataFrame, tokens: int) -> DataFrame:
     return nodes.withColumn("depth", F.col("depth") + 1)
 
 
-def _find_nodes(
-    counted: DataFrame, nodes: DataFrame, settings: TreeSettings, buckets: int
-) -> DataFrame:
-    """Tell each block which of its contexts are nodes: the tree counts 1 for those, a block 0."""
+def _request_nodes(corpus: CountedCorpus, nodes: DataFrame, max_depth: int) -> DataFrame:
+    """Ask which of each block's contexts are nodes: the tree counts 1 for those, a block 0.
+
+    The counter for the contexts of a depth has the negative of that depth as its number.
+    """
+    buckets, schema = corpus.buckets, block_counts.REQUEST_SCHEMA
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             depths, contexts = batch["depth"].to_numpy(), batch["context"].to_numpy()
             for depth in np.unique(depths):
                 keys = np.sort(contexts[depths == depth].view(np.uint64))
-                yield block_counts.request(_TREE, depth, keys, np.ones(len(keys)), buckets)
+                yield block_counts.request(_TREE, -depth, keys, np.ones(len(keys)), buckets)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, levels in _read_levels(batches, settings.max_depth):
-            for depth, level in islice(enumerate(levels), 1, None):
-                _, keys, _ = _possible_nodes(level, settings)
-                yield block_counts.request(block.number, depth, keys, np.zeros(len(keys)), buckets)
+    def ask(block: CountedBlock) -> pa.Table:
+        contexts = (level.contexts for level in islice(block.levels(), 1, max_depth + 1))
+        return pa.Table.from_batches(
+            block_counts.request(block.text.number, -depth, keys, np.zeros(len(keys)), buckets)
+            for depth, keys in enumerate(contexts, 1)
+        )
 
-    schema = block_counts.REQUEST_SCHEMA
-    requests = stack(nodes.mapInArrow(offer, schema), counted.mapInArrow(ask, schema))
-    return materialize(block_counts.answer(requests).where(F.col("block") != _TREE), "found-nodes")
+    return stack(nodes.mapInArrow(offer, schema), corpus.visit(ask, schema))
 
 
-def _possible_nodes(
-    level: _Level, settings: TreeSettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens whose context may be a node, those contexts sorted, and each token's one.
-
-    A node is at least as frequent as the significant event that brought it into the tree.
-    """
-    tokens = np.flatnonzero(level.n_context >= settings.min_count)
-    return tokens, *np.unique(level.context[tokens], return_inverse=True)
-
-
-def _score_block(
-    block: TokenBlock,
-    levels: Iterator[_Level],
-    found: pa.Table,
-    train_tokens: int,
-    train_words: int,
-    settings: TreeSettings,
-) -> pa.Table:
-    seen = next(levels).n_event
-    added = settings.pseudo_count
+def _score_block(block: CountedBlock, train_words: int, settings: TreeSettings) -> pa.Table:
+    text, train_tokens, levels = block.text, block.census.tokens, block.levels()
+    root, added = next(levels), settings.pseudo_count
+    seen = root.n_event[root.event_of]
     base = (seen + added) / (train_tokens + added * (train_words + 1))
 
     chance, depths = base.copy(), np.zeros(len(base), np.int8)
-    for depth, level in enumerate(levels, 1):
-        tokens, _, slots = _possible_nodes(level, settings)
-        tokens = tokens[block_counts.totals_of(found, depth)[slots] > 0]
+    for depth, level in zip(range(1, settings.max_depth + 1), levels):
+        is_node = block_counts.totals_of(block.answers, -depth) > 0
+        tokens = np.flatnonzero((level.context_of >= 0) & is_node[level.context_of])
+        n_event = level.n_event[level.event_of[tokens]]
+        n_context = level.n_context[level.context_of[tokens]]
         inherited, prior = chance[tokens], settings.prior_tokens
-        own = (level.n_event[tokens] + prior * inherited) / (level.n_context[tokens] + prior)
+        own = (n_event + prior * inherited) / (n_context + prior)
         chance[tokens] = (1 - settings.escape) * own + settings.escape * inherited
         depths[tokens] = depth
 
-    doc, lengths = owners(block.bounds), np.diff(block.bounds)
+    doc, lengths = owners(text.bounds), np.diff(text.bounds)
     return pa.table(
         {
-            "doc_id": block.doc_ids,
-            "held_out": ~block.training,
+            "doc_id": text.doc_ids,
+            "held_out": ~text.training,
             "n_tokens": lengths,
             "n_known": np.bincount(doc[seen > 0], minlength=len(lengths)),
             "train_tokens": np.full(len(lengths), train_tokens),

@@ -22,39 +22,29 @@ from pubweave.llm.batches import (
 )
 from pubweave.workspace import materialize
 
-# The symbols that stand before the first word of a text and after its last.
-_START, _END = np.uint64(1), np.uint64(2)
+# The symbol that stands after the last word of a text.
+_END = np.uint64(2)
 
 
 @dataclass(frozen=True)
 class TokenBlock:
-    """Some whole documents as ragged ``symbols``: the hash of each word, then an end symbol."""
+    """Some whole documents as ragged ``ids``: each word, then an end symbol.
+
+    The ids point into the block's own ``vocabulary`` of hashes, which are alike in all blocks.
+    """
 
     number: int
     doc_ids: pa.Array
     training: np.ndarray
     bounds: np.ndarray
-    symbols: np.ndarray
+    vocabulary: np.ndarray
+    ids: np.ndarray
 
     @property
     def counted(self) -> np.ndarray:
         """Which tokens belong to training documents."""
         return np.repeat(self.training, np.diff(self.bounds))
 
-    def histories(self, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For depths from 0, each token's hashed *context* and *event*.
-
-        The context is that many symbols before the token, and the event is the context followed
-        by the token. No context reaches into the document before.
-        """
-        context, earlier = np.zeros_like(self.symbols), self.symbols
-        for depth in range(max_depth + 1):
-            if depth:
-                earlier = np.roll(earlier, 1)
-                earlier[self.bounds[:-1]] = _START
-                context = mix(context, earlier)
-            yield context, mix(~context, self.symbols)
-
 
 def store_blocks(docs: DataFrame, training: Column, block_bytes: int) -> DataFrame:
     """One stored row per block of about ``block_bytes`` of text, with its token counts."""
@@ -73,13 +63,13 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[TokenBlock]:
     """Unpack rows of :func:`store_blocks`, one at a time."""
     for batch in batches:
         for row in batch.to_struct_array():
-            vocabulary = np.frombuffer(row["vocabulary"].as_buffer(), np.uint64)
             yield TokenBlock(
                 row["block"].as_py(),
                 row["doc_ids"].values,
                 row["training"].values.to_numpy(zero_copy_only=False),
                 bounds_of(row["lengths"].values.to_numpy()),
-                vocabulary[unpack(row["ids"].as_py(), np.int32)],
+                np.frombuffer(row["vocabulary"].as_buffer(), np.uint64),
+                unpack(row["ids"].as_py(), np.int32),
             )
 
 

@@ -10,10 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pubweave.llm.context_levels import count_levels
 from pubweave.llm.jobs import suffix_tree_scores
 from pubweave.llm.suffix_tree import TreeSettings, score_documents
+from pubweave.llm.token_blocks import store_blocks
 from pubweave.sql_definitions import definition_sql
-from tests.comparison import assert_same_table, in_order, query_tables, rows_of
+from tests.comparison import assert_same_table, in_order, physical_plan, query_tables, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, spaced_words
 
 SETTINGS = TreeSettings(prior_tokens=10, block_bytes=2_000, bucket_tokens=5_000)
@@ -90,6 +92,25 @@ def test_a_rare_context_is_learnt_however_large_the_corpus(spark):
     assert scored.where("held_out").first()["mean_depth"] == 1
 
 
+def test_just_the_events_after_frequent_contexts_are_counted(spark):
+    draw = random.Random(2)
+    rows = [(n, " ".join(draw.choices("abcdefghijkl", k=30))) for n in range(40)]
+    tree = PlainTree(text for _, text in rows)
+    blocks = store_blocks(documents(spark, rows), F.lit(True), block_bytes=500)
+    corpus = count_levels(blocks, SETTINGS.max_depth, SETTINGS.min_count, bucket_tokens=400)
+
+    events, frequent = Counter(), Counter()
+    for context, words in tree.after.items():
+        events[len(context)] += len(words)
+        frequent[len(context)] += len(words) * (words.total() >= SETTINGS.min_count)
+    counted = [answers.agg(F.sum("counted_keys")).first()[0] for answers in corpus.answers]
+    assert counted == [frequent[depth] for depth in range(4)] and counted[3] < events[3] / 5
+
+    sizes = corpus.visit(lambda block: pa.table({"n": [len(block.text.ids)]}), "n long")
+    assert sum(n for (n,) in sizes.collect()) == 40 * 31
+    assert "Exchange" not in physical_plan(sizes)
+
+
 def test_no_rows_and_no_training_rows(spark):
     assert rows_of(score_documents(documents(spark, []), F.lit(True))) == []
     untrained = score_documents(documents(spark, [(1, "a b")]), F.lit(False))
