@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from pubweave.functions.text import any_of
 
 SALTS = 256
+BROADCAST_KEYS = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
+    """Mark a stored table of short keys for broadcast if it has at most ``limit`` rows.
+
+    That spares the other side of a join its shuffle. With more rows Spark plans the join as usual.
+    """
+    return F.broadcast(keys) if keys.count() <= limit else keys
 
 
 def lookup_join(

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pubweave.operators.joins import SALTS
 from pubweave.workspace import materialize
 
 
@@ -44,6 +45,28 @@ def number_rows(
     )
 
 
+def least_values(
+    rows: DataFrame, keys: Sequence[str], value: Column, count: int, name: str
+) -> DataFrame:
+    """One row per group, with its ``count`` least non-null values as the sorted array ``name``.
+
+    Each task cuts its own rows down before the shuffle, and a group is first reduced in up to
+    ``SALTS`` shares. So no task gathers more than that many short lists of a group of any size.
+    """
+    share = (F.spark_partition_id() % SALTS).alias("_share")
+    place = F.row_number().over(Window.partitionBy(*keys, "_share").orderBy("_value"))
+    shares = (
+        rows.select(*keys, value.alias("_value"), share)
+        .where(F.col("_value").isNotNull())
+        .withColumn("_place", place)
+        .where(F.col("_place") <= count)
+        .groupBy(*keys, "_share")
+        .agg(F.collect_list("_value").alias("_values"))
+    )
+    merged = F.sort_array(F.flatten(F.collect_list("_values")))
+    return shares.groupBy(*keys).agg(F.slice(merged, 1, count).alias(name))
+
+
 def collapse_runs(
     rows: DataFrame, key: str, time: str, tie_break: str, values: Sequence[str]
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pubweave.operators.dedup import thin_copies
 from pubweave.operators.joins import lookup_join, with_group_stats
-from pubweave.operators.ordering import collapse_runs, number_rows
+from pubweave.operators.ordering import collapse_runs, least_values, number_rows
 from pubweave.operators.pairs import co_occurrences, count_co_occurrences, match_in_buckets
 from tests.builders import day, frame
 from tests.comparison import in_order, physical_plan, rows_of
@@ -119,3 +119,11 @@ def test_a_hot_bucket_is_matched_in_full_and_by_many_tasks(spark, shuffled_joins
     matched = match_in_buckets(frame(spark, entries, columns), tile=6)
     assert rows_of(matched, "left", "right") == list(itertools.product(range(60), range(40, 100)))
     assert largest_task_share(matched) < 0.3
+
+
+def test_least_values_are_cut_down_before_the_shuffle(spark, shuffled_joins):
+    value = F.nullif(-F.col("id"), F.lit(-2_997))
+    least = least_values(skewed_rows(spark, 3_000), ["key"], value, 3, "values")
+    expected = [(-1, [-2_994, -2_991, -2_988]), *((n, [-n]) for n in range(3_000) if n % 3)]
+    assert rows_of(least) == expected
+    assert "3, Partial" in physical_plan(least)
