@@ -37,6 +37,7 @@ def word_rule(separators: bytes, fold_case: bool = True) -> bytes:
 
 WHITE_SPACE = rb"[\x20\x09-\x0D]"
 SPACED_WORDS = word_rule(WHITE_SPACE)
+ALPHANUMERIC_WORDS = word_rule(rb"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]")
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,10 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def ids_in(self, vocabulary: pa.Array) -> np.ndarray:
+        """Each word's place in another vocabulary, or -1 if that lacks it."""
+        return pc.fill_null(pc.index_in(self.vocabulary, vocabulary), -1).to_numpy()[self.ids]
+
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, which is the same in every batch."""
         distinct = self.vocabulary.to_numpy(zero_copy_only=False)
@@ -92,6 +97,11 @@ def list_array(flat: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)
 
 
+def flat_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of :func:`list_array`, for lists of numbers without nulls."""
+    return pc.list_flatten(lists).to_numpy(), bounds_of(pc.list_value_length(lists).to_numpy())
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of consecutive rows with these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -129,9 +139,13 @@ def unpack(packed: bytes, dtype: type) -> np.ndarray:
 
 def byte_slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, each at most ``limit`` bytes plus one text."""
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
-    cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // limit)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    return even_slices(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), limit)
+
+
+def even_slices(costs: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut rows into runs that each cost at most ``limit`` plus one row."""
+    cuts = np.flatnonzero(np.diff(bounds_of(costs)[:-1] // limit)) + 1
+    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(costs)]))
 
 
 def prefer_small_batches(spark: SparkSession) -> None:

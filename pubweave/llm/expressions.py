@@ -11,3 +11,24 @@ from pyspark.sql import functions as F
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once for ``body``; used within a lambda, it is redone for each element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each of an array's non-null integers combined with all before it, as in a running sum.
+
+    The reach doubles in each of log n passes (Hillis and Steele, 1986). Appending to an array
+    value by value would copy it every time, and so take quadratic time on a long text.
+    """
+
+    def reach_back(totals: Column, level: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), level)
+        return F.transform(
+            totals,
+            lambda own, at: F.when(at < reach, own).otherwise(combine(totals[at - reach], own)),
+        )
+
+    def scan(own: Column) -> Column:
+        levels = F.sequence(F.lit(0), F.length(F.bin(F.size(own))) - 1)
+        return F.aggregate(levels, own.cast("array<int>"), reach_back)
+
+    return let(values, scan)

@@ -13,10 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubweave.llm.decontamination import mark_contamination
+from pubweave.llm.filter_audit import audit_filters
 from pubweave.llm.hilbert_sharding import assign_shards, write_shards
 from pubweave.llm.language_id import identify_languages, train_language_model
+from pubweave.llm.lexical_search import search_documents
 from pubweave.llm.near_duplicates import group_near_duplicates
 from pubweave.llm.piece_vocabulary import Vocabulary
+from pubweave.llm.pii import find_personal_data, format_spans, train_span_model
+from pubweave.llm.pii_candidates import BASE_PATTERNS
+from pubweave.llm.pii_examples import plant_examples
 from pubweave.llm.quality import score_quality, train_quality_model
 from pubweave.llm.sentence_pieces import encode_documents
 from pubweave.llm.suffix_tree import score_documents
@@ -113,6 +118,34 @@ def hilbert_shards(
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document, with counts and a digest of the certain part."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, train_span_model(plant_examples(docs)))
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in BASE_PATTERNS),
+        F.sha2(format_spans(base), 256).alias("base_sha256"),
+        format_spans(F.col("spans")).alias("spans"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per source what each of five filters removes, in every order of applying them."""
+    return audit_filters(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for every benchmark item the 50 documents that match its terms best."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search_documents(docs, benchmark)
+
+
 def load_vocabulary(model_path: str | None = None) -> Vocabulary:
     """Read a SentencePiece model; by default, the one in the folder named by ``TOKENIZER_DIR``."""
     path = Path(model_path) if model_path else Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)

@@ -31,10 +31,11 @@ ODD_ROWS = [
 
 # Names that the operators add, or use on the way.
 CLASHING_COLUMNS = """
-    accepted bands block bucket component_id contaminated count curve_index depth digest
-    fingerprint hash held_out hit_words host ids item_ids kept lang_pred lang_score lines lot
-    n_hit n_tokens n_words node parent path position quality_score rank root round_trip row rule
-    score seq shard size slot thread training token_ids trust value verdict votes
+    accepted bands block bucket candidates class component_id contaminated count counts curve_index
+    depth digest failures familiarity features fingerprint following hash held_out hit_words host
+    ids item_ids kept kind lang_pred lang_score leader lines lot m n n_hit n_tokens n_words node
+    parent part path position quality_score rank redacted root round_trip row rows rule score seq
+    shard size slot spans step terms tfs thread training token_ids trust value verdict votes words
 """.split()
 
 
