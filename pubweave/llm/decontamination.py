@@ -1,37 +1,25 @@
 """Find the documents that repeat passages of a benchmark, by Wu-Manber search over words.
 
 The search tables travel with the tasks, and the corpus is read where it lies. A benchmark too
-large for that is dealt into parts of a checked size. Tasks then pair each part with each
-split of the corpus and build its tables themselves, and the few hits are joined to the rows.
+large for that is searched by :mod:`~pubweave.llm.routed_search`, with the same result. The corpus
+is then read twice, whatever the benchmark's size: to search it, and to join the hits to its rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pubweave.llm.batches import (
-    Words,
-    byte_slices,
-    list_array,
-    owners,
-    ranges,
-    release_memory,
-    text_results,
-    word_rule,
-)
+from pubweave.llm.batches import ALPHANUMERIC_WORDS, Words, list_array, owners, ranges, text_results
+from pubweave.llm.item_parts import deal_items
+from pubweave.llm.routed_search import pattern_ends, search_routed
 from pubweave.llm.wu_manber import PatternSet
 from pubweave.operators.joins import lookup_join
-from pubweave.workspace import materialize
 
-_ALPHANUMERIC_WORDS = word_rule(rb"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]")
 _HITS_SCHEMA = "n_words long, hit_words array<int>, item_ids array<string>"
-_HIT_LISTS = ("hit_words", "item_ids")
 
 
 def mark_contamination(
@@ -48,106 +36,59 @@ def mark_contamination(
     ``hit_words`` (the positions, from 0, inside any occurrence), ``n_hit``, the sorted
     ``item_ids`` that occur, and ``contaminated``: some and at least ``min_hit_percent`` are hit.
 
-    A null text has no words, on either side. Item ids are given as strings, a null one as the
-    empty string, and each only once. Repeated documents all stay. An empty benchmark hits nothing.
+    Texts of any length are read whole, and a null one has no words, on either side. Item ids are
+    given as strings, a null one as the empty string, and each only once. Repeated documents all
+    stay. An empty benchmark hits nothing. No process holds more than ``part_bytes`` of the
+    benchmark beside its longest item.
     """
-    items, parts = _benchmark_parts(benchmark, part_bytes)
-    carried = (items if parts == 1 else items.limit(0)).toArrow()
-    marked = docs.withColumns(text_results(docs, _ItemIndex(carried, window).search, _HITS_SCHEMA))
-    if parts > 1:
-        marked = _add_hits(marked, _search_parts(docs, items, parts, window))
+    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
+    items, parts = deal_items(benchmark.select(item_id, "text"), ["item_id", "text"], part_bytes)
+    if parts == 1:
+        search = _ItemIndex(items.toArrow(), window).search
+        marked = docs.withColumns(text_results(docs, search, _HITS_SCHEMA))
+    else:
+        marked = _join_hits(docs, items.repartitionById(parts, "part"), window)
     n_hit = F.size("hit_words").cast("long")
     contaminated = (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))
     return marked.withColumns({"n_hit": n_hit, "contaminated": contaminated})
 
 
-def _search_parts(docs: DataFrame, items: DataFrame, parts: int, window: int) -> DataFrame:
-    """What each part finds, for just the distinct texts in which it finds something."""
-
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            whole = np.array([0, len(batch)])
-            yield pa.record_batch({"docs": list_array(batch.to_struct_array(), whole)})
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = index = None
-        for pair in (row for batch in batches for row in batch.to_struct_array()):
-            if part != pair["part"].as_py():
-                part = pair["part"].as_py()
-                index = _ItemIndex(pa.Table.from_struct_array(pair["items"].values), window)
-            digests, texts = pair["docs"].values.flatten()
-            for rows in byte_slices(texts):
-                _, *lists = index.search(texts[rows])
-                found = pa.record_batch([digests[rows], *lists], ["digest", *_HIT_LISTS])
-                yield found.filter(pc.greater(pc.list_value_length(found["item_ids"]), 0))
-            release_memory()
-
-    bundles = docs.select(F.sha2("text", 256).alias("digest"), "text").mapInArrow(
-        bundle, "docs array<struct<digest: string, text: string>>"
-    )
-    # With one part to a partition, a task builds one set of tables for all its texts.
-    listed = items.repartitionById(parts, "part").groupBy("part")
-    listed = listed.agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
-    hits = bundles.crossJoin(listed.hint("shuffle_replicate_nl")).mapInArrow(
-        search, "digest string, hit_words array<int>, item_ids array<string>"
-    )
-    return materialize(hits.distinct(), "benchmark-hits")
-
-
-def _add_hits(marked: DataFrame, hits: DataFrame) -> DataFrame:
-    lists = (F.flatten(F.collect_list(name)).alias(name) for name in _HIT_LISTS)
-    rows = marked.select(F.sha2("text", 256).alias("digest"), F.struct("*").alias("row"))
-    row = F.col("row")
-    for name in _HIT_LISTS:
-        both = F.array_union(F.col("row")[name], F.coalesce(name, F.array()))
-        row = row.withField(name, F.sort_array(both))
-    joined = lookup_join(rows, hits.groupBy("digest").agg(*lists), ["digest"])
-    return joined.withColumn("row", row).select("row.*")
-
+def _join_hits(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Hits are kept per distinct text, so that neither ids nor copies matter."""
 
-def _benchmark_parts(benchmark: DataFrame, limit: int) -> tuple[DataFrame, int]:
-    """The items with their ``part``, and the number of parts, which is at least one.
+    def count_words(texts: pa.Array) -> tuple[np.ndarray]:
+        return (Words.split(texts, ALPHANUMERIC_WORDS).counts,)
 
-    A part has at most ``limit`` bytes beside its longest item.
-    """
-    items = benchmark.where(F.col("text").isNotNull()).select(
-        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text"
-    )
-    items, size = items.distinct(), F.octet_length("text") + F.octet_length("item_id")
-    parts = 1
-    while True:
-        part = F.pmod(F.xxhash64("item_id", "text"), parts)
-        loads = items.groupBy(part).agg((F.sum(size) - F.max(size)).alias("load"))
-        heaviest = loads.agg(F.max("load")).first()[0] or 0
-        if heaviest <= limit:
-            return items.withColumn("part", part.cast("int")), parts
-        parts = parts * heaviest // limit + 1
+    name = F.sha2("text", 256).alias("name")
+    named_items = items.select(F.col("item_id").alias("name"), "text")
+    hits = search_routed(docs.select(name, "text"), named_items, window)
+    counted = docs.withColumns(text_results(docs, count_words, "n_words long"))
+    row = F.col("row")
+    for listed in ("hit_words", "item_ids"):
+        row = row.withField(listed, F.coalesce(listed, F.array()))
+    joined = lookup_join(counted.select(name, F.struct("*").alias("row")), hits, ["name"])
+    return joined.withColumn("row", row).select("row.*")
 
 
 class _ItemIndex:
     """The patterns of some items, one set per length so that short ones don't slow the rest."""
 
     def __init__(self, items: pa.Table, window: int) -> None:
-        words = Words.split(items["text"].combine_chunks(), _ALPHANUMERIC_WORDS)
+        words = Words.split(items["text"].combine_chunks(), ALPHANUMERIC_WORDS)
         self._vocabulary = words.vocabulary
         self._item_ids = pc.unique(items["item_id"]).sort()
-        item = pc.index_in(items["item_id"], self._item_ids).to_numpy()
-        lengths = np.minimum(words.counts, window)
+        item = pc.index_in(items["item_id"], self._item_ids).to_numpy()[owners(words.bounds)]
 
         self._sets = []
-        for length in np.unique(lengths[lengths > 0]):
-            rows = np.flatnonzero(lengths == length)
-            windows = words.counts[rows] - length + 1
-            sliding = np.lib.stride_tricks.sliding_window_view(words.ids, length)
-            every = sliding[ranges(words.bounds[rows], windows)]
+        for length, ends in pattern_ends(words, window):
+            every = np.lib.stride_tricks.sliding_window_view(words.ids, length)[ends - length + 1]
             patterns, pattern = np.unique(every, axis=0, return_inverse=True)
-            sources = _distinct_lists(pattern, np.repeat(item[rows], windows), len(patterns))
+            sources = _distinct_lists(pattern, item[ends], len(patterns))
             self._sets.append((PatternSet(patterns), *sources))
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
-        words = Words.split(texts, _ALPHANUMERIC_WORDS)
-        known = pc.fill_null(pc.index_in(words.vocabulary, self._vocabulary), -1).to_numpy()
-        text, doc = known[words.ids], owners(words.bounds)
+        words = Words.split(texts, ALPHANUMERIC_WORDS)
+        text, doc = words.ids_in(self._vocabulary), owners(words.bounds)
 
         hit, docs, items = np.zeros(len(text), bool), [doc[:0]], [doc[:0]]
         for patterns, sources, source_bounds in self._sets:

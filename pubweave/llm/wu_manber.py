@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 from pubweave.llm.batches import mix, ranges
 
 # The text is searched in stripes of this many positions, all of which advance together.
 _STRIPE = 256
+_MAX_SHIFT_BITS = 22
+_ONE = np.uint64(1)
 
 
 class PatternSet:
@@ -47,14 +51,7 @@ class PatternSet:
 
     def possible_ends(self, text: np.ndarray) -> np.ndarray:
         """The positions that the shift table can't rule out as the end of a pattern."""
-        end = np.arange(self.length - 1, len(text), _STRIPE)
-        stop, found = np.minimum(end + _STRIPE, len(text)), [end[:0]]
-        while len(end):
-            shift = self._shifts[self._block_hash(text, end)]
-            found.append(end[shift == 0])
-            end = end + np.maximum(shift, 1)
-            end, stop = end[end < stop], stop[end < stop]
-        return np.concatenate(found)
+        return _skip(len(text), self.length, lambda end: self._shifts[self._block_hash(text, end)])
 
     def _block_hash(self, ids: np.ndarray, last: np.ndarray) -> np.ndarray:
         hashed = mix(ids[last - self._gap].astype(np.uint64), ids[last].astype(np.uint64))
@@ -63,3 +60,78 @@ class PatternSet:
     def _bucket(self, ids: np.ndarray, end: np.ndarray) -> np.ndarray:
         prefix = self._block_hash(ids, end - self.length + 1 + self._gap)
         return self._block_hash(ids, end) << self._bits | prefix
+
+
+class PatternFilter:
+    """The first two steps of the search, for more patterns than one process can hold.
+
+    It has a shift table and, in place of the buckets, a Bloom filter of their hashes. Both have a
+    fixed size, serve patterns of all lengths, and work on the words' 64-bit hashes. They pass every
+    occurrence, and more chance places as they fill up. The caller compares those directly.
+
+    The tables are the bitwise OR of the :meth:`cells` of all patterns, so tasks can build them.
+    """
+
+    def __init__(self, bits: int) -> None:
+        self._bits, self._shift_bits = bits, min(bits + 3, _MAX_SHIFT_BITS)
+        self._buckets = self._shifts = np.empty(0)
+
+    def cells(self, words: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+        """The cells that patterns with these ``ends`` touch, and the bits that they set there."""
+        distances = np.zeros(1 << self._shift_bits, np.uint64)
+        for shift in range(self._longest_shift(length)):
+            distances[self._block_cell(words, ends - shift, length)] |= _ONE << shift
+        blocks = np.flatnonzero(distances)
+        cell, bits = self._bloom(suffix_hashes(words, ends, length))
+        return np.append(cell, blocks + (1 << self._bits)), np.append(bits, distances[blocks])
+
+    def fill(self, cell: np.ndarray, bits: np.ndarray) -> None:
+        """Set the tables from each distinct cell and all its bits."""
+        is_block = cell >> self._bits > 0
+        self._buckets = np.zeros(1 << self._bits, np.uint64)
+        self._buckets[cell[~is_block]] = bits[~is_block]
+        self._shifts = np.full(1 << self._shift_bits, 255, np.uint8)
+        nearest = np.bitwise_count(~bits[is_block] & (bits[is_block] - _ONE))
+        self._shifts[cell[is_block] - (1 << self._bits)] = nearest
+
+    def candidates(self, text: np.ndarray, length: int) -> np.ndarray:
+        """The positions at which a pattern of this length may end."""
+        longest = self._longest_shift(length)
+
+        def shift(end: np.ndarray) -> np.ndarray:
+            return np.minimum(self._shifts[self._block_cell(text, end, length)], longest)
+
+        ends = _skip(len(text), length, shift)
+        cell, bits = self._bloom(suffix_hashes(text, ends, length))
+        return ends[self._buckets[cell] & bits == bits]
+
+    def _longest_shift(self, length: int) -> int:
+        return min(max(length - 1, 1), 64)
+
+    def _block_cell(self, words: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
+        hashed = mix(words[last - (length > 1)] + np.uint64(length), words[last])
+        return (hashed >> (64 - self._shift_bits)).view(np.int64)
+
+    def _bloom(self, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        bits = np.bitwise_or.reduce([_ONE << (suffixes >> low & 63) for low in (12, 18, 24)])
+        return (suffixes >> (64 - self._bits)).view(np.int64), bits
+
+
+def suffix_hashes(words: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the ``length`` hashed words up to each end, which names that window's bucket."""
+    hashed = np.zeros(len(ends), np.uint64)
+    for back in range(length):
+        hashed = mix(hashed, words[ends - back])
+    return hashed
+
+
+def _skip(size: int, length: int, shift_at: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Move a window over a text as far as ``shift_at`` allows, and list where it allows nothing."""
+    end = np.arange(length - 1, size, _STRIPE)
+    stop, found = np.minimum(end + _STRIPE, size), [end[:0]]
+    while len(end):
+        shift = shift_at(end)
+        found.append(end[shift == 0])
+        end = end + np.maximum(shift, 1)
+        end, stop = end[end < stop], stop[end < stop]
+    return np.concatenate(found)

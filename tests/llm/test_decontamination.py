@@ -4,14 +4,16 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pubweave.llm.decontamination import mark_contamination
 from pubweave.llm.jobs import benchmark_contamination
-from pubweave.llm.wu_manber import PatternSet
+from pubweave.llm.wu_manber import PatternFilter, PatternSet
 from pubweave.sql_definitions import definition_sql
+from pubweave.workspace import materialize
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, in_order, physical_plan, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, random_words, with_clashes
@@ -55,6 +57,19 @@ def test_every_occurrence_is_found(length, size, seed):
     ]
 
 
+@given(st.sampled_from([1, 2, 3, 13, 70]), st.integers(1, 12), st.integers(0, 999))
+@settings(deadline=None, max_examples=60)
+def test_a_filter_of_any_size_passes_every_occurrence_and_a_large_one_no_more(length, bits, seed):
+    draw = np.random.default_rng(seed)
+    text = draw.integers(2**64, size=3_000, dtype=np.uint64)
+    ends, sieve, merged = draw.integers(length - 1, len(text), 50), PatternFilter(bits), {}
+    for cell, own in zip(*sieve.cells(text, ends, length)):
+        merged[cell] = merged.get(cell, 0) | own
+    sieve.fill(np.array(list(merged)), np.array(list(merged.values())))
+    passed = set(sieve.candidates(text, length))
+    assert passed >= set(ends) and (bits < 10 or len(passed) <= len(ends) + 2)
+
+
 @pytest.mark.parametrize("part_bytes", [10**6, 600])
 def test_hits_equal_a_plain_search_however_the_benchmark_is_split(spark, part_bytes):
     draw = random.Random(5)
@@ -87,10 +102,33 @@ def test_a_split_benchmark_is_never_collected(spark, monkeypatch):
 
     monkeypatch.setattr(type(docs), "toArrow", record)
     marked = mark_contamination(docs, benchmark(spark, items), part_bytes=600)
-    assert sum(map(len, collected)) == 0
+    assert [table.schema.types for table in collected] == [[pa.int32(), pa.int64()]]
     assert rows_of(marked, *SHOWN) == [(n, *plain_search(text, items)) for n, text in items]
 
 
+def test_a_benchmark_of_many_parts_costs_two_scans_and_no_cross_join(spark, monkeypatch):
+    items = [(n, " ".join(random_words(random.Random(n % 150), 30))) for n in range(1, 200)]
+    rows = [(n, f"As in {text[8 * (n % 24) :]} and so on") for n, text in items]
+    scanned, plans = spark.sparkContext.accumulator(0), []
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    def record(rows, label):
+        plans.append(physical_plan(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr("pubweave.llm.routed_search.materialize", record)
+    docs = documents(spark, rows)
+    docs, part_bytes = docs.mapInArrow(count, docs.schema), sum(len(t) for _, t in items) // 20
+    marked = mark_contamination(docs, benchmark(spark, items), part_bytes=part_bytes)
+    assert rows_of(marked, *SHOWN) == [(n, *plain_search(text, items)) for n, text in rows]
+    assert scanned.value == 2 * len(rows)
+    assert plans and not re.search("Cartesian|NestedLoop", "".join(plans) + physical_plan(marked))
+
+
 def test_empty_tables(spark):
     assert mark_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     marked = mark_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
