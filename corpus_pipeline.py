@@ -22,6 +22,8 @@ from pubweave.workspace import supersede
 
 # A text in two languages still has about half of its bytes in one of them.
 MIN_LANGUAGE_SCORE = 0.4
+# Most of a text must be spelt like some known language; the rest may be names, code or quotations.
+MIN_FAMILIARITY = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +35,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that aren't clearly in a language that the ``lang`` labels teach.
 
+    That is those in any other language or script, and those without a letter, null ones included.
     A document's own label may be null. If all are, there is nothing to judge by, and all stay.
     """
     model = train_language_model(docs)
     if not model.languages:
         return docs
-    clear = F.col("lang_score") >= MIN_LANGUAGE_SCORE
+    clear = (F.col("lang_score") >= MIN_LANGUAGE_SCORE) & (F.col("familiarity") >= MIN_FAMILIARITY)
     return keep_where(docs, lambda texts: identify_languages(texts, model), clear)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pubweave.llm.batches import flat_bytes, ranges, text_results
 from pubweave.llm.byte_gru import PADDING, ByteGru
+from pubweave.llm.spelling import Spelling
 
 UNDETERMINED = "und"
 
@@ -28,6 +29,7 @@ class TrainingSettings:
 
     The sample has one excerpt of ``excerpt_chars``, from a pseudo-random place, of at most
     ``docs_per_language`` distinct texts per language. More than ``max_languages`` is an error.
+    A window is unfamiliar if its spelling lies ``deviations`` beyond what is usual in the sample.
     """
 
     hidden: int = 16
@@ -37,29 +39,32 @@ class TrainingSettings:
     docs_per_language: int = 1_000
     excerpt_chars: int = 384
     max_languages: int = 200
+    deviations: float = 4.0
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network, the languages of its labels, and the bytes that it reads at a time."""
+    """The languages of a network's labels, their spelling, and the bytes read at a time."""
 
     languages: tuple[str, ...]
     network: ByteGru
+    spelling: Spelling
     window: int
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the mean over all its bytes of each language's probability."""
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each text: each language's mean probability a byte, and the familiar share."""
         raw, bounds = flat_bytes(pc.utf8_lower(texts))
-        lengths = np.diff(bounds)
-        counts = -(-lengths // self.window)
-        doc = np.repeat(np.arange(len(texts)), counts)
-        start = bounds[doc] + self.window * ranges(np.zeros_like(counts), counts)
+        doc, start = _window_starts(bounds, self.window)
         sums = np.zeros((len(texts), len(self.languages)))
+        letters, familiar = np.zeros((2, len(doc)))
         for first in range(0, len(doc), _LANES):
             lanes = slice(first, first + _LANES)
             windows = _windows(raw, start[lanes], bounds[doc[lanes] + 1], self.window)
-            np.add.at(sums, doc[lanes], self.network.probabilities(windows).sum(axis=0).T)
-        return sums / np.maximum(lengths, 1)[:, None]
+            chances = self.network.probabilities(windows).sum(axis=0).T
+            np.add.at(sums, doc[lanes], chances)
+            letters[lanes], familiar[lanes] = self.spelling.judge(windows, chances.argmax(axis=1))
+        known, total = (np.bincount(doc, n, len(texts)) for n in (letters * familiar, letters))
+        return sums / np.maximum(np.diff(bounds), 1)[:, None], known / np.maximum(total, 1)
 
 
 def train_language_model(
@@ -87,25 +92,34 @@ def train_language_model(
     network = ByteGru.untrained(settings.hidden, len(languages), random)
     if len(languages) > 1:
         network.train(draw, settings.steps)
-    return LanguageModel(tuple(languages), network, settings.window)
+    text, start = _window_starts(bounds, settings.window)
+    windows = _windows(raw, start, bounds[text + 1], settings.window)
+    label = np.repeat(np.arange(len(languages)), sizes)[text]
+    spelling = Spelling.fit(windows, text, label, settings.deviations)
+    return LanguageModel(tuple(languages), network, spelling, settings.window)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add the likeliest language of each whole text as ``lang_pred``, and its ``lang_score``.
+    """Add each text's likeliest language as ``lang_pred``, with ``lang_score`` and ``familiarity``.
 
     A text of any length is read in consecutive windows, each from a fresh state. The score is
-    about the share of the text that is in that language; ties go to the first by name. A text
-    that is null or has no letter gets ``und`` and 0, as do all if the model knows no language.
+    about the share of the text that is in that language, if it is in known ones at all; ties go to
+    the first by name. ``familiarity`` tells whether it is: the share of its letters in windows that
+    are spelt like the language that they were given. That is near 0 for an unseen language.
+
+    A text that is null or has no letter gets ``und`` and 0 for both, as do all if the model knows
+    no language.
     """
     names = pa.array([*model.languages, UNDETERMINED])
 
-    def predict(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        chances = model.probabilities(texts) if model.languages else np.zeros((len(texts), 1))
+    def predict(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        nothing = np.zeros((len(texts), 1)), np.zeros(len(texts))
+        chances, familiarity = model.read(texts) if model.languages else nothing
         score = chances.max(axis=1)
         label = np.where(score > 0, chances.argmax(axis=1), len(model.languages))
-        return names.take(label), np.minimum(score, 1.0)
+        return names.take(label), np.minimum(score, 1.0), familiarity
 
-    schema = "lang_pred string, lang_score double"
+    schema = "lang_pred string, lang_score double, familiarity double"
     return docs.withColumns(text_results(docs, predict, schema, _text_with_letters()))
 
 
@@ -134,6 +148,13 @@ def _sample_excerpts(labelled: DataFrame, settings: TrainingSettings) -> pa.Tabl
     return chosen.sort_by([("lang", "ascending"), ("lot", "ascending")])
 
 
+def _window_starts(bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the first byte of each of the consecutive windows that cover all texts."""
+    counts = -(-np.diff(bounds) // length)
+    text = np.repeat(np.arange(len(counts)), counts)
+    return text, bounds[text] + length * ranges(np.zeros_like(counts), counts)
+
+
 def _windows(raw: np.ndarray, start: np.ndarray, end: np.ndarray, length: int) -> np.ndarray:
     at = start + np.arange(length)[:, None]
     return np.where(at < end, raw.take(at, mode="clip"), np.intp(PADDING))

@@ -1,4 +1,4 @@
-"""The recurrent network's gradients, and its accuracy on held-out documents."""
+"""The network against a plain one and finite differences, and its verdicts on unseen texts."""
 
 import random
 import zlib
@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from pubweave.llm.byte_gru import PADDING, ByteGru
 from pubweave.llm.jobs import document_languages
 from pubweave.llm.language_id import TrainingSettings, identify_languages, train_language_model
@@ -14,6 +15,20 @@ from tests.llm.corpus import ODD_ROWS, documents, stored_rows
 
 QUICK = TrainingSettings(hidden=8, window=24, steps=80, docs_per_language=30)
 
+# The same made-up news item in four unseen scripts and three unseen languages in Latin letters.
+FOREIGN = [
+    "ارتفع النهر في الليل وغطى الحقول المنخفضة. وفي الصباح نقل المزارعون حيواناتهم إلى التل.",
+    "夜里河水上涨，淹没了低处的田地。到了早晨，农民们已经把牲畜赶到了山脊上，在那里等待水退去。",
+    "Ночью река поднялась и залила низкие поля. К утру крестьяне перегнали скот на холм.",
+    "Τη νύχτα το ποτάμι φούσκωσε και σκέπασε τα χαμηλά χωράφια. Το πρωί οι αγρότες έφυγαν.",
+    "Joki nousi yöllä ja peitti alavat pellot. Aamuun mennessä viljelijät olivat siirtäneet "
+    "eläimensä harjulle, jossa he odottivat veden laskemista.",
+    "W nocy rzeka wezbrała i zalała nisko położone pola. Do rana rolnicy przepędzili zwierzęta na "
+    "wzgórze, gdzie czekali, aż woda opadnie.",
+    "Sungai meluap pada malam hari dan menggenangi ladang yang rendah. Pagi harinya para petani "
+    "sudah memindahkan ternak mereka ke bukit.",
+]
+
 
 def cycle(letters, size, start=0):
     """Two made-up languages use the same letters equally often and differ only in their order."""
@@ -71,12 +86,59 @@ def test_order_is_learned_and_the_whole_text_is_pooled(spark, model):
     ]
 
 
+def plain_probabilities(model, text):
+    """The textbook equations, one byte at a time, and the mean over all bytes."""
+    inputs, recurrent, readout, bias = (weights.astype(float) for weights in model.network)
+
+    def states(way, window):
+        state = np.zeros(readout.shape[-1])
+        for byte in window:
+            drive, recall = inputs[way, :, byte], state @ recurrent[way]
+            keep, reset = 1 / (1 + np.exp(-2 * (drive[:2] + recall[:2])))
+            state = keep * state + (1 - keep) * np.tanh(drive[2] + reset * recall[2])
+            yield state
+
+    raw, labels = text.lower().encode(), []
+    for window in (raw[at : at + model.window] for at in range(0, len(raw), model.window)):
+        for forward, backward in zip(states(0, window), list(states(1, window[::-1]))[::-1]):
+            odds = np.exp(bias[:, 0] + readout[0] @ forward + readout[1] @ backward)
+            labels.append(odds / odds.sum())
+    return np.mean(labels, axis=0)
+
+
+def test_predictions_equal_a_plain_forward_pass(spark, model):
+    draw = random.Random(3)
+    sizes = [1, 2, 23, 24, 25, 48, 100, 20_000]
+    rows = [(size, "a" + "".join(draw.choices("abcABC é東", k=size - 1))) for size in sizes]
+    chances = [(n, plain_probabilities(model, text)) for n, text in rows]
+    found = identify_languages(documents(spark, rows), model)
+    assert rows_of(found, "doc_id", "lang_pred", "lang_score") == [
+        (n, model.languages[own.argmax()], pytest.approx(own.max(), abs=1e-4)) for n, own in chances
+    ]
+
+
+@pytest.mark.parametrize("taught", [("de", "en", "es", "fr"), ("en", "fr"), ("en",)])
+def test_unseen_languages_are_rejected_and_held_out_known_ones_kept(spark, sample_dir, taught):
+    docs = [doc for doc in stored_rows(sample_dir, "documents") if doc["lang"] in taught]
+    known = [(n, doc["text"], doc["lang"] if n % 2 else None) for n, doc in enumerate(docs)]
+    long = {doc["lang"]: doc["text"][:3_000] for doc in docs if len(doc["text"]) > 3_000}
+    mixed = [(-1, long[taught[0]] + long[taught[-1]]), (-2, long["en"] + FOREIGN[0])]
+    foreign = [(-10 - n, text) for n, text in enumerate([*FOREIGN, " ".join(FOREIGN) * 50])]
+    mislabelled = [(-30 - n, text, "en") for n, text in enumerate(FOREIGN)]
+
+    given = documents(spark, known + mixed + foreign + mislabelled)
+    kept = {n for (n,) in rows_of(corpus_pipeline.keep_known_languages(spark, given, ""), "doc_id")}
+    held_out = {n for n, _, label in known if label is None}
+    assert {n for n in kept if n < 0} == {-1, -2}
+    assert len(kept & held_out) >= 0.99 * len(held_out)
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     found = identify_languages(documents(spark, [*ODD_ROWS, (1, "12 + 3 €")]), model).collect()
     assert len(found) == len(ODD_ROWS) + 1
     for row in found:
         if row.doc_id in (1, 9001, 9002, 9003):
-            assert (row.lang_pred, row.lang_score) == ("und", 0)
+            assert (row.lang_pred, row.lang_score, row.familiarity) == ("und", 0, 0)
         else:
             assert row.lang_pred in model.languages and 0.5 <= row.lang_score <= 1
 
