@@ -1,12 +1,10 @@
 """Rebuild who answers whom from the quotations in messages, using only built-in functions.
 
-Lines that start with ``>`` are quoted, one level per mark. Quoted passages are normalised, hashed
-and joined to the message of the same conversation that first wrote them. A message answers the
-one that it quotes most directly, and is then given without its quotations, in reply order.
+A message answers the one that it quotes most directly (see :mod:`~pubweave.llm.quote_links`), and
+is then given without its quotations, in reply order.
 
-Texts are parsed where they lie, and only hashes are shuffled to link them. A conversation of a
-checked, small size is then gathered once and ordered within a row. A larger one stays spread over
-the cluster and gets the same result.
+A conversation of a checked, small size is gathered once and ordered within a row. A larger one
+stays spread over the cluster and gets the same result.
 """
 
 from __future__ import annotations
@@ -15,20 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubweave.llm.expressions import let
+from pubweave.llm.quote_links import MESSAGE, link_quotes
 from pubweave.llm.reply_order import order_in_row, order_replies
-from pubweave.operators.joins import lookup_join
+from pubweave.operators.joins import broadcast_if_few, lookup_join
 from pubweave.operators.ordering import number_rows
 from pubweave.operators.records import stack
 from pubweave.workspace import materialize
 
-_QUOTE_MARKS = r"^[ \t>]*>"
-# How mail programs end the line that introduces a quotation, in four languages.
-_ATTRIBUTION = r"(?iu)\b(wrote|writes|schrieb[^:]{0,200}|a écrit|escribió)\s*:\s*$"
-_MESSAGE = ["thread", "message"]
 _THREADED = ["conv_id", "position", "turn", "role", "reply_to", "depth", "text", "quotes"]
 _SHORT_MESSAGES = 512
 _SHORT_BYTES = 1 << 20
-_BROADCAST_THREADS = 200_000
 
 
 def chat_transcripts(
@@ -42,17 +36,19 @@ def chat_transcripts(
 def thread_messages(messages: DataFrame, short_thread: int = _SHORT_MESSAGES) -> DataFrame:
     """One row per message of ``conv_id``, ``turn``, ``role`` and ``text``, placed in its thread.
 
-    ``text`` loses its quoted lines and the lines that introduce them. ``position`` numbers a
-    conversation from 1 so that each message is followed by its replies, earliest first;
-    ``depth`` counts the messages above it. ``quotes`` has the ``level`` of each quoted passage and
-    the ``turn`` that wrote it, or null. A passage is recognised if it, or one of its lines, is a
-    paragraph or a line of an earlier message, apart from case, punctuation and line breaks.
+    ``position`` numbers a conversation from 1 so that each message is followed by its replies,
+    earliest first; ``depth`` counts the messages above it. ``quotes`` has the ``level`` of each
+    quoted passage, the ``turn`` that wrote it, and the lines ``removed`` for it; both may be null.
+
+    ``text`` loses a passage, and the line that introduces it, only if earlier messages have all its
+    words. Code, altered quotations and those from elsewhere stay. A text that loses nothing is
+    unchanged; in any other, lines end in a line feed, and empty ones don't repeat or stand outside.
 
     ``reply_to`` is the turn quoted at the lowest level, then at the greatest length, then last.
     A message with no recognised quotation answers the one before it. Messages count in order of
     turn (nulls last), role and a digest. Repeated rows count once, all rows without a ``conv_id``
-    are one conversation, a null text stays null, and other columns are ignored.
-    No more than ``short_thread`` messages are ever put into one row; that changes no result.
+    are one conversation, a null text stays null, a long one is read whole, and other columns are
+    ignored. No more than ``short_thread`` messages are put into one row; that changes no result.
     """
     return stack(*_thread_by_size(messages, short_thread))
 
@@ -62,41 +58,51 @@ def format_conversations(threaded: DataFrame, part_messages: int = 256) -> DataF
 
     One row per ``conv_id`` and ``part``, from 0, of at most ``part_messages`` messages, so that no
     conversation has to fit one task. ``messages`` lists them in order. ``transcript`` has each
-    non-empty text under a ``<|role|>`` line; a null role is ``unknown``.
+    non-empty text under a ``<|role|>`` line; a null role is ``unknown``. So that no text can pose
+    as another turn, it gets one more backslash between ``<`` and ``|`` than it has, which can be
+    undone. In a role, those signs and line breaks become underscores.
     """
+
+    def render(message: Column) -> Column:
+        role = F.regexp_replace(F.coalesce(message["role"], F.lit("unknown")), r"[<|>\v]", "_")
+        text = F.regexp_replace(message["text"], r"(<\\*+)\|", r"$1\\|")
+        return F.concat(F.lit("<|"), role, F.lit("|>\n"), text, F.lit("\n"))
+
     message = F.struct("position", "turn", "role", "reply_to", "depth", "text", "quotes")
     parts = threaded.groupBy(
         "conv_id", F.floor((F.col("position") - 1) / part_messages).alias("part")
     ).agg(F.sort_array(F.collect_list(message)).alias("messages"))
-    rendered = F.transform(
-        F.filter("messages", lambda each: each["text"] != ""),
-        lambda each: F.printf(
-            F.lit("<|%s|>\n%s\n"), F.coalesce(each["role"], F.lit("unknown")), each["text"]
-        ),
-    )
+    rendered = F.transform(F.filter("messages", lambda each: each["text"] != ""), render)
     return parts.withColumn("transcript", F.array_join(rendered, ""))
 
 
 def _thread_by_size(messages: DataFrame, short_thread: int) -> list[DataFrame]:
     """The threaded messages of the short conversations and, if there are any, of the long ones."""
-    parsed = materialize(_parse_messages(messages), "messages")
-    tables = parsed.select(*_MESSAGE, "text"), materialize(_link_quotes(parsed), "quotations")
-    is_long = (F.count("*") > short_thread) | (F.sum("bytes") > _SHORT_BYTES)
-    sized = parsed.groupBy("thread").agg(is_long.alias("is_long"))
+    digest = F.unhex(F.md5("text")).alias("digest")
+    named = messages.select(
+        F.struct("conv_id").alias("thread"),
+        F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", digest).alias("message"),
+        "text",
+    )
+    linked = link_quotes(named)
+    is_long = (F.count("*") > short_thread) | (F.sum(F.octet_length("text")) > _SHORT_BYTES)
+    sized = named.groupBy("thread").agg(is_long.alias("is_long"))
     long_threads = materialize(sized.where("is_long").select("thread"), "long-threads")
-    count = long_threads.count()
-    if not count:
-        return [_thread_in_rows(*tables)]
-    if count <= _BROADCAST_THREADS:
-        long_threads = F.broadcast(long_threads)
-    short = (lookup_join(rows, long_threads, ["thread"], "left_anti") for rows in tables)
-    long = (lookup_join(rows, long_threads, ["thread"], "left_semi") for rows in tables)
-    return [_thread_in_rows(*short), _thread_across_tasks(*long)]
+    if long_threads.isEmpty():
+        return [_thread_in_rows(linked)]
+    long_threads = broadcast_if_few(long_threads)
+    return [
+        _thread_in_rows(lookup_join(linked, long_threads, ["thread"], "left_anti")),
+        _thread_across_tasks(lookup_join(linked, long_threads, ["thread"], "left_semi")),
+    ]
 
 
-def _thread_in_rows(texts: DataFrame, quoting: DataFrame) -> DataFrame:
+def _thread_in_rows(linked: DataFrame) -> DataFrame:
     """Thread conversations of bounded size. The result stays partitioned by ``conv_id``."""
-    listed, parts = F.col("listed"), ("text", "quoted", "quotes")
+    listed, whole = F.col("listed"), F.struct("message", "text", "quoted", "quotes")
+
+    def is_new(each: Column, at: Column) -> Column:
+        return ~each["message"].eqNullSafe(F.get(listed, at - 1)["message"])
 
     def parents(keys: Column) -> Column:
         return F.transform(
@@ -112,34 +118,32 @@ def _thread_in_rows(texts: DataFrame, quoting: DataFrame) -> DataFrame:
         )
 
     placed = (
-        texts.unionByName(quoting, allowMissingColumns=True)
-        .select("thread.conv_id", "message", *parts)
+        linked.select("thread.conv_id", whole.alias("whole"))
         .repartition("conv_id")
-        .groupBy("conv_id", "message")
-        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in parts))
         .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(F.struct("message", *parts))).alias("listed"))
+        .agg(F.sort_array(F.collect_list("whole")).alias("listed"))
+        .withColumn("listed", F.filter(listed, is_new))
         .withColumn("steps", order_in_row(let(listed["message"], parents)))
         .select("conv_id", F.inline(F.transform("steps", place)))
     )
     return _as_threaded(placed.select("*", "own.*"))
 
 
-def _thread_across_tasks(texts: DataFrame, quoting: DataFrame) -> DataFrame:
+def _thread_across_tasks(linked: DataFrame) -> DataFrame:
     """Thread conversations of any size, without ever bringing one of them together."""
-    numbered = number_rows(texts.select(*_MESSAGE).distinct(), ["thread"], ["message"], "seq")
-    headers = materialize(numbered, "headers")
-    originals = headers.toDF("thread", "quoted", "source")
-    linked = headers.join(lookup_join(quoting, originals, ["thread", "quoted"]), _MESSAGE, "left")
+    distinct = linked.select(*MESSAGE, "quoted").distinct()
+    headers = materialize(number_rows(distinct, ["thread"], ["message"], "seq"), "headers")
+    originals = headers.select(*MESSAGE, "seq").toDF("thread", "quoted", "source")
     parent = F.coalesce("source", F.col("seq") - 1).alias("parent")
-    replies = materialize(linked.select(*_MESSAGE, "quotes", "seq", parent), "replies")
+    sourced = lookup_join(headers, originals, ["thread", "quoted"], scatter_nulls_by="seq")
+    replies = materialize(sourced.select(*MESSAGE, "seq", parent), "replies")
 
     ordered = order_replies(replies.select("thread", "seq", "parent"))
     answered = headers.select("thread", "seq", "message.turn").toDF("thread", "parent", "reply_to")
     placed = (
         lookup_join(ordered, answered, ["thread", "parent"])
         .join(replies.drop("parent"), ["thread", "seq"])
-        .join(texts.dropDuplicates(_MESSAGE), _MESSAGE)
+        .join(linked.drop("quoted").distinct(), MESSAGE)
     )
     return _as_threaded(placed.select("*", "thread.conv_id"))
 

@@ -6,12 +6,13 @@ import random
 import re
 import string
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import arrow_table, frame
 
 LONG_TEXT = " ".join(f"Word{n * n % 5003}" for n in range(40_000))
 
@@ -65,3 +66,9 @@ def lower_ascii(text: str | None) -> str:
 
 def random_words(draw: random.Random, count: int) -> list[str]:
     return ["".join(draw.choices(string.ascii_lowercase, k=7)) for _ in range(count)]
+
+
+def store_table(folder: Path, name: str, rows: Iterable[tuple], columns: str) -> str:
+    """Write rows as one of a job's input tables, and return the folder."""
+    pq.write_table(arrow_table(rows, columns), folder / f"{name}.parquet")
+    return str(folder)
