@@ -1,7 +1,9 @@
 """The operators applied, with their usual settings, to the tables in a folder.
 
-The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``) and ``benchmark``
-(``item_id``, ``text``). The jobs that learn hold out a fixed share of the ids, for evaluation.
+The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``benchmark``
+(``item_id``, ``text``), ``labels`` (``doc_id``, ``quality``, ``toxic``), ``pages`` (``page_id``,
+``url``, ``html``) and ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``). The jobs that
+learn from labels or text hold out a fixed share of the ids, for evaluation.
 """
 
 from __future__ import annotations
@@ -23,9 +25,10 @@ from pubweave.llm.pii import find_personal_data, format_spans, train_span_model
 from pubweave.llm.pii_candidates import BASE_PATTERNS
 from pubweave.llm.pii_examples import plant_examples
 from pubweave.llm.quality import score_quality, train_quality_model
+from pubweave.llm.quotations import chat_transcripts
 from pubweave.llm.sentence_pieces import encode_documents
 from pubweave.llm.suffix_tree import score_documents
-from pubweave.llm.url_filter import ALLOW, BLOCK, UrlPolicy
+from pubweave.llm.url_filter import ALLOW, BLOCK, UrlPolicy, judge_pages
 from pubweave.sources.tables import read_table, table_path
 from pubweave.workspace import output_or_scratch
 
@@ -85,6 +88,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def threaded_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation as a transcript in reply order, without its quotations."""
+    return chat_transcripts(read_table(spark, data_dir, "conversations"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, by the example site's rules and the standing of its host."""
+    return judge_pages(read_table(spark, data_dir, "pages"), EXAMPLE_URL_POLICY)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a classifier that is learned from heuristics alone."""
     docs = read_table(spark, data_dir, "documents")

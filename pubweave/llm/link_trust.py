@@ -3,6 +3,9 @@
 Trust flows from trusted seeds along links (Gyöngyi et al., 2004): good hosts rarely link to bad
 ones. For the same reason distrust flows from blocked seeds against the links (Krishnan and Raj,
 2006). Both walks run in the same joins, with built-in functions only.
+
+Both also flow between hosts that carry the same text. Those meet in a node of their own, a
+*circle*, so a passage on a million hosts costs a million arcs and not their pairs.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubweave.operators.joins import lookup_join, with_group_stats
+from pubweave.operators.records import stack
 from pubweave.workspace import discard, materialize
 
 _HOPS_PER_TABLE = 4
@@ -40,35 +44,36 @@ class Propagation:
 
 
 def rate_hosts(
-    hosts: DataFrame, links: DataFrame, settings: Propagation = Propagation()
+    hosts: DataFrame,
+    links: DataFrame,
+    settings: Propagation = Propagation(),
+    circles: DataFrame | None = None,
 ) -> DataFrame:
-    """Give every ``host`` its ``trust``, its ``distrust`` and whether it is ``blocked``.
+    """Give every ``host`` its ``trust``, its ``distrust``, ``is_seed`` and ``blocked``.
 
     ``hosts`` has ``host`` and the flags ``trusted`` and ``blocked``, which mark the seeds; a host
     with both is blocked, and seeds keep their standing. ``links`` has ``source`` and ``target``;
     they may name further hosts. Repeated links count once, so no site can vote twice. Null hosts
     and links of a host to itself are ignored. Rank that reaches a dead end is lost.
-    """
-    edges = links.select("source", "target").where("source != target").distinct()
-    ways = F.array(_arc(True, "source", "target"), _arc(False, "target", "source"))
-    fan_out = [F.count("*").alias("fan_out")]
-    arcs = with_group_stats(edges.select(F.inline(ways)), ["is_trust", "host"], fan_out, "onward")
-    arcs = materialize(arcs, "arcs")
 
-    flags = hosts.select("host", "trusted", "blocked").dropna(subset=["host"])
+    ``circles`` has the ``share`` of its text that a ``host`` holds in common with the others of a
+    ``circle``. The host sends that share of its rank there, while all its links together weigh 1.
+    """
+    arcs = materialize(_weighted_arcs(links, circles), "arcs")
+    flags = hosts.select("host", "trusted", "blocked")
     is_trust = F.when(F.bool_or("blocked"), False).when(F.bool_or("trusted"), True)
-    everyone = flags.unionByName(arcs.select("host"), allowMissingColumns=True)
+    everyone = stack(flags, arcs.select("node.host")).dropna(subset=["host"])
     nodes = materialize(everyone.groupBy("host").agg(is_trust.alias("is_trust")), "hosts")
     sizes = dict(nodes.groupBy("is_trust").count().collect())
 
     peers = F.when(F.col("is_trust"), sizes.get(True, 1)).otherwise(sizes.get(False, 1))
-    seeds = nodes.dropna().withColumn("rank", 1 / peers)
+    seeds = nodes.dropna().withColumns({"node": _node("host"), "rank": 1 / peers}).drop("host")
     size = max(sum(sizes.values()), 1)
     floor = settings.min_distrust / size
     ranks = _walk(arcs, seeds, settings.damping, settings.tolerance * (floor or 1 / size))
     discard(arcs)
 
-    scores = ranks.groupBy("host").agg(
+    scores = ranks.groupBy("node.host").agg(
         F.sum(F.when(F.col("is_trust"), F.col("rank"))).alias("trust"),
         F.sum(F.when(~F.col("is_trust"), F.col("rank"))).alias("distrust"),
     )
@@ -76,15 +81,38 @@ def rate_hosts(
     return (
         nodes.join(scores, "host", "left")
         .fillna(0.0, ["trust", "distrust"])
+        .withColumn("is_seed", F.isnotnull("is_trust"))
         .withColumn("blocked", F.coalesce(~F.col("is_trust"), suspect))
         .drop("is_trust")
     )
 
 
-def _arc(is_trust: bool, host: str, onward: str) -> Column:
-    return F.struct(
-        F.lit(is_trust).alias("is_trust"), F.col(host).alias("host"), F.col(onward).alias("onward")
-    )
+def _weighted_arcs(links: DataFrame, circles: DataFrame | None) -> DataFrame:
+    """For each walk, the ``weight`` with which a ``node`` passes its rank ``onward``."""
+    edges = links.select("source", "target").where("source != target").distinct()
+    source, target, evenly = _node("source"), _node("target"), F.lit(None).cast("double")
+    ways = [_arc(True, source, target, evenly), _arc(False, target, source, evenly)]
+    arcs = edges.select(F.inline(F.array(*ways)))
+    if circles is not None:
+        nobody = F.lit(None).cast(circles.schema["host"].dataType)
+        member, circle = _node("host"), F.struct(nobody.alias("host"), "circle")
+        ends = (member, circle, F.col("share")), (circle, member, evenly)
+        ways = [_arc(is_trust, *each) for is_trust in (True, False) for each in ends]
+        arcs = stack(arcs, circles.select(F.inline(F.array(*ways))))
+    stats = [F.count_if(F.isnull("share")).alias("fan_out"), F.sum("share").alias("shares")]
+    total = F.greatest(F.signum("fan_out") + F.col("shares"), F.lit(1.0))
+    weight = F.coalesce("share", 1 / F.col("fan_out")) / total
+    weighed = with_group_stats(arcs, ["is_trust", "node"], stats, "onward")
+    return weighed.select("is_trust", "node", "onward", weight.alias("weight"))
+
+
+def _node(host: str) -> Column:
+    return F.struct(F.col(host).alias("host"), F.lit(None).cast("long").alias("circle"))
+
+
+def _arc(is_trust: bool, node: Column, onward: Column, share: Column) -> Column:
+    walk = F.lit(is_trust).alias("is_trust")
+    return F.struct(walk, node.alias("node"), onward.alias("onward"), share.alias("share"))
 
 
 def _walk(arcs: DataFrame, seeds: DataFrame, damping: float, max_error: float) -> DataFrame:
@@ -94,15 +122,15 @@ def _walk(arcs: DataFrame, seeds: DataFrame, damping: float, max_error: float) -
     what all later ones can. Seeds start with the whole rank, which then only has to spread out.
     """
     restarts = seeds.withColumn("rank", F.col("rank") * (1 - damping))
-    passed = (F.col("rank") * damping / F.col("fan_out")).alias("rank")
+    passed = (F.col("rank") * damping * F.col("weight")).alias("rank")
     shrink = damping**_HOPS_PER_TABLE
     ranks, error = seeds, math.inf
     while error >= max_error:
         before = ranks
         for _ in range(_HOPS_PER_TABLE):
-            loaded = lookup_join(arcs, ranks, ["is_trust", "host"], "inner")
-            arriving = loaded.select("is_trust", F.col("onward").alias("host"), passed)
-            grouped = arriving.unionByName(restarts).groupBy("is_trust", "host")
+            loaded = lookup_join(arcs, ranks, ["is_trust", "node"], "inner")
+            arriving = loaded.select("is_trust", F.col("onward").alias("node"), passed)
+            grouped = arriving.unionByName(restarts).groupBy("is_trust", "node")
             ranks = grouped.agg(F.sum("rank").alias("rank"))
         ranks = materialize(ranks, "ranks")
         error = shrink * min(error, _distance(before, ranks) / (1 - shrink))
@@ -113,5 +141,5 @@ def _walk(arcs: DataFrame, seeds: DataFrame, damping: float, max_error: float) -
 def _distance(before: DataFrame, after: DataFrame) -> float:
     """The absolute changes of trust and distrust, summed over all hosts."""
     both = after.unionByName(before.withColumn("rank", -F.col("rank")))
-    changes = both.groupBy("is_trust", "host").agg(F.abs(F.sum("rank")).alias("change"))
+    changes = both.groupBy("is_trust", "node").agg(F.abs(F.sum("rank")).alias("change"))
     return changes.agg(F.sum("change")).first()[0] or 0.0

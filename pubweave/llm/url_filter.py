@@ -9,19 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubweave.functions.text import any_of
+from pubweave.llm.host_graph import host_links, host_of, parent_links, path_of, text_circles
 from pubweave.llm.link_trust import Propagation, rate_hosts
 from pubweave.operators.joins import lookup_join
+from pubweave.operators.records import stack
+from pubweave.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-_URL = r"://([^/?#]*)([^?#]*)"
-_INERT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
-_LINKED_HOST = (
-    r"""(?i)<a(?=\s)(?![^<>]*\srel\s*=[^<>=]*\b(?:nofollow|sponsored|ugc)\b)"""
-    r"""[^<>]*?\shref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
-)
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 
 @dataclass(frozen=True)
 class UrlPolicy:
@@ -46,61 +41,48 @@ class UrlPolicy:
 def judge_pages(pages: DataFrame, policy: UrlPolicy, links: DataFrame | None = None) -> DataFrame:
     """Give each row of ``page_id``, ``url`` and ``html`` a ``verdict``.
 
-    Hosts are rated on the pages' own :func:`host_links`, or on ``links`` from a wider crawl.
+    Hosts are rated on what the pages show: their links (or ``links`` from a wider crawl), their
+    parent domains and the text that they share. Page ids play no part in that.
 
-    Also gives the url's ``host`` and ``path``, the ``rule`` that decided, if any, and the host's
-    ``trust`` and ``distrust``. A rule fits its domain and all subdomains, and the longest wins;
-    among equally long ones, blocking does. A url that is null or lacks ``://`` has an empty host
-    and path; a page without a host is blocked. A null ``html`` has no links. Repeated rows each
-    get a result, and other columns are ignored.
+    Also gives the url's ``host`` and ``path``, the ``rule`` that decided, if any, the ``basis`` of
+    the verdict (``rule``, ``seed``, ``propagation`` or ``no host``), and the host's ``trust`` and
+    ``distrust``. A rule fits its domain and all subdomains, and the longest wins; among equally
+    long ones, blocking does. A url that is null or lacks ``://`` has an empty host and path; a page
+    without a host is blocked. Pages of any length are read whole, and a null ``html`` shows
+    nothing. Rows with null or repeated ids each get a result, and other columns are ignored.
     """
-    path = F.regexp_extract(F.coalesce("url", F.lit("")), _URL, 2).alias("path")
-    located = pages.select("page_id", host_of("url").alias("host"), path)
+    located = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
     host = F.col("host")
     hosts = (
-        located.select("host")
-        .where(host != "")
-        .distinct()
+        materialize(located.select("host").where(host != "").distinct(), "page-hosts")
         .withColumn("trusted", any_of(_within(host, name) for name in policy.trusted_domains))
         .withColumn("blocked", is_blocked_seed(host, policy))
     )
-    standings = rate_hosts(hosts, host_links(pages) if links is None else links, policy.propagation)
+    links = stack(host_links(pages) if links is None else links, parent_links(hosts))
+    standings = rate_hosts(hosts, links, policy.propagation, text_circles(pages))
 
     fitting = _longest_rule(policy.rules)
     by_standing = F.when(~F.col("blocked"), ALLOW).otherwise(BLOCK)
+    basis = (
+        F.when(fitting.isNotNull(), "rule")
+        .when(F.col("is_seed"), "seed")
+        .when(host != "", "propagation")
+        .otherwise("no host")
+    )
     return lookup_join(located, standings, ["host"]).select(
         *located.columns,
         fitting["rule"].alias("rule"),
         F.coalesce(fitting["verdict"], by_standing).alias("verdict"),
+        basis.alias("basis"),
         *(F.coalesce(score, F.lit(0.0)).alias(score) for score in ("trust", "distrust")),
     )
 
 
-def host_links(pages: DataFrame) -> DataFrame:
-    """The ``source`` and ``target`` host of the absolute links that each page vouches for.
-
-    Links in comments and scripts, and those marked nofollow, sponsored or ugc, are left out.
-    """
-    visible = F.regexp_replace("html", _INERT_MARKUP, "")
-    targets = F.array_distinct(F.regexp_extract_all(visible, F.lit(_LINKED_HOST), 1))
-    links = pages.select(host_of("url").alias("source"), F.explode(targets).alias("target"))
-    return links.where("source != ''").withColumn("target", _fold(F.col("target")))
-
-
-def host_of(url: Column | str) -> Column:
-    """What follows the first ``://`` up to the path, query or fragment, with A to Z lowered."""
-    return _fold(F.regexp_extract(F.coalesce(url, F.lit("")), _URL, 1))
-
-
 def is_blocked_seed(host: Column, policy: UrlPolicy) -> Column:
     """Whether the host's name has one of the policy's blocked words."""
     return any_of(F.array_contains(F.split(host, "[.:-]"), word) for word in policy.blocked_words)
 
 
-def _fold(host: Column) -> Column:
-    return F.translate(host, _CAPITALS, _CAPITALS.lower())
-
-
 def _within(host: Column, domain: str) -> Column:
     return (host == domain) | host.endswith(f".{domain}")
 

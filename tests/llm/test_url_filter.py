@@ -5,18 +5,21 @@ import random
 import numpy as np
 import pytest
 
-from pubweave.llm.jobs import EXAMPLE_URL_POLICY
+from pubweave.llm.host_graph import host_links, parent_links, text_circles
+from pubweave.llm.jobs import EXAMPLE_URL_POLICY, url_verdicts
 from pubweave.llm.link_trust import Propagation, rate_hosts
-from pubweave.llm.url_filter import UrlPolicy, host_links, judge_pages
+from pubweave.llm.url_filter import UrlPolicy, judge_pages
+from pubweave.sql_definitions import definition_sql
 from tests.builders import frame
-from tests.comparison import in_order, physical_plan, rows_of
-from tests.llm.corpus import LONG_TEXT, with_clashes
+from tests.comparison import assert_matches_sql, in_order, physical_plan, rows_of
+from tests.llm.corpus import LONG_TEXT, random_words, store_table, stored_rows, with_clashes
 
+COLUMNS = "page_id long, url string, html string"
 POLICY = EXAMPLE_URL_POLICY
 
 
 def pages(spark, rows):
-    return with_clashes(frame(spark, rows, "page_id long, url string, html string"))
+    return with_clashes(frame(spark, rows, COLUMNS))
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -103,5 +106,90 @@ def test_distrust_reaches_the_far_end_of_a_long_chain(spark):
     assert rows_of(rated.where("blocked"), "host", "distrust") == expected
 
 
+def paragraphs(numbers):
+    texts = (" ".join(random_words(random.Random(number), 10)) for number in numbers)
+    return "".join(f"<p>{text}</p>" for text in texts)
+
+
+def test_hosts_share_the_passages_that_they_have_in_common(spark):
+    restyled = paragraphs([0]).upper().replace(" ", ", <b>").replace("<P>", "<li class=x>")
+    hidden = f"<script>{paragraphs([3])}</script><p>Read more</p>"
+    rows = [
+        (1, "http://a.net/", paragraphs(range(4)) + "<p>Read more</p>"),
+        (1, "http://a.net/again", paragraphs([0])),
+        (2, "http://b.net/", restyled + paragraphs([1, 2]) + hidden),
+        (3, "http://www.a.net/", paragraphs([2, 9])),
+        (4, "http://d.net/", None),
+        (5, None, paragraphs([3])),
+    ]
+    members = {}
+    for host, circle, share in rows_of(text_circles(pages(spark, rows))):
+        members.setdefault(circle, {})[host] = round(share, 3)
+    assert sorted(members.values(), key=len) == [
+        {"a.net": 0.5, "b.net": 0.667},
+        {"a.net": 0.25, "b.net": 0.333, "www.a.net": 0.5},
+    ]
+    hosts = frame(spark, [("a.net",), ("www.a.net",), ("x.b.net",), ("localhost",)], "host string")
+    assert rows_of(parent_links(hosts)) == [("www.a.net", "a.net")]
+
+
+def test_a_mirror_of_a_blocked_host_is_blocked_but_not_a_host_that_quotes_it(spark):
+    sites = {
+        "casino.net": range(20),
+        "mirror.net": range(20),
+        "shop.mirror.net": range(100, 105),
+        "critic.net": [0, *range(200, 240)],
+        "library.org": range(300, 320),
+        "archive.net": range(300, 320),
+    }
+    rows = [(None, f"http://{host}/", paragraphs(own)) for host, own in sites.items()]
+    assert rows_of(judge_pages(pages(spark, rows), POLICY), "host", "verdict", "basis") == [
+        ("archive.net", "allow", "propagation"),
+        ("casino.net", "block", "seed"),
+        ("critic.net", "allow", "propagation"),
+        ("library.org", "allow", "rule"),
+        ("mirror.net", "block", "propagation"),
+        ("shop.mirror.net", "block", "propagation"),
+    ]
+
+
+def test_ranks_through_circles_equal_the_exact_solution(spark):
+    draw, size, settings = random.Random(2), 12, Propagation(damping=0.6, tolerance=1e-7)
+    edges = {tuple(draw.sample(range(size), 2)) for _ in range(10)}
+    shares = [(n, c, draw.random() / 3) for c in range(3) for n in draw.sample(range(size), 5)]
+
+    def ranks(links, seed):
+        step = np.zeros((size + 3, size + 3))
+        step[tuple(zip(*links, *((size + circle, n) for n, circle, _ in shares)))] = 1
+        step /= np.maximum(step.sum(axis=1, keepdims=True), 1)
+        for n, circle, share in shares:
+            step[n, size + circle] = share
+        step *= settings.damping / np.maximum(step.sum(axis=1, keepdims=True), 1)
+        return (1 - settings.damping) * np.linalg.inv(np.eye(size + 3) - step)[seed, :size]
+
+    seeds = [(n, n == shares[0][0], n == shares[1][0]) for n in range(size)]
+    rated = rate_hosts(
+        frame(spark, seeds, "host int, trusted boolean, blocked boolean"),
+        frame(spark, edges, "source int, target int"),
+        settings,
+        frame(spark, shares, "host int, circle long, share double"),
+    )
+    _, trust, distrust = zip(*rows_of(rated, "host", "trust", "distrust"))
+    assert trust == pytest.approx(ranks(edges, shares[0][0]), abs=1e-8)
+    assert distrust == pytest.approx(ranks([edge[::-1] for edge in edges], shares[1][0]), abs=1e-8)
+
+
+def test_the_job_follows_the_rules_in_sql_whatever_the_page_ids(spark, sample_dir, tmp_path):
+    judged = url_verdicts(spark, sample_dir)
+    ruled = judged.where("basis = 'rule'").drop("basis", "trust", "distrust")
+    assert_matches_sql(ruled, sample_dir, definition_sql("rule_verdicts"))
+
+    given = stored_rows(sample_dir, "pages")
+    rows = [(n % 3 or None, page["url"], page["html"]) for n, page in enumerate(given[::-1])]
+    renumbered = url_verdicts(spark, store_table(tmp_path, "pages", rows, COLUMNS))
+    expected = [pytest.approx(row) for row in rows_of(judged.drop("page_id"))]
+    assert len(expected) == len(given) and rows_of(renumbered.drop("page_id")) == expected
+
+
 def test_no_rows(spark):
     assert judge_pages(pages(spark, []), POLICY).collect() == []
