@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubweave.operators.joins import SALTS
-from pubweave.workspace import materialize
+from pubweave.session import shuffle_partitions
+from pubweave.workspace import materialize, supersede
 
 
 def number_rows(
@@ -45,6 +46,57 @@ def number_rows(
     )
 
 
+def with_next_row(
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    value: Column,
+    name: str,
+    descending: bool = False,
+    wrap: bool = False,
+) -> DataFrame:
+    """Add as ``name`` the next row's ``value``: a ``lead`` over the whole frame, in many tasks.
+
+    Nulls count as least. The last row gets null, or with ``wrap`` the value of the first. Rows that
+    tie in ``order_by`` share a task and must have equal values, so end it with a well-spread column
+    where many rows may be equal. Keep it short, too: the slices are planned on a copy of it.
+
+    Each slice begins at a known row and receives a copy of the row that begins the next one. So the
+    rows themselves are shuffled once and never stored.
+    """
+    own = F.struct(*(rows[at] for at, column in enumerate(rows.columns) if column != name))
+    keyed = rows.select(F.struct(*order_by), value, own).toDF("key", "value", "row")
+    keys = materialize(keyed.select("key"), "keys")
+    opening = (F.max if descending else F.min)("key").alias("key")
+    ranged = keys.repartitionByRange(shuffle_partitions(rows.sparkSession), "key")
+    openings = ranged.groupBy(F.spark_partition_id()).agg(opening).select("key")
+    openings = supersede(keys, openings, "openings")
+    slices = max(openings.count(), 1)
+
+    bounds = openings.agg(F.sort_array(F.collect_list("key"), asc=not descending)).scalar()
+    key, own_slice = F.col("key"), F.col("slice")
+    sliced = keyed.withColumns({"bounds": bounds, "slice": F.lit(0), "guest": F.lit(False)})
+    for step in (1 << bit for bit in reversed(range((slices - 1).bit_length()))):
+        bound = F.get("bounds", own_slice + step)
+        reached = key <= bound if descending else key >= bound
+        sliced = sliced.withColumn("slice", own_slice + F.when(reached, step).otherwise(0))
+    guests = (
+        sliced.join(F.broadcast(openings), "key", "left_semi")
+        .select("key", "value", "slice", F.lit(True).alias("guest"))
+        .dropDuplicates(["slice"])
+        .where((own_slice > 0) | wrap)
+        .withColumn("slice", F.pmod(own_slice - 1, slices))
+    )
+    in_slice = Window.partitionBy("slice").orderBy("guest", key.desc() if descending else key)
+    return (
+        sliced.drop("bounds")
+        .unionByName(guests, allowMissingColumns=True)
+        .repartitionById(slices, "slice")
+        .withColumn("value", F.lead("value").over(in_slice))
+        .where(~F.col("guest"))
+        .select("row.*", F.col("value").alias(name))
+    )
+
+
 def least_values(
     rows: DataFrame, keys: Sequence[str], value: Column, count: int, name: str
 ) -> DataFrame:

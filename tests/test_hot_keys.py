@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pubweave.operators.dedup import thin_copies
 from pubweave.operators.joins import lookup_join, with_group_stats
-from pubweave.operators.ordering import collapse_runs, least_values, number_rows
+from pubweave.operators.ordering import collapse_runs, least_values, number_rows, with_next_row
 from pubweave.operators.pairs import co_occurrences, count_co_occurrences, match_in_buckets
 from tests.builders import day, frame
 from tests.comparison import in_order, physical_plan, rows_of
@@ -127,3 +127,13 @@ def test_least_values_are_cut_down_before_the_shuffle(spark, shuffled_joins):
     expected = [(-1, [-2_994, -2_991, -2_988]), *((n, [-n]) for n in range(3_000) if n % 3)]
     assert rows_of(least) == expected
     assert "3, Partial" in physical_plan(least)
+
+
+@pytest.mark.parametrize("descending, wrap", [(False, False), (True, True)])
+def test_each_row_gets_the_next_across_the_slices_of_a_hot_key(spark, descending, wrap):
+    rows = skewed_rows(spark, 900).withColumn("key", F.nullif("key", F.lit(-1)))
+    paired = with_next_row(rows, ["key", "id"], F.col("id"), "next", descending, wrap)
+    ids = sorted(range(900), key=lambda n: (n % 3 > 0, n), reverse=descending)
+    found = rows_of(paired, "id", "next", F.spark_partition_id())
+    assert [row[:2] for row in found] == sorted(zip(ids, [*ids[1:], ids[0] if wrap else None]))
+    assert max(Counter(task for *_, task in found).values()) < 200
