@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pubweave.llm.expressions import let
 from pubweave.operators.joins import lookup_join
+from pubweave.operators.ordering import with_next_row
 
 WIDTH = 5
 SCALE = 8
@@ -86,6 +87,34 @@ def fingerprint_documents(docs: DataFrame, scale: int = SCALE, width: int = WIDT
     return docs.withColumn("fingerprint", fingerprint("text", scale, width))
 
 
+def compare_neighbours(docs: DataFrame, tie_break: Sequence[Column | str] = ()) -> DataFrame:
+    """Add each ``fingerprint``, the ``next_text`` by descending ``doc_id``, and ``near_next``.
+
+    That :func:`likeness` to the next text shows runs of copies, and elsewhere how alike unrelated
+    texts look. The first document follows the last. A null text is empty, and a long one is read
+    whole. Null ids come last, and rows that share an id by a descending hash of their text. All
+    rows stay. A well-spread ``tie_break`` lets several tasks share a crowd of equal rows.
+    """
+    text = F.coalesce("text", F.lit(""))
+    order = ["doc_id", F.xxhash64(text), *tie_break]
+    carried = F.struct(text.alias("text"), "fingerprint")
+    paired = with_next_row(
+        fingerprint_documents(docs), order, carried, "next_text", descending=True, wrap=True
+    )
+    own, following = F.col("fingerprint"), F.col("next_text")
+    compared = paired.withColumn("near_next", likeness(own, following["fingerprint"]))
+    return compared.withColumn("next_text", following["text"])
+
+
+def compare_edits(fingerprinted: DataFrame, edited: Column | str) -> DataFrame:
+    """Add the ``edited_fingerprint`` of each text's other version, and ``near_edited``.
+
+    That :func:`likeness` estimates how much of the text survives the edit. A null version is empty.
+    """
+    both = fingerprinted.withColumn("edited_fingerprint", fingerprint(edited))
+    return both.withColumn("near_edited", likeness(both["fingerprint"], both["edited_fingerprint"]))
+
+
 def merge_by_group(fingerprinted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The merged sketch of each group as one row per ``hash``, so a group may be of any size."""
     return fingerprinted.select(*keys, F.explode("fingerprint.sketch").alias("hash")).distinct()

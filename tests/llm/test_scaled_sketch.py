@@ -1,8 +1,11 @@
 """Scaled sketches against the full sets of shingles."""
 
 import random
+from collections import Counter
+from functools import reduce
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from pubweave.llm import scaled_sketch as sketches
@@ -67,5 +70,47 @@ def test_texts_too_short_for_a_sketch_are_alike_only_if_equal(spark):
     ]
 
 
+def test_likenesses_equal_those_of_plainly_hashed_shingles(spark):
+    def spark_hash(data, seed=42):
+        return xxhash.xxh64_intdigest(data, seed)
+
+    def plain_sketch(given):
+        def extend(state, word):
+            return spark_hash(spark_hash(word.encode()).to_bytes(8, "little"), state)
+
+        hashes = (reduce(extend, shingle, 42) >> 4 for shingle in shingles(given.lower()))
+        return {each for each in hashes if each < 2**60 // 8}
+
+    def plain_likeness(own, other):
+        kept = plain_sketch(own)
+        return 1.0 if own == other else len(kept & plain_sketch(other)) / max(len(kept), 1)
+
+    def place(row):
+        return row[0] is not None, row[0] or 0, (spark_hash(row[1].encode()) + 2**63) % 2**64
+
+    rows = [(n // 2 or None, text(40 * n, 55 * n + 9)) for n in range(40)] + ODD_ROWS
+    ordered = sorted(((n, given or "") for n, given in rows), key=place, reverse=True)
+    expected = in_order(
+        (n, len(own), len(other), plain_likeness(own, other), plain_likeness(own, own[:900]))
+        for (n, own), (_, other) in zip(ordered, ordered[1:] + ordered[:1])
+    )
+    paired = sketches.compare_neighbours(documents(spark, rows))
+    found = sketches.compare_edits(paired, F.left("text", F.lit(900)))
+    sizes = F.length(F.coalesce("text", F.lit(""))), F.length("next_text")
+    assert rows_of(found, "doc_id", *sizes, "near_next", "near_edited") == expected
+    assert sum(0 < row[3] < 1 and 0 < row[4] < 1 for row in expected) > 20
+    assert "Python" not in physical_plan(found)
+
+
+@pytest.mark.parametrize("doc_id", ["NULL", "7"])
+def test_a_crowd_of_equal_rows_is_spread_over_tasks(spark, doc_id):
+    docs = spark.range(4_000).selectExpr(f"bigint({doc_id}) AS doc_id", "'same' AS text", "id")
+    paired = sketches.compare_neighbours(docs, tie_break=["id"])
+    loads = Counter(rows_of(paired, F.spark_partition_id(), "next_text", "near_next"))
+    assert {key[1:] for key in loads} == {("same", 1.0)}
+    assert loads.total() == 4_000 and max(loads.values()) < 1_000
+
+
 def test_no_rows(spark):
+    assert sketches.compare_neighbours(documents(spark, [])).collect() == []
     assert sketches.fingerprint_documents(documents(spark, [])).collect() == []
