@@ -49,6 +49,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the document with the least id in each group of near duplicates.
 
     Rows without words or without an id belong to no group and stay. A repeated row stays once.
+    Rows that share an id but not a text are judged apart, so no unique text is lost.
     """
     return drop_near_duplicates(docs)
 

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from pubweave.llm.batches import list_array, text_results
 from pubweave.llm.shingle_sets import link_tile, shingle_sets, sign_texts
 from pubweave.operators.components import connected_components, with_root
-from pubweave.operators.joins import lookup_join, with_group_stats
+from pubweave.operators.joins import broadcast_if_few, lookup_join, with_group_stats
 from pubweave.session import shuffle_partitions
-from pubweave.workspace import discard, materialize
+from pubweave.workspace import discard, materialize, supersede
 
 _BROADCAST_IDS = 1_000_000
 _SETS_PER_STRIPE = 1_000
@@ -61,53 +61,37 @@ class Likeness:
 def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    The component is the least integer ``doc_id`` that a chain of links reaches, and that document
-    is the one kept. Words lie between ASCII white space, with A to Z in lower case.
+    The component is the least ``doc_id``, of any sortable type, that a chain of links reaches, and
+    that document is the one kept. Words lie between ASCII white space, with A to Z in lower case,
+    in whole texts of any length.
 
     A null text, or one without words, is linked to nothing. So is a row with a null id, which is
-    kept and has a null component. Rows that share an id are one document, and each gets a result.
-    Other columns are ignored.
+    kept and has a null component. Only texts make links: rows that share an id each get the result
+    of their own text. Other columns are ignored.
     """
-    signature = text_results(
-        docs,
-        lambda texts: sign_texts(texts, likeness.width, likeness.permutations, likeness.band_rows),
-        "size long, digest binary, bands array<long>",
-    )
-    signed = materialize(
-        docs.select(F.col("doc_id").cast("long"), "text").withColumns(signature).drop("text"),
-        "signatures",
-    )
-    linkable = F.when(F.col("doc_id").isNotNull() & (F.col("size") > 0), F.col("digest"))
-    keyed, first_copy = signed.withColumn("digest", linkable), F.min("doc_id").alias("node")
-    copies = with_group_stats(keyed, ["digest"], [first_copy], salt_by="doc_id")
-    own_bands = F.when(F.col("node") == F.col("doc_id"), F.col("bands")).alias("bands")
-    members = materialize(
-        copies.select("doc_id", "size", F.coalesce("node", "doc_id").alias("node"), own_bands),
-        "members",
-    )
-    discard(signed)
-
-    components = _link_sets(docs, _shared_buckets(members), likeness)
-    return with_root(members.drop("bands"), components).select(
-        "doc_id",
+    return _with_firsts(docs, likeness).select(
+        "own.doc_id",
         F.col("size").alias("n_shingles"),
-        F.col("root").alias("component_id"),
-        F.col("doc_id").eqNullSafe(F.col("root")).alias("kept"),
+        F.col("first.doc_id").alias("component_id"),
+        F.col("own.doc_id").eqNullSafe(F.col("first.doc_id")).alias("kept"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The rows that :func:`group_near_duplicates` keeps; those equal in id and text stay once.
+    """One row of each group of :func:`group_near_duplicates`: that with the least id.
 
-    The ids that go or are repeated are listed first. If they are few enough to broadcast, all
-    other rows are kept where they lie. Otherwise the rows are shuffled once, by id.
+    A row is judged by its id and text together, so a unique text stays even if another row with its
+    id goes. Rows equal in both stay once, and a hash of the text decides other ties within a group.
+
+    The rows that go or are repeated are listed first. If they are few enough to broadcast, all
+    others are kept where they lie. Otherwise the rows are shuffled once.
     """
-    by_id = group_near_duplicates(docs, likeness).groupBy(F.col("doc_id").alias("node"))
-    verdicts = by_id.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
-    listed = materialize(verdicts.where("NOT kept OR rows > 1"), "listed-ids")
+    is_first = F.bool_and(F.col("own") == F.col("first")).alias("kept")
+    verdicts = _with_firsts(docs, likeness).groupBy("own").agg(is_first, F.count("*").alias("rows"))
+    listed = materialize(verdicts.where("NOT kept OR rows > 1"), "listed-rows")
     has_repeats = not listed.where("kept").isEmpty()
-    listed = _broadcast_if_few(listed)
-    is_listed = docs["doc_id"].cast("long").eqNullSafe(listed["node"])
+    listed = broadcast_if_few(listed, _BROADCAST_IDS)
+    is_listed = _identity(docs) == listed["own"]
     single = docs.join(listed, is_listed, "left_anti")
     if not has_repeats:
         return single
@@ -115,8 +99,41 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
-def _broadcast_if_few(ids: DataFrame) -> DataFrame:
-    return F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
+def _identity(docs: DataFrame) -> Column:
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))
+
+
+def _with_firsts(docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """For each row: its ``own`` identity, its set's ``size``, and the ``first`` of its group.
+
+    Each distinct set is a ``node``, which has the number of one of the rows that hold it.
+    """
+    signature = text_results(
+        docs,
+        lambda texts: sign_texts(texts, likeness.width, likeness.permutations, likeness.band_rows),
+        "size long, digest binary, bands array<long>",
+    )
+    signed = docs.select(_identity(docs).alias("own"), "text").withColumns(signature).drop("text")
+    signed = materialize(signed.withColumn("row", F.monotonically_increasing_id()), "signatures")
+    linkable = F.when(F.col("own.doc_id").isNotNull() & (F.col("size") > 0), F.col("digest"))
+    firsts = [F.min("row").alias("node"), F.min("own").alias("first")]
+    copies = with_group_stats(signed.withColumn("digest", linkable), ["digest"], firsts, "row")
+    copies = copies.select(
+        "own",
+        "size",
+        F.coalesce("node", "row").alias("node"),
+        F.coalesce("first", "own").alias("first"),
+        F.when(F.col("node") == F.col("row"), F.col("bands")).alias("bands"),
+    )
+    members = supersede(signed, copies, "members")
+
+    nodes = members.where(F.col("bands").isNotNull())
+    components = _link_sets(docs, nodes, likeness)
+    linked = components.select("root", F.explode(F.array("node", "root")).alias("node")).distinct()
+    linked = linked.join(nodes.select("node", "first"), "node")
+    groups = with_group_stats(linked, ["root"], [F.min("first").alias("least")], salt_by="node")
+    placed = lookup_join(members, materialize(groups.select("node", "least"), "groups"), ["node"])
+    return placed.select("own", "size", F.coalesce("least", "first").alias("first"))
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
@@ -133,8 +150,9 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     return materialize(shared.where("node != pivot"), "buckets")
 
 
-def _link_sets(docs: DataFrame, buckets: DataFrame, likeness: Likeness) -> DataFrame:
-    sets = _fetch_sets(docs, buckets, likeness.width)
+def _link_sets(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    buckets = _shared_buckets(nodes)
+    sets = _fetch_sets(docs, nodes, buckets, likeness.width)
     groups = connected_components(_pivot_links(buckets, sets, likeness))
     entries = with_root(buckets.select("bucket", "node"), groups)
     unsettled = materialize(_mixed(entries), "unsettled")
@@ -145,19 +163,19 @@ def _link_sets(docs: DataFrame, buckets: DataFrame, likeness: Likeness) -> DataF
     return groups
 
 
-def _fetch_sets(docs: DataFrame, buckets: DataFrame, width: int) -> DataFrame:
+def _fetch_sets(docs: DataFrame, nodes: DataFrame, buckets: DataFrame, width: int) -> DataFrame:
     """The ``shingles`` of each ``node`` that shares a bucket; no other set is ever stored."""
 
     def sets_of(texts: pa.Array) -> tuple[pa.Array]:
         hashes, bounds = shingle_sets(texts, width)
         return (list_array(hashes.view(np.int64), bounds),)
 
-    nodes = buckets.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    nodes = _broadcast_if_few(materialize(nodes, "candidates"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    sharing = buckets.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
+    wanted = materialize(nodes.select("node", "own").join(sharing, "node"), "candidates")
+    texts = docs.select(_identity(docs).alias("own"), "text")
     shingles = text_results(docs, sets_of, "shingles array<long>")
-    wanted = texts.join(nodes, "node", "left_semi")
-    return materialize(wanted.withColumns(shingles).drop("text"), "shingle-sets")
+    sets = texts.join(broadcast_if_few(wanted, _BROADCAST_IDS), "own").withColumns(shingles)
+    return materialize(sets.select("node", "shingles").distinct(), "shingle-sets")
 
 
 def _pivot_links(buckets: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:

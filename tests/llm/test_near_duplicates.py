@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pubweave.llm.jobs import near_duplicate_groups
 from pubweave.llm.near_duplicates import Likeness, drop_near_duplicates, group_near_duplicates
 from pubweave.llm.shingle_sets import min_max_signatures
+from tests.builders import frame
 from tests.comparison import in_order, physical_plan, rows_of
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -95,6 +97,21 @@ def test_repeats_and_null_ids_when_too_many_ids_go_to_broadcast_them(spark, conf
     assert rows_of(kept, "doc_id", "text") == [*staying, (4, "e")]
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    a, b, c = (" ".join(random_words(random.Random(seed), 40)) for seed in range(3))
+    rows = [("d1", a), ("d2", a), ("d2", b), ("d3", f"{a} more"), ("d3", c), ("d3", f"{c} more")]
+    docs = frame(spark, rows + rows[3:] * 50, "doc_id string, text string")
+    assert set(rows_of(group_near_duplicates(docs), "doc_id", "component_id", "kept")) == {
+        ("d1", "d1", True),
+        ("d2", "d1", False),
+        ("d2", "d2", True),
+        ("d3", "d1", False),
+        ("d3", "d3", True),
+    }
+    kept = rows_of(drop_near_duplicates(docs), "doc_id", F.replace("text", F.lit(" more")))
+    assert kept == [("d1", a), ("d2", b), ("d3", c)]
+
+
 def test_no_rows(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
