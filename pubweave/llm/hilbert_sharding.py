@@ -38,6 +38,7 @@ def assign_shards(
     with nulls first. Rows are sorted by curve index and then by a hash of ``tie_break``, which
     splits a crowded cell, and are cut into runs whose counts differ by at most one. Rows that
     still tie get neighbouring slots in either order. With fewer rows than shards, some stay empty.
+    A row is never split: one with a very long text counts like any other, and so does a repeat.
 
     All planning reads a narrow copy of the dimensions. The rows themselves are shuffled once,
     into slices of the curve whose first ranks are known beforehand. Give a row's bytes as its

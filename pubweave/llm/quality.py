@@ -113,6 +113,9 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     """Add each whole text's ``quality_score``, and ``accepted`` if it reaches the threshold.
 
     A null text, or one without words, scores 0. Equal texts score alike, and all rows stay.
+    A text on which every labeller abstains, such as one under ten words or in a script without
+    spaces, teaches nothing but is scored like any other. Having few words, it stays near the
+    model's bias, so it is accepted unless those words look like the corpus' junk.
     """
     found = text_results(docs, lambda texts: (model.score(texts),), "quality_score double")
     return docs.withColumns({**found, "accepted": found["quality_score"] >= threshold})

@@ -1,5 +1,7 @@
 """Every stage removes what it should, and only that. The planted texts are made up."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -54,6 +56,25 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_root, c
     leaks = {n for n, text in inputs["decontamination"] if plain_search(text, items)[-1]}
     assert -4 in leaks and dropped["decontamination"] == leaks
     assert rows_of(docs, "doc_id", decode_ids("token_ids", load_vocabulary())) == inputs["encoding"]
+    shown = "doc_id", "lang", "token_ids"
+    assert rows_of(corpus_pipeline.run(spark, folder), *shown) == rows_of(docs, *shown)
+
+
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("language", [9001, 9002, 9003]),
+        ("near_duplicates", [9007]),
+        ("decontamination", []),
+        ("encoding", []),
+    ],
+)
+def test_each_later_stage_takes_odd_rows_and_no_rows(spark, corpus, name, dropped):
+    stage, folder = dict(corpus_pipeline.STAGES)[name], corpus([(*row, "en") for row in ODD_ROWS])
+    docs = with_clashes(read_table(spark, folder, "documents"))
+    kept = Counter(n for (n,) in rows_of(stage(spark, docs, folder), "doc_id"))
+    assert kept + Counter(dropped) == Counter(n for n, _ in ODD_ROWS)
+    assert stage(spark, docs.limit(0), folder).collect() == []
 
 
 def test_an_empty_corpus_runs_through(spark, corpus):

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from pubweave.llm.hilbert_sharding import assign_shards, hilbert_index, shard_bounds, write_shards
@@ -38,6 +39,40 @@ def test_the_curve_visits_every_cell_in_single_steps_and_cube_by_cube(spark, axe
     assert len(cubes) == len(grid) >> axes
 
 
+def plain_cells(values, cells):
+    keys = [(value is not None, value) for value in values]
+    cuts = [sorted(keys)[cell * len(keys) // cells] for cell in range(1, cells)]
+    return [(sum((cut < key) + (cut <= key) for cut in cuts) + 1) // 2 for key in keys]
+
+
+def plain_curve(x, y, side):
+    """The textbook curve of the plane: visit four quadrants, the outer two of them turned."""
+    if side == 1:
+        return 0
+    half = side // 2
+    quadrant = [(0, 0), (0, 1), (1, 1), (1, 0)].index((x // half, y // half))
+    x, y = x % half, y % half
+    inner = {0: (y, x), 3: (half - 1 - y, half - 1 - x)}.get(quadrant, (x, y))
+    return quadrant * half * half + plain_curve(*inner, half)
+
+
+def test_places_equal_those_of_plainly_quantising_sorting_and_cutting(spark, many_tasks):
+    draw, total, shards = random.Random(5), 503, 7
+    sizes = [draw.choice([None, 1, 1, draw.randrange(999)]) for _ in range(total)]
+    sites = [draw.choice([None, "hot", f"site{draw.randrange(40)}"]) for _ in range(total)]
+    curve = [plain_curve(*cell, 16) for cell in zip(plain_cells(sizes, 16), plain_cells(sites, 16))]
+    lots = [xxhash.xxh64_intdigest(n.to_bytes(8, "little"), 42) for n in range(total)]
+    ranked = enumerate(sorted(range(total), key=lambda n: (curve[n], lots[n])))
+    expected = sorted(
+        (n, curve[n], shard, slot)
+        for shard, run in itertools.groupby(ranked, lambda each: each[0] * shards // total)
+        for slot, (_, n) in enumerate(run)
+    )
+    table = frame(spark, zip(range(total), sizes, sites), "doc_id long, size int, site string")
+    sharded = assign_shards(table, ["size", "site"], shards, bits=4)
+    assert rows_of(sharded, "doc_id", "curve_index", "shard", "slot") == expected
+
+
 def test_a_filter_on_either_skewed_column_skips_most_files(spark, tmp_path):
     draw = random.Random(13)
     rows = [(n, draw.paretovariate(0.5), f"site{draw.randrange(999):03}") for n in range(4_000)]

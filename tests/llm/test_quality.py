@@ -1,8 +1,13 @@
 """The label model against known accuracies, and the scorer against labels that it never saw."""
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from pubweave.llm.jobs import document_quality
 from pubweave.llm.quality import LabelModel, score_quality, train_quality_model
@@ -24,6 +29,89 @@ JUNK = {
 }
 
 
+def plain_words(text):
+    """Each word with its shape, whether it repeats the last, and whether it ends a used pair."""
+    kinds = [rb"[a-z\x80-\xff]", rb"(?s).[A-Z]", rb"[0-9]", rb"[.!?]", rb"[-,;:'\"()]"]
+    kinds += [rb"[^a-zA-Z0-9\x80-\xff.!?,;:'\"()-]", rb"^[A-Z]"]
+    last, pairs = None, set()
+    for word in (text or "").encode().split():
+        marks = re.findall(kinds[3] + b"|" + kinds[5], word)
+        shape = [*(bool(re.search(kind, word)) for kind in kinds), len(word) <= 3, len(marks) > 1]
+        yield word, shape, word == last, (last, word) in pairs
+        pairs.add((last, word))
+        last = word
+
+
+def plain_votes(text):
+    words, marked, after_stop = list(plain_words(text)), Counter(), True
+    for _, (small, capital, digit, stop, _, symbol, initial, short, noisy), again, reused in words:
+        plain = (small or initial) and not (capital or digit or symbol or noisy or again)
+        marked.update(plain=plain, connecting=plain and short, shouted=capital, symbolic=symbol)
+        marked.update(opening=plain and initial and after_stop, noisy=noisy, stuttered=again)
+        marked.update(letterless=not (small or capital or initial), reused_pair=reused)
+        after_stop = plain and stop
+
+    def vote(labeller):
+        share, (low, high) = marked[labeller.signal] / len(words), labeller.good or (1, 0)
+        return (low <= share <= high) - (labeller.bad[0] <= share <= labeller.bad[1])
+
+    return [vote(labeller) if len(words) >= labeller.min_words else 0 for labeller in LABELLERS]
+
+
+def plain_label_model(ballots):
+    """Expectation-maximisation by Bayes' rule, document by document."""
+
+    def likelihood(votes, truth):
+        return math.prod(a if v == truth else 1 - a for v, a in zip(votes, accuracies) if v)
+
+    def accuracy(cast):
+        right = [good if vote > 0 else 1 - good for vote, good in zip(cast, goods) if vote]
+        return max((sum(right) + 8) / (len(right) + 10), 0.5)
+
+    share, accuracies = 0.8, [0.8] * len(LABELLERS)
+    for _ in range(150):
+        joint = [(share * likelihood(own, 1), (1 - share) * likelihood(own, -1)) for own in ballots]
+        goods = [good / (good + bad) for good, bad in joint]
+        share, accuracies = (sum(goods) + 8) / (len(goods) + 10), list(map(accuracy, zip(*ballots)))
+    return [share, *accuracies]
+
+
+def plain_score(model, text):
+    def mix(state, value):
+        mixed = (state * 0xBF58476D1CE4E5B9 + value) % 2**64
+        return (mixed ^ mixed >> 31) * 0x94D049BB133111EB % 2**64
+
+    words, total, before = list(plain_words(text)), 0, 0
+    for word, shape, again, reused in words:
+        code = sum(bit << at for at, bit in enumerate([again, *shape]))
+        hashes = xxhash.xxh3_64_intdigest(word), mix(2 * code + reused, 1 << 40), mix(code, before)
+        total += sum(model.weights[each * len(model.weights) >> 64] for each in hashes)
+        before = code
+    return 1 / (1 + math.exp(-model.bias - total / (len(words) + 8))) if words else 0.0
+
+
+def test_votes_label_model_and_scores_equal_plain_ones(spark, data_root):
+    texts = [doc["text"] for doc in stored_rows(data_root / "sf0.001", "documents")]
+    texts += [PROSE, *JUNK.values(), *(text for _, text in ODD_ROWS)]
+    ballots = list(map(plain_votes, texts))
+    assert TextSignals(pa.array(texts)).votes().tolist() == ballots
+
+    docs = documents(spark, enumerate(texts))
+    model = train_quality_model(docs)
+    fitted = [model.labels.good_share, *model.labels.accuracies]
+    assert fitted == pytest.approx(plain_label_model(ballots), abs=1e-6)
+    scored = rows_of(score_quality(docs, model), "doc_id", "quality_score")
+    assert scored == [(n, pytest.approx(plain_score(model, text))) for n, text in enumerate(texts)]
+
+
+def test_texts_without_any_vote_are_left_to_the_scorer(spark, sample_dir):
+    model = train_quality_model(read_table(spark, sample_dir, "documents"))
+    texts = ["Thanks, see you soon.", "夜里河水上涨，淹没了低处的田地。" * 40, "BUY!! NOW!! " * 4]
+    assert not TextSignals(pa.array(texts)).votes().any()
+    scored = score_quality(documents(spark, enumerate(texts)), model)
+    assert rows_of(scored, "doc_id", "accepted") == [(0, True), (1, True), (2, False)]
+
+
 def test_accuracies_are_recovered_from_votes_alone():
     draw, accuracies = np.random.default_rng(11), np.array([0.95, 0.85, 0.75, 0.6, 0.52])
     truth = np.where(draw.random((50_000, 1)) < 0.7, 1, -1)
