@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubweave.operators.ordering import number_rows
+from pubweave.sources.listing import list_folder
 from pubweave.sources.tables import require_columns
-from pubweave.workspace import child_path, list_files, materialize, qualified_path
+from pubweave.workspace import child_path, materialize, qualified_path
 
 FILE_COLUMNS = ("file_id", "file_name", "exported_at", "file_bytes")
 SKIPPED = "skipped"
@@ -36,16 +36,14 @@ def skipped_files(folder: str, extension: str, read: DataFrame) -> DataFrame:
 
     Spark passes over empty and hidden files in silence, so this lists the folder itself.
     """
-    spark, name = read.sparkSession, F.col("file_name")
-    paths = pa.table({"path": pa.array(list_files(spark, folder), pa.string())})
+    name = F.col("file_name")
     reason = (
         F.when(~F.lower(name).endswith(f".{extension}"), f"not a file of type .{extension}")
         .when(name.rlike("(^|/)[_.]"), "hidden by a name that starts with _ or .")
         .otherwise("empty or not yet there when the folder was read")
     )
     return (
-        spark.createDataFrame(paths)
-        .select(_name_within(spark, folder))
+        list_folder(read.sparkSession, folder)
         .join(read.select("file_name").distinct(), "file_name", "left_anti")
         .withColumns({"status": F.lit(SKIPPED), "detail": reason})
     )

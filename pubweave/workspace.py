@@ -37,22 +37,16 @@ def child_path(folder: str, *names: str) -> str:
 
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob, on any file system that Spark can read."""
-    literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in str(folder))
-    file_system, path = _hadoop_path(spark, child_path(literal, pattern))
-    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
-    # One call for all paths, since each call into the JVM costs far more than listing a file.
-    joined = spark._jvm.scala.Predef.genericWrapArray(found).mkString("\0") if found else ""
-    return sorted(filter(None, joined.split("\0")))
+    return sorted(filter(None, _joined_paths(spark, folder, pattern).toString().split("\0")))
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of all files and empty folders at any depth, hidden ones included."""
-    leaves: set[str] = set()
-    pattern = "*"
-    while level := list_paths(spark, folder, pattern):
-        leaves = leaves - {path.rpartition("/")[0] for path in level} | set(level)
-        pattern += "/*"
-    return sorted(leaves)
+def path_table(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The same as a frame of ``path``, for when they may be many. They never leave the JVM."""
+    jvm = spark._jvm
+    paths = jvm.java.util.regex.Pattern.compile("\0").split(_joined_paths(spark, folder, pattern))
+    rows = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths)
+    table = spark._jsparkSession.createDataset(rows, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("path").where("path != ''")
 
 
 def qualified_path(spark: SparkSession, location: str) -> str:
@@ -170,6 +164,17 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
+def _joined_paths(spark: SparkSession, folder: str, pattern: str) -> JavaObject:
+    """All matches in one buffer, since a call into the JVM costs far more than listing a file."""
+    literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in str(folder))
+    file_system, path = _hadoop_path(spark, child_path(literal, pattern))
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+    buffer = spark._jvm.scala.collection.mutable.StringBuilder()
+    if found:
+        spark._jvm.scala.Predef.genericWrapArray(found).addString(buffer, "\0")
+    return buffer
+
+
 def _hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
