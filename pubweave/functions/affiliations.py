@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pubweave.functions.text import any_of, as_column, list_entries
+from pubweave.functions.text import any_of, as_column, holds, list_entries
+from pubweave.rules import Pattern
 
 # Name and location part at the last opening bracket that follows white space. The flags make
 # \s cover Unicode spaces and end lines at line feeds only. A match always starts where a line
@@ -56,18 +57,18 @@ def places(packed: Column | str) -> Column:
     return location_places(F.array_join(locations(packed), ";"))
 
 
-def names_any(place: Column | str, phrases: Sequence[str]) -> Column:
+def names_any(place: Column | str, phrases: Sequence[str | Pattern]) -> Column:
     """Whether the place contains one of the phrases; null for a null place. Case counts."""
-    return any_of(as_column(place).contains(phrase) for phrase in phrases)
+    return any_of(holds(place, phrase) for phrase in phrases)
 
 
-def count_containing(texts: Column | str, phrases: Sequence[str]) -> Column:
+def count_containing(texts: Column | str, phrases: Sequence[str | Pattern]) -> Column:
     """How many elements of an array contain one of the phrases."""
     return F.array_size(F.filter(texts, lambda text: names_any(text, phrases)))
 
 
 def all_authors_at(
-    packed: Column | str, phrases: Sequence[str], require_parsed: bool = False
+    packed: Column | str, phrases: Sequence[str | Pattern], require_parsed: bool = False
 ) -> Column:
     """Whether every author's location contains one of the phrases; null for a null list.
 
@@ -78,6 +79,9 @@ def all_authors_at(
         author_pieces(packed),
         lambda piece: F.coalesce(names_any(piece_location(piece), phrases), unplaced),
     )
+    if any(isinstance(phrase, Pattern) for phrase in phrases):
+        # An anchored pattern may match a location without matching the whole list.
+        return each_author
     # Most lists have a location but lack the phrases altogether, and need not be split.
     return F.when(packed.contains(" (") & ~names_any(packed, phrases), False).otherwise(each_author)
 

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pubweave.rules import TITLE_NOISE
+from pubweave.rules import TITLE_NOISE, Pattern
 
 UNKNOWN = "UNKNOWN"
 
@@ -25,11 +25,24 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def contains_any(text: Column | str, needles: Iterable[str], ignore_case: bool = True) -> Column:
-    """Whether the text holds any of the literal needles. A null text holds none."""
-    haystack = F.upper(text) if ignore_case else as_column(text)
-    wanted = [needle.upper() if ignore_case else needle for needle in needles]
-    return haystack.isNotNull() & any_of(haystack.contains(needle) for needle in wanted)
+def holds(text: Column | str, needle: str | Pattern, ignore_case: bool = False) -> Column:
+    """Whether the text holds a literal needle or a match of a pattern; null for a null text.
+
+    A pattern's classes cover all of Unicode, and only a line feed ends its lines.
+    """
+    if isinstance(needle, Pattern):
+        return as_column(text).rlike(("(?iUd)" if ignore_case else "(?Ud)") + needle.regex)
+    if ignore_case:
+        return F.upper(text).contains(needle.upper())
+    return as_column(text).contains(needle)
+
+
+def contains_any(
+    text: Column | str, needles: Iterable[str | Pattern], ignore_case: bool = True
+) -> Column:
+    """Whether the text :func:`holds` any of the needles. A null text holds none."""
+    found = any_of(holds(text, needle, ignore_case) for needle in needles)
+    return as_column(text).isNotNull() & found
 
 
 def contains_word(text: Column | str, term: str) -> Column:

@@ -37,9 +37,16 @@ def _freeze_texts(settings: object, *fields: str) -> None:
         object.__setattr__(settings, field, tuple(texts))
 
 
+@dataclass(frozen=True)
+class Pattern:
+    """A Java regular expression to search for, where a literal text might stand as well."""
+
+    regex: str
+
+
 @dataclass(frozen=True)
 class Institution:
-    """The literal texts by which an institution recognises its own authors.
+    """The texts by which an institution recognises its own authors.
 
     Attributes:
         affiliation: Its name as Dimensions spells it, or a list of such names. Case counts.
@@ -47,25 +54,30 @@ class Institution:
         reprint_needles: Fragments of a local WoS reprint address. Case is ignored.
         address_names: Its abbreviated names in WoS author addresses.
         loose_names: Words too vague to decide on, but worth a second look by a person.
+        affiliation_pattern: A regular expression for its name, beside or instead of
+            ``affiliation``. It is searched in each author's location on its own. It can allow
+            variants (``Univ(ersity)?``) or rule out a longer name (``College(?! Press)``).
     """
 
-    affiliation: str | tuple[str, ...]
+    affiliation: str | tuple[str, ...] = ()
     email_needles: tuple[str, ...] = ()
     reprint_needles: tuple[str, ...] = ()
     address_names: tuple[str, ...] = ()
     loose_names: tuple[str, ...] = ()
+    affiliation_pattern: str | None = None
 
     def __post_init__(self) -> None:
-        if not self.affiliation:
-            raise ValueError("affiliation must not be empty: it would match every author")
+        if "" in (self.affiliation, self.affiliation_pattern) or not self.phrases:
+            raise ValueError("Give a non-empty affiliation or affiliation_pattern, or both")
         _freeze_texts(self, "email_needles", "reprint_needles", "address_names", "loose_names")
         if not isinstance(self.affiliation, str):
             _freeze_texts(self, "affiliation")
 
     @property
-    def phrases(self) -> tuple[str, ...]:
-        """The names in ``affiliation``. A place is local if it contains any of them."""
-        return (self.affiliation,) if isinstance(self.affiliation, str) else self.affiliation
+    def phrases(self) -> tuple[str | Pattern, ...]:
+        """Its names and its pattern. A place is local if any of them is found in it."""
+        names = [self.affiliation] if isinstance(self.affiliation, str) else self.affiliation
+        return (*names, *([Pattern(self.affiliation_pattern)] if self.affiliation_pattern else []))
 
     @property
     def email_domains(self) -> tuple[str, ...]:

@@ -2,7 +2,10 @@
 
 import pytest
 
-from pubweave import DEFAULT_RULES, Institution, MergeRules, TypeRule
+from pubweave import DEFAULT_RULES, Institution, Merge, MergeRules, TypeRule
+from pubweave.operators.attribution import author_verdicts, explode_authors
+from tests.builders import dim, dim_frame
+from tests.comparison import rows_of
 
 
 def test_rules_from_json():
@@ -22,7 +25,9 @@ def test_rules_from_json():
 @pytest.mark.parametrize(
     "settings",
     [
+        {},
         {"affiliation": ""},
+        {"affiliation": "X", "affiliation_pattern": ""},
         {"affiliation": "X", "email_needles": "@x.example"},
         {"affiliation": "X", "reprint_needles": [""]},
     ],
@@ -35,3 +40,24 @@ def test_needles_that_would_match_everything_are_refused(settings):
 def test_folding_revives_the_capitalised_terms():
     assert "titelbild" not in DEFAULT_RULES.search_terms
     assert {"response to", "titelbild"} <= set(DEFAULT_RULES.corrected().search_terms)
+
+
+def test_a_pattern_allows_variants_and_rules_out_a_longer_name(spark):
+    pattern = r"^Lorbelis\sUniv(ersity)?\b(?! Press)"
+    teams = {
+        "Ng, A (Lorbelis University); Ott, B (Lorbelis Univ.)": True,
+        "Ng, A (Lorbelis Univ); Ott, B (Field Station)": True,
+        "Ng, A (Lorbelis University); Ott, B (Lorbelis University Press)": None,
+        "Ng, A (North Lorbelis University)": None,
+        "Ng, A (lorbelis university)": None,
+    }
+    settings = {"affiliation": "Field Station", "affiliation_pattern": pattern}
+    rules = MergeRules.from_dict({"institution": settings})
+    papers = [dim(n, f"T{n}", authors_affiliations=team) for n, team in enumerate([*teams, None])]
+    records = dim_frame(spark, papers)
+    flags = rows_of(Merge(None, records, rules).combined, "record_id", "institution_ca")
+    assert flags == list(enumerate([*teams.values(), None]))
+
+    authors = explode_authors(records, "authors_affiliations")
+    verdicts = author_verdicts(authors, Institution(affiliation_pattern=pattern))
+    assert rows_of(verdicts.where("all_local"), "record_id") == [(0,)]
