@@ -7,7 +7,8 @@ import re
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pubweave.rules import TITLE_NOISE, Pattern
@@ -31,7 +32,7 @@ def holds(text: Column | str, needle: str | Pattern, ignore_case: bool = False)
     A pattern's classes cover all of Unicode, and only a line feed ends its lines.
     """
     if isinstance(needle, Pattern):
-        return as_column(text).rlike(("(?iUd)" if ignore_case else "(?Ud)") + needle.regex)
+        return as_column(text).rlike(("(?iUd)" if ignore_case else "(?Ud)") + _checked(needle))
     if ignore_case:
         return F.upper(text).contains(needle.upper())
     return as_column(text).contains(needle)
@@ -90,3 +91,12 @@ def label_key(label: Column | str) -> Column:
 def journal_key(source_title: Column | str) -> Column:
     """A journal name in a form on which both sources agree."""
     return F.replace(F.trim(F.upper(source_title)), F.lit("&"), F.lit("AND"))
+
+
+def _checked(pattern: Pattern) -> str:
+    """The pattern, once Java has compiled it, so that a slip shows before any job starts."""
+    try:
+        SparkSession.active()._jvm.java.util.regex.Pattern.compile(pattern.regex)
+    except IllegalArgumentException as error:
+        raise ValueError(f"Not a valid regular expression: {error}") from None
+    return pattern.regex

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubweave.functions.status import RECORD_KEY
+from pubweave.functions.affiliations import all_authors_at
+from pubweave.functions.status import RECORD_KEY, from_wos
+from pubweave.operators.attribution import inferred_flag
 from pubweave.operators.ordering import number_rows
 from pubweave.operators.records import stack
 from pubweave.plans.merge.deliveries import (
@@ -25,6 +29,11 @@ from pubweave.workspace import materialize, output_or_scratch
 
 VERDICT_COLUMNS = ("title_cleaned", "institution_ca", "suspicious")
 
+# The example institution's short names and its town, less three outsiders that share them.
+EXAMPLE_PATTERN = (
+    "(?<!University of )Tarvenna(?! Board)|Oskmere(?! Seed)|tarvenna state univ(ersity)?"
+)
+
 
 def prepare_wos(
     spark: SparkSession,
@@ -113,6 +122,28 @@ def merge_with_corrections(
     )
 
 
+def merge_with_affiliation_pattern(
+    spark: SparkSession,
+    data_dir: str,
+    rules: MergeRules = DEFAULT_RULES,
+    output_dir: str | None = None,
+    pattern: str | None = None,
+) -> DataFrame:
+    """Write the list with a regular expression as the test of a place, and show what that changes.
+
+    The pattern is that of the rules, or else the example's. ``default_ca`` is the flag that the
+    institution's literal names give.
+    """
+    home = rules.institution
+    pattern = (home.affiliation_pattern or EXAMPLE_PATTERN) if pattern is None else pattern
+    patterned = replace(home, affiliation=(), affiliation_pattern=pattern)
+    listed = merge_publications(spark, data_dir, replace(rules, institution=patterned), output_dir)
+    by_names = inferred_flag(all_authors_at("addresses", home.names, rules.require_parsed_authors))
+    default_ca = F.when(from_wos(), F.col("institution_ca")).otherwise(by_names)
+    shown = ("doi", "article_title", "addresses", "institution_ca", default_ca.alias("default_ca"))
+    return listed.select(*RECORD_KEY, *shown, "suspicious")
+
+
 def eligible_records(
     spark: SparkSession,
     data_dir: str,

@@ -73,11 +73,16 @@ class Institution:
         if not isinstance(self.affiliation, str):
             _freeze_texts(self, "affiliation")
 
+    @property
+    def names(self) -> tuple[str, ...]:
+        """The literal names in ``affiliation``."""
+        return (self.affiliation,) if isinstance(self.affiliation, str) else self.affiliation
+
     @property
     def phrases(self) -> tuple[str | Pattern, ...]:
         """Its names and its pattern. A place is local if any of them is found in it."""
-        names = [self.affiliation] if isinstance(self.affiliation, str) else self.affiliation
-        return (*names, *([Pattern(self.affiliation_pattern)] if self.affiliation_pattern else []))
+        pattern = self.affiliation_pattern
+        return (*self.names, Pattern(pattern)) if pattern else self.names
 
     @property
     def email_domains(self) -> tuple[str, ...]:

@@ -1,11 +1,15 @@
-"""Settings are checked when they are made."""
+"""Settings are checked before any job starts, and patterns decide as literal names do."""
+
+import re
 
 import pytest
 
 from pubweave import DEFAULT_RULES, Institution, Merge, MergeRules, TypeRule
+from pubweave.functions.status import RECORD_KEY
 from pubweave.operators.attribution import author_verdicts, explode_authors
+from pubweave.plans.merge.jobs import EXAMPLE_PATTERN, merge_with_affiliation_pattern
 from tests.builders import dim, dim_frame
-from tests.comparison import rows_of
+from tests.comparison import csv_rows, rows_of
 
 
 def test_rules_from_json():
@@ -61,3 +65,19 @@ def test_a_pattern_allows_variants_and_rules_out_a_longer_name(spark):
     authors = explode_authors(records, "authors_affiliations")
     verdicts = author_verdicts(authors, Institution(affiliation_pattern=pattern))
     assert rows_of(verdicts.where("all_local"), "record_id") == [(0,)]
+
+
+def test_the_job_lists_the_usual_records_with_plainly_searched_flags(spark, sample_dir, tmp_path):
+    def all_match(addresses):
+        pieces = (re.search(r"(.*)\s\((.*)", piece) for piece in addresses.split(");"))
+        return all(re.search(EXAMPLE_PATTERN, piece[2]) for piece in pieces if piece) or None
+
+    found = merge_with_affiliation_pattern(spark, sample_dir, output_dir=str(tmp_path))
+    usual = rows_of(Merge.from_tables(spark, sample_dir).combined, *RECORD_KEY, "institution_ca")
+    assert rows_of(found, *RECORD_KEY, "default_ca") == usual
+    assert len(csv_rows(tmp_path / "combined")) == len(usual)
+    inferred = found.where("database = 'Dimensions' AND addresses IS NOT NULL").collect()
+    assert all(row.institution_ca == all_match(row.addresses) for row in inferred)
+    assert any(row.institution_ca != row.default_ca for row in inferred)
+    with pytest.raises(ValueError, match="Not a valid regular expression: Unclosed group"):
+        merge_with_affiliation_pattern(spark, sample_dir, pattern="Univ(ersity")
