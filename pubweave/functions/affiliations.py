@@ -7,6 +7,7 @@ Everything here works on arrays within a row, so asking about a paper's authors
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -132,6 +133,22 @@ def reprint_seats(reprint_addresses: Column | str) -> Column:
     return F.flatten(F.transform(reprint_entries(reprint_addresses), seats))
 
 
+def reprint_organisations(reprint_addresses: Column | str) -> Column:
+    """The distinct organisations that open the reprint addresses, in lower case."""
+    marker = re.escape(_CORRESPONDING_MARKER)
+    return _distinct_folded(F.regexp_extract_all(reprint_addresses, F.lit(f"{marker},([^,;]*)"), 1))
+
+
+def email_domains(email_addresses: Column | str) -> Column:
+    """The distinct texts after the last ``@`` of each listed address, in lower case."""
+    return _distinct_folded(F.regexp_extract_all(email_addresses, F.lit(r"@([^@;]*+)(?!@)"), 1))
+
+
+def _distinct_folded(texts: Column) -> Column:
+    folded = F.transform(texts, lambda text: F.lower(F.trim(text)))
+    return F.array_distinct(F.array_remove(folded, ""))
+
+
 def _seat(name: Column, places: Column) -> Column:
     return F.struct(name.alias("name"), places.alias("places"))
 

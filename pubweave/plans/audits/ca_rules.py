@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubweave.functions.affiliations import all_authors_at
+from pubweave.functions.affiliations import all_authors_at, email_domains
 from pubweave.functions.text import any_of, contains_any
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, Institution, MergeRules
@@ -66,16 +66,14 @@ def measure_inference(merge: Merge) -> DataFrame:
 
 def suggest_email_domains(prepared_wos: DataFrame, institution: Institution) -> DataFrame:
     """The mail domains that occur beside a local reprint address but that no rule catches."""
-    after_last_at = F.regexp_extract_all("email_addresses", F.lit(r"@([^@;]*+)(?!@)"), 1)
-    domains = F.array_distinct(F.transform(after_last_at, lambda text: F.lower(F.trim(text))))
-    domain = F.col("email_domain")
+    domains, domain = email_domains("email_addresses"), F.col("email_domain")
     caught = any_of(domain.startswith(own.lower()) for own in institution.email_domains)
     return (
         prepared_wos.withColumn(
             "local_reprint", contains_any("reprint_addresses", institution.reprint_needles)
         )
         .select(F.explode(domains).alias("email_domain"), "local_reprint", "institution_ca")
-        .where((domain != "") & ~caught)
+        .where(~caught)
         .groupBy("email_domain")
         .agg(
             F.count("*").alias("papers"),
