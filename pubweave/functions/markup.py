@@ -7,6 +7,7 @@ body, as elements of the class ``corresponding`` around ``name``, ``affiliation`
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from html.entities import entitydefs
 
 from pyspark.sql import Column
@@ -22,18 +23,24 @@ _ENTITY = r"&(#\d{1,6}|#[xX]\p{XDigit}{1,5}|\w+);"
 
 
 def corresponding_authors(html: Column | str) -> Column:
-    """The ``(ca_name, ca_affiliation, ca_email)`` of each: from the meta tags, then the body."""
+    """The ``(ca_name, ca_affiliation, ca_email)`` of each: by the meta tags, or else by the body.
 
-    def authors(page: Column) -> Column:
-        in_head = F.filter(_meta_authors(page), lambda author: author["ca_email"].isNotNull())
-        return F.concat(in_head, _body_authors(page))
+    Several affiliations or addresses are joined by ``; ``. Blank values and nameless authors are
+    left out.
+    """
 
-    found = F.flatten(F.transform(F.array(F.regexp_replace(html, _INERT, "")), authors))
-    fields = ("ca_name", "ca_affiliation", "ca_email")
-    plain = F.transform(
-        found, lambda author: F.struct(*(plain_text(author[name]).alias(name) for name in fields))
-    )
-    return F.filter(plain, lambda author: author["ca_name"] != "")
+    def named(authors: Column) -> Column:
+        return F.filter(F.transform(authors, _in_plain_text), lambda each: each["ca_name"] != "")
+
+    def either(page: Column) -> Column:
+        mailed = named(F.filter(_meta_authors(page), lambda each: F.size(each["emails"]) > 0))
+        in_head = F.filter(mailed, lambda each: each["ca_email"].isNotNull())
+        return _once(in_head, lambda own: F.when(F.size(own) > 0, own).otherwise(in_body(page)))
+
+    def in_body(page: Column) -> Column:
+        return named(_body_authors(page))
+
+    return _once(F.regexp_replace(html, _INERT, ""), either)
 
 
 def plain_text(markup: Column) -> Column:
@@ -77,18 +84,45 @@ def _meta_authors(page: Column) -> Column:
 
 
 def _body_authors(page: Column) -> Column:
-    """An author's entry ends with its item or paragraph, or where the next person's begins."""
+    """An entry without an end tag ends with its list or paragraph, or at the next person's."""
+    end = rf"</(?:li|p|ul|ol|section|body)\s*>|{_opening('author|corresponding|editor')}"
 
     def author(entry: Column) -> Column:
         names, places, emails = (
-            F.regexp_extract_all(entry, F.lit(rf"(?is){_opening(kind)}\s*+(.*?)</\1\s*>"), 2)
+            F.array_compact(F.transform(_from_each(entry, kind), _element))
             for kind in ("name", "affiliation", "email")
         )
-        return _author(F.get(names, 0), places, F.array_remove(emails, ""))
+        return _author(F.get(names, 0), places, emails)
 
-    end = rf"</(?:li|p|ul|ol|section|body)\s*>|{_opening('author|corresponding|editor')}"
-    marked = f"(?is){_opening('corresponding')}(.*?)(?={end})"
-    return F.transform(F.regexp_extract_all(page, F.lit(marked), 2), author)
+    def entry(markup: Column) -> Column:
+        return F.coalesce(_element(markup), F.regexp_extract(markup, rf"(?is)\A.+?(?={end})", 0))
+
+    return F.transform(F.transform(_from_each(page, "corresponding"), entry), author)
+
+
+def _from_each(markup: Column, kind: str) -> Column:
+    """The markup from each start tag of a class up to the next."""
+    pieces = F.split(markup, f"(?i)(?={_opening(kind)})")
+    return F.filter(pieces, lambda piece: piece.rlike(rf"(?i)\A{_opening(kind)}"))
+
+
+def _element(markup: Column) -> Column:
+    """The element that opens the markup, which may nest others of its name; null without end."""
+    name = F.regexp_extract(markup, r"\A<(\w+)", 1)
+
+    def up_to_its_end(tags: Column) -> Column:
+        def step(state: Column, tag: Column) -> Column:
+            depth = state[0] + F.when(tag.startswith("</"), -1).otherwise(1)
+            return F.when(state[0] > 0, F.array(depth, state[1] + 1)).otherwise(state)
+
+        def cut(state: Column) -> Column:
+            return F.when(state[0] == 0, F.array_join(F.slice(tags, 1, state[1]), ""))
+
+        depth_and_tags = F.array(F.lit(1), F.lit(0)).cast("array<int>")
+        return F.aggregate(F.slice(tags, 2, F.size(tags)), depth_and_tags, step, cut)
+
+    namesakes = F.concat(F.lit("(?i)(?=</?"), name, F.lit(r"[\s>])"))
+    return _once(F.split(markup, namesakes), up_to_its_end)
 
 
 def _opening(classes: str) -> str:
@@ -98,8 +132,21 @@ def _opening(classes: str) -> str:
 
 
 def _author(name: Column, places: Column, emails: Column) -> Column:
-    return F.struct(
-        name.alias("ca_name"),
-        F.array_join(places, "; ").alias("ca_affiliation"),
-        F.get(emails, 0).alias("ca_email"),
-    )
+    return F.struct(F.array(name).alias("names"), places.alias("places"), emails.alias("emails"))
+
+
+def _in_plain_text(author: Column) -> Column:
+    def joined(values: Column) -> Column:
+        return F.array_join(F.array_remove(F.transform(values, plain_text), ""), "; ")
+
+    def as_fields(texts: Column) -> Column:
+        email = F.when(texts[2] != "", texts[2]).alias("ca_email")
+        return F.struct(texts[0].alias("ca_name"), texts[1].alias("ca_affiliation"), email)
+
+    lists = F.array(author["names"], author["places"], author["emails"])
+    return _once(F.transform(lists, joined), as_fields)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` a single time, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

@@ -24,9 +24,14 @@ from pubweave.rules import Institution
 
 def flag_stated_ca(wos: DataFrame, institution: Institution) -> DataFrame:
     """Set ``institution_ca`` from the emails and reprint addresses that WoS states. Never null."""
-    by_email = contains_any("email_addresses", institution.email_needles)
-    by_address = contains_any("reprint_addresses", institution.reprint_needles)
-    return wos.withColumn("institution_ca", by_email | by_address)
+    is_local = states_local_ca("email_addresses", "reprint_addresses", institution)
+    return wos.withColumn("institution_ca", is_local)
+
+
+def states_local_ca(emails: str, addresses: str, institution: Institution) -> Column:
+    """Whether the corresponding authors' emails or addresses hold one of the local needles."""
+    by_email = contains_any(emails, institution.email_needles)
+    return by_email | contains_any(addresses, institution.reprint_needles)
 
 
 def infer_ca(

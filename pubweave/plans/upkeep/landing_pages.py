@@ -1,7 +1,7 @@
 """Reading the corresponding author off a paper's landing page.
 
-The pages come from a crawl, as a table of ``doi``, ``fetched_at``, ``http_status`` and ``html``;
-nothing here uses the network.
+The pages come from a crawl, as a table of ``fetch_id``, ``doi``, ``fetched_at``, ``http_status``
+and ``html``; nothing here uses the network.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pubweave.functions.identifiers import bare_doi
 from pubweave.functions.markup import corresponding_authors
 from pubweave.functions.status import is_unresolved
-from pubweave.functions.text import contains_any
+from pubweave.operators.attribution import states_local_ca
 from pubweave.operators.joins import lookup_join
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, Institution, MergeRules
@@ -21,27 +21,28 @@ from pubweave.workspace import materialize, output_or_scratch
 
 
 def read_corresponding_authors(pages: DataFrame, institution: Institution) -> DataFrame:
-    """Per ``bare_doi``, the corresponding author on its newest page that names one.
+    """Per ``bare_doi``, the corresponding authors on its newest page that names any.
 
-    Gives ``ca_name``, ``ca_affiliation``, ``ca_email``, ``is_local`` and ``fetched_at``. Of
-    several corresponding authors a local one is reported. Pages are reduced to these few fields
-    before the shuffle. Error pages are ignored, whomever they name.
+    Gives that page's ``fetch_id`` and ``fetched_at``, its ``ca_names``, ``ca_affiliations`` and
+    ``ca_emails``, each joined by ``; ``, and ``institution_ca`` by the rules for WoS. All are null
+    if no page names anyone. Pages are reduced to these few fields before the shuffle. Error pages
+    are ignored, whomever they name.
     """
-    judged = F.transform(
-        corresponding_authors("html"),
-        lambda author: author.withField("is_local", _is_local(author, institution)),
-    )
-    local = F.filter("authors", lambda author: author["is_local"])
-    findings = (
-        pages.where(F.col("http_status").between(200, 299))
-        .select("doi", "fetched_at", judged.alias("authors"))
-        .withColumn("author", F.get(F.concat(local, "authors"), 0))
-    )
-    newest_with_author = F.max(F.struct(F.isnotnull("author"), "fetched_at", "author"))
+
+    def listed(field: str) -> Column:
+        values = F.array_join(F.array_remove(f"authors.{field}", ""), "; ")
+        return F.nullif(values, F.lit("")).alias(f"{field}s")
+
+    fields = map(listed, ("ca_name", "ca_affiliation", "ca_email"))
+    page = F.struct("fetched_at", "fetch_id", *fields)
+    is_local = states_local_ca("ca_emails", "ca_affiliations", institution)
     return (
-        findings.groupBy(bare_doi("doi").alias("bare_doi"))
-        .agg(newest_with_author.alias("page"))
-        .select("bare_doi", "page.author.*", "page.fetched_at")
+        pages.where((F.col("http_status") == 200) & bare_doi("doi").isNotNull())
+        .select("doi", "fetched_at", "fetch_id", corresponding_authors("html").alias("authors"))
+        .groupBy(bare_doi("doi").alias("bare_doi"))
+        .agg(F.max(F.when(F.size("authors") > 0, page)).alias("page"))
+        .select("bare_doi", "page.*")
+        .withColumn("institution_ca", F.when(F.col("ca_names").isNotNull(), is_local))
     )
 
 
@@ -50,24 +51,17 @@ def resolve_from_pages(
 ) -> DataFrame:
     """One row per unresolved paper, with what its landing page says.
 
-    ``outcome`` is ``found``, or says why a person must still look: ``no_doi``, ``no_page`` or
-    ``no_ca_named``.
+    ``outcome`` is ``found``, or says why a person must still look: ``no_page``, which includes the
+    papers without a DOI, or ``no_ca``.
     """
     papers = combined.where(is_unresolved()).select(
         "record_id", "doi", bare_doi("doi").alias("bare_doi")
     )
-    findings = read_corresponding_authors(pages, institution).withColumn("has_page", F.lit(True))
-    outcome = (
-        F.when(F.col("bare_doi").isNull(), "no_doi")
-        .when(F.col("has_page").isNull(), "no_page")
-        .when(F.col("is_local").isNull(), "no_ca_named")
-        .otherwise("found")
-    )
-    return (
-        lookup_join(papers, findings, ["bare_doi"], scatter_nulls_by="record_id")
-        .withColumn("outcome", outcome)
-        .drop("bare_doi", "has_page")
+    findings = read_corresponding_authors(pages, institution).withColumn(
+        "outcome", F.when(F.col("ca_names").isNull(), "no_ca").otherwise("found")
     )
+    joined = lookup_join(papers, findings, ["bare_doi"], scatter_nulls_by="record_id")
+    return joined.fillna("no_page", "outcome").drop("bare_doi")
 
 
 def as_lookups(resolved: DataFrame) -> DataFrame:
@@ -79,9 +73,9 @@ def as_lookups(resolved: DataFrame) -> DataFrame:
         (-1 - F.col("record_id")).alias("lookup_id"),
         F.col("fetched_at").alias("looked_up_at"),
         "doi",
-        "ca_name",
-        "ca_affiliation",
-        "is_local",
+        F.col("ca_names").alias("ca_name"),
+        F.col("ca_affiliations").alias("ca_affiliation"),
+        F.col("institution_ca").alias("is_local"),
     )
 
 
@@ -99,10 +93,5 @@ def extract_ca_from_landing_pages(
     pages = read_table(spark, data_dir, "landing_pages")
     resolved = materialize(resolve_from_pages(combined, pages, rules.institution), "findings")
     write_table(as_lookups(resolved), output_or_scratch(spark, output_dir), "page_lookups")
-    return resolved
-
-
-def _is_local(author: Column, institution: Institution) -> Column:
-    place_names = [*institution.phrases, *institution.reprint_needles]
-    by_place = contains_any(author["ca_affiliation"], place_names)
-    return by_place | contains_any(author["ca_email"], institution.email_needles)
+    found = ("fetch_id", "ca_names", "ca_affiliations", "ca_emails", "institution_ca")
+    return resolved.select("record_id", "doi", "outcome", *found)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubweave.functions.affiliations import count_containing, locations
+from pubweave.functions.affiliations import locations, names_any
 from pubweave.functions.status import (
     RECORD_KEY,
     ca_basis,
@@ -75,19 +75,24 @@ def apply_named_authors(combined: DataFrame, institution: Institution) -> DataFr
 
     A named author overrides the inference and, unlike it, can also say no. Adds ``basis``.
     """
-    usable = F.filter(
-        locations("reprint_addresses"), lambda location: F.btrim(location, F.lit(" )")) != ""
-    )
-    is_named = from_dimensions() & (F.array_size("_named") > 0)
-    is_local = count_containing("_named", institution.phrases) > 0
+    basis = F.when(F.col("_named").isNotNull(), "named").otherwise(ca_basis())
     return (
-        combined.withColumn("_named", usable)
-        .withColumn("basis", F.when(is_named, "named").otherwise(ca_basis()))
-        .withColumn("institution_ca", F.when(is_named, is_local).otherwise(F.col("institution_ca")))
+        combined.withColumn("_named", named_verdict(institution))
+        .withColumn("basis", basis)
+        .withColumn("institution_ca", F.coalesce("_named", "institution_ca"))
         .drop("_named")
     )
 
 
+def named_verdict(institution: Institution) -> Column:
+    """Whether a corresponding author that Dimensions names is local; null if none has a place."""
+    usable = F.filter(
+        locations("reprint_addresses"), lambda location: F.btrim(location, F.lit(" )")) != ""
+    )
+    each = F.transform(usable, lambda location: names_any(location, institution.phrases))
+    return F.when(from_dimensions(), F.array_max(each))
+
+
 def inferred_ca_papers(
     spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES
 ) -> DataFrame:
