@@ -9,7 +9,7 @@ Slice bounds come from a sample, so sliced rows are stored before anything reads
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,51 +49,48 @@ def number_rows(
 def with_next_row(
     rows: DataFrame,
     order_by: Sequence[Column | str],
-    value: Column,
+    values: Mapping[str, Column],
     name: str,
     descending: bool = False,
     wrap: bool = False,
 ) -> DataFrame:
-    """Add as ``name`` the next row's ``value``: a ``lead`` over the whole frame, in many tasks.
+    """Add ``values`` and, as the struct ``name``, those of the next row in the whole frame.
 
-    Nulls count as least. The last row gets null, or with ``wrap`` the value of the first. Rows that
-    tie in ``order_by`` share a task and must have equal values, so end it with a well-spread column
-    where many rows may be equal. Keep it short, too: the slices are planned on a copy of it.
+    Nulls count as least. The last row gets null, or with ``wrap`` the values of the first. Rows
+    that tie in ``order_by`` share a task and must have equal values, so end it with a well-spread
+    column where many rows may be equal. Keep it short, too: the slices are planned on a copy of it.
 
     Each slice begins at a known row and receives a copy of the row that begins the next one. So the
-    rows themselves are shuffled once and never stored.
+    rows are shuffled once and never stored, and their values are computed once, after the shuffle.
     """
-    own = F.struct(*(rows[at] for at, column in enumerate(rows.columns) if column != name))
-    keyed = rows.select(F.struct(*order_by), value, own).toDF("key", "value", "row")
-    keys = materialize(keyed.select("key"), "keys")
-    opening = (F.max if descending else F.min)("key").alias("key")
-    ranged = keys.repartitionByRange(shuffle_partitions(rows.sparkSession), "key")
-    openings = ranged.groupBy(F.spark_partition_id()).agg(opening).select("key")
+    key, own_slice = F.col("_key"), F.col("_slice")
+    keyed = rows.withColumn("_key", F.struct(*order_by))
+    keys = materialize(keyed.select(key), "keys")
+    ranged = keys.repartitionByRange(shuffle_partitions(rows.sparkSession), key)
+    opening = (F.max if descending else F.min)(key).alias("_key")
+    openings = ranged.groupBy(F.spark_partition_id()).agg(opening).select(key)
     openings = supersede(keys, openings, "openings")
     slices = max(openings.count(), 1)
+    bounds = openings.agg(F.sort_array(F.collect_list(key), asc=not descending)).scalar()
 
-    bounds = openings.agg(F.sort_array(F.collect_list("key"), asc=not descending)).scalar()
-    key, own_slice = F.col("key"), F.col("slice")
-    sliced = keyed.withColumns({"bounds": bounds, "slice": F.lit(0), "guest": F.lit(False)})
+    # There is one opening per shuffle partition at most, which bounds the broadcast.
+    guests = keyed.join(F.broadcast(openings), "_key", "left_semi").dropDuplicates(["_key"])
+    dealt = keyed.withColumn("_guest", F.lit(0)).unionByName(guests.withColumn("_guest", F.lit(1)))
+    dealt = dealt.withColumns({"_bounds": bounds, "_slice": F.lit(0)})
     for step in (1 << bit for bit in reversed(range((slices - 1).bit_length()))):
-        bound = F.get("bounds", own_slice + step)
+        bound = F.get("_bounds", own_slice + step)
         reached = key <= bound if descending else key >= bound
-        sliced = sliced.withColumn("slice", own_slice + F.when(reached, step).otherwise(0))
-    guests = (
-        sliced.join(F.broadcast(openings), "key", "left_semi")
-        .select("key", "value", "slice", F.lit(True).alias("guest"))
-        .dropDuplicates(["slice"])
-        .where((own_slice > 0) | wrap)
-        .withColumn("slice", F.pmod(own_slice - 1, slices))
-    )
-    in_slice = Window.partitionBy("slice").orderBy("guest", key.desc() if descending else key)
+        dealt = dealt.withColumn("_slice", own_slice + F.when(reached, step).otherwise(0))
+    # Without wrapping, the guest from the first slice stays alone in a slice of its own.
+    host = own_slice - F.col("_guest")
+    in_slice = Window.partitionBy("_slice").orderBy("_guest", key.desc() if descending else key)
     return (
-        sliced.drop("bounds")
-        .unionByName(guests, allowMissingColumns=True)
-        .repartitionById(slices, "slice")
-        .withColumn("value", F.lead("value").over(in_slice))
-        .where(~F.col("guest"))
-        .select("row.*", F.col("value").alias(name))
+        dealt.withColumn("_slice", F.pmod(host, slices) if wrap else host)
+        .repartitionById(slices, "_slice")
+        .withColumns(dict(values))
+        .withColumn(name, F.lead(F.struct(*values)).over(in_slice))
+        .where(F.col("_guest") == 0)
+        .drop("_key", "_guest", "_bounds", "_slice")
     )
 
 

@@ -132,8 +132,8 @@ def test_least_values_are_cut_down_before_the_shuffle(spark, shuffled_joins):
 @pytest.mark.parametrize("descending, wrap", [(False, False), (True, True)])
 def test_each_row_gets_the_next_across_the_slices_of_a_hot_key(spark, descending, wrap):
     rows = skewed_rows(spark, 900).withColumn("key", F.nullif("key", F.lit(-1)))
-    paired = with_next_row(rows, ["key", "id"], F.col("id"), "next", descending, wrap)
+    paired = with_next_row(rows, ["key", "id"], {"id": F.col("id")}, "next", descending, wrap)
     ids = sorted(range(900), key=lambda n: (n % 3 > 0, n), reverse=descending)
-    found = rows_of(paired, "id", "next", F.spark_partition_id())
+    found = rows_of(paired, "id", "next.id", F.spark_partition_id())
     assert [row[:2] for row in found] == sorted(zip(ids, [*ids[1:], ids[0] if wrap else None]))
     assert max(Counter(task for *_, task in found).values()) < 200
