@@ -95,15 +95,12 @@ def compare_neighbours(docs: DataFrame, tie_break: Sequence[Column | str] = ())
     whole. Null ids come last, and rows that share an id by a descending hash of their text. All
     rows stay. A well-spread ``tie_break`` lets several tasks share a crowd of equal rows.
     """
-    text = F.coalesce("text", F.lit(""))
-    order = ["doc_id", F.xxhash64(text), *tie_break]
-    carried = F.struct(text.alias("text"), "fingerprint")
-    paired = with_next_row(
-        fingerprint_documents(docs), order, carried, "next_text", descending=True, wrap=True
-    )
+    order = ["doc_id", F.xxhash64(F.coalesce("text", F.lit(""))), *tie_break]
+    values = {"fingerprint": fingerprint("text"), "text": F.col("text")}
+    paired = with_next_row(docs, order, values, "next_text", descending=True, wrap=True)
     own, following = F.col("fingerprint"), F.col("next_text")
     compared = paired.withColumn("near_next", likeness(own, following["fingerprint"]))
-    return compared.withColumn("next_text", following["text"])
+    return compared.withColumn("next_text", F.coalesce(following["text"], F.lit("")))
 
 
 def compare_edits(fingerprinted: DataFrame, edited: Column | str) -> DataFrame:
