@@ -14,13 +14,14 @@ from pubweave.operators.joins import lookup_join
 from pubweave.operators.records import stack, with_suspicious_flag
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, MergeRules
-from pubweave.session import run_together
+from pubweave.session import default_settings, run_together
 from pubweave.sources.layouts import COMBINED_SCHEMA
-from pubweave.sources.stored_table import StoredTable
+from pubweave.sources.stored_table import LOOKUP_SETTINGS, StoredTable
 from pubweave.workspace import child_path, list_paths, materialize, temporary_tables
 
 _HOLDER_FIELDS = "load_no int, slot string, blocked boolean, listed boolean"
 _DOI_FIELDS = "database string, record_id bigint, doi string, slot string, load_no int"
+_STANDING = [*RECORD_KEY, "slot", "blocked", "listed"]
 
 
 def title_slot(title: str) -> Column:
@@ -35,9 +36,10 @@ class PublicationStore:
 
     It keeps the *holders*, the first eligible record of each source and exact title, and marks
     those that are listed. No other record can ever be listed, whatever comes later, so earlier
-    exports are never read again. Holders are split by the hash of their cleaned title, and a
-    narrow index of them by that of their DOI. A load reads only the parts that its own titles and
-    DOIs lead to, and writes only the holders that it changes.
+    exports are never read again. Holders are sorted by the hash of their cleaned title, and a
+    narrow index of them by that of their DOI. A load of a few exports reads only the pages that its
+    own titles and DOIs lead to; a larger one scans the narrow columns. Either settles everything on
+    those columns, and fetches and writes whole rows only for the holders that it changes.
 
     Use the same ``rules`` for every load.
     """
@@ -93,32 +95,28 @@ class PublicationStore:
             "slot": title_slot("title_cleaned"),
         }
         firsts = keep_first(eligible.withColumns(stamps), ["database", "title"], ["record_id"])
-        with temporary_tables(eligible.sparkSession):
+        spark = eligible.sparkSession
+        with temporary_tables(spark), default_settings(spark, LOOKUP_SETTINGS):
             arrivals = materialize(with_suspicious_flag(firsts, self._rules), "arrivals")
+            held = self._fetch(arrivals, *_STANDING, "doi", "article_title")
             entering, displaced = arrivals, arrivals.limit(0)
             if finished:
-                entering, displaced = self._contest_titles(arrivals)
+                entering, displaced = _contest_titles(arrivals, held)
             indexed = (
                 entering.select(*self._dois.schema.names).dropna(),
                 displaced.select(*RECORD_KEY, "doi").dropna(),
             )
-            _, verdicts = run_together(
-                eligible.sparkSession,
-                partial(self._dois.commit, load_no, *indexed),
-                partial(self._check_dois, load_no, *indexed),
-            )
-            changed = self._settle(entering, displaced, verdicts)
+
+            def settle() -> DataFrame:
+                return self._settle(entering, displaced, held, self._check_dois(load_no, *indexed))
+
+            _, changed = run_together(spark, partial(self._dois.commit, load_no, *indexed), settle)
             self._holders.commit(load_no, changed, displaced)
 
-    def _contest_titles(self, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The arrivals that take their exact title, and the holders that they take it from."""
-        title = title_slot("article_title").alias("title")
-        held = self._holders.find(arrivals).select(*RECORD_KEY, title, "doi", "slot")
-        challenges = arrivals.select("database", "title", F.col("record_id").alias("challenger"))
-        contests = materialize(held.join(challenges, ["database", "title"]), "contests")
-        is_taken = F.col("challenger") < F.col("record_id")
-        beaten = contests.where(~is_taken).select("database", "challenger").toDF(*RECORD_KEY)
-        return arrivals.join(beaten, list(RECORD_KEY), "left_anti"), contests.where(is_taken)
+    def _fetch(self, wanted: DataFrame, *columns: str) -> DataFrame:
+        """These columns of the holders of each wanted ``slot``, read once however often used."""
+        found = self._holders.find(wanted).select(*columns)
+        return materialize(found, "holders") if self.loads() else found
 
     def _check_dois(self, load_no: int, entering: DataFrame, displaced: DataFrame) -> DataFrame:
         """Whether WoS knows the DOI of each Dimensions holder for which that may be news.
@@ -140,20 +138,41 @@ class PublicationStore:
         verdicts = news.select(*RECORD_KEY, "slot", F.isnotnull("known").alias("doi_known"))
         return materialize(verdicts, "doi-verdicts")
 
-    def _settle(self, entering: DataFrame, displaced: DataFrame, verdicts: DataFrame) -> DataFrame:
-        """The new holders, and the earlier ones that become or cease to be blocked or listed."""
+    def _settle(
+        self, entering: DataFrame, displaced: DataFrame, held: DataFrame, verdicts: DataFrame
+    ) -> DataFrame:
+        """The new holders, and the earlier ones that become or cease to be blocked or listed.
+
+        ``held`` has the holders of the load's own titles. Its DOIs may lead to a few more titles.
+        """
         key = list(RECORD_KEY)
-        peers = self._holders.find(entering.select("slot").union(verdicts.select("slot")))
+        read = stack(entering.select("slot"), held.select("slot"))
+        peers = stack(held, self._fetch(verdicts.join(read, "slot", "left_anti"), *_STANDING))
         contenders = (
-            stack(peers.join(displaced, key, "left_anti"), entering)
-            .withColumn("before", F.struct("blocked", "listed"))
+            stack(peers.join(displaced, key, "left_anti"), entering.select(*key, "slot"))
+            .select(*_STANDING, F.struct("blocked", "listed").alias("before"))
             .join(verdicts.drop("slot"), key, "left")
             .withColumn("blocked", F.coalesce("doi_known", "blocked", F.lit(False)))
         )
         unblocked = contenders.where("NOT blocked")
         winners = unblocked.groupBy("slot").agg(F.min(preference()).alias("winner"))
-        return (
+        changes = materialize(
             lookup_join(contenders, winners, ["slot"])
             .withColumn("listed", preference().eqNullSafe(F.col("winner")))
             .where(F.struct("blocked", "listed") != F.col("before"))
+            .select(*_STANDING, F.isnotnull("before.listed").alias("is_stored")),
+            "standings",
         )
+        stored = self._fetch(changes.where("is_stored"), "*").withColumn("is_stored", F.lit(True))
+        whole = stack(stored, entering.withColumn("is_stored", F.lit(False)))
+        return whole.drop("slot", "blocked", "listed").join(changes, [*key, "is_stored"])
+
+
+def _contest_titles(arrivals: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The arrivals that take their exact title, and the holders that they take it from."""
+    holders = held.select(*RECORD_KEY, title_slot("article_title").alias("title"), "doi", "slot")
+    challenges = arrivals.select("database", "title", F.col("record_id").alias("challenger"))
+    contests = materialize(holders.join(challenges, ["database", "title"]), "contests")
+    is_taken = F.col("challenger") < F.col("record_id")
+    beaten = contests.where(~is_taken).select("database", "challenger").toDF(*RECORD_KEY)
+    return arrivals.join(beaten, list(RECORD_KEY), "left_anti"), contests.where(is_taken)

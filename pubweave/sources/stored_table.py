@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pubweave.functions.text import any_of
 from pubweave.operators.dedup import keep_first
 from pubweave.operators.joins import lookup_join
 from pubweave.sources.tables import empty_table
@@ -24,6 +25,16 @@ _SNAPSHOT_SHARE = 0.25
 
 # Part of the stored layout. Spark lists up to 32 folders without starting a job for it.
 _BUCKETS = 32
+_BITS = 40
+
+# Files are sorted by hash and cut into small pages, so that Parquet's own page index can skip
+# nearly all of a file. A column's dictionary is always read, so that is kept small too.
+_SKIPPABLE_PAGES = {"parquet.page.row.count.limit": "64", "parquet.dictionary.page.size": "32768"}
+
+# Spark hands a list of values to Parquet one by one only up to this length, as a chain of that
+# depth. Lookups skip pages while these settings apply, and give the same rows without them.
+_HASHES_PER_LIST = 256
+LOOKUP_SETTINGS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(_HASHES_PER_LIST)}
 
 Folders = dict[str, dict[int, str]]
 
@@ -40,8 +51,9 @@ class StoredTable:
     Attributes:
         key: The columns that identify a row. They must not be null.
         partition_by: Columns by which each version is split into folders.
-        bucket_by: A column, fixed for each key, by whose hash each version is split, so that
-            :meth:`find` reads only the parts that can hold its values.
+        bucket_by: A column, fixed for each key, by whose hash each version is split and sorted, so
+            that :meth:`find` reads only the pages that can hold its values.
+        max_lookups: With more values than this, :meth:`find` scans instead of listing their hashes.
     """
 
     spark: SparkSession
@@ -51,6 +63,7 @@ class StoredTable:
     partition_by: tuple[str, ...] = ()
     compact_after: int = 16
     bucket_by: str | None = None
+    max_lookups: int = 4_096
 
     def versions(self) -> list[int]:
         """The committed versions in ascending order."""
@@ -61,12 +74,17 @@ class StoredTable:
         return self._current(_needed(self._folders(as_of)), F.lit(True))
 
     def find(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose ``bucket_by`` value is in the same column of ``wanted``."""
+        """The current rows whose ``bucket_by`` value is in the same column of ``wanted``.
+
+        Under ``LOOKUP_SETTINGS``, that reads about one page per value of each column that is used.
+        """
         folders, values = _needed(self._folders()), wanted.select(self.bucket_by).dropna()
-        if not folders:
+        hashed = values.select(self._hash()).distinct()
+        hashes = [value for (value,) in hashed.take(self.max_lookups + 1)] if folders else []
+        if not hashes:
             return empty_table(self.spark, self.schema)
-        buckets = [bucket for (bucket,) in values.select(self._bucket()).distinct().collect()]
-        rows = self._current(folders, F.col("_hash_bucket").isin(buckets))
+        possible = _has_hash(hashes) if len(hashes) <= self.max_lookups else F.lit(True)
+        rows = self._current(folders, possible)
         return lookup_join(rows, values.distinct(), [self.bucket_by], "left_semi")
 
     def commit(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> bool:
@@ -121,22 +139,25 @@ class StoredTable:
                 found[kind][int(version)] = folder
         return found
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(self.bucket_by), _BUCKETS)
+    def _hash(self) -> Column:
+        """The bucket leads, so that a value lies within the range of no other bucket's pages."""
+        bucket = F.pmod(F.hash(self.bucket_by), _BUCKETS).cast("long")
+        return F.shiftleft(bucket, _BITS) + F.pmod(F.xxhash64(self.bucket_by), 1 << _BITS)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         folder = child_path(self.path, f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
         rows, split_by = rows.select(*self.schema.names, "_deleted"), self.partition_by
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         if self.bucket_by:
-            rows = rows.withColumn("_hash_bucket", self._bucket()).hint("rebalance", "_hash_bucket")
-            split_by = ("_hash_bucket", *split_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*split_by).parquet(folder)
+            hashed, split_by = self._hash(), ("_hash_bucket", *split_by)
+            rows = rows.withColumns({"_hash": hashed, "_hash_bucket": F.shiftright(hashed, _BITS)})
+            rows, options = rows.orderBy(*split_by, "_hash"), options | _SKIPPABLE_PAGES
+        rows.write.options(**options).partitionBy(*split_by).parquet(folder)
         return folder
 
     def _scan(self, folders: list[str]) -> DataFrame:
         """The rows of the folders, each with an ``_age`` that is lowest for the last folder."""
-        added = StructType.fromDDL("_deleted boolean, _hash_bucket int")
+        added = StructType.fromDDL("_deleted boolean, _hash long, _hash_bucket int")
         stored = StructType([*self.schema, *added])
         parts = (
             self.spark.read.schema(stored).parquet(folder).withColumn("_age", F.lit(-index))
@@ -148,6 +169,14 @@ class StoredTable:
         return keep_first(changes, self.key, ["_age", "_deleted"])
 
 
+def _has_hash(hashes: list[int]) -> Column:
+    """A filter for both folders and pages. Files that were written without hashes pass it."""
+    lists = (hashes[at : at + _HASHES_PER_LIST] for at in range(0, len(hashes), _HASHES_PER_LIST))
+    listed = any_of(F.expr(f"_hash IN ({', '.join(map(str, own))})") for own in lists)
+    in_bucket = F.col("_hash_bucket").isin({value >> _BITS for value in hashes})
+    return in_bucket & (listed | F.isnull("_hash"))
+
+
 def _needed(folders: Folders) -> list[str]:
     """The base, then any rollup on top of it, then the changes after that."""
     covered, needed = -1, []

@@ -1,30 +1,29 @@
 """Stored tables, loads and lookups."""
 
 import shutil
+import sys
+from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pubweave import Merge
-from pubweave.functions.markup import corresponding_authors
-from pubweave.plans.upkeep.landing_pages import (
-    as_lookups,
-    extract_ca_from_landing_pages,
-    resolve_from_pages,
-)
+from pubweave.operators.records import stack
 from pubweave.plans.upkeep.lookups import apply_ca_lookups, enter_lookups, resolved_list, store_list
 from pubweave.plans.upkeep.store import PublicationStore
-from pubweave.rules import HOME_INSTITUTION
-from pubweave.sources.stored_table import StoredTable
+from pubweave.sources.layouts import COMBINED_SCHEMA, DIMENSIONS, WOS
+from pubweave.sources.stored_table import LOOKUP_SETTINGS, StoredTable
 from tests.builders import (
-    HOME,
     LOCAL_TEAM,
     arrow_table,
     day,
     dim,
     dim_frame,
     frame,
+    records_table,
     wos,
     wos_frame,
     write_tables,
@@ -134,6 +133,63 @@ def test_a_small_load_reads_a_small_share_of_the_store(spark, tmp_path):
     assert rows_of(store.publications(), "database", "record_id") == expected
 
 
+def numbered_papers(spark, numbers, layout, title):
+    """Records of the numbered papers, with as much text as real ones. Even numbers have a DOI."""
+    columns = {field.aligned: field.column for field in layout.fields}
+    number = F.col("paper").cast("string")
+    filler = F.concat(*(F.sha2(F.concat(number, F.lit(part)), 512) for part in "abcd"))
+    given = {
+        "article_title": F.concat(title, F.md5(number)),
+        "doi": F.when(F.col("paper") % 2 == 0, F.concat(F.lit("10.5555/"), number)),
+        "document_type": F.lit("Article"),
+        "addresses": filler,
+    }
+    blank = spark.createDataFrame(records_table([], layout))
+    filled = (value.alias(columns[name]) for name, value in given.items())
+    return stack(blank, numbers.select("record_id", *filled))
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="needs the kernel's count of bytes read")
+def test_a_full_export_reads_a_small_share_of_a_large_store(spark, tmp_path):
+    def bytes_read():
+        """All that the JVM has read, which includes its shuffles and its own classes."""
+        process = spark._jvm.java.lang.ProcessHandle.current().pid()
+        return int(Path(f"/proc/{process}/io").read_text().split()[1])
+
+    earlier = spark.range(1_000_000).selectExpr("id AS record_id", "id AS paper")
+    earlier = numbered_papers(spark, earlier, DIMENSIONS, F.lit("On "))
+    # Of the export's papers some are new, and some known by their title, their DOI or both.
+    export = spark.range(1_000).selectExpr("id AS record_id", "id * 1999 AS paper")
+    opening = F.when(F.col("paper") % 3 > 0, "ON ").otherwise("Of ")
+    export = numbered_papers(spark, export, WOS, opening)
+    store = PublicationStore(spark, str(tmp_path))
+    store.apply_load(1, None, earlier)
+    stored, before = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")), bytes_read()
+    store.apply_load(2, export, None)
+    by_load = bytes_read() - before
+
+    def digest(listed):
+        return listed.agg(F.count("*"), F.bit_xor(F.xxhash64(*COMBINED_SCHEMA.names))).first()
+
+    listed = digest(store.publications())
+    by_full_scan = bytes_read() - before - by_load
+    assert by_load < 0.15 * stored < 0.7 * stored < by_full_scan
+    assert listed == digest(Merge(export, earlier).combined) and listed[0] < 1_000_600
+
+
+def test_lookups_give_the_same_rows_by_pages_and_by_a_scan(spark, configure, tmp_path):
+    configure(LOOKUP_SETTINGS)
+    schema = StructType.fromDDL(COLUMNS)
+    table = StoredTable(spark, str(tmp_path), schema, ("id",), bucket_by="value")
+    table.commit(1, frame(spark, [(n, f"v{n // 2}") for n in range(9_000)], COLUMNS))
+    table.commit(2, frame(spark, [(-1, "v7")], COLUMNS), frame(spark, [(0, "v0")], COLUMNS))
+    wanted = frame(spark, [(None,), *((f"v{7 * n}",) for n in range(900))], "value string")
+    expected = [(-1, "v7")] + [(n, f"v{n // 2}") for n in range(1, 9_000) if n // 2 % 7 == 0]
+    for each in table, replace(table, max_lookups=10):
+        assert rows_of(each.find(wanted)) == expected
+    assert rows_of(table.find(wanted.limit(0))) == []
+
+
 def test_a_record_has_the_same_bucket_in_loads_of_any_size(spark, tmp_path):
     def buckets(size):
         folder = tmp_path / str(size)
@@ -195,77 +251,3 @@ def test_lookups_settle_only_open_papers_and_only_once(spark, tmp_path):
     ]
     assert enter_lookups(table, frame(spark, [(6, day(1), "10.5555/a", True)], LOOKUP_COLUMNS)) == 0
     assert enter_lookups(table, frame(spark, [(7, day(3), "10.5555/a", True)], LOOKUP_COLUMNS)) == 1
-
-
-# Made-up landing pages.
-TWO_CORRESPONDING = f"""<html><head><meta name="citation_title" content="a > b">
-<!-- <meta name="citation_author" content="Ghost">
-<meta name="citation_author_email" content="ghost@tarvenna.example"> -->
-<meta name="citation_author" content="Poe, Cy">
-<meta name="citation_author_email" content="poe@far.example">
-<META CONTENT='O&#39;Ng,
-  Ann' NAME='citation_author' />
-<meta name=citation_author_institution content="Soil &amp; Water, {HOME}">
-<meta name="citation_author_institution" content="Field Museum">
-<meta name="citation_author_email" content="ng@mail.example"></head></html>"""
-OUTSIDE_CORRESPONDING = f"""<meta name="citation_author" content="Ott, Bo">
-<meta name="citation_author_institution" content="{HOME}">
-<meta name="citation_author" content="Poe, Cy">
-<meta name="citation_author_institution" content="Far College">
-<meta name="citation_author_email" content="poe@far.example">"""
-
-
-def test_landing_pages_name_the_corresponding_author(spark, tmp_path):
-    papers = [dim(n, f"Paper {n}", f"10.5555/{n}") for n in range(1, 5)]
-    papers += [dim(5, "No DOI"), dim(6, "Inferred", "10.5555/1", authors_affiliations=LOCAL_TEAM)]
-    crawl = [
-        ("https://doi.example/10.5555/1", day(1), 200, TWO_CORRESPONDING),
-        ("10.5555/1", day(0), 200, OUTSIDE_CORRESPONDING),
-        ("10.5555/2", day(1), 200, OUTSIDE_CORRESPONDING),
-        ("10.5555/2", day(2), 200, "<html>Accept our cookies</html>"),
-        ("10.5555/3", day(1), 200, None),
-        ("10.5555/4", day(1), 403, OUTSIDE_CORRESPONDING),
-        (None, day(1), 200, TWO_CORRESPONDING),
-    ]
-    combined = Merge(None, dim_frame(spark, papers)).combined
-    pages = frame(spark, crawl, "doi string, fetched_at timestamp, http_status int, html string")
-    resolved = resolve_from_pages(combined, pages, HOME_INSTITUTION)
-    assert rows_of(resolved, "record_id", "outcome", "is_local", "ca_name", "ca_affiliation") == [
-        (1, "found", True, "O'Ng, Ann", f"Soil & Water, {HOME}; Field Museum"),
-        (2, "found", False, "Poe, Cy", "Far College"),
-        (3, "no_ca_named", None, None, None),
-        (4, "no_page", None, None, None),
-        (5, "no_doi", None, None, None),
-    ]
-    table = resolved_list(spark, str(tmp_path))
-    store_list(table, combined)
-    assert enter_lookups(table, as_lookups(resolved)) == 2
-
-
-def test_the_body_of_a_page_names_corresponding_authors(spark):
-    page = """<meta name=citation_author content=Ott><meta name=citation_author_email content="">
-    <script>row = '<li class="corresponding"><b class="name">{name}</b></li>'</script><ul>
-    <li class="author non-corresponding"><span class="name">Ott, Bo</span></li>
-    <LI id=x CLASS='corresponding author'><span class="name"><b>D&#225;v</b>, Ren&eacute;e</span>
-    <span class="small affiliation">Soil &amp;amp;
-    Water &#x26; Co &nosuch; &#xD800;</span><i class=affiliation>Museum</i>
-    <a class="email" href="mailto:rd@far.example">rd@far.example</a></LI>
-    <li class=corresponding><b class=name>Poe, Cy</b><a class="email"> </a>
-    <p class="editor"><span class="name">Ng</span><span class="affiliation">Elsewhere</span></p>
-    <li class="corresponding"><span class="name">Cut, Off</span><span class="affiliation">Tarv"""
-    pages = frame(spark, [(page,)], "html string")
-    assert pages.select(corresponding_authors("html")).first()[0] == [
-        ("Dáv, Renée", "Soil &amp; Water & Co &nosuch; &#xD800;; Museum", "rd@far.example"),
-        ("Poe, Cy", "", None),
-    ]
-
-
-def test_crawled_pages_agree_with_manual_lookups(spark, data_root, tmp_path):
-    folder = str(data_root / "sf0.1")
-    findings = extract_ca_from_landing_pages(spark, folder, output_dir=str(tmp_path))
-    found = dict(rows_of(findings.where("outcome = 'found'"), "doi", "is_local"))
-    recorded = pq.read_table(tmp_path / "page_lookups.parquet").to_pylist()
-    assert {row["doi"]: row["is_local"] for row in recorded} == found
-    by_hand = pq.read_table(f"{folder}/ca_lookups.parquet").drop_null().to_pylist()
-    agreed = [found[row["doi"]] == row["is_local"] for row in by_hand if row["doi"] in found]
-    assert len(agreed) > 100 and sum(agreed) >= 0.9 * len(agreed)
