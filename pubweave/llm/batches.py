@@ -126,15 +126,40 @@ def mix(state: np.ndarray, value: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, and each one's place among them, as ``np.unique`` gives them.
+
+    Sorting values is several times faster than sorting indices. So each index travels in place of
+    its hash's low bits, which leaves a stable sort next to nothing to put right.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low
+    order = tagged.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order.take(np.argsort(ordered, kind="stable"))
+        ordered = hashes.take(order)
+    is_new, places = np.ones(len(hashes), bool), np.empty(len(hashes), np.int32)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    places[order] = is_new.cumsum(dtype=np.int32)
+    places -= 1
+    return ordered.compress(is_new), places
+
+
 def pack(numbers: np.ndarray) -> bytes:
-    """Compress integers byte plane by byte plane, so that their unused high bytes cost nothing."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+    """Compress integers from 0 up, in the narrowest type that holds them, byte plane by plane."""
+    narrow = numbers.astype(np.min_scalar_type(numbers.max(initial=0)), copy=False)
+    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
+    return bytes([narrow.itemsize]) + zstandard.compress(planes.copy(), 1)
 
 
 def unpack(packed: bytes, dtype: type) -> np.ndarray:
     """The inverse of :func:`pack`."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    return planes.reshape(np.dtype(dtype).itemsize, -1).T.flatten().view(dtype)
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return np.stack(planes, axis=1).view(f"u{packed[0]}").ravel().astype(dtype, copy=False)
 
 
 def byte_slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pubweave.llm.batches import bounds_of, pack, release_memory, unpack
+from pubweave.llm.batches import bounds_of, distinct_hashes, pack, release_memory, unpack
 
 REQUEST_SCHEMA = "block long, counter int, bucket int, key_gaps binary, counts binary"
 _ANSWER_SCHEMA = (
@@ -66,7 +66,7 @@ def _answer_bucket(requests: pa.Table) -> pa.Table:
     keys = [unpack(row.as_py(), np.uint64).cumsum() for row in requests["key_gaps"]]
     counts = np.concatenate([unpack(row.as_py(), np.int32) for row in requests["counts"]])
     bounds, keys = bounds_of([len(row) for row in keys]), np.concatenate(keys)
-    slots = np.unique(keys, return_inverse=True)[1]
+    slots = distinct_hashes(keys)[1]
     totals = np.bincount(slots, counts).astype(np.int64)
     leader, leads = np.empty(len(totals), np.int64), np.zeros(len(slots), bool)
     leader[slots] = np.arange(len(slots))

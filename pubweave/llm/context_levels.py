@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pubweave.llm import block_counts
-from pubweave.llm.batches import mix, release_memory
+from pubweave.llm.batches import distinct_hashes, mix, release_memory
 from pubweave.llm.token_blocks import TokenBlock, read_blocks
 from pubweave.operators.records import stack
 from pubweave.workspace import checkpoint_by, discard
@@ -38,7 +38,7 @@ class Level:
 
     ``n_context`` and ``n_event`` are their counts in all training texts. ``context_of`` and
     ``event_of`` have each token's index into them, which is negative if it has dropped out.
-    Of all the blocks that hold an event, exactly one ``leads`` it.
+    Each frequent event is ``reported`` by exactly one of all the blocks that hold it.
     """
 
     contexts: np.ndarray
@@ -47,7 +47,7 @@ class Level:
     events: np.ndarray
     n_event: np.ndarray
     event_of: np.ndarray
-    leads: np.ndarray
+    reported: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -72,28 +72,30 @@ class CountedBlock:
         text = self.text
         contexts, n_context = _START, np.array([self.census.tokens])
         context_of = np.zeros_like(text.ids)
-        events, slots = np.unique(text.vocabulary, return_inverse=True)
-        event_of = slots.astype(np.int32)[text.ids]
+        events, slots = distinct_hashes(text.vocabulary)
+        event_of = slots.take(text.ids)
         for depth in count():
             n_event = block_counts.totals_of(self.answers, depth)
-            leads = block_counts.leads_of(self.answers, depth)
-            yield Level(contexts, n_context, context_of, events, n_event, event_of, leads)
+            is_frequent = n_event >= self.census.min_count
+            reported = is_frequent & block_counts.leads_of(self.answers, depth)
+            yield Level(contexts, n_context, context_of, events, n_event, event_of, reported)
 
-            frequent = np.flatnonzero(n_event >= self.census.min_count)
+            frequent = np.flatnonzero(is_frequent)
             contexts = np.append(_START, events[frequent])
             n_context = np.append(self.census.texts, n_event[frequent])
             # The extra last place is where the index of a dropped token leads.
             as_context = np.full(len(events) + 1, _DROPPED)
             as_context[frequent] = np.arange(1, len(contexts))
-            context_of = np.roll(as_context[event_of], 1)
+            context_of = np.roll(as_context.take(event_of), 1)
             context_of[text.bounds[:-1]] = 0
             events, event_of = self._events(contexts, context_of)
 
     def _events(self, contexts: np.ndarray, context_of: np.ndarray) -> tuple[np.ndarray, ...]:
-        staying = context_of >= 0
-        hashed = mix(contexts[context_of[staying]], self.text.vocabulary[self.text.ids[staying]])
-        event_of = np.full(len(staying), _DROPPED)
-        events, event_of[staying] = np.unique(hashed, return_inverse=True)
+        staying = np.flatnonzero(context_of >= 0)
+        words = self.text.vocabulary.take(self.text.ids.take(staying))
+        hashed = mix(contexts.take(context_of.take(staying)), words)
+        event_of = np.full(len(context_of), _DROPPED)
+        events, event_of[staying] = distinct_hashes(hashed)
         return events, event_of
 
 
@@ -158,7 +160,7 @@ def count_levels(
 
 def _request_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for text in read_blocks(batches):
-        words, slots = np.unique(text.vocabulary, return_inverse=True)
+        words, slots = distinct_hashes(text.vocabulary)
         counts = np.bincount(slots[text.ids[text.counted]], minlength=len(words))
         yield block_counts.request(text.number, 0, words, counts, buckets)
     release_memory()

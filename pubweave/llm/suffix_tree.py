@@ -23,10 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubweave.llm import block_counts
-from pubweave.llm.batches import list_array, owners
-from pubweave.llm.context_levels import CountedBlock, CountedCorpus, count_levels
+from pubweave.llm.batches import list_array
+from pubweave.llm.context_levels import CountedBlock, CountedCorpus, Level, count_levels
 from pubweave.llm.token_blocks import store_blocks
-from pubweave.operators.records import stack
 from pubweave.workspace import discard, materialize
 
 _EVENT_SCHEMA = (
@@ -74,10 +73,7 @@ def score_documents(
     blocks, depth = store_blocks(docs, training, settings.block_bytes), settings.max_depth
     corpus = count_levels(blocks, depth, settings.min_count, settings.bucket_tokens)
     if depth:
-        events = corpus.visit(partial(_significant_events, max_depth=depth), _EVENT_SCHEMA)
-        nodes = materialize(_grow_tree(events, corpus.census.tokens), "tree-nodes")
-        corpus = corpus.with_answers(_request_nodes(corpus, nodes, depth))
-        discard(nodes)
+        corpus = _with_nodes(corpus, depth)
 
     schema = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, "
@@ -87,15 +83,44 @@ def score_documents(
     return corpus.visit(score, schema)
 
 
-def _significant_events(block: CountedBlock, max_depth: int) -> pa.Table:
+def _with_nodes(corpus: CountedCorpus, max_depth: int) -> CountedCorpus:
+    """Grow the tree, and tell each block which of its contexts are nodes.
+
+    The tree counts 1 for its contexts and a block 0, in the counter numbered minus their depth.
+    """
+    buckets, schema = corpus.buckets, block_counts.REQUEST_SCHEMA
+
+    def report(block: CountedBlock) -> pa.Table:
+        """Unpacking its levels is most of a block's cost, so one visit makes both kinds of row."""
+        levels = list(islice(block.levels(), max_depth + 1))
+        questions = pa.Table.from_batches(
+            block_counts.request(block.text.number, -depth, keys, np.zeros(len(keys)), buckets)
+            for depth, keys in enumerate((level.contexts for level in levels[1:]), 1)
+        )
+        return pa.concat_tables([_significant_events(levels), questions], promote_options="default")
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            depths, contexts = batch["depth"].to_numpy(), batch["context"].to_numpy()
+            for depth in np.unique(depths):
+                keys = np.sort(contexts[depths == depth].view(np.uint64))
+                yield block_counts.request(_TREE, -depth, keys, np.ones(len(keys)), buckets)
+
+    reports = materialize(corpus.visit(report, f"{_EVENT_SCHEMA}, {schema}"), "block-reports")
+    is_event = F.col("suffixes").isNotNull()
+    offers = _grow_tree(reports.where(is_event), corpus.census.tokens).mapInArrow(offer, schema)
+    answered = corpus.with_answers(offers.union(reports.where(~is_event).select(*offers.columns)))
+    discard(reports)
+    return answered
+
+
+def _significant_events(levels: list[Level]) -> pa.Table:
     """Each significant event once, with the ``suffixes`` of its context, shortest to whole."""
-    levels, found = list(islice(block.levels(), max_depth + 1)), []
-    for depth in range(1, max_depth + 1):
+    found = []
+    for depth in range(1, len(levels)):
         parent, level = levels[depth - 1], levels[depth]
-        tokens = np.flatnonzero(level.event_of >= 0)
-        example = np.empty(len(level.events), np.int64)
-        example[level.event_of[tokens]] = tokens
-        at = example[level.leads & (level.n_event >= block.census.min_count)]
+        tokens = np.flatnonzero(np.append(level.reported, False).take(level.event_of))
+        at = tokens[np.unique(level.event_of[tokens], return_index=True)[1]]
         path = [each.contexts[each.context_of[at]] for each in levels[1 : depth + 1]]
         suffixes = np.stack(path, axis=1).ravel().view(np.int64)
         columns = {
@@ -135,57 +160,35 @@ def _grow_tree(events: DataFrame, tokens: int) -> DataFrame:
     return nodes.withColumn("depth", F.col("depth") + 1)
 
 
-def _request_nodes(corpus: CountedCorpus, nodes: DataFrame, max_depth: int) -> DataFrame:
-    """Ask which of each block's contexts are nodes: the tree counts 1 for those, a block 0.
-
-    The counter for the contexts of a depth has the negative of that depth as its number.
-    """
-    buckets, schema = corpus.buckets, block_counts.REQUEST_SCHEMA
-
-    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            depths, contexts = batch["depth"].to_numpy(), batch["context"].to_numpy()
-            for depth in np.unique(depths):
-                keys = np.sort(contexts[depths == depth].view(np.uint64))
-                yield block_counts.request(_TREE, -depth, keys, np.ones(len(keys)), buckets)
-
-    def ask(block: CountedBlock) -> pa.Table:
-        contexts = (level.contexts for level in islice(block.levels(), 1, max_depth + 1))
-        return pa.Table.from_batches(
-            block_counts.request(block.text.number, -depth, keys, np.zeros(len(keys)), buckets)
-            for depth, keys in enumerate(contexts, 1)
-        )
-
-    return stack(nodes.mapInArrow(offer, schema), corpus.visit(ask, schema))
-
-
 def _score_block(block: CountedBlock, train_words: int, settings: TreeSettings) -> pa.Table:
     text, train_tokens, levels = block.text, block.census.tokens, block.levels()
     root, added = next(levels), settings.pseudo_count
-    seen = root.n_event[root.event_of]
-    base = (seen + added) / (train_tokens + added * (train_words + 1))
+    base = (root.n_event + added) / (train_tokens + added * (train_words + 1))
 
-    chance, depths = base.copy(), np.zeros(len(base), np.int8)
+    chance, depths = base.take(root.event_of), np.zeros(len(root.event_of), np.int8)
     for depth, level in zip(range(1, settings.max_depth + 1), levels):
-        is_node = block_counts.totals_of(block.answers, -depth) > 0
-        tokens = np.flatnonzero((level.context_of >= 0) & is_node[level.context_of])
-        n_event = level.n_event[level.event_of[tokens]]
-        n_context = level.n_context[level.context_of[tokens]]
+        is_node = np.append(block_counts.totals_of(block.answers, -depth) > 0, False)
+        tokens = np.flatnonzero(is_node.take(level.context_of))
+        n_event = level.n_event.take(level.event_of[tokens])
+        n_context = level.n_context.take(level.context_of[tokens])
         inherited, prior = chance[tokens], settings.prior_tokens
         own = (n_event + prior * inherited) / (n_context + prior)
         chance[tokens] = (1 - settings.escape) * own + settings.escape * inherited
         depths[tokens] = depth
 
-    doc, lengths = owners(text.bounds), np.diff(text.bounds)
+    def per_text(values: np.ndarray, dtype: type) -> np.ndarray:
+        return np.add.reduceat(values, text.bounds[:-1], dtype=dtype)
+
+    lengths = np.diff(text.bounds)
     return pa.table(
         {
             "doc_id": text.doc_ids,
             "held_out": ~text.training,
             "n_tokens": lengths,
-            "n_known": np.bincount(doc[seen > 0], minlength=len(lengths)),
+            "n_known": per_text((root.n_event > 0).take(root.event_of), np.int64),
             "train_tokens": np.full(len(lengths), train_tokens),
-            "base_score": np.bincount(doc, np.log10(base)),
-            "score": np.bincount(doc, np.log10(chance)),
-            "mean_depth": np.bincount(doc, depths) / lengths,
+            "base_score": per_text(np.log10(base).take(root.event_of), float),
+            "score": per_text(np.log10(chance), float),
+            "mean_depth": per_text(depths, np.int64) / lengths,
         }
     )

@@ -5,11 +5,13 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pubweave.llm.batches import distinct_hashes
 from pubweave.llm.context_levels import count_levels
 from pubweave.llm.jobs import suffix_tree_scores
 from pubweave.llm.suffix_tree import TreeSettings, score_documents
@@ -111,6 +113,12 @@ def test_just_the_events_after_frequent_contexts_are_counted(spark):
     assert "Exchange" not in physical_plan(sizes)
 
 
+@pytest.mark.parametrize("size, span", [(0, 9), (1, 9), (5_000, 9_000), (5_000, 2**64)])
+def test_hashes_are_told_apart_even_by_their_lowest_bits(size, span):
+    hashes = np.random.default_rng(size).integers(span, size=size, dtype=np.uint64).repeat(2)
+    assert all(map(np.array_equal, distinct_hashes(hashes), np.unique(hashes, return_inverse=True)))
+
+
 def test_no_rows_and_no_training_rows(spark):
     assert rows_of(score_documents(documents(spark, []), F.lit(True))) == []
     untrained = score_documents(documents(spark, [(1, "a b")]), F.lit(False))
