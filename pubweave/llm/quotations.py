@@ -151,94 +151,3 @@ def _thread_across_tasks(linked: DataFrame) -> DataFrame:
 def _as_threaded(placed: DataFrame) -> DataFrame:
     spelt_out = placed.select("*", "message.turn", "message.role")
     return spelt_out.withColumn("quotes", F.coalesce("quotes", F.array())).select(*_THREADED)
-
-
-def _parse_messages(messages: DataFrame) -> DataFrame:
-    """Each message's own ``text`` and its ``passages``; ``message`` both names and orders it."""
-    text, lines = F.col("text"), F.col("lines")
-    digest = F.unhex(F.md5(text)).alias("digest")
-    return messages.withColumn("lines", _parse_lines(text)).select(
-        F.struct("conv_id").alias("thread"),
-        F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", digest).alias("message"),
-        F.octet_length(text).alias("bytes"),
-        _without_quotes(text, lines).alias("text"),
-        _passages(lines).alias("passages"),
-    )
-
-
-def _parse_lines(text: Column) -> Column:
-    """Each line's quote ``level``, ``content`` and normalised ``words``, less attributions."""
-
-    def parse(line: Column, marks: Column) -> Column:
-        content = F.substr(line, F.length(marks) + 1)
-        words = F.trim(F.regexp_replace(F.lower(content), r"[^\p{L}\p{M}\p{N}]+", " "))
-        level = F.regexp_count(marks, F.lit(">"))
-        return F.struct(level.alias("level"), content.alias("content"), words.alias("words"))
-
-    def introduces_quote(lines: Column, line: Column, at: Column) -> Column:
-        following = F.get(lines, at + 1)
-        skipped = (following["words"] == "") & (following["level"] <= line["level"])
-        opening = F.when(skipped, F.get(lines, at + 2)).otherwise(following)
-        deeper = F.coalesce(opening["level"] > line["level"], F.lit(False))
-        return deeper & line["content"].rlike(_ATTRIBUTION)
-
-    parsed = F.transform(
-        F.split(F.coalesce(text, F.lit("")), r"\r\n|[\r\n]"),
-        lambda line: let(F.regexp_extract(line, _QUOTE_MARKS, 0), lambda marks: parse(line, marks)),
-    )
-    return let(
-        parsed, lambda lines: F.filter(lines, lambda line, at: ~introduces_quote(lines, line, at))
-    )
-
-
-def _without_quotes(text: Column, lines: Column) -> Column:
-    own = F.array_join(F.filter(lines, lambda line: line["level"] == 0)["content"], "\n")
-    tidy = F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit("\n"))
-    return F.when(F.array_max(lines["level"]) > 0, tidy).otherwise(text)
-
-
-def _passages(lines: Column) -> Column:
-    """The runs of worded lines at one ``level``, with ``units``: the hashed run and its lines."""
-
-    def unit(words: Column) -> Column:
-        return F.struct(F.xxhash64(words).alias("key"), F.length(words).alias("chars"))
-
-    def passage(start: Column, stop: Column) -> Column:
-        own = F.slice(lines, start + 1, F.coalesce(stop, F.size(lines)) - start)["words"]
-        units = F.transform(F.array_union(own, F.array(F.array_join(own, " "))), unit)
-        return F.when(
-            F.get(lines, start)["words"] != "",
-            F.struct(F.get(lines, start)["level"].alias("level"), units.alias("units")),
-        )
-
-    def opens_run(line: Column, at: Column) -> Column:
-        before = F.get(lines, at - 1)
-        same = (before["level"] == line["level"]) & (before["words"] != "") & (line["words"] != "")
-        return F.when(same, None).otherwise(at)
-
-    return let(
-        F.array_compact(F.transform(lines, opens_run)),
-        lambda starts: F.array_compact(
-            F.zip_with(starts, F.slice(starts, 2, F.size(starts)), passage)
-        ),
-    )
-
-
-def _link_quotes(parsed: DataFrame) -> DataFrame:
-    """For each message that quotes: its ``quotes``, and the message ``quoted`` most directly."""
-    numbered = parsed.select(*_MESSAGE, F.posexplode("passages").alias("number", "passage"))
-    units = numbered.select(*_MESSAGE, "number", "passage.level", F.inline("passage.units"))
-    own_units = units.where("level = 0")
-    originals = own_units.groupBy("thread", "key").agg(F.min("message").alias("source"))
-    match = F.when(F.col("source") < F.col("message"), F.struct("chars", "source"))
-    passages = (
-        lookup_join(units.where("level > 0"), originals, ["thread", "key"])
-        .groupBy(*_MESSAGE, "number", "level")
-        .agg(F.max(match).alias("match"))
-    )
-    directness = F.when(F.col("match").isNotNull(), F.struct(-F.col("level"), "match"))
-    listed = F.sort_array(F.collect_list(F.struct("number", "level", "match.source.turn")))
-    quotes = F.transform(listed, lambda each: each.dropFields("number"))
-    return passages.groupBy(*_MESSAGE).agg(
-        F.max(directness)["match"]["source"].alias("quoted"), quotes.alias("quotes")
-    )

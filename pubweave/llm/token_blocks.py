@@ -15,7 +15,6 @@ from pubweave.llm.batches import (
     bounds_of,
     byte_slices,
     list_array,
-    mix,
     pack,
     prefer_small_batches,
     unpack,
