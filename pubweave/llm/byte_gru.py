@@ -1,6 +1,7 @@
 """A bidirectional gated recurrent network (Cho et al., 2014) that labels every byte of a window.
 
 Windows are the columns of a ``(time, lanes)`` matrix, so each step is a few dense operations.
+Units are squashed by the softsign ``x / (1 + |x|)``, which costs a fraction of a tanh.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ class ByteGru(NamedTuple):
         inputs = random.normal(0, 0.1, (2, 3, PADDING + 1, hidden))
         inputs[:, 0] += 0.5
         # Padding shuts the gate so firmly that it changes no state and gets no gradient.
-        inputs[:, 0, PADDING] = 1e3
+        inputs[:, 0, PADDING] = 1e20
         recurrent = random.normal(0, 0.5 / np.sqrt(hidden), (2, 3, hidden, hidden))
         readout = random.normal(0, 0.3, (2, labels, hidden))
         weights = inputs, recurrent, readout, np.zeros((labels, 1))
@@ -80,15 +81,14 @@ class ByteGru(NamedTuple):
         state = np.zeros((windows.shape[1], recurrent.shape[-1]), recurrent.dtype)
         for column in windows[_DIRECTIONS[way]]:
             gates, products = inputs.take(column, axis=1), state @ recurrent
-            # Both gates are (1 + tanh) / 2, the logistic function of twice the argument.
             both = gates[:2]
             both += products[:2]
-            np.tanh(both, out=both)
+            _squash(both)
             both *= 0.5
             both += 0.5
             keep, reset, candidate = gates
             candidate += reset * products[2]
-            np.tanh(candidate, out=candidate)
+            _squash(candidate)
             after = state - candidate
             after *= keep
             after += candidate
@@ -111,9 +111,9 @@ class ByteGru(NamedTuple):
     ) -> tuple[np.ndarray, np.ndarray]:
         """The loss's slope at each gate's byte term and at its recurrent term, at every time."""
         keep, reset, candidate = steps.gates.transpose(1, 0, 2, 3)
-        via_candidate = (1 - keep) * (1 - candidate**2)
-        via_keep = (steps.before - candidate) * 2 * keep * (1 - keep)
-        via_reset = via_candidate * steps.recalled * 2 * reset * (1 - reset)
+        via_candidate = (1 - keep) * (1 - np.abs(candidate)) ** 2
+        via_keep = (steps.before - candidate) * 2 * np.minimum(keep, 1 - keep) ** 2
+        via_reset = via_candidate * steps.recalled * 2 * np.minimum(reset, 1 - reset) ** 2
         at_inputs = np.stack([via_keep, via_reset, via_candidate], axis=1)
         at_products = np.stack([via_keep, via_reset, via_candidate * reset], axis=1)
 
@@ -125,3 +125,9 @@ class ByteGru(NamedTuple):
             at_products[time] *= at_state
             from_later = at_state * keep[time] + (at_products[time] @ backwards).sum(axis=0)
         return at_inputs, at_products
+
+
+def _squash(values: np.ndarray) -> None:
+    sizes = np.abs(values)
+    sizes += 1
+    values /= sizes

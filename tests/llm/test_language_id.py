@@ -90,12 +90,15 @@ def plain_probabilities(model, text):
     """The textbook equations, one byte at a time, and the mean over all bytes."""
     inputs, recurrent, readout, bias = (weights.astype(float) for weights in model.network)
 
+    def softsign(values):
+        return values / (1 + abs(values))
+
     def states(way, window):
         state = np.zeros(readout.shape[-1])
         for byte in window:
             drive, recall = inputs[way, :, byte], state @ recurrent[way]
-            keep, reset = 1 / (1 + np.exp(-2 * (drive[:2] + recall[:2])))
-            state = keep * state + (1 - keep) * np.tanh(drive[2] + reset * recall[2])
+            keep, reset = (1 + softsign(drive[:2] + recall[:2])) / 2
+            state = keep * state + (1 - keep) * softsign(drive[2] + reset * recall[2])
             yield state
 
     raw, labels = text.lower().encode(), []
