@@ -42,7 +42,7 @@ GENERATORS = (
     ("iban", r"(?<!\w)[A-Z]{2}\d\d( ?)[A-Z\d]{4}(?:\1[A-Z\d]{4}){1,6}+(?:\1\d{1,3}+)?(?!\w)"),
     ("ssn", r"(?<!\d)\d{3}([ -]?+)\d\d\1\d{4}(?!\d)"),
     ("birthday", r"(?<!\d)(?:\d\d?+([./-])\d\d?+\1\d{4}|\d{4}-\d\d-\d\d)(?!\d)"),
-    ("secret", r"(?<![\w+-])(?=[A-Za-z_+-]*+\d)[\w+-]{20,}+={0,2}"),
+    ("secret", r"(?<![\w+-])(?=[A-Za-z_+-]*+\d)(?=[\d_+-]*+[A-Za-z])[\w+-]{8,}+={0,2}"),
 )
 
 # Words that introduce each kind, in English, German, French and Spanish.
@@ -64,7 +64,8 @@ IMPERSONAL_CUES = """
 """
 
 _CONTEXT_CHARS = 32
-_EMAIL_SIGN = r"(?i)@|[\[( ]at[\]) ]"
+# An at sign, or the word in brackets or before a domain.
+_EMAIL_SIGN = r"[@\[( ](?i:(?<=@)|at(?:[\])]| [\p{L}\d-]++(?:\.\S| ?[\[( ]dot)))"
 
 
 def base_matches(text: Column) -> Column:

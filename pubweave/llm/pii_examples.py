@@ -20,6 +20,7 @@ _ALPHABETS = {
     "^": string.digits[1:],
     "~": string.ascii_lowercase,
     "&": string.digits + "abcdef",
+    "!": string.digits + string.ascii_uppercase,
     "*": string.digits + string.ascii_letters,
 }
 
@@ -68,9 +69,17 @@ _SHAPES = {
     ("ssn", _LIKELY): ["###-##-####"],
     ("ssn", _POSSIBLE): ["#########", "### ## ####"],
     ("birthday", _POSSIBLE): ["1#.0^.19##", "^/2#/19##", "20##-0^-1#"],
-    ("secret", _LIKELY): ["~~_~~~~_" + "*" * 24, "*" * 22, "*" * 40],
-    ("secret", _POSSIBLE): ["&" * 32, "&" * 40, "&" * 64, "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&"],
-    ("secret", _NEVER): ["~~~~-~~~~~~-~~~-~~~~~-20##", "~~~~~~~_~~~~~~~~_~~~~_v#"],
+    ("secret", _LIKELY): ["~~_~~~~_#" + "*" * 24, "*" * 21 + "#", "*" * 40, "KEY" + "!" * 17],
+    ("secret", _POSSIBLE): [
+        "~****#***",
+        "~~~~~~~##",
+        "&" * 16,
+        "&" * 32,
+        "&" * 40,
+        "&" * 64,
+        "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&",
+    ],
+    ("secret", _NEVER): ["~~~~-~~~~~~-~~~-~~~~~-20##", "~~~~~~~_~~~~~~~~_~~~~_v#", "~~~~~-1#"],
 }
 
 _JOINERS = (" ", ": ", " is ", " number ", " no. ", ' = "', "=")
@@ -86,10 +95,7 @@ def plant_examples(docs: DataFrame, examples: int = 9_000, excerpts: int = 1_000
     signs are taken out of those, so that no unlabelled personal data is left in them. Without any
     text the values stand alone.
     """
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))) + 1
-    drawn = docs.select("text").dropna().withColumn("lot", F.xxhash64("text")).orderBy("lot")
-    plain = F.regexp_replace(F.substring("text", start, _EXCERPT_CHARS), r"[\d@]", "")
-    pool = drawn.limit(excerpts).agg(F.sort_array(F.collect_list(plain)).alias("pool"))
+    pool = _draw_excerpts(docs, excerpts).agg(F.sort_array(F.collect_list("excerpt")).alias("pool"))
     shapes = [(*key, shape) for key, listed in _SHAPES.items() for shape in listed]
     fields = dict(zip(("kind", "evidence", "shape"), map(list, zip(*shapes))))
     drafts = (
@@ -102,6 +108,15 @@ def plant_examples(docs: DataFrame, examples: int = 9_000, excerpts: int = 1_000
     return _compose(drafts.withColumn("value", _with_check_digits(F.col("value"))))
 
 
+def _draw_excerpts(docs: DataFrame, excerpts: int) -> DataFrame:
+    """A first cut by the number of rows leaves about as many excerpts to rank as are wanted."""
+    lot = (F.xxhash64("text") / 2.0**64 + 0.5).alias("lot")
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))) + 1
+    plain = F.regexp_replace(F.substring("text", start, _EXCERPT_CHARS), r"[\d@]", "")
+    drawn = docs.where(lot * docs.count() <= excerpts).select(lot, plain.alias("excerpt"))
+    return drawn.dropna().distinct().orderBy("lot").limit(excerpts)
+
+
 def _compose(drafts: DataFrame) -> DataFrame:
     """Set each ``value`` into the middle of its ``excerpt``, after a cue if it has a ``lead``."""
     lead, half = F.col("lead"), F.lit(_EXCERPT_CHARS // 2)
