@@ -102,7 +102,7 @@ def test_the_body_of_a_page_names_corresponding_authors(spark):
 def test_crawled_pages_agree_with_manual_lookups(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.1")
     findings = extract_ca_from_landing_pages(spark, folder, output_dir=str(tmp_path))
-    found = dict(rows_of(findings.where("outcome = 'found'"), "doi", "is_local"))
+    found = dict(rows_of(findings.where("outcome = 'found'"), "doi", "institution_ca"))
     recorded = pq.read_table(tmp_path / "page_lookups.parquet").to_pylist()
     assert {row["doi"]: row["is_local"] for row in recorded} == found
     by_hand = pq.read_table(f"{folder}/ca_lookups.parquet").drop_null().to_pylist()
