@@ -173,10 +173,10 @@ def even_slices(costs: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(costs)]))
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
+def prefer_small_batches(spark: SparkSession, limit: int = _BATCH_BYTES) -> None:
     """Bound the bytes sent to Python at once, unless the session has a bound of its own."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) in (None, str(_BATCH_BYTES)):
+        spark.conf.set(_BATCH_BYTES_SETTING, limit)
 
 
 def release_memory() -> None:

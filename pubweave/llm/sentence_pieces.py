@@ -20,6 +20,7 @@ from pubweave.llm.batches import (
     byte_slices,
     flat_bytes,
     list_array,
+    prefer_small_batches,
     text_results,
 )
 from pubweave.llm.piece_lattice import Lattice
@@ -51,6 +52,8 @@ def encode_documents(
         found = {"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trip": restored}
         return {name: F.when(text.isNotNull(), value) for name, value in found.items()}
 
+    # Ids outweigh their text, and both the worker and the JVM hold a whole batch of them.
+    prefer_small_batches(docs.sparkSession, _TEXT_BYTES)
     direct = text_results(
         docs,
         lambda texts: _encode_whole(texts, vocabulary),
