@@ -8,14 +8,16 @@ any of the columns skips files by their minimum and maximum. Only built-in funct
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from pubweave.llm.expressions import let
-from pubweave.operators.ordering import number_rows
+from pubweave.operators.quantiles import quantile_cuts
 from pubweave.session import shuffle_partitions
 from pubweave.workspace import materialize, temporary_tables
 
@@ -55,11 +57,11 @@ def assign_shards(
 
     with temporary_tables(spark):
         narrow = materialize(points.drop("row"), "dimensions")
-        total = narrow.count()
-        cells = [_quantise(narrow, axis, total, 1 << bits) for axis in axes]
+        cuts = quantile_cuts(narrow, axes, 1 << bits)
+        cells = [_quantise(narrow.schema[axis], cuts[axis]) for axis in axes]
         place = F.shiftleft(hilbert_index(cells, bits), lot_bits) + F.col("lot")
         places = materialize(narrow.select(place.alias("place"), "weight"), "places")
-        own_slice, first_ranks = _plan_slices(places, shuffle_partitions(spark))
+        own_slice, (*first_ranks, total) = _plan_slices(places, shuffle_partitions(spark))
 
     in_slice = F.row_number().over(Window.partitionBy("slice").orderBy("place"))
     rank = F.col("rank")
@@ -137,42 +139,41 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
 
 
 def _plan_slices(places: DataFrame, slices: int) -> tuple[Column, list[int]]:
-    """The slice of a ``place``, found by bisection, and the exact rank at which each one starts."""
+    """The slice of a ``place``, and the exact rank at which each starts and the last one ends."""
     place, shares = F.col("place"), [(number + 1) / slices for number in range(slices)]
     quantiles = F.percentile_approx(place, shares, max(10 * slices, 1_000))
     # The ends only balance the tasks, so rows drawn in proportion to their weight may set them.
     unit = (places.agg(F.sum("weight")).first()[0] or 0) / (_DRAWS_PER_SLICE * slices)
     drawn = places.where((F.xxhash64(place) / 2.0**64 + 0.5) * unit <= F.col("weight"))
     ends = _long_array((drawn.agg(quantiles).first()[0] or [])[:-1])
-    own_slice = F.aggregate(
-        F.lit([1 << bit for bit in reversed(range(slices.bit_length()))]),
-        F.lit(0),
-        lambda at, step: at + F.when(F.get(ends, at + step - 1) < place, step).otherwise(0),
-    )
+    own_slice = _bisect(ends, slices, lambda end: end < place)
     sizes = dict(places.select(own_slice.alias("slice")).groupBy("slice").count().collect())
-    return own_slice, list(accumulate((sizes.get(at, 0) for at in range(slices - 1)), initial=0))
+    return own_slice, list(accumulate((sizes.get(at, 0) for at in range(slices)), initial=0))
 
 
 def _long_array(values: list[int]) -> Column:
     return F.from_json(F.lit(json.dumps(values)), "array<long>")
 
 
-def _quantise(points: DataFrame, name: str, total: int, cells: int) -> Column:
+def _quantise(axis: StructField, cuts: list[Any]) -> Column:
     """A value's cell. One that fills several cells takes the middle one of them."""
-    values = points.select(F.col(name).alias("value"), "lot")
-    ranked = number_rows(values, [], ["value", "lot"], "rank")
-    opening = [cell * total // cells + 1 for cell in range(1, cells)]
-    at_rank = dict(ranked.where(F.col("rank").isin(opening)).select("rank", "value").collect())
-    kind = values.schema["value"].dataType
-    cuts = F.array(*(F.lit(at_rank.get(rank)).cast(kind) for rank in opening))
-    value = F.col(name)
-    halves = F.aggregate(
-        cuts,
-        F.lit(0),
-        lambda passed, cut: passed
-        + F.when(cut.eqNullSafe(value), 1).when(cut.isNull() | (cut < value), 2).otherwise(0),
-    )
-    return _quotient(halves + 1, 2)
+    if not cuts:
+        return F.lit(0)
+    value, ordered = F.col(axis.name), F.array(*(F.lit(cut).cast(axis.dataType) for cut in cuts))
+    first = _bisect(ordered, len(cuts), lambda cut: (cut < value) | cut.isNull() & ~value.isNull())
+    last = _bisect(ordered, len(cuts), lambda cut: (cut <= value) | cut.isNull())
+    return _quotient(first + last + 1, 2)
+
+
+def _bisect(ordered: Column, max_size: int, is_passed: Callable[[Column], Column]) -> Column:
+    """How many elements of a sorted array are passed, if all those come before the others."""
+
+    def advance(at: Column, step: Column) -> Column:
+        passed = (at + step <= F.size(ordered)) & is_passed(F.get(ordered, at + step - 1))
+        return F.when(passed, at + step).otherwise(at)
+
+    steps = F.lit([1 << bit for bit in reversed(range(max_size.bit_length()))])
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _quotient(dividend: Column, divisor: int) -> Column:
