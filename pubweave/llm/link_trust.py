@@ -6,6 +6,8 @@ ones. For the same reason distrust flows from blocked seeds against the links (K
 
 Both also flow between hosts that carry the same text. Those meet in a node of their own, a
 *circle*, so a passage on a million hosts costs a million arcs and not their pairs.
+
+The arcs are dealt to their tasks once, a hub's in several *bundles*. After that only ranks move.
 """
 
 from __future__ import annotations
@@ -16,11 +18,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pubweave.operators.joins import lookup_join, with_group_stats
+from pubweave.operators.joins import broadcast_if_few, with_group_stats
 from pubweave.operators.records import stack
-from pubweave.workspace import discard, materialize
+from pubweave.workspace import checkpoint_by, discard, materialize
 
 _HOPS_PER_TABLE = 4
+_BUNDLES_PER_TASK = 10
 
 
 @dataclass(frozen=True)
@@ -31,16 +34,49 @@ class Propagation:
     trust, and at least the *floor* of ``min_distrust`` times an even share of all distrust.
 
     Ranks are passed on until their errors, summed over all hosts, are provably below ``tolerance``
-    times the floor, or times an even share if the floor is 0.
+    times the floor, or times an even share if the floor is 0. A hub is cut into bundles of about
+    ``bundle_arcs`` arcs, which changes no result.
     """
 
     damping: float = 0.85
     tolerance: float = 1e-3
     min_distrust: float = 0.25
+    bundle_arcs: int = 50_000
 
     def __post_init__(self) -> None:
         if not 0 <= self.damping < 1 or self.tolerance <= 0 or self.min_distrust < 0:
             raise ValueError("Need 0 <= damping < 1, tolerance > 0 and min_distrust >= 0")
+        if self.bundle_arcs < 1:
+            raise ValueError("A bundle needs at least one arc")
+
+
+@dataclass(frozen=True)
+class BundledArcs:
+    """Weighted ``arcs``, stored by their ``bundle``, and the ``hubs`` that have several."""
+
+    arcs: DataFrame
+    hubs: DataFrame
+
+    @classmethod
+    def deal(cls, arcs: DataFrame, bundle_arcs: int) -> BundledArcs:
+        """Store a table of ``is_trust``, ``node``, ``onward`` and ``weight`` for repeated use."""
+        bundles = F.ceil(F.count("*") / bundle_arcs).cast("int").alias("bundles")
+        hubs = arcs.groupBy("is_trust", "node").agg(bundles).where("bundles > 1")
+        hubs = broadcast_if_few(materialize(hubs, "hubs"))
+        bundle = _bundle(F.pmod(F.hash("onward"), F.col("bundles")))
+        bundled = arcs.join(hubs, ["is_trust", "node"], "left").select(bundle, "onward", "weight")
+        loads = arcs.count() // bundle_arcs + 1
+        cores = arcs.sparkSession.sparkContext.defaultParallelism
+        tasks = max(loads // _BUNDLES_PER_TASK, min(loads, cores), 2)
+        return cls(checkpoint_by(bundled, "bundle", tasks), hubs)
+
+    def carry(self, ranks: DataFrame) -> DataFrame:
+        """One row per arc of a ranked node: the ``rank`` that it brings to the next ``node``."""
+        numbers = F.explode_outer(F.sequence(F.lit(0), F.col("bundles") - 1))
+        sent = ranks.join(self.hubs, ["is_trust", "node"], "left").withColumn("number", numbers)
+        sent = sent.select(_bundle(F.col("number")), "rank")
+        brought = F.col("onward").alias("node"), (F.col("rank") * F.col("weight")).alias("rank")
+        return self.arcs.join(sent.hint("merge"), "bundle").select("bundle.is_trust", *brought)
 
 
 def rate_hosts(
@@ -70,7 +106,8 @@ def rate_hosts(
     seeds = nodes.dropna().withColumns({"node": _node("host"), "rank": 1 / peers}).drop("host")
     size = max(sum(sizes.values()), 1)
     floor = settings.min_distrust / size
-    ranks = _walk(arcs, seeds, settings.damping, settings.tolerance * (floor or 1 / size))
+    graph = BundledArcs.deal(arcs, settings.bundle_arcs)
+    ranks = _walk(graph, seeds, settings.damping, settings.tolerance * (floor or 1 / size))
     discard(arcs)
 
     scores = ranks.groupBy("node.host").agg(
@@ -115,21 +152,25 @@ def _arc(is_trust: bool, node: Column, onward: Column, share: Column) -> Column:
     return F.struct(walk, node.alias("node"), onward.alias("onward"), share.alias("share"))
 
 
-def _walk(arcs: DataFrame, seeds: DataFrame, damping: float, max_error: float) -> DataFrame:
-    """Power iteration. A hub's arcs are split by the join, and what it receives is pre-summed.
+def _bundle(number: Column) -> Column:
+    """A node that is no hub has no number, and just one bundle."""
+    number = F.coalesce(number, F.lit(0)).alias("number")
+    return F.struct("is_trust", "node", number).alias("bundle")
+
+
+def _walk(graph: BundledArcs, seeds: DataFrame, damping: float, max_error: float) -> DataFrame:
+    """Power iteration. What a hub receives is summed within each task first.
 
     Each hop shrinks the summed error by at least ``damping``, so what the last hops changed bounds
     what all later ones can. Seeds start with the whole rank, which then only has to spread out.
     """
     restarts = seeds.withColumn("rank", F.col("rank") * (1 - damping))
-    passed = (F.col("rank") * damping * F.col("weight")).alias("rank")
     shrink = damping**_HOPS_PER_TABLE
     ranks, error = seeds, math.inf
     while error >= max_error:
         before = ranks
         for _ in range(_HOPS_PER_TABLE):
-            loaded = lookup_join(arcs, ranks, ["is_trust", "node"], "inner")
-            arriving = loaded.select("is_trust", F.col("onward").alias("node"), passed)
+            arriving = graph.carry(ranks).withColumn("rank", F.col("rank") * damping)
             grouped = arriving.unionByName(restarts).groupBy("is_trust", "node")
             ranks = grouped.agg(F.sum("rank").alias("rank"))
         ranks = materialize(ranks, "ranks")

@@ -1,15 +1,18 @@
 """Rules, link extraction, and propagation against the exact solution. All hosts are made up."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pubweave.llm.host_graph import host_links, parent_links, text_circles
 from pubweave.llm.jobs import EXAMPLE_URL_POLICY, url_verdicts
-from pubweave.llm.link_trust import Propagation, rate_hosts
+from pubweave.llm.link_trust import BundledArcs, Propagation, rate_hosts
 from pubweave.llm.url_filter import UrlPolicy, judge_pages
 from pubweave.sql_definitions import definition_sql
+from pubweave.workspace import materialize
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, in_order, physical_plan, rows_of
 from tests.llm.corpus import LONG_TEXT, random_words, store_table, stored_rows, with_clashes
@@ -72,9 +75,11 @@ def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_trusted_more(spark):
     assert [host for (host,) in rows_of(blocked, "host")] == expected
 
 
-def test_ranks_equal_the_exact_solution(spark, configure):
+@pytest.mark.parametrize("bundle_arcs", [Propagation.bundle_arcs, 8])
+def test_ranks_equal_the_exact_solution(spark, configure, bundle_arcs):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    draw, size, settings = random.Random(12), 30, Propagation(tolerance=1e-6)
+    draw, size = random.Random(12), 30
+    settings = Propagation(tolerance=1e-6, bundle_arcs=bundle_arcs)
     edges = [(draw.choice([0, draw.randrange(size)]), draw.randrange(size)) for _ in range(120)]
     linked = np.zeros((size, size))
     linked[tuple(zip(*edges))] = 1
@@ -96,6 +101,18 @@ def test_ranks_equal_the_exact_solution(spark, configure):
     assert distrust == pytest.approx(ranks(linked.T, [2, 9]))
 
 
+def test_a_hop_shuffles_only_ranks_and_shares_a_hub_among_tasks(spark):
+    node = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("node")
+    fixed = F.lit(True).alias("is_trust"), F.lit(0.5).alias("weight")
+    arcs = materialize(spark.range(9_000).select(node, F.col("id").alias("onward"), *fixed), "arcs")
+    ranks = arcs.select("is_trust", "node", F.lit(1.0).alias("rank")).distinct()
+    arriving = BundledArcs.deal(arcs, bundle_arcs=50).carry(materialize(ranks, "ranks"))
+    assert physical_plan(arriving).count("Exchange hashpartitioning") == 1
+    placed = rows_of(arriving, "node", "rank", F.spark_partition_id())
+    assert [row[:2] for row in placed] == [(n, 0.5) for n in range(9_000)]
+    assert max(Counter(task for _, _, task in placed).values()) < 9_000 / 6
+
+
 def test_distrust_reaches_the_far_end_of_a_long_chain(spark):
     seeds = [(n, False, n == 0) for n in range(100)]
     rated = rate_hosts(
