@@ -12,6 +12,8 @@ from pubweave.functions.text import any_of
 SALTS = 256
 BROADCAST_KEYS = 1_000_000
 
+_BITMAP_WORDS = 2**20
+
 
 def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
     """Mark a stored table of short keys for broadcast if it has at most ``limit`` rows.
@@ -21,6 +23,26 @@ def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= limit else keys
 
 
+def sift(rows: DataFrame, hashed: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, by whether ``hashed`` may be among ``hashes``.
+
+    The first part has every row that is, and a few more; equal hashes are never parted. The one
+    column of ``hashes`` is broadcast as a bitmap of bounded size. As that fills up, more rows
+    come into the first part, but none is ever missing from it.
+    """
+
+    def place(value: Column) -> tuple[Column, Column]:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(value, 64).cast("int"))
+        return F.pmod(F.shiftright(value, 6), _BITMAP_WORDS), bit
+
+    word, bit = place(F.col("hash"))
+    words = hashes.toDF("hash").groupBy(word.alias("_word"))
+    bitmap = F.broadcast(words.agg(F.bit_or(bit).alias("_bits")))
+    word, bit = place(hashed)
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from pubweave.functions.status import RECORD_KEY, from_dimensions, from_wos, preference
 from pubweave.operators.dedup import keep_first
-from pubweave.operators.joins import lookup_join
+from pubweave.operators.joins import broadcast_if_few, lookup_join
 from pubweave.operators.records import stack, with_suspicious_flag
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, MergeRules
@@ -19,9 +19,9 @@ from pubweave.sources.layouts import COMBINED_SCHEMA
 from pubweave.sources.stored_table import LOOKUP_SETTINGS, StoredTable
 from pubweave.workspace import child_path, list_paths, materialize, temporary_tables
 
-_HOLDER_FIELDS = "load_no int, slot string, blocked boolean, listed boolean"
-_DOI_FIELDS = "database string, record_id bigint, doi string, slot string, load_no int"
-_STANDING = [*RECORD_KEY, "slot", "blocked", "listed"]
+_HOLDER_FIELDS = "load_no int, slot binary, blocked boolean, listed boolean"
+_DOI_FIELDS = "database string, record_id bigint, doi string, slot binary, load_no int"
+_STANDING = [*RECORD_KEY, "slot", "load_no", "blocked", "listed"]
 
 
 def title_slot(title: str) -> Column:
@@ -39,7 +39,8 @@ class PublicationStore:
     exports are never read again. Holders are sorted by the hash of their cleaned title, and a
     narrow index of them by that of their DOI. A load of a few exports reads only the pages that its
     own titles and DOIs lead to; a larger one scans the narrow columns. Either settles everything on
-    those columns, and fetches and writes whole rows only for the holders that it changes.
+    those columns, with 128-bit digests standing for the titles. Whole new records are shuffled and
+    written once, and whole stored ones only if the load changes them.
 
     Use the same ``rules`` for every load.
     """
@@ -49,6 +50,8 @@ class PublicationStore:
             raise ValueError(f"{folder} is a store without a DOI index; load into a new folder")
         if list_paths(spark, folder, "{publications,doi_index}/*/_bucket=*"):
             raise ValueError(f"{folder} is a store without fixed buckets; load into a new folder")
+        if list_paths(spark, folder, "doi_index"):
+            raise ValueError(f"{folder} is a store without title digests; load into a new folder")
         self._rules = rules
         self._holders = StoredTable(
             spark,
@@ -59,7 +62,7 @@ class PublicationStore:
         )
         self._dois = StoredTable(
             spark,
-            child_path(folder, "doi_index"),
+            child_path(folder, "doi_slots"),
             StructType.fromDDL(_DOI_FIELDS),
             RECORD_KEY,
             bucket_by="doi",
@@ -77,7 +80,7 @@ class PublicationStore:
         """Take in new records as inserts and deletes. Loads come in ascending ``load_no``.
 
         It is safe to call again with the same records: a finished load is skipped, and a stopped
-        one is completed.
+        one is completed. The records are read more than once, so they must not change meanwhile.
         """
         self.apply_eligible(load_no, Merge(wos, dimensions, self._rules).eligible)
 
@@ -89,16 +92,14 @@ class PublicationStore:
         stopped = set(self._dois.versions()) - set(finished)
         if stopped - {load_no}:
             raise ValueError(f"Load {min(stopped)} was stopped; apply it again before {load_no}")
-        stamps = {
-            "load_no": F.lit(load_no).cast("int"),
-            "title": title_slot("article_title"),
-            "slot": title_slot("title_cleaned"),
-        }
-        firsts = keep_first(eligible.withColumns(stamps), ["database", "title"], ["record_id"])
+        stamps = {"load_no": F.lit(load_no).cast("int"), "slot": _digest("title_cleaned")}
+        records = with_suspicious_flag(eligible, self._rules).withColumns(stamps)
+        keys = records.select(*self._dois.schema.names, _digest("article_title").alias("title"))
+        firsts = keep_first(keys, ["database", "title"], ["record_id"])
         spark = eligible.sparkSession
         with temporary_tables(spark), default_settings(spark, LOOKUP_SETTINGS):
-            arrivals = materialize(with_suspicious_flag(firsts, self._rules), "arrivals")
-            held = self._fetch(arrivals, *_STANDING, "doi", "article_title")
+            arrivals = materialize(firsts, "arrivals")
+            held = self._fetch(arrivals, *_STANDING, "doi", _digest("article_title").alias("title"))
             entering, displaced = arrivals, arrivals.limit(0)
             if finished:
                 entering, displaced = _contest_titles(arrivals, held)
@@ -111,22 +112,24 @@ class PublicationStore:
                 return self._settle(entering, displaced, held, self._check_dois(load_no, *indexed))
 
             _, changed = run_together(spark, partial(self._dois.commit, load_no, *indexed), settle)
-            self._holders.commit(load_no, changed, displaced)
+            whole = [*COMBINED_SCHEMA.names, *stamps]
+            stored = self._fetch(changed.where(F.col("load_no") < load_no), *whole)
+            self._holders.commit(load_no, changed, displaced, stack(records.select(*whole), stored))
 
-    def _fetch(self, wanted: DataFrame, *columns: str) -> DataFrame:
-        """These columns of the holders of each wanted ``slot``, read once however often used."""
-        found = self._holders.find(wanted).select(*columns)
+    def _fetch(self, wanted: DataFrame, *columns: Column | str) -> DataFrame:
+        """These columns of all holders of each wanted ``slot`` and of a few more, read once."""
+        found = self._holders.find_at_least(wanted).select(*columns)
         return materialize(found, "holders") if self.loads() else found
 
     def _check_dois(self, load_no: int, entering: DataFrame, displaced: DataFrame) -> DataFrame:
         """Whether WoS knows the DOI of each Dimensions holder for which that may be news.
 
-        The outcome is the same whether or not the index already has this load.
+        Only earlier holders come with their ``slot``. The outcome is the same whether or not the
+        index already has this load.
         """
         moved = stack(entering, displaced)
-        earlier = self._dois.find(moved).where(F.col("load_no") < load_no)
-        staying = earlier.join(displaced, list(RECORD_KEY), "left_anti")
-        entries = stack(staying, entering)
+        earlier = self._dois.find_at_least(moved).where(F.col("load_no") < load_no)
+        entries = stack(_without(earlier, displaced), entering)
         witnesses = stack(entries.withColumn("known", F.lit(True)), moved.select("database", "doi"))
         in_wos = (
             witnesses.where(from_wos())
@@ -135,7 +138,8 @@ class PublicationStore:
         )
         checked = lookup_join(entries.where(from_dimensions()), in_wos, ["doi"])
         news = checked.where(F.col("stirred") | (F.col("load_no") == load_no))
-        verdicts = news.select(*RECORD_KEY, "slot", F.isnotnull("known").alias("doi_known"))
+        stored_slot = F.when(F.col("load_no") < load_no, F.col("slot")).alias("slot")
+        verdicts = news.select(*RECORD_KEY, stored_slot, F.isnotnull("known").alias("doi_known"))
         return materialize(verdicts, "doi-verdicts")
 
     def _settle(
@@ -146,33 +150,42 @@ class PublicationStore:
         ``held`` has the holders of the load's own titles. Its DOIs may lead to a few more titles.
         """
         key = list(RECORD_KEY)
-        read = stack(entering.select("slot"), held.select("slot"))
-        peers = stack(held, self._fetch(verdicts.join(read, "slot", "left_anti"), *_STANDING))
+        peers, read = held, held.select("slot")
+        if self.loads():
+            unread = verdicts.select("slot").dropna().join(read, "slot", "left_anti")
+            more = self._holders.find(materialize(unread, "slots")).select(*_STANDING)
+            peers = stack(held, materialize(more, "holders"))
         contenders = (
-            stack(peers.join(displaced, key, "left_anti"), entering.select(*key, "slot"))
+            stack(_without(peers, displaced), entering.select(*key, "slot", "load_no"))
             .select(*_STANDING, F.struct("blocked", "listed").alias("before"))
             .join(verdicts.drop("slot"), key, "left")
             .withColumn("blocked", F.coalesce("doi_known", "blocked", F.lit(False)))
         )
         unblocked = contenders.where("NOT blocked")
         winners = unblocked.groupBy("slot").agg(F.min(preference()).alias("winner"))
-        changes = materialize(
+        return materialize(
             lookup_join(contenders, winners, ["slot"])
             .withColumn("listed", preference().eqNullSafe(F.col("winner")))
             .where(F.struct("blocked", "listed") != F.col("before"))
-            .select(*_STANDING, F.isnotnull("before.listed").alias("is_stored")),
+            .select(*_STANDING),
             "standings",
         )
-        stored = self._fetch(changes.where("is_stored"), "*").withColumn("is_stored", F.lit(True))
-        whole = stack(stored, entering.withColumn("is_stored", F.lit(False)))
-        return whole.drop("slot", "blocked", "listed").join(changes, [*key, "is_stored"])
+
+
+def _digest(title: str) -> Column:
+    return F.unhex(F.substring(F.sha2(title_slot(title), 256), 1, 32))
+
+
+def _without(records: DataFrame, dropped: DataFrame) -> DataFrame:
+    keys = broadcast_if_few(dropped.select(*RECORD_KEY))
+    return records.join(keys, list(RECORD_KEY), "left_anti")
 
 
 def _contest_titles(arrivals: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The arrivals that take their exact title, and the holders that they take it from."""
-    holders = held.select(*RECORD_KEY, title_slot("article_title").alias("title"), "doi", "slot")
+    holders = held.select(*RECORD_KEY, "title", "doi", "slot")
     challenges = arrivals.select("database", "title", F.col("record_id").alias("challenger"))
     contests = materialize(holders.join(challenges, ["database", "title"]), "contests")
     is_taken = F.col("challenger") < F.col("record_id")
     beaten = contests.where(~is_taken).select("database", "challenger").toDF(*RECORD_KEY)
-    return arrivals.join(beaten, list(RECORD_KEY), "left_anti"), contests.where(is_taken)
+    return _without(arrivals, beaten), contests.where(is_taken)

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pubweave.functions.text import any_of
 from pubweave.operators.dedup import keep_first
-from pubweave.operators.joins import lookup_join
+from pubweave.operators.joins import lookup_join, sift
 from pubweave.sources.tables import empty_table
 from pubweave.workspace import child_path, list_paths
 
@@ -71,26 +72,42 @@ class StoredTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those after version ``as_of``."""
-        return self._current(_needed(self._folders(as_of)), F.lit(True))
+        return self._current(_needed(self._folders(as_of)))
 
     def find(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose ``bucket_by`` value is in the same column of ``wanted``.
 
         Under ``LOOKUP_SETTINGS``, that reads about one page per value of each column that is used.
         """
-        folders, values = _needed(self._folders()), wanted.select(self.bucket_by).dropna()
-        hashed = values.select(self._hash()).distinct()
-        hashes = [value for (value,) in hashed.take(self.max_lookups + 1)] if folders else []
+        values = wanted.select(self.bucket_by).dropna().distinct()
+        return lookup_join(self.find_at_least(wanted), values, [self.bucket_by], "left_semi")
+
+    def find_at_least(self, wanted: DataFrame) -> DataFrame:
+        """As :meth:`find`, with a shuffle less, and perhaps with all rows of some other values.
+
+        The rest of the table is left behind at the scan, however many values are wanted.
+        """
+        folders = _needed(self._folders())
+        hashed = wanted.select(self.bucket_by).dropna().select(self._hash())
+        hashes = [row[0] for row in hashed.distinct().take(self.max_lookups + 1)] if folders else []
         if not hashes:
             return empty_table(self.spark, self.schema)
-        possible = _has_hash(hashes) if len(hashes) <= self.max_lookups else F.lit(True)
-        rows = self._current(folders, possible)
-        return lookup_join(rows, values.distinct(), [self.bucket_by], "left_semi")
-
-    def commit(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> bool:
+        if len(hashes) > self.max_lookups:
+            return self._current(folders, lambda rows: sift(rows, self._hash(), hashed)[0])
+        return self._current(folders, lambda rows: rows.where(_has_hash(hashes)))
+
+    def commit(
+        self,
+        version: int,
+        upserts: DataFrame,
+        deletes: DataFrame | None = None,
+        details: DataFrame | None = None,
+    ) -> bool:
         """Apply changes as ``version``; return False, doing nothing, if it is already there.
 
-        With ``bucket_by``, deletes need that column too.
+        With ``bucket_by``, deletes need that column too, and upserts may leave their wide columns
+        to ``details``. Each takes them from a row there that agrees in all columns that both have.
+        They meet in the shuffle that sorts the version, so the wide columns move only once.
         """
         folders = self._folders()
         versions = sorted(folders[_CHANGES])
@@ -98,12 +115,13 @@ class StoredTable:
             return False
         if version < max(versions, default=0):
             raise ValueError(f"Version {version} is out of order: {self.path} has {versions}")
-        changes = upserts.select(*self.schema.names, F.lit(False).alias("_deleted"))
+        given = self.schema.names if details is None else upserts.columns
+        changes = upserts.select(*given, F.lit(False).alias("_deleted"))
         if deletes is not None:
             located = filter(None, [*self.key, self.bucket_by])
             removals = deletes.select(*located, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        folders[_CHANGES][version] = self._write(changes, version, _CHANGES)
+        folders[_CHANGES][version] = self._write(changes, version, _CHANGES, details)
         self._compact(version, _needed(folders))
         return True
 
@@ -115,16 +133,18 @@ class StoredTable:
         if changed_rows < _SNAPSHOT_SHARE * base_rows:
             self._write(self._newest(changes), version, _ROLLUP)
         else:
-            rows = self._current(folders, F.lit(True)).withColumn("_deleted", F.lit(False))
+            rows = self._current(folders).withColumn("_deleted", F.lit(False))
             self._write(rows, version, _SNAPSHOT)
 
-    def _current(self, folders: list[str], wanted: Column) -> DataFrame:
+    def _current(
+        self, folders: list[str], wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.schema)
-        rows = self._scan(folders[:1]).where(wanted)
+        rows = wanted(self._scan(folders[:1]))
         if folders[1:]:
             # Only the changes are ranked. The large base is filtered by their keys.
-            changes = self._scan(folders[1:]).where(wanted)
+            changes = wanted(self._scan(folders[1:]))
             untouched = rows.join(changes.select(*self.key), list(self.key), "left_anti")
             rows = untouched.unionByName(self._newest(changes))
         return rows.where(~F.col("_deleted")).select(*self.schema.names)
@@ -144,17 +164,42 @@ class StoredTable:
         bucket = F.pmod(F.hash(self.bucket_by), _BUCKETS).cast("long")
         return F.shiftleft(bucket, _BITS) + F.pmod(F.xxhash64(self.bucket_by), 1 << _BITS)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
+    def _write(
+        self, rows: DataFrame, version: int, kind: str, details: DataFrame | None = None
+    ) -> str:
         folder = child_path(self.path, f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
-        rows, split_by = rows.select(*self.schema.names, "_deleted"), self.partition_by
+        columns, split_by = [*self.schema.names, "_deleted"], self.partition_by
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         if self.bucket_by:
-            hashed, split_by = self._hash(), ("_hash_bucket", *split_by)
-            rows = rows.withColumns({"_hash": hashed, "_hash_bucket": F.shiftright(hashed, _BITS)})
-            rows, options = rows.orderBy(*split_by, "_hash"), options | _SKIPPABLE_PAGES
-        rows.write.options(**options).partitionBy(*split_by).parquet(folder)
+            columns, split_by = [*columns, "_hash", "_hash_bucket"], ("_hash_bucket", *split_by)
+            options |= _SKIPPABLE_PAGES
+            if details is None:
+                rows = self._with_hash(rows).orderBy(*split_by, "_hash")
+            else:
+                rows = self._complete(rows, details).sortWithinPartitions(*split_by, "_hash")
+        rows.select(*columns).write.options(**options).partitionBy(*split_by).parquet(folder)
         return folder
 
+    def _with_hash(self, rows: DataFrame) -> DataFrame:
+        hashed = self._hash()
+        return rows.withColumns({"_hash": hashed, "_hash_bucket": F.shiftright(hashed, _BITS)})
+
+    def _complete(self, changes: DataFrame, details: DataFrame) -> DataFrame:
+        """Whole changes, in ranges of their hash. Each upsert is sorted just before its details."""
+        details = details.withColumn("_deleted", F.lit(False))
+        shared = [name for name in changes.columns if name in details.columns]
+        own = [name for name in changes.columns if name not in shared]
+        marks = changes.select(*shared, F.struct(*own).alias("_own"))
+        place = ["_hash_bucket", "_hash", *shared]
+        is_detail = F.isnull("_own")
+        return (
+            self._with_hash(details.unionByName(marks, allowMissingColumns=True))
+            .repartitionByRange(*place)
+            .withColumn("_set", F.lag("_own").over(Window.partitionBy(*place).orderBy(is_detail)))
+            .where(F.col("_deleted") | (is_detail & F.isnotnull("_set")))
+            .withColumns({name: F.col("_set")[name] for name in own})
+        )
+
     def _scan(self, folders: list[str]) -> DataFrame:
         """The rows of the folders, each with an ``_age`` that is lowest for the last folder."""
         added = StructType.fromDDL("_deleted boolean, _hash long, _hash_bucket int")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pubweave.operators.dedup import thin_copies
-from pubweave.operators.joins import lookup_join, with_group_stats
+from pubweave.operators.joins import lookup_join, sift, with_group_stats
 from pubweave.operators.ordering import collapse_runs, least_values, number_rows, with_next_row
 from pubweave.operators.pairs import co_occurrences, count_co_occurrences, match_in_buckets
 from tests.builders import day, frame
@@ -49,6 +49,14 @@ def test_a_hot_key_is_split_even_against_an_aggregate(
     assert "skew=true" in physical_plan(joined)
 
 
+def test_sifting_parts_all_rows_and_never_misses_a_hash(spark, shuffled_joins):
+    rows, hashed = spark.range(20_000), F.xxhash64("id")
+    parts = sift(rows, hashed, rows.where("id % 4 = 0").select(hashed))
+    possible, rest = ([number for (number,) in rows_of(part)] for part in parts)
+    assert sorted(possible + rest) == list(range(20_000))
+    assert set(range(0, 20_000, 4)) <= set(possible) and len(possible) < 5_050
+
+
 def test_group_stats_are_salted(spark, shuffled_joins):
     counted = with_group_stats(skewed_rows(spark, 3_000), ["key"], [F.count("*").alias("n")], "id")
     assert rows_of(counted.groupBy("n").count()) == [(1, 2_000), (1_000, 1_000)]

@@ -208,6 +208,12 @@ def test_a_store_with_other_buckets_is_refused(spark, tmp_path):
         PublicationStore(spark, str(tmp_path))
 
 
+def test_a_store_with_whole_titles_as_slots_is_refused(spark, tmp_path):
+    (tmp_path / "doi_index").mkdir()
+    with pytest.raises(ValueError, match="without title digests"):
+        PublicationStore(spark, str(tmp_path))
+
+
 def test_reruns_of_the_lookup_job_keep_earlier_verdicts(spark, tmp_path):
     def run(papers, *entries):
         lookups = arrow_table(entries, LOOKUP_COLUMNS)
