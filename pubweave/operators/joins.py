@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubweave.functions.text import any_of
+from pubweave.workspace import materialize
 
 SALTS = 256
 BROADCAST_KEYS = 1_000_000
@@ -88,3 +89,24 @@ def with_group_stats(
         .drop("_salts")
     )
     return salted.join(groups, [*keys, "_salt"], "left").drop("_salt")
+
+
+def with_small_group_stats(
+    rows: DataFrame, key: str, stats: Mapping[str, Column], salt_by: str, hot_rows: int = 50_000
+) -> DataFrame:
+    """As :func:`with_group_stats`, where most groups are too small for pre-aggregating to pay.
+
+    ``stats`` names plain aggregates. Small groups get them from a window, in a single shuffle.
+    Only groups of about ``hot_rows`` or more are salted. A sample tells which those are, and both
+    ways give the same exact values. ``rows`` is read more than once, and null keys are left out.
+    """
+    rows, share = rows.where(F.isnotnull(key)), min(1.0, 50 / hot_rows)
+    sightings = rows.select(key).sample(share, seed=0).groupBy(key).count()
+    hot = materialize(sightings.where(F.col("count") >= share * hot_rows).select(key), "hot-keys")
+    windowed = {name: stat.over(Window.partitionBy(key)) for name, stat in stats.items()}
+    if hot.isEmpty():
+        return rows.withColumns(windowed)
+    hot = broadcast_if_few(hot)
+    named = [stat.alias(name) for name, stat in stats.items()]
+    salted = with_group_stats(rows.join(hot, key, "left_semi"), [key], named, salt_by)
+    return rows.join(hot, key, "left_anti").withColumns(windowed).unionByName(salted)

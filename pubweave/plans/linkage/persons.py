@@ -17,7 +17,7 @@ Each agreement is a key. Mentions are linked to the least mention of their key,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubweave.functions.affiliations import author_seats, reprint_seats, wos_author_seats
@@ -34,7 +34,7 @@ from pubweave.functions.names import (
 from pubweave.functions.status import RECORD_KEY, from_wos
 from pubweave.functions.text import list_entries
 from pubweave.operators.components import connected_components, with_root
-from pubweave.operators.joins import with_group_stats
+from pubweave.operators.joins import sift, with_small_group_stats
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, MergeRules
 from pubweave.workspace import materialize
@@ -48,16 +48,16 @@ def identify_authors(merge: Merge) -> DataFrame:
     Evidence is drawn from all eligible records, including the repeats that the merge drops.
     """
     mentions = materialize(_mentions(merge.eligible), "mentions")
-    claims = mentions.select("node", "given", F.inline("agreements")).dropna(subset=["agreement"])
-    summary = [
-        F.min(F.when(F.col("binds"), F.col("node"))).alias("least"),
-        F.coalesce(F.max("given").startswith(F.min("given")), F.lit(True)).alias("is_one_name"),
-    ]
-    judged = with_group_stats(claims.distinct(), ["agreement"], summary, salt_by="node")
-    links = judged.where("binds AND is_one_name")
-    persons = with_root(mentions, connected_components(links.select("node", "least")))
+    summary = {
+        "least": F.min(F.when(F.col("binds"), F.col("node"))),
+        "first_given": F.min("given"),
+        "last_given": F.max("given"),
+    }
+    judged = with_small_group_stats(_claims(mentions), "agreement", summary, salt_by="node")
+    is_one_name = F.coalesce(F.col("last_given").startswith(F.col("first_given")), F.lit(True))
+    links = judged.where(F.col("binds") & is_one_name).select("node", "least")
     papers = merge.combined.select(*RECORD_KEY, "publication_year", "institution_ca")
-    return persons.join(papers, list(RECORD_KEY)).select(
+    return with_root(mentions.join(papers, list(RECORD_KEY)), connected_components(links)).select(
         *RECORD_KEY,
         "author_pos",
         "author_name",
@@ -110,6 +110,15 @@ def corresponding_persons(
     return count_corresponding_persons(identify_authors(Merge.from_tables(spark, data_dir, rules)))
 
 
+def _claims(mentions: DataFrame) -> DataFrame:
+    """A row per agreement. One that binds nobody matters only where mere initials share it."""
+    columns, binds = ("node", "given", F.inline("agreements")), F.col("binds")
+    claims = mentions.select(*columns)
+    by_initials = mentions.where(F.isnull("given")).select(*columns).select("agreement")
+    witnesses, _ = sift(claims.where(~binds), F.col("agreement"), by_initials)
+    return claims.where(binds).unionByName(witnesses)
+
+
 def _mentions(eligible: DataFrame) -> DataFrame:
     """Each author of each record, with a graph ``node``, a ``given`` name and ``agreements``.
 
@@ -139,12 +148,6 @@ def _mentions(eligible: DataFrame) -> DataFrame:
         keys(F.array("doi"), "on", short, F.col("author_pos")),
     )
     workplace = F.when(in_full, _key("at", name, F.array_min("organisations")))
-    seated = (
-        _authors(eligible)
-        .withColumn("as_written", F.upper("author_name"))
-        .join(_organisations(eligible), [*RECORD_KEY, "as_written"], "left")
-        .withColumn("organisations", F.coalesce("organisations", F.array()))
-    )
     forms = {
         "short_name": surname_and_initial(name),
         "initials": surname_and_initials(name),
@@ -152,7 +155,7 @@ def _mentions(eligible: DataFrame) -> DataFrame:
         "given": given_name(name),
     }
     return (
-        _with_correspondence(seated)
+        _authors(eligible)
         .withColumns(forms)
         .select(
             *RECORD_KEY,
@@ -166,29 +169,11 @@ def _mentions(eligible: DataFrame) -> DataFrame:
     )
 
 
-def _with_correspondence(authors: DataFrame) -> DataFrame:
-    """Add ``is_corresponding``, and keep only the ``emails`` that can be nobody else's.
+def _authors(eligible: DataFrame) -> DataFrame:
+    """One row per author, with only the ``emails`` that can be nobody else's.
 
-    Among co-authors who are listed under one name, the place given for correspondence decides.
+    All that depends on co-authors is worked out within the record's row, so nothing is shuffled.
     """
-    paper = Window.partitionBy(*RECORD_KEY)
-    named_at = F.transform("named_at", organisation_key)
-    namesakes = F.count("*").over(paper.orderBy("listed_as").rangeBetween(0, 0))
-    fits = (F.col("namesakes") == 1) | F.arrays_overlap(named_at, F.col("organisations"))
-    claimed = F.flatten(F.collect_list(F.when(F.size("emails") > 0, F.col("emails"))).over(paper))
-    uncontested = F.filter(
-        "emails", lambda email: F.size("claimed") - F.size(F.array_remove("claimed", email)) == 1
-    )
-    return (
-        authors.withColumn("namesakes", namesakes)
-        .withColumn("is_corresponding", ((F.size("named_at") > 0) & fits).eqNullSafe(True))
-        .withColumn("emails", F.filter("emails", lambda _: F.col("is_corresponding")))
-        .withColumn("claimed", claimed)
-        .withColumn("emails", uncontested)
-    )
-
-
-def _authors(eligible: DataFrame) -> DataFrame:
     # WoS gives corresponding authors in the short form of its own author list; Dimensions in full.
     listed_as = F.when(from_wos(), F.col("authors")).otherwise(F.col("author_full_names"))
     named = F.col("reprint_addresses")
@@ -200,39 +185,81 @@ def _authors(eligible: DataFrame) -> DataFrame:
         list_entries(listed_as).alias("listed_as"),
         F.when(from_wos(), reprint_seats(named)).otherwise(author_seats(named)).alias("named"),
         F.coalesce(mailboxes, F.array()).alias("mailboxes"),
+        _workplaces().alias("workplaces"),
     ).withColumn("names", F.transform("written", person_key))
-    return records.select(*RECORD_KEY, "doi", F.inline(F.transform("names", _author))).where(
-        ~F.col("name").isin(*_PLACEHOLDER_NAMES)
+    lists = {
+        "listed_names": F.transform(
+            "names", lambda name, at: F.when(_is_person(name), F.upper(F.get("listed_as", at)))
+        ),
+        "seated": F.col("workplaces.name"),
+        "seated_backwards": F.reverse("workplaces.name"),
+        "seated_at": F.col("workplaces.organisation"),
+    }
+    # Behind a generator, the lists are computed once for a record rather than for each author.
+    team = F.filter(F.transform("names", _author), lambda author: _is_person(author["name"]))
+    uncontested = F.filter(
+        "emails", lambda email: F.size("claimed") - F.size(F.array_remove("claimed", email)) == 1
+    )
+    return (
+        records.withColumns(lists)
+        .select(*RECORD_KEY, "doi", F.explode(F.array(team)).alias("team"))
+        .withColumn("claimed", F.flatten(F.transform("team", lambda author: author["emails"])))
+        .select(*RECORD_KEY, "doi", "claimed", F.inline("team"))
+        .withColumn("emails", uncontested)
     )
 
 
 def _author(name: Column, position: Column) -> Column:
-    listed_as = F.upper(F.get("listed_as", position))
+    """Among co-authors listed under one name, the place given for correspondence decides."""
+    written, listed_as = F.get("written", position), F.get("listed_names", position)
+    organisations = _organisations(F.upper(written))
     seats = F.filter("named", lambda seat: F.upper(seat["name"]) == listed_as)
+    named_at = F.transform(seats, lambda seat: organisation_key(F.get(seat["places"], 0)))
+    namesakes = F.size("listed_names") - F.size(F.array_remove("listed_names", listed_as))
+    fits = (namesakes == 1) | F.arrays_overlap(named_at, organisations)
+    is_corresponding = F.when(F.size(seats) > 0, fits.eqNullSafe(True)).otherwise(False)
     family_name = F.replace(surname(name), F.lit(" "))
     emails = F.filter(
         "mailboxes", lambda email: F.substring_index(email, "@", 1).contains(family_name)
     )
     return F.struct(
         position.alias("author_pos"),
-        F.get("written", position).alias("author_name"),
+        written.alias("author_name"),
         name.alias("name"),
-        listed_as.alias("listed_as"),
-        F.transform(seats, lambda seat: F.get(seat["places"], 0)).alias("named_at"),
-        emails.alias("emails"),
+        organisations.alias("organisations"),
+        is_corresponding.alias("is_corresponding"),
+        F.when(is_corresponding, emails).otherwise(F.array()).alias("emails"),
         F.array(F.get("names", position - 1), F.get("names", position + 1)).alias("neighbours"),
     )
 
 
-def _organisations(eligible: DataFrame) -> DataFrame:
+def _is_person(name: Column) -> Column:
+    return ~name.isin(*_PLACEHOLDER_NAMES)
+
+
+def _workplaces() -> Column:
+    """A record's pairs of an upper-case author ``name`` and an ``organisation``, sorted."""
+
+    def pairs(seat: Column) -> Column:
+        name = F.upper(seat["name"]).alias("name")
+        return F.transform(
+            F.coalesce(seat["places"], F.array()),
+            lambda place: F.struct(name, organisation_key(place).alias("organisation")),
+        )
+
+    def is_known(pair: Column) -> Column:
+        return pair["name"].isNotNull() & (pair["organisation"] != "")
+
     seats = F.when(from_wos(), wos_author_seats("addresses")).otherwise(author_seats("addresses"))
-    return (
-        eligible.select(*RECORD_KEY, F.inline(seats))
-        .withColumn("as_written", F.upper("name"))
-        .withColumn("place", F.explode("places"))
-        .groupBy(*RECORD_KEY, "as_written")
-        .agg(F.array_remove(F.collect_set(organisation_key("place")), "").alias("organisations"))
-    )
+    return F.sort_array(F.filter(F.flatten(F.transform(seats, pairs)), is_known))
+
+
+def _organisations(name: Column) -> Column:
+    """The organisations from the first to the last of the sorted workplaces with this name."""
+    first = F.array_position("seated", name)
+    count = F.size("seated") - F.array_position("seated_backwards", name) - first + 2
+    own = F.slice("seated_at", first.cast("int"), count.cast("int"))
+    return F.when(first > 0, F.array_distinct(own)).otherwise(F.array())
 
 
 def _key(kind: str, *parts: Column) -> Column:

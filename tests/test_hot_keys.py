@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pubweave.operators.dedup import thin_copies
-from pubweave.operators.joins import lookup_join, sift, with_group_stats
+from pubweave.operators.joins import lookup_join, sift, with_group_stats, with_small_group_stats
 from pubweave.operators.ordering import collapse_runs, least_values, number_rows, with_next_row
 from pubweave.operators.pairs import co_occurrences, count_co_occurrences, match_in_buckets
 from tests.builders import day, frame
@@ -63,6 +63,14 @@ def test_group_stats_are_salted(spark, shuffled_joins):
     assert largest_task_share(counted.where("n > 0")) < 0.2
 
 
+@pytest.mark.parametrize("hot_rows, is_spread", [(200, True), (50_000, False)])
+def test_among_small_groups_only_a_hot_one_is_salted(spark, shuffled_joins, hot_rows, is_spread):
+    rows = skewed_rows(spark, 3_000).withColumn("key", F.nullif("key", F.lit(1)))
+    counted = with_small_group_stats(rows, "key", {"n": F.count("*")}, "id", hot_rows)
+    assert rows_of(counted.groupBy("n").count()) == [(1, 1_999), (1_000, 1_000)]
+    assert (largest_task_share(counted.where("n > 0")) < 0.2) == is_spread
+
+
 def test_rows_are_numbered_across_slices(spark, many_tasks):
     draw = random.Random(1)
     rows = [(draw.choice(["hot"] * 5 + ["a", "z", None]), draw.randrange(3), n) for n in range(400)]
