@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from pubweave import Merge
 from pubweave.operators.records import stack
+from pubweave.plans.upkeep.loads import incremental_merge
 from pubweave.plans.upkeep.lookups import apply_ca_lookups, enter_lookups, resolved_list, store_list
 from pubweave.plans.upkeep.store import PublicationStore
 from pubweave.sources.layouts import COMBINED_SCHEMA, DIMENSIONS, WOS
@@ -29,6 +30,7 @@ from tests.builders import (
     write_tables,
 )
 from tests.comparison import rows_of
+from tests.traffic import noise, shuffles
 
 COLUMNS = "id int, value string"
 LOOKUP_COLUMNS = "lookup_id bigint, looked_up_at timestamp, doi string, is_local boolean"
@@ -214,6 +216,27 @@ def test_a_store_with_whole_titles_as_slots_is_refused(spark, tmp_path):
         PublicationStore(spark, str(tmp_path))
 
 
+def test_a_large_load_shuffles_only_the_stored_records_that_it_changes(spark, tmp_path):
+    size, width = StoredTable.max_lookups + 900, 4_000
+    others = [
+        dim(n, f"D{n}", f"10.1/{n}", authors=noise(n, width), exported_at=day(1))
+        for n in range(size)
+    ]
+    # One stored record in a hundred loses by its title, and another by its DOI.
+    papers = [
+        wos(n, f"W{n}" if n % 100 else f"d-{n}", f"10.1/{n}" if n % 100 == 1 else f"10.2/{n}")
+        | {"exported_at": day(3)}
+        for n in range(size)
+    ]
+    folder, store = write_tables(tmp_path, papers, others), str(tmp_path / "store")
+    with shuffles(spark) as shuffled:
+        listed = incremental_merge(spark, folder, output_dir=store, cutoff=day(2))
+    assert rows_of(listed.groupBy("load_no").count()) == [(1, size - 100), (2, size)]
+    stored = PublicationStore(spark, store).publications().drop("load_no")
+    assert rows_of(stored) == rows_of(Merge.from_tables(spark, folder).combined, *stored.columns)
+    assert shuffled.bytes < 1.5 * size * width
+
+
 def test_reruns_of_the_lookup_job_keep_earlier_verdicts(spark, tmp_path):
     def run(papers, *entries):
         lookups = arrow_table(entries, LOOKUP_COLUMNS)
