@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pubweave.operators.joins import with_group_stats
+from pubweave.operators.joins import with_small_group_stats
 from pubweave.session import shuffle_partitions
 from pubweave.workspace import materialize
 
@@ -50,12 +50,14 @@ def match_in_buckets(entries: DataFrame, tile: int = 1_000) -> DataFrame:
     ``entries`` has the columns ``bucket``, ``member``, ``is_left`` and ``is_right``; one entry
     may be on both sides. Buckets that can't give two different entries are dropped first.
     """
-    sizes = [
-        F.count("*").alias("entries"),
-        F.ceil(F.count_if("is_left") / tile).alias("rows"),
-        F.ceil(F.count_if("is_right") / tile).alias("columns"),
-    ]
-    sized = with_group_stats(entries, ["bucket"], sizes, salt_by="member")
+    sizes = {
+        "entries": F.count("*"),
+        "rows": F.count_if("is_left"),
+        "columns": F.count_if("is_right"),
+    }
+    sized = with_small_group_stats(entries, "bucket", sizes, salt_by="member").withColumns(
+        {stripes: F.ceil(F.col(stripes) / tile) for stripes in ("rows", "columns")}
+    )
     live = materialize(sized.where("entries > 1 AND rows > 0 AND columns > 0"), "buckets")
     left = live.where("is_left").select(
         "bucket", F.col("member").alias("left"), _one_of("rows", "i"), _each_of("columns", "j")

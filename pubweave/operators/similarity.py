@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubweave.functions.text import character_grams, jaccard, words
-from pubweave.operators.joins import lookup_join, with_group_stats
+from pubweave.operators.joins import BROADCAST_KEYS, lookup_join
 from pubweave.operators.minhash import band_signatures, bands_needed, signature_bitmap
 from pubweave.operators.pairs import match_in_buckets
 from pubweave.session import shuffle_partitions
@@ -31,7 +31,8 @@ def similar_by_words(items: DataFrame, threshold: float, min_words: int = 1) ->
 
     Nothing is missed. With words ordered from rare to common, two such sets must share two words
     among their first few (prefix filtering; Wang et al., 2012). Unrelated texts hardly ever share
-    a pair of rare words, so few candidates are false even where many texts follow one template.
+    a pair of rare words. Those that do still grow with the square of the input, so they are weeded
+    out by a 64-bit outline of their words where they meet, before any pair is shuffled.
     """
     if not 0.5 < threshold <= 1:
         raise ValueError("threshold must be above 0.5 and at most 1")
@@ -42,16 +43,11 @@ def similar_by_words(items: DataFrame, threshold: float, min_words: int = 1) ->
         .select("member", F.array_join("words", " ").alias("text"))
     )
     members = materialize(_with_text_id(canonical, "text"), "word-sets")
-    texts = _distinct_texts(members, "text")
+    texts = materialize(_distinct_texts(members, "text"), "distinct-texts")
 
     share = Fraction(str(threshold))
-    prefixes = materialize(_rarest_words(texts, share), "prefixes")
     left, right = F.col("left"), F.col("right")
-    candidates = (
-        match_in_buckets(_prefix_signatures(prefixes, share))
-        .where((left < right) & (left["size"] >= _ceil_share(right["size"], share)))
-        .select(left["text_id"].alias("left"), right["text_id"].alias("right"))
-    )
+    candidates = _word_candidates(texts, share)
     alike = _verify(candidates, texts, lambda text: F.split(text, " "), threshold)
     equal = texts.where("lone IS NULL").select("text_id", "text_id", "lone", "lone", F.lit(1.0))
     return (
@@ -133,21 +129,49 @@ def _ceil_share(size: Column, share: Fraction) -> Column:
     return F.ceil(size * share.numerator / share.denominator).cast("int")
 
 
-def _rarest_words(texts: DataFrame, share: Fraction) -> DataFrame:
-    """Each text's rarest words: as many as a similar text may lack, and two more."""
-    uses = (
-        texts.select("text_id", F.split("text", " ").alias("words"))
-        .withColumn("size", F.array_size("words"))
-        .select("text_id", "size", F.explode("words").alias("word"))
+def _word_candidates(texts: DataFrame, share: Fraction) -> DataFrame:
+    """Pairs of text ids, among them all whose words are ``share`` alike.
+
+    Each bit in which two outlines differ takes a word that only one of the texts has. Similar
+    texts can't have more of those than ``(1 - share) / (1 + share)`` of their sizes together.
+    """
+    prefixes = materialize(_rarest_words(texts, share), "prefixes")
+    left, right = F.col("left"), F.col("right")
+    apart = F.bit_count(left["outline"].bitwiseXOR(right["outline"]))
+    sizes = left["size"] + right["size"]
+    return (
+        match_in_buckets(_prefix_signatures(prefixes, share))
+        .where((left < right) & (left["size"] >= _ceil_share(right["size"], share)))
+        .where(apart <= sizes - 2 * _ceil_share(sizes, share / (1 + share)))
+        .select(left["text_id"].alias("left"), right["text_id"].alias("right"))
     )
-    counted = with_group_stats(uses, ["word"], [F.count("*").alias("uses")], salt_by="text_id")
-    rare_first = Window.partitionBy("text_id").orderBy("uses", "word")
+
+
+def _rarest_words(texts: DataFrame, share: Fraction) -> DataFrame:
+    """Each text's outline and rarest words: as many as a similar text may lack, and two more.
+
+    Any order that all texts follow finds the same pairs. So the very rare words count as equally
+    rare, which leaves few enough counts to broadcast, and a text's words stay in one task.
+    """
+    word = F.explode(F.split("text", " ")).alias("word")
+    counts = materialize(texts.select(word).groupBy("word").count(), "word-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    common = counts.where(F.col("count") > max(1, total // BROADCAST_KEYS))
+    rare_first = Window.partitionBy("text_id").orderBy(F.asc_nulls_first("count"), "word")
     size = F.col("size")
+    in_prefix = F.col("place") <= size - _ceil_share(size, share) + 2
+    rarest = F.when(in_prefix, F.struct("place", "word"))
     return (
-        counted.withColumn("place", F.row_number().over(rare_first))
-        .where(F.col("place") <= size - _ceil_share(size, share) + 2)
+        texts.repartition(shuffle_partitions(texts.sparkSession), "text_id")
+        .withColumn("size", F.array_size(F.split("text", " ")))
+        .select("text_id", "size", word)
+        .join(F.broadcast(common), "word", "left")
+        .withColumn("place", F.row_number().over(rare_first))
         .groupBy("text_id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("prefix"))
+        .agg(
+            F.sort_array(F.collect_list(rarest))["word"].alias("prefix"),
+            F.expr("bit_or(shiftleft(1L, int(xxhash64(word) & 63)))").alias("outline"),
+        )
     )
 
 
@@ -168,7 +192,7 @@ def _prefix_signatures(prefixes: DataFrame, share: Fraction) -> DataFrame:
         .where((i < j) | is_long)
         .select(
             F.xxhash64("word", F.col("prefix")[j]).alias("bucket"),
-            F.struct("size", "text_id").alias("member"),
+            F.struct("size", "text_id", "outline").alias("member"),
             F.when(is_long, (i == j) & (i <= spare)).otherwise(j <= spare + 1).alias("is_left"),
             F.lit(True).alias("is_right"),
         )

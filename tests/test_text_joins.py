@@ -15,6 +15,7 @@ from pubweave.sql_definitions import definition_sql
 from tests.brute_force import jaccard, trigrams
 from tests.builders import frame
 from tests.comparison import physical_plan, query_tables, rows_of
+from tests.traffic import shuffles
 
 
 def random_texts(seed, count, longest, alphabet="abé𝒜"):
@@ -79,6 +80,19 @@ def test_every_pair_with_similar_words_is_found(spark):
     assert rows_of(similar_by_words(items, 0.8, min_words=5)) == expected
 
 
+def test_shuffles_grow_no_faster_than_the_texts_where_no_word_is_rare(spark):
+    def shuffled_rows(count):
+        draw, vocabulary = random.Random(8), [f"w{n}" for n in range(60)]
+        sets = [draw.sample(vocabulary, 10) for _ in range(count)]
+        texts = map(" ".join, [sets[0][:9], *sets])
+        items = frame(spark, enumerate(texts), "member int, text string")
+        with shuffles(spark) as shuffled:
+            assert rows_of(similar_by_words(items, 0.8)) == [(0, 1, 0.9)]
+        return shuffled.rows
+
+    assert shuffled_rows(4_000) < 4.4 * shuffled_rows(1_000)
+
+
 def test_very_long_texts_are_compared_whole(spark):
     spans = [(0, 10_000), (1_000, 11_000), (0, 7_000)]
     texts = [" ".join(f"w{n}" for n in range(*span)) for span in spans]
