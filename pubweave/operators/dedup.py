@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubweave.functions.text import any_of, as_column
+from pubweave.operators.joins import sift
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
@@ -30,6 +31,19 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column |
     )
 
 
+def keep_first_in_place(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]
+) -> DataFrame:
+    """As :func:`keep_first`, for wide rows that are cheap to read again and seldom repeat a key.
+
+    The hashes of the keys are counted first. Only rows whose key may come twice are shuffled.
+    """
+    hashed = F.xxhash64(*keys)
+    repeated = rows.groupBy(hashed.alias("hash")).count().where("count > 1").select("hash")
+    contested, alone = sift(rows, hashed, repeated)
+    return alone.unionByName(keep_first(contested, keys, order_by))
+
+
 def thin_copies(rows: DataFrame, key: str) -> DataFrame:
     """Drop, without a shuffle, the rows that repeat a ``key`` within one Arrow batch.
 

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pubweave.operators.joins import SALTS
+from pubweave.operators.joins import SALTS, broadcast_if_few
 from pubweave.session import shuffle_partitions
 from pubweave.workspace import materialize, supersede
 
@@ -46,6 +46,24 @@ def number_rows(
     )
 
 
+def number_lines(rows: DataFrame, key: str, file: str, name: str) -> DataFrame:
+    """Number each ``key``'s rows from 1, by ``file`` and then from top to bottom, without a sort.
+
+    ``rows`` must come straight from a scan in which one task reads each file whole, and neither
+    column may be null. Only one summary row per file is shuffled.
+    """
+    lines = materialize(rows.withColumn("_seq", F.monotonically_increasing_id()), "lines")
+    rows_before = F.sum("_rows").over(Window.partitionBy(key).orderBy(file)) - F.col("_rows")
+    shifts = (
+        lines.groupBy(key, file)
+        .agg(F.count("*").alias("_rows"), F.min("_seq").alias("_first"))
+        .select(key, file, (rows_before - F.col("_first") + 1).alias("_shift"))
+    )
+    return lines.join(broadcast_if_few(materialize(shifts, "shifts")), [key, file]).select(
+        *rows.columns, (F.col("_seq") + F.col("_shift")).alias(name)
+    )
+
+
 def with_next_row(
     rows: DataFrame,
     order_by: Sequence[Column | str],

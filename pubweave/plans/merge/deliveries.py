@@ -12,8 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pubweave.functions.status import source_rank
 from pubweave.operators.attribution import split_by_flag
+from pubweave.operators.dedup import keep_first_in_place
 from pubweave.plans.merge.report import REPORT_SCHEMA, report_on
-from pubweave.plans.merge.stages import Merge, list_publications, without_known_dois
+from pubweave.plans.merge.stages import (
+    Merge,
+    first_of_each_title,
+    list_publications,
+    without_known_dois,
+)
 from pubweave.session import run_together
 from pubweave.sources.csv_output import in_file_order, read_csv, write_csv
 from pubweave.sources.tables import write_table
@@ -49,11 +55,14 @@ def deliver_combined(
 def deliver_all(merge: Merge, output_dir: str, rows_per_file: int | None = None) -> DataFrame:
     """Write both WoS lists, the publication list and the run report; return the list.
 
-    Each source's steps run once. Their results are stored, and all deliveries derive from them.
+    The results of each source's steps are stored, and all deliveries derive from them. A whole
+    record is shuffled by its title only if another may have the same.
     """
-    wos = write_table(merge.prepared_wos, output_dir, _PREPARED_WOS)
-    new = materialize(without_known_dois(merge.prepared_dimensions, wos), "new-dimensions")
-    listed = list_publications(wos, new, merge.rules)
+    wos = first_of_each_title(merge.eligible_wos, keep_first_in_place)
+    wos = write_table(wos, output_dir, _PREPARED_WOS)
+    dimensions = first_of_each_title(merge.eligible_dimensions, keep_first_in_place)
+    new = materialize(without_known_dois(dimensions, wos), "new-dimensions")
+    listed = list_publications(wos, new, merge.rules, keep_first_in_place)
     combined, _, _ = run_together(
         wos.sparkSession,
         partial(deliver_combined, listed, output_dir, rows_per_file),

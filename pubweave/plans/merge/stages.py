@@ -12,7 +12,7 @@ later. A whole record wins or loses; no field is taken from a loser.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,12 +119,12 @@ class Merge:
     @cached_property
     def prepared_wos(self) -> DataFrame:
         """The first eligible WoS record of each exact title."""
-        return keep_first(self.eligible_wos, ["article_title"], ["record_id"])
+        return first_of_each_title(self.eligible_wos)
 
     @cached_property
     def prepared_dimensions(self) -> DataFrame:
         """The first eligible Dimensions record of each exact title."""
-        return keep_first(self.eligible_dimensions, ["article_title"], ["record_id"])
+        return first_of_each_title(self.eligible_dimensions)
 
     @cached_property
     def known_dois(self) -> DataFrame:
@@ -168,16 +168,23 @@ class Merge:
         return align(records, layout, self.rules, self._carry)
 
 
+def first_of_each_title(eligible: DataFrame, keep: Callable = keep_first) -> DataFrame:
+    """The first of one source's records with each exact title, as found by ``keep``."""
+    return keep(eligible, ["article_title"], ["record_id"])
+
+
 def without_known_dois(dimensions: DataFrame, prepared_wos: DataFrame) -> DataFrame:
     """Drop the records whose DOI occurs in ``prepared_wos``. Records without a DOI stay."""
     known = prepared_wos.select("doi").distinct()
     return lookup_join(dimensions, known, ["doi"], "left_anti", scatter_nulls_by="record_id")
 
 
-def list_publications(wos: DataFrame, new_dimensions: DataFrame, rules: MergeRules) -> DataFrame:
+def list_publications(
+    wos: DataFrame, new_dimensions: DataFrame, rules: MergeRules, keep: Callable = keep_first
+) -> DataFrame:
     """Keep and flag the preferred record of each cleaned title: WoS first, then load order."""
     contenders = with_cleaned_title(stack(wos, new_dimensions), rules)
-    listed = keep_first(contenders, ["title_cleaned"], [source_rank(), "record_id"])
+    listed = keep(contenders, ["title_cleaned"], [source_rank(), "record_id"])
     return with_suspicious_flag(listed, rules)
 
 

@@ -6,10 +6,12 @@ import pytest
 
 from pubweave import Merge
 from pubweave.plans.merge.deliveries import deliver_combined, deliver_wos_lists
+from pubweave.plans.merge.jobs import deliver_in_load_order
 from pubweave.plans.reports.extracts import EXTRACTS, read_extracts, write_extracts
 from pubweave.sources.layouts import COMBINED_SCHEMA
-from tests.builders import wos, wos_frame
+from tests.builders import dim, wos, wos_frame, write_tables
 from tests.comparison import csv_rows, rows_of
+from tests.traffic import noise, shuffles
 
 # Made-up titles with everything that CSV finds hard.
 TITLES = ['a, "b"', " padded ", "two\nlines", "cr\r\nlf", "lone\rcr", 'b\\"slash\\', "#é𝒜", "null"]
@@ -69,3 +71,18 @@ def test_extracts_survive_any_publisher_name_and_are_rewritten_one_by_one(spark,
     stored = dict(rows_of(read_extracts(spark, str(tmp_path)), "publisher_key", "article_title"))
     assert stored == expected | {"007": "Revised"}
     assert len(before - set((tmp_path / EXTRACTS).glob("*/*.csv"))) == 1
+
+
+def test_a_record_without_a_rival_is_shuffled_only_twice_on_its_way_to_the_files(spark, tmp_path):
+    size, width = 200, 10_000
+    papers = [wos(n, f"W{n}", wos_id=noise(n, width)) for n in range(size)]
+    others = [dim(n, f"D{n}", dimensions_url=noise(-n - 1, width)) for n in range(size)]
+    folder = write_tables(tmp_path, [wos(size, "W0"), *papers], [dim(size, "w-1"), *others])
+    with shuffles(spark) as shuffled:
+        delivered = deliver_in_load_order(spark, folder, rows_per_file=30)
+        rows = rows_of(delivered, "list_name", "list_position", "wos_id", "dimensions_url")
+    unmatched = [(paper["wos_id"], None) for paper in papers]
+    combined = unmatched + [(None, paper["dimensions_url"]) for paper in others]
+    lists = {"combined": combined, "unmatched": unmatched}
+    assert rows == [(name, at, *ids) for name in lists for at, ids in enumerate(lists[name], 1)]
+    assert shuffled.bytes < 2.3 * 2 * size * width

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pubweave.operators.dedup import thin_copies
+from pubweave.operators.dedup import keep_first, keep_first_in_place, thin_copies
 from pubweave.operators.joins import lookup_join, sift, with_group_stats, with_small_group_stats
 from pubweave.operators.ordering import collapse_runs, least_values, number_rows, with_next_row
 from pubweave.operators.pairs import co_occurrences, count_co_occurrences, match_in_buckets
@@ -121,6 +121,13 @@ def test_one_long_list_is_paired_by_many_tasks_although_small_partitions_are_mer
     assert largest_task_share(pairs) < 0.25
 
 
+def test_keeping_the_first_in_place_gives_the_same_rows(spark):
+    rows = skewed_rows(spark, 300).withColumn("key", F.when(F.col("id") % 7 > 0, F.col("key")))
+    rows = rows.union(rows.where("id < 30"))
+    expected = rows_of(keep_first(rows, ["key"], ["id"]))
+    assert rows_of(keep_first_in_place(rows, ["key"], ["id"])) == expected
+
+
 def test_copies_shrink_before_any_shuffle(spark):
     rows = spark.range(0, 30_000, 1, 3).select(F.greatest("id", F.lit(29_990)).alias("key"))
     thinned = thin_copies(rows, "key")
