@@ -35,11 +35,14 @@ from pubweave.functions.status import RECORD_KEY, from_wos
 from pubweave.functions.text import list_entries
 from pubweave.operators.components import connected_components, with_root
 from pubweave.operators.joins import sift, with_small_group_stats
+from pubweave.operators.records import stack
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, MergeRules
+from pubweave.session import shuffle_partitions, wide_shuffles
 from pubweave.workspace import materialize
 
 _PLACEHOLDER_NAMES = ("", "anonymous")
+_MENTIONS_PER_TASK = 600_000
 
 
 def identify_authors(merge: Merge) -> DataFrame:
@@ -47,24 +50,21 @@ def identify_authors(merge: Merge) -> DataFrame:
 
     Evidence is drawn from all eligible records, including the repeats that the merge drops.
     """
-    mentions = materialize(_mentions(merge.eligible), "mentions")
-    summary = {
-        "least": F.min(F.when(F.col("binds"), F.col("node"))),
-        "first_given": F.min("given"),
-        "last_given": F.max("given"),
-    }
-    judged = with_small_group_stats(_claims(mentions), "agreement", summary, salt_by="node")
-    is_one_name = F.coalesce(F.col("last_given").startswith(F.col("first_given")), F.lit(True))
-    links = judged.where(F.col("binds") & is_one_name).select("node", "least")
-    papers = merge.combined.select(*RECORD_KEY, "publication_year", "institution_ca")
-    return with_root(mentions.join(papers, list(RECORD_KEY)), connected_components(links)).select(
-        *RECORD_KEY,
-        "author_pos",
-        "author_name",
-        F.xxhash64("root").alias("person_id"),
-        "is_corresponding",
-        "publication_year",
-        "institution_ca",
+    mentions = materialize(_mentions(merge.eligible), "mentions", compression="zstd")
+    spark, tasks = mentions.sparkSession, mentions.count() // _MENTIONS_PER_TASK + 1
+    of_author = ("author_pos", "author_name", "person_id", "is_corresponding")
+    of_paper = ("publication_year", "institution_ca")
+    with wide_shuffles(spark, tasks):
+        components = connected_components(_links(mentions))
+        papers = materialize(merge.combined.select(*RECORD_KEY, *of_paper), "papers")
+    paper = F.xxhash64(*RECORD_KEY)
+    candidates, _ = sift(mentions, paper, papers.select(paper))
+    # Papers are joined last, which leaves the authors of each together for whatever counts them.
+    return (
+        _with_person(candidates, components)
+        .select(*RECORD_KEY, *of_author)
+        .repartition(max(tasks, shuffle_partitions(spark)), *RECORD_KEY)
+        .join(papers, list(RECORD_KEY))
     )
 
 
@@ -110,43 +110,74 @@ def corresponding_persons(
     return count_corresponding_persons(identify_authors(Merge.from_tables(spark, data_dir, rules)))
 
 
+def _with_person(mentions: DataFrame, components: DataFrame) -> DataFrame:
+    """Add ``person_id``. Only mentions whose node may have another root are shuffled for it."""
+    linked, roots = sift(mentions, F.col("node"), components.select("node"))
+    rooted = stack(with_root(linked, components), roots.withColumn("root", F.col("node")))
+    return rooted.withColumn("person_id", F.xxhash64("root"))
+
+
+def _links(mentions: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``least`` node of every sound agreement that binds it."""
+    summary = {
+        "least": F.min(F.when(F.col("binds"), F.col("node"))),
+        "first_given": F.min("given"),
+        "last_given": F.max("given"),
+    }
+    judged = with_small_group_stats(_claims(mentions), "agreement", summary, salt_by="node")
+    is_one_name = F.coalesce(F.col("last_given").startswith(F.col("first_given")), F.lit(True))
+    return judged.where(F.col("binds") & is_one_name).select("node", "least")
+
+
 def _claims(mentions: DataFrame) -> DataFrame:
-    """A row per agreement. One that binds nobody matters only where mere initials share it."""
-    columns, binds = ("node", "given", F.inline("agreements")), F.col("binds")
-    claims = mentions.select(*columns)
-    by_initials = mentions.where(F.isnull("given")).select(*columns).select("agreement")
-    witnesses, _ = sift(claims.where(~binds), F.col("agreement"), by_initials)
-    return claims.where(binds).unionByName(witnesses)
+    """A row per agreement that can matter, with the ``given`` name unless its key spells that.
+
+    Under the keys of its initials a full name ``binds`` nobody. It shows whether those initials are
+    ambiguous, which matters only where mere initials share the key. Likewise, the workplace that
+    gave a mention its node links nothing new unless it is another mention's further workplace.
+    """
+
+    def claims(rows: DataFrame, keys: Column | str, *carried: str, binds: bool = True) -> DataFrame:
+        found = rows.select("node", *carried, F.explode(keys).alias("agreement"))
+        return found.withColumn("binds", F.lit(binds))
+
+    in_full = mentions.where(F.isnotnull("given"))
+    calling = stack(
+        claims(mentions.where(F.isnull("given")), "by_initials"),
+        claims(in_full, "by_further_workplace"),
+    )
+    on_call = stack(
+        claims(in_full, "by_initials", "given", binds=False), claims(in_full, F.array("node"))
+    )
+    called, _ = sift(on_call, F.col("agreement"), calling.select("agreement"))
+    return stack(
+        claims(mentions, "by_identifier", "given"), claims(in_full, "by_coauthor"), calling, called
+    )
 
 
 def _mentions(eligible: DataFrame) -> DataFrame:
-    """Each author of each record, with a graph ``node``, a ``given`` name and ``agreements``.
+    """Each author of each record, with a graph ``node``, a ``given`` name and lists of agreements.
 
     Mentions of one full name at one organisation share a node from the start, which keeps the
-    graph about as large as the number of persons. Under the keys of its initials a full name
-    ``binds`` nobody; it is there to show whether those initials are ambiguous.
+    graph about as large as the number of persons.
     """
     name, short, initials = F.col("name"), F.col("short_name"), F.col("initials")
     in_full = F.col("given").isNotNull()
 
-    def keys(clues: Column | str, kind: str, *own: Column, binds: Column | bool = True) -> Column:
-        return F.transform(
-            clues,
-            lambda each: F.struct(
-                _key(kind, *own, each).alias("agreement"), F.lit(binds).alias("binds")
-            ),
-        )
+    def keys(clues: Column | str, kind: str, *own: Column) -> Column:
+        return F.transform(F.array_compact(clues), lambda each: _key(kind, *own, each))
 
-    by_full_name = F.concat(
-        keys("organisations", "at", name), keys("neighbours", "with", F.col("first_names"))
-    )
-    agreements = F.concat(
-        F.when(in_full, by_full_name).otherwise(F.array()),
-        keys("organisations", "at", initials, binds=~in_full),
-        keys("neighbours", "with", short, binds=~in_full),
-        keys("emails", "mail", short),
-        keys(F.array("doi"), "on", short, F.col("author_pos")),
-    )
+    further = F.array_remove("organisations", F.array_min("organisations"))
+    agreements = {
+        "by_further_workplace": F.when(in_full, keys(further, "at", name)),
+        "by_coauthor": F.when(in_full, keys("neighbours", "with", F.col("first_names"))),
+        "by_initials": F.concat(
+            keys("organisations", "at", initials), keys("neighbours", "with", short)
+        ),
+        "by_identifier": F.concat(
+            keys("emails", "mail", short), keys(F.array("doi"), "on", short, F.col("author_pos"))
+        ),
+    }
     workplace = F.when(in_full, _key("at", name, F.array_min("organisations")))
     forms = {
         "short_name": surname_and_initial(name),
@@ -164,7 +195,7 @@ def _mentions(eligible: DataFrame) -> DataFrame:
             "is_corresponding",
             "given",
             F.coalesce(workplace, F.xxhash64(*RECORD_KEY, "author_pos")).alias("node"),
-            agreements.alias("agreements"),
+            *(listed.alias(kind) for kind, listed in agreements.items()),
         )
     )
 

@@ -13,6 +13,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # These can't be changed once a session runs. Recording call sites triples the time that building
 # a plan takes, and the iterative jobs generate more classes than the default cache holds.
@@ -92,5 +93,15 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Abstra
     return changed_settings(spark, _unset(spark, defaults))
 
 
+def wide_shuffles(spark: SparkSession, partitions: int) -> AbstractContextManager:
+    """Give a block's shuffles at least this many partitions, so that their sorts fit in memory.
+
+    Adaptive execution merges partitions that turn out small, but never splits evenly large ones.
+    A session that sets its own initial number keeps that.
+    """
+    has_enough = partitions <= int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return default_settings(spark, {} if has_enough else {INITIAL_PARTITIONS: str(partitions)})
+
+
 def _unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

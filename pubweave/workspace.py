@@ -86,7 +86,7 @@ def output_or_scratch(spark: SparkSession, output_dir: str | None) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return a scan of that table.
 
     This cuts the lineage in a way that survives the loss of executors. It also gives the
@@ -95,7 +95,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_dir(spark, label)
     _temporary_paths.get([]).append(path)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     table = spark.read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
     return table

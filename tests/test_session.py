@@ -2,7 +2,7 @@
 
 import pytest
 
-from pubweave.session import default_settings, run_together
+from pubweave.session import INITIAL_PARTITIONS, default_settings, run_together, wide_shuffles
 
 
 def test_actions_run_together_keep_their_order_and_raise_their_errors(spark):
@@ -16,3 +16,13 @@ def test_defaults_yield_to_the_session_and_are_taken_back(spark):
     with default_settings(spark, defaults):
         assert [spark.conf.get(name) for name in defaults] == ["8", "on"]
     assert spark.conf.get("pubweave.example", None) is None
+
+
+def test_shuffles_are_widened_but_never_narrowed(spark, configure):
+    def within(partitions):
+        with wide_shuffles(spark, partitions):
+            return spark.conf.get(INITIAL_PARTITIONS, None)
+
+    assert [within(20), within(3)] == ["20", None]
+    configure({INITIAL_PARTITIONS: 50})
+    assert within(20) == "50"
