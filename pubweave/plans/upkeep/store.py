@@ -10,11 +10,11 @@ from pyspark.sql.types import StructType
 
 from pubweave.functions.status import RECORD_KEY, from_dimensions, from_wos, preference
 from pubweave.operators.dedup import keep_first
-from pubweave.operators.joins import broadcast_if_few, lookup_join
+from pubweave.operators.joins import broadcast_if_few, lookup_join, with_small_group_stats
 from pubweave.operators.records import stack, with_suspicious_flag
 from pubweave.plans.merge.stages import Merge
 from pubweave.rules import DEFAULT_RULES, MergeRules
-from pubweave.session import default_settings, run_together
+from pubweave.session import default_settings, run_together, wide_shuffles
 from pubweave.sources.layouts import COMBINED_SCHEMA
 from pubweave.sources.stored_table import LOOKUP_SETTINGS, StoredTable
 from pubweave.workspace import child_path, list_paths, materialize, temporary_tables
@@ -22,6 +22,7 @@ from pubweave.workspace import child_path, list_paths, materialize, temporary_ta
 _HOLDER_FIELDS = "load_no int, slot binary, blocked boolean, listed boolean"
 _DOI_FIELDS = "database string, record_id bigint, doi string, slot binary, load_no int"
 _STANDING = [*RECORD_KEY, "slot", "load_no", "blocked", "listed"]
+_RECORDS_PER_TASK = 100_000
 
 
 def title_slot(title: str) -> Column:
@@ -99,22 +100,27 @@ class PublicationStore:
         spark = eligible.sparkSession
         with temporary_tables(spark), default_settings(spark, LOOKUP_SETTINGS):
             arrivals = materialize(firsts, "arrivals")
-            held = self._fetch(arrivals, *_STANDING, "doi", _digest("article_title").alias("title"))
-            entering, displaced = arrivals, arrivals.limit(0)
-            if finished:
-                entering, displaced = _contest_titles(arrivals, held)
-            indexed = (
-                entering.select(*self._dois.schema.names).dropna(),
-                displaced.select(*RECORD_KEY, "doi").dropna(),
-            )
-
-            def settle() -> DataFrame:
-                return self._settle(entering, displaced, held, self._check_dois(load_no, *indexed))
-
-            _, changed = run_together(spark, partial(self._dois.commit, load_no, *indexed), settle)
-            whole = [*COMBINED_SCHEMA.names, *stamps]
-            stored = self._fetch(changed.where(F.col("load_no") < load_no), *whole)
-            self._holders.commit(load_no, changed, displaced, stack(records.select(*whole), stored))
+            with wide_shuffles(spark, arrivals.count() // _RECORDS_PER_TASK + 1):
+                self._admit(load_no, arrivals, records.select(*COMBINED_SCHEMA.names, *stamps))
+
+    def _admit(self, load_no: int, arrivals: DataFrame, records: DataFrame) -> None:
+        """Settle a load on the keys of its ``arrivals``, and commit their whole ``records``."""
+        held = self._fetch(arrivals, *_STANDING, "doi", _digest("article_title").alias("title"))
+        entering, displaced = arrivals, arrivals.limit(0)
+        if self.loads():
+            entering, displaced = _contest_titles(arrivals, held)
+        indexed = (
+            entering.select(*self._dois.schema.names).dropna(),
+            displaced.select(*RECORD_KEY, "doi").dropna(),
+        )
+
+        def settle() -> DataFrame:
+            return self._settle(entering, displaced, held, self._check_dois(load_no, *indexed))
+
+        spark = records.sparkSession
+        _, changed = run_together(spark, partial(self._dois.commit, load_no, *indexed), settle)
+        stored = self._fetch(changed.where(F.col("load_no") < load_no), *records.columns)
+        self._holders.commit(load_no, changed, displaced, stack(records, stored))
 
     def _fetch(self, wanted: DataFrame, *columns: Column | str) -> DataFrame:
         """These columns of all holders of each wanted ``slot`` and of a few more, read once."""
@@ -161,10 +167,10 @@ class PublicationStore:
             .join(verdicts.drop("slot"), key, "left")
             .withColumn("blocked", F.coalesce("doi_known", "blocked", F.lit(False)))
         )
-        unblocked = contenders.where("NOT blocked")
-        winners = unblocked.groupBy("slot").agg(F.min(preference()).alias("winner"))
+        contenders = materialize(contenders.drop("doi_known"), "contenders")
+        winner = {"winner": F.min(F.when(~F.col("blocked"), preference()))}
         return materialize(
-            lookup_join(contenders, winners, ["slot"])
+            with_small_group_stats(contenders, "slot", winner, salt_by="record_id")
             .withColumn("listed", preference().eqNullSafe(F.col("winner")))
             .where(F.struct("blocked", "listed") != F.col("before"))
             .select(*_STANDING),

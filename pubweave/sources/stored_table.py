@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pubweave.functions.text import any_of
-from pubweave.operators.dedup import keep_first
+from pubweave.operators.dedup import keep_first, keep_first_in_place
 from pubweave.operators.joins import lookup_join, sift
 from pubweave.sources.tables import empty_table
 from pubweave.workspace import child_path, list_paths
@@ -72,7 +72,7 @@ class StoredTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those after version ``as_of``."""
-        return self._current(_needed(self._folders(as_of)))
+        return self._all_current(_needed(self._folders(as_of)))
 
     def find(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose ``bucket_by`` value is in the same column of ``wanted``.
@@ -133,9 +133,19 @@ class StoredTable:
         if changed_rows < _SNAPSHOT_SHARE * base_rows:
             self._write(self._newest(changes), version, _ROLLUP)
         else:
-            rows = self._current(folders).withColumn("_deleted", F.lit(False))
+            rows = self._all_current(folders).withColumn("_deleted", F.lit(False))
             self._write(rows, version, _SNAPSHOT)
 
+    def _all_current(self, folders: list[str]) -> DataFrame:
+        """The whole table, of which only rows whose key may be stored twice are shuffled."""
+        if not folders[1:]:
+            return self._current(folders)
+        changes, hashed = self._scan(folders[1:]), F.xxhash64(*self.key)
+        suspects, untouched = sift(self._scan(folders[:1]), hashed, changes.select(hashed))
+        spared = suspects.join(changes.select(*self.key), list(self.key), "left_anti")
+        rows = untouched.unionByName(spared).unionByName(self._newest(changes, keep_first_in_place))
+        return rows.where(~F.col("_deleted")).select(*self.schema.names)
+
     def _current(
         self, folders: list[str], wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
@@ -210,8 +220,8 @@ class StoredTable:
         )
         return reduce(lambda older, newer: older.unionByName(newer), parts)
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        return keep_first(changes, self.key, ["_age", "_deleted"])
+    def _newest(self, changes: DataFrame, keep: Callable = keep_first) -> DataFrame:
+        return keep(changes, self.key, ["_age", "_deleted"])
 
 
 def _has_hash(hashes: list[int]) -> Column:

@@ -237,6 +237,32 @@ def test_a_large_load_shuffles_only_the_stored_records_that_it_changes(spark, tm
     assert shuffled.bytes < 1.5 * size * width
 
 
+def test_a_large_load_is_sorted_by_more_tasks_than_the_session_asks_for(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": 1})
+    numbers = spark.range(200_000).selectExpr("id AS record_id", "id AS paper")
+    store = PublicationStore(spark, str(tmp_path))
+    with shuffles(spark) as shuffled:
+        store.apply_load(1, None, numbered_papers(spark, numbers, DIMENSIONS, F.lit("On ")))
+    assert store.publications().count() == 200_000
+    assert shuffled.most_bytes_read < 0.4 * shuffled.bytes
+
+
+def test_reading_a_table_shuffles_only_the_rows_that_are_stored_twice(spark, tmp_path):
+    size, width = 1_000, 1_000
+    table = StoredTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), ("id",))
+    expected = {}
+    for version in range(3):
+        ids = range(version * size - 10, (version + 1) * size)
+        upserts, dropped = {n: noise((version, n), width) for n in ids}, ids[0] - 1
+        deletes = frame(spark, [(dropped,)], "id int")
+        table.commit(version, frame(spark, upserts.items(), COLUMNS), deletes)
+        expected |= upserts
+        expected.pop(dropped, None)
+    with shuffles(spark) as shuffled:
+        assert rows_of(table.read()) == sorted(expected.items())
+    assert shuffled.bytes < 0.1 * len(expected) * width
+
+
 def test_reruns_of_the_lookup_job_keep_earlier_verdicts(spark, tmp_path):
     def run(papers, *entries):
         lookups = arrow_table(entries, LOOKUP_COLUMNS)

@@ -17,10 +17,11 @@ from pubweave.session import changed_settings
 
 @dataclass
 class Shuffled:
-    """The sums over all tasks, known once the block has ended."""
+    """The sums over all tasks and the most that one read, known once the block has ended."""
 
     bytes: int = 0
     rows: int = 0
+    most_bytes_read: int = 0
 
 
 def noise(seed: object, length: int) -> str:
@@ -60,4 +61,6 @@ def shuffles(spark: SparkSession) -> Iterator[Shuffled]:
                 written = event["Task Metrics"]["Shuffle Write Metrics"]
                 shuffled.bytes += written["Shuffle Bytes Written"]
                 shuffled.rows += written["Shuffle Records Written"]
+                read = event["Task Metrics"]["Shuffle Read Metrics"]["Local Bytes Read"]
+                shuffled.most_bytes_read = max(shuffled.most_bytes_read, read)
         assert stages, "The block ran no Spark job"
